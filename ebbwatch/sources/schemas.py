@@ -1,0 +1,43 @@
+"""Layouts of the input tables, as DDL strings."""
+
+TENANT_CONFIG = "tenant string, route_order int, countries string"
+
+SALES_FIELDS = (
+    "country string, customer_id bigint, source_customer_id string, bill_number bigint, "
+    "bill_date date, amount decimal(18,2), units decimal(18,2)"
+)
+INVOICE_LINES = f"tenant string, {SALES_FIELDS}, loaded_at timestamp_ntz"
+
+BILLING_FILES = (
+    "file_id bigint, tenant string, file_name string, landed_at timestamp_ntz, content string"
+)
+
+_CONTACT = "contact_id bigint, tenant string, country string"
+SCORED_FIELDS = (
+    "email_sent bigint, email_opened bigint, meeting_invited bigint, meeting_attended bigint, "
+    "webinar_invited bigint, webinar_attended bigint, module_started bigint, remote_calls bigint, "
+    "face_to_face_app bigint, label int, execution_date date, model_version string"
+)
+BASELINE_FIELDS = (
+    "email_sent bigint, meeting_invited bigint, webinar_invited bigint, module_started bigint, "
+    "remote_calls bigint, face_to_face_app bigint, email_engagement double, "
+    "meeting_engagement double, event_engagement double, learning_engagement double"
+)
+SCORED_CONTACTS = f"{_CONTACT}, {SCORED_FIELDS}"
+BASELINE_CONTACTS = f"{_CONTACT}, {BASELINE_FIELDS}"
+
+CARD_FEATURES = (*(f"v{number}" for number in range(1, 11)), "amount")
+_CARD_FIELDS = ", ".join(f"{name} double" for name in CARD_FEATURES)
+CARD_TRANSACTIONS = f"row_id bigint, elapsed bigint, {_CARD_FIELDS}, label int"
+CARD_FEED = f"txn_id bigint, occurred_at timestamp_ntz, received_at timestamp_ntz, {_CARD_FIELDS}"
+
+TABLES = {
+    "tenant_config": TENANT_CONFIG,
+    "invoice_lines": INVOICE_LINES,
+    "billing_files": BILLING_FILES,
+    "engagement_current": SCORED_CONTACTS,
+    "engagement_history": SCORED_CONTACTS,
+    "engagement_baseline": BASELINE_CONTACTS,
+    "card_transactions": CARD_TRANSACTIONS,
+    "card_feed": CARD_FEED,
+}
