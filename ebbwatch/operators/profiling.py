@@ -25,11 +25,18 @@ def any_null(columns: Sequence[str]) -> Column:
 
 
 def source_profile(
-    df: DataFrame, by: Sequence[str], day: str, extra: Sequence[Column] = ()
+    df: DataFrame,
+    by: Sequence[str],
+    day: str,
+    extra: Sequence[Column] = (),
+    weight: str | None = None,
 ) -> DataFrame:
-    """Per source: rows, countries, the first and last ``day``, and any ``extra`` aggregates."""
+    """Per source: rows, countries, the first and last ``day``, and any ``extra`` aggregates.
+
+    ``weight`` names a column that says how many rows each row of ``df`` stands for.
+    """
     return df.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
+        F.sum(weight or F.lit(1)).alias("row_count"),
         comma_list(F.collect_set("country")).alias("countries"),
         F.min(day).alias(f"first_{day}"),
         F.max(day).alias(f"last_{day}"),
@@ -47,11 +54,11 @@ def sales_source_profile(lines: DataFrame, tenants: Tenants) -> DataFrame:
         "repeated_lines": copies - 1,
     }
     measures = [
-        F.sum(copies).alias("line_count"),
         F.count_distinct("customer_id").alias("customers"),
         *(F.sum(count).alias(name) for name, count in defects.items()),
     ]
-    profile = source_profile(distinct_lines, ["tenant"], "bill_date", measures)
+    profile = source_profile(distinct_lines, ["tenant"], "bill_date", measures, weight="count")
+    profile = profile.withColumnRenamed("row_count", "line_count")
     names = small_table(lines.sparkSession, [[name] for name in tenants.names], "tenant string")
     columns = ["line_count", "customers", "countries", "first_bill_date", "last_bill_date"]
     return names.join(profile, "tenant", "left").select("tenant", *columns, *defects).fillna(0)
