@@ -22,6 +22,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     writer.csv(path, mode="overwrite")
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file or data set, from its first line alone."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
 def read_csv(
     spark: SparkSession,
     path: str | list[str],

@@ -21,7 +21,13 @@ def write_numbered(df: DataFrame, folder: str, name: str, number: int) -> None:
     writer.parquet(f"{folder}/{name}={number}", mode="overwrite")
 
 
-def finished_numbers(spark: SparkSession, folder: str, name: str, part: str = "") -> list[int]:
-    """Every N, ascending, for which Spark finished writing ``<folder>/<name>=N/<part>``."""
-    markers = matching_paths(spark, folder, f"{name}=*/{part}/{_DONE_MARKER}")
+def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Every N, ascending, for which Spark finished writing ``<folder>/<name>=N``."""
+    markers = matching_paths(spark, folder, f"{name}=*/{_DONE_MARKER}")
     return sorted(int(re.findall(rf"/{name}=(\d+)/", marker)[-1]) for marker in markers)
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Declare a folder complete that was written in several steps."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{_DONE_MARKER}")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker).close()

@@ -44,9 +44,9 @@ class AppendTable:
         """The rows of all loads, or of those numbered below ``before``."""
         return self.read_loads(self.loads(before)).drop("load")
 
-    def read_latest(self) -> DataFrame:
+    def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last load, for tables in which each load is a full snapshot."""
-        return self.read_loads(self.loads()[-1:]).drop("load")
+        return self.read_loads(self.loads(before)[-1:]).drop("load")
 
 
 class KeyedTable:
