@@ -26,12 +26,14 @@ from ebbwatch.operators.profiling import dataset_shape
 from ebbwatch.operators.splitting import TEST_SHARE
 from ebbwatch.operators.validation import IS_HELD_OUT, Holdout, split_metrics
 from ebbwatch.runtime import in_parallel, materialize
-from ebbwatch.sources.csv_files import csv_header, read_csv, write_csv
+from ebbwatch.sources.csv_files import read_csv_by_name, write_csv
 from ebbwatch.sources.metrics import RunLog, as_metrics, known_metrics
 from ebbwatch.sources.models import load_model, save_model
 
 logger = logging.getLogger(__name__)
 
+MODEL_NAME = "card_fraud"
+
 
 def run(
     spark: SparkSession,
@@ -134,9 +136,7 @@ def read_payments(
     spark: SparkSession, path: str, columns: PaymentColumns = DEFAULT_COLUMNS
 ) -> DataFrame:
     """Read payments from CSV. The header names the columns; all but key and label are doubles."""
-    types = {columns.key: "bigint", columns.label: "int"}
-    schema = ", ".join(f"`{name}` {types.get(name, 'double')}" for name in csv_header(spark, path))
-    return read_csv(spark, path, schema)
+    return read_csv_by_name(spark, path, f"`{columns.key}` bigint, `{columns.label}` int", "double")
 
 
 def read_processed(

@@ -7,7 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.plans.fraud import MODEL_NAME, QUICK_FOREST, train_and_save
+from ebbwatch.jobs.fraud import MODEL_NAME
+from ebbwatch.plans.fraud import QUICK_FOREST, train_and_save
 from ebbwatch.plans.inputs import RUN_TIME, read_tenants
 from ebbwatch.runtime import scratch_folder
 from ebbwatch.sources.schemas import CARD_FEATURES

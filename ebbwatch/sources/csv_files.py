@@ -1,5 +1,7 @@
 """CSV data sets that one job step hands to the next. What is written reads back unchanged."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
@@ -22,11 +24,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     writer.csv(path, mode="overwrite")
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV file or data set, from its first line alone."""
-    return spark.read.options(**_DIALECT).csv(path).columns
-
-
 def read_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -47,6 +44,25 @@ def read_csv(
     return reader.csv(path, schema=layout, enforceSchema=False)
 
 
+def read_csv_by_name(
+    spark: SparkSession,
+    path: str,
+    known: str,
+    other_type: str = "string",
+    renames: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read CSV whose columns come in any order, without a pass to infer their types.
+
+    After ``renames``, a column has the type that the DDL ``known`` gives its name, in any case,
+    or else ``other_type``.
+    """
+    types = {field.name.lower(): field.dataType.simpleString() for field in StructType.fromDDL(known)}
+    header = spark.read.options(**_DIALECT).csv(path).columns
+    names = {name: (renames or {}).get(name, name) for name in header}
+    fields = (f"`{old}` {types.get(new.lower(), other_type)}" for old, new in names.items())
+    return read_csv(spark, path, ", ".join(fields)).toDF(*names.values())
+
+
 def read_matching(
     spark: SparkSession,
     folder: str,
