@@ -69,9 +69,9 @@ def broadcast_if_small(df: DataFrame, row_count: int) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows, passed as Arrow so that no Python worker is needed."""
-    layout = to_arrow_schema(StructType.fromDDL(schema))
+    layout = StructType.fromDDL(schema)
     records = [dict(zip(layout.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, layout))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
 def spread(stored: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def published_loss(histories, r, alpha, a, b):
     t, end, s = recency / tenure.max(), tenure / tenure.max(), alpha / tenure.max()
     shared = log_gamma(r + x) + log_gamma(b + x) - log_gamma(a + b + x)
     shared += math.lgamma(a + b) - math.lgamma(r) - math.lgamma(b) + r * math.log(s)
-    left = np.log(a / (b + np.maximum(x, 1) - 1)) - (r + x) * np.log(s + t)
+    left = np.log(a / (b + np.maximum(x - 1, 0))) - (r + x) * np.log(s + t)
     either = np.logaddexp(-(r + x) * np.log(s + end), np.where(x > 0, left, -np.inf))
     return -np.mean(shared + either) + 0.01 * (r * r + s * s + a * a + b * b)
 

@@ -6,62 +6,60 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql.functions import array, col, lit
 
 from ebbwatch.functions import bins, dates, engagement, labels, numeric
 from ebbwatch.functions.csv_text import split_fields
 from tests.helpers import evaluate
 
-A, B = F.col("a"), F.col("b")
-
 
 def test_round_even_rounds_like_numpy(spark):
     values = [0.125, 0.135, 1.015, 2.675, -0.125, 1234.565]
-    rounded = evaluate(spark, numeric.round_even(A, 2), "a double", values)
+    rounded = evaluate(spark, numeric.round_even(col("a"), 2), "a double", values)
     assert rounded == np.round(values, 2).tolist()
 
 
 def test_integer_division_sends_ties_to_even(spark):
     pairs = [(a, b) for a in range(25) for b in range(1, 9)] + [(2**62 + 3, 2)]
-    quotients = evaluate(spark, numeric.divide_half_even(A, B), "a long, b long", [*pairs, (1, 0)])
+    quotients = evaluate(spark, numeric.divide_half_even(col("a"), col("b")), "a long, b long", [*pairs, (1, 0)])
     assert quotients == [*(round(Fraction(*pair)) for pair in pairs), None]
 
 
 def test_every_percentage_prints_as_python_prints_it(spark):
-    text = numeric.percentage(A, F.lit(10_000)).cast("string")
+    text = numeric.percentage(col("a"), lit(10_000)).cast("string")
     assert evaluate(spark, text, "a long", range(10_001)) == [str(n / 100) for n in range(10_001)]
 
 
 def test_finite_drops_nan_and_infinity_and_the_sign_of_zero(spark):
     values = [1.5, -0.0, math.nan, math.inf, -math.inf, None]
-    cleaned = evaluate(spark, numeric.finite(A), "a double", values)
+    cleaned = evaluate(spark, numeric.finite(col("a")), "a double", values)
     assert list(map(repr, cleaned)) == ["1.5", "0.0", "None", "None", "None", "None"]
 
 
 def test_engagement_ratios(spark):
     pairs = [(0, 5), (0, None), (4, 1), (2, 3), (None, 1), (4, None)]
-    ratios = evaluate(spark, engagement.engagement_ratio(A, B), "a long, b long", pairs)
+    ratios = evaluate(spark, engagement.engagement_ratio(col("a"), col("b")), "a long, b long", pairs)
     assert ratios == [0, 0, 0.25, 1.5, None, None]
-    capped = evaluate(spark, engagement.capped_ratio(A), "a long", [0, 10, 20, 21, None])
+    capped = evaluate(spark, engagement.capped_ratio(col("a")), "a long", [0, 10, 20, 21, None])
     assert capped == [0, 0.5, 1, 1, None]
 
 
 def test_buckets_close_on_the_right(spark):
     ratios = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0, 1.5, -0.1, math.nan, None]
     grades = ["No", "Low", "Medium", "AboveAverage", "High", "100_prcnt"]
-    assert evaluate(spark, engagement.bucket_graded(A), "a double", ratios) == grades + [None] * 4
-    binary = evaluate(spark, engagement.bucket_binary(A), "a double", ratios)
+    assert evaluate(spark, engagement.bucket_graded(col("a")), "a double", ratios) == grades + [None] * 4
+    binary = evaluate(spark, engagement.bucket_binary(col("a")), "a double", ratios)
     assert binary == ["0.0"] + [">0.0 - 1.0"] * 5 + [None] * 4
 
 
 def test_fractional_labels_are_truncated(spark):
-    names = evaluate(spark, engagement.decode_segment(A), "a double", [None, math.nan, 2.9, 7.0])
+    names = evaluate(spark, engagement.decode_segment(col("a")), "a double", [None, math.nan, 2.9, 7.0])
     assert names == ["NOT_ENGAGED", "NOT_ENGAGED", "PRO_KNOWLEDGE", "UNKNOWN"]
 
 
 def test_weeks_start_on_monday(spark):
     days = [date(2023, 1, 1), date(2023, 1, 2), date(2023, 1, 8)]
-    starts = evaluate(spark, dates.week_start(A), "a date", days)
+    starts = evaluate(spark, dates.week_start(col("a")), "a date", days)
     assert starts == [date(2022, 12, 26), date(2023, 1, 2), date(2023, 1, 2)]
 
 
@@ -71,7 +69,7 @@ def test_first_of_month_crosses_years():
 
 
 def test_date_parts_respect_leap_years(spark):
-    leap, impossible = evaluate(spark, dates.date_parts(A), "a string", ["2024-02-10", "2023-02-29"])
+    leap, impossible = evaluate(spark, dates.date_parts(col("a")), "a string", ["2024-02-10", "2023-02-29"])
     assert leap == (date(2024, 2, 10), 2024, 2, 10, 29, date(2024, 2, 29))
     assert set(impossible) == {None}
 
@@ -79,20 +77,20 @@ def test_date_parts_respect_leap_years(spark):
 def test_times_ignore_a_daylight_saving_gap(spark, settings):
     settings({"spark.sql.session.timeZone": "Europe/Amsterdam"})
     skipped = datetime(2024, 3, 31, 2, 30)
-    both = F.array(dates.hour_start(A), dates.timestamp_literal(skipped))
+    both = array(dates.hour_start(col("a")), dates.timestamp_literal(skipped))
     assert evaluate(spark, both, "a timestamp_ntz", [skipped]) == [[skipped.replace(minute=0), skipped]]
 
 
 def test_report_labels(spark):
-    tag = labels.model_version_tag(F.lit("NL"), A)
-    assert evaluate(spark, F.array(tag, labels.report_period(A)), "a date", [date(2023, 3, 5)]) == [
+    tag = labels.model_version_tag(lit("NL"), col("a"))
+    assert evaluate(spark, array(tag, labels.report_period(col("a"))), "a date", [date(2023, 3, 5)]) == [
         ["ML_NL_v2.0_01JAN2019_5MAR2023_PP_12Weeks", "2022-09-06 to 2023-03-05"]
     ]
 
 
 def test_sturges_rule_is_exact_at_powers_of_two(spark):
     sizes = [2, 3, 8, 9, 2**29, 2**29 + 1]
-    count = bins.sturges_rule(F.lit(0.0), F.lit(1.0), A)["count"]
+    count = bins.sturges_rule(lit(0.0), lit(1.0), col("a"))["count"]
     assert evaluate(spark, count, "a long", sizes) == [2, 3, 4, 5, 30, 31]
 
 
@@ -100,7 +98,7 @@ def test_sturges_rule_is_exact_at_powers_of_two(spark):
 def test_values_on_and_beside_every_edge_fall_in_the_right_bin(spark, low, high):
     edges = np.linspace(low, high, 21)
     values = np.concatenate([edges, np.nextafter(edges, -np.inf), [low - 1e300, high + 1e300]])
-    number = bins.bin_number(bins.sturges_rule(F.lit(low), F.lit(high), F.lit(2**19)), A)
+    number = bins.bin_number(bins.sturges_rule(lit(low), lit(high), lit(2**19)), col("a"))
     expected = np.searchsorted(edges[1:-1], values, side="right").tolist()
     assert evaluate(spark, number, "a double", values.tolist()) == expected
 
@@ -115,4 +113,4 @@ def test_split_fields_unquotes_and_notices_broken_quoting(spark):
         '"a"b': None,
         '"a"\r': None,
     }
-    assert evaluate(spark, split_fields(A), "a string", lines) == list(lines.values())
+    assert evaluate(spark, split_fields(col("a")), "a string", lines) == list(lines.values())
