@@ -228,7 +228,8 @@ def _stream(spark: SparkSession, options: Options) -> None:
         "customer-summary": {"as_of": options.run_time},
         "fraud-scoring": {"models": options.models or f"{options.output}/models"},
     }
-    STREAMS[options.name](spark, options.data, options.output, **extras.get(options.name, {})).show()
+    catch_up = STREAMS[options.name]
+    catch_up(spark, options.data, options.output, **extras.get(options.name, {})).show()
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,6 +1,7 @@
 """Rounding, safe division and the treatment of NaN."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number + 0.0)
 
 
+def all_finite(columns: Sequence[str]) -> Column:
+    """Whether all the columns hold finite numbers; never null."""
+    return F.expr(" AND ".join(f"(abs(`{name}`) < double('inf')) IS TRUE" for name in columns))
+
+
 def nan_to_null(value: Column) -> Column:
     """Null for NaN, which Spark would otherwise order above every number."""
     return F.when(~F.isnan(value), value)

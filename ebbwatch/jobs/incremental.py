@@ -25,7 +25,7 @@ INVOICE_SCHEMA = (
 
 def _keys_of(stored: DataFrame, table: KeyedTable) -> DataFrame:
     """The keys of a load, ready to pick rows out of ``table`` without shuffling it if few."""
-    return broadcast_if_small(stored.select(*table.key), stored.count())
+    return broadcast_if_small(stored.select(*table.key))
 
 
 class PurchaseHistory:
@@ -107,7 +107,9 @@ class ScoreTable:
             "customer_id",
             F.array_append(known, cutoff).alias("cutoffs"),
             *(
-                F.when(outdated, F.col(f"stored.{name}")).otherwise(F.col(f"run.{name}")).alias(name)
+                F.when(outdated, F.col(f"stored.{name}"))
+                .otherwise(F.col(f"run.{name}"))
+                .alias(name)
                 for name in self.SCORES
             ),
         )

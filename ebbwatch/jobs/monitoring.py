@@ -87,7 +87,10 @@ def monitoring_report(findings: DataFrame, run_time: datetime) -> DataFrame:
             finding(segment, "description").alias(f"cluster_{segment.lower()}")
             for segment in segments.EXPECTED_SEGMENTS
         ),
-        *(finding(name, "kl", "number").alias(f"kl_{name}") for name in contacts.MONITORED_FEATURES),
+        *(
+            finding(feature, "kl", "number").alias(f"kl_{feature}")
+            for feature in contacts.MONITORED_FEATURES
+        ),
     )
     stamped = stamp_run(row, run_time, {"drift_test": F.lit(DRIFT_TEST)})
     return stamped.to(StructType.fromDDL(REPORT_SCHEMA))

@@ -9,7 +9,7 @@ log-likelihood is::
 The counting part needs only the number of customers per frequency, a list no longer than the
 calendar. The timing part and its derivatives are summed by Spark, one aggregation per Newton
 step. That aggregation serves all groups, starting points and step lengths at once, so a fit
-takes about ten passes over the distinct (x, t, T) histories.
+takes five to ten passes over the distinct (x, t, T) histories.
 """
 
 from collections import defaultdict
@@ -41,9 +41,10 @@ MAX_FREQUENCY_COUNTS = 1_000_000
 LOSS_TOLERANCE = 1e-10
 STEP_LENGTHS = (0.25, 1.0, 2.0, 4.0)
 
-# Values of (a, b) to search from. The loss of a small group can have several local minima.
-DROPOUT_STARTS = ((0.5, 2.0), (0.05, 1.0))
-# If nobody seems to have left, the loss falls towards a/b = b = 0, which these values stand for.
+# The (a, b) to search from.
+TYPICAL_DROPOUT = (0.5, 2.0)
+# In a small group that nobody seems to have left, the loss can be lower still in the limit
+# a/b = b = 0. A second search holds (a, b) at these values, which stand for that limit.
 NO_DROPOUT = (1e-20, 1e-6)
 
 # Per history and trial point: the log odds u of having left, and the probability p of it.
@@ -241,8 +242,10 @@ def _starts(group: Hashable, population: _Population) -> list[_Descent]:
     def position(dropout: tuple[float, float]) -> np.ndarray:
         return np.log([2.0, 2.0 * population.mean_gap, *dropout])
 
-    inside = [_Descent(group, [position(dropout)]) for dropout in DROPOUT_STARTS]
-    return [*inside, _Descent(group, [position(NO_DROPOUT)], free=2)]
+    return [
+        _Descent(group, [position(TYPICAL_DROPOUT)]),
+        _Descent(group, [position(NO_DROPOUT)], free=2),
+    ]
 
 
 def bgnbd_fit_by(

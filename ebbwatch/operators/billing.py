@@ -1,16 +1,19 @@
 """The tenants' CSV exports, given as one row per landed file, turned into typed records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbwatch.functions.csv_text import split_fields, strict_value
-from ebbwatch.runtime import materialize, spread
+from ebbwatch.runtime import materialize
 from ebbwatch.sources.schemas import SALES_FIELDS
 
 NAME_TOKEN = "billing"
 BAD_SHAPE, BAD_VALUE = "bad_shape", "bad_value"
 
+LINES_PER_CHUNK = 1000
+SALTS = 1024
+
 _ORIGIN = "file_id bigint, line_no int, tenant string"
 ACCEPTED_SCHEMA = f"{_ORIGIN}, {SALES_FIELDS}"
 REJECTED_SCHEMA = f"{_ORIGIN}, raw_text string, reason string, detail string"
@@ -27,20 +30,37 @@ def fingerprint() -> Column:
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
-def _record_lines(files: DataFrame, names: list[str]) -> DataFrame:
-    """The non-empty lines after each header, with the header's width and column positions."""
+def _with_layout(files: DataFrame, names: list[str]) -> DataFrame:
+    """Each file's ``lines``, and its header's line number, width and column positions."""
     lines, header = F.col("lines"), F.col("header")
     header_no = F.array_position(F.transform(lines, lambda line: line != ""), True).cast("int")
-    header_names = split_fields(F.lower(F.get(lines, F.col("header_no") - 1)))
     positions = F.array(*(F.array_position(header, name).cast("int") - 1 for name in names))
     return (
         files.select("file_id", "tenant", F.split("content", r"\r?\n").alias("lines"))
         .withColumn("header_no", header_no)
-        .withColumn("header", header_names)
+        .withColumn("header", split_fields(F.lower(F.get(lines, F.col("header_no") - 1))))
         .withColumns({"width": F.array_size(header), "positions": positions})
-        .select("*", F.posexplode_outer(lines).alias("index", "line"))
-        .where((F.col("index") >= F.col("header_no")) & (F.col("line") != ""))
-        .withColumn("line_no", F.col("index") + 1)
+        .drop("header")
+    )
+
+
+def _record_lines(files: DataFrame, names: list[str]) -> DataFrame:
+    """The non-empty lines after each header.
+
+    They are dealt out in chunks, so that many tasks share the parsing of one huge file.
+    """
+    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(LINES_PER_CHUNK))
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    chunks = (
+        _with_layout(files, names)
+        .withColumn("start", F.explode_outer(starts))
+        .withColumn("lines", F.slice("lines", "start", LINES_PER_CHUNK))
+        .repartition(tasks, "file_id", "start")
+    )
+    return (
+        chunks.select("*", F.posexplode_outer("lines").alias("offset", "line"))
+        .withColumn("line_no", F.col("start") + F.col("offset"))
+        .where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
     )
 
 
@@ -50,7 +70,6 @@ def parse_records(files: DataFrame) -> DataFrame:
     Columns are found by header name in any case; absent and empty ones are null.
     """
     layout = StructType.fromDDL(SALES_FIELDS)
-    exports = spread(files.where(is_export()).select("file_id", "tenant", "content"))
     fields, width = F.col("fields"), F.col("width")
     texts = {
         f"{name}_text": F.nullif(F.get(fields, F.col("positions")[number]), F.lit(""))
@@ -73,7 +92,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     )
     reason = F.when(shape_defect.isNotNull(), BAD_SHAPE).when(value_defect.isNotNull(), BAD_VALUE)
     return (
-        _record_lines(exports, layout.names)
+        _record_lines(files.where(is_export()), layout.names)
         .withColumn("fields", split_fields(F.col("line")))
         .withColumns(texts)
         .withColumns(values)
@@ -92,6 +111,17 @@ def split_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _with_original(files: DataFrame) -> DataFrame:
+    """Each file, without its text, and the smallest id among its copies.
+
+    The join is salted, as one file may have been sent over and over.
+    """
+    key = {"digest": fingerprint(), "salt": F.pmod(F.hash("file_id"), F.lit(SALTS))}
+    landed = materialize(files.withColumns(key).drop("content"))
+    smallest = F.min(F.min("file_id")).over(Window.partitionBy("digest"))
+    return landed.join(landed.groupBy(*key).agg(smallest.alias("original")), list(key))
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """One row per landed file: whether it was read, its record counts, and which it repeats."""
     reason = F.col("reason")
@@ -106,16 +136,10 @@ def audit_files(files: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
-    landed = materialize(
-        files.select("file_id", "tenant", is_export().alias("export"), fingerprint().alias("digest"))
-    )
-    originals = landed.groupBy("digest").agg(F.min("file_id").alias("original"))
-    status = (
-        F.when(~F.col("export"), "skipped").when(F.col("records") > 0, "read").otherwise("empty")
-    )
+    status = F.when(~is_export(), "skipped").when(F.col("records") > 0, "read").otherwise("empty")
     return (
-        landed.join(outcomes, "file_id", "left")
-        .join(originals, "digest")
+        _with_original(files)
+        .join(outcomes, "file_id", "left")
         .fillna(0, list(counts))
         .select(
             "file_id",

@@ -82,13 +82,14 @@ def customer_base_movement(purchases: DataFrame, max_weeks: int = ACTIVE_WEEKS)
         .withColumn("end", observation_end(outcomes, "month"))
         .select("*", _each_month(month, F.col("end")).alias("report_month"))
     )
-    customers, this_month = F.col("customers"), month == F.col("report_month")
-    balance = F.sum(F.when(F.col("move") == "lapsed", -customers).otherwise(customers))
+    move, customers = F.col("move"), F.col("customers")
+    this_month = month == F.col("report_month")
+    balance = F.sum(F.when(move == "lapsed", -customers).otherwise(customers))
     return carried.groupBy(F.last_day("report_month").alias("month_end")).agg(
         balance.alias("active_customers"),
         *(
-            total(F.when(this_month & (F.col("move") == move), customers)).alias(f"{move}_customers")
-            for move in ("new", "reactivated", "lapsed")
+            total(F.when(this_month & (move == kind), customers)).alias(f"{kind}_customers")
+            for kind in ("new", "reactivated", "lapsed")
         ),
     )
 

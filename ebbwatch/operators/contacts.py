@@ -1,5 +1,7 @@
 """Contacts that an outside model has scored: their features, batches and moves between segments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,22 +72,14 @@ def engaged_only(contacts: DataFrame) -> DataFrame:
     return contacts.where(is_engaged())
 
 
-def _first_scoring() -> Column:
-    """Aggregate: the earliest scoring date and the smallest model version on it."""
-    return F.min(F.struct("execution_date", "model_version"))
-
-
-def batch_metadata(scored: DataFrame) -> DataFrame:
-    """One row with a batch's date, model version and the period of activity that it covers."""
-    first = _first_scoring()
-    return (
-        scored.select("execution_date", "model_version")
-        .distinct()
-        .agg(
-            first["execution_date"].alias("batch_date"),
-            first["model_version"].alias("model_version"),
-            report_period(first["execution_date"]).alias("report_period"),
-        )
+def batch_metadata(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A batch's earliest date, the smallest model version on it, and the period it covers."""
+    first = F.min(F.struct("execution_date", "model_version"))
+    scorings = scored.select(*by, "execution_date", "model_version").distinct()
+    return scorings.groupBy(*by).agg(
+        first["execution_date"].alias("batch_date"),
+        first["model_version"].alias("model_version"),
+        report_period(first["execution_date"]).alias("report_period"),
     )
 
 
@@ -95,27 +89,17 @@ def engagement_source_profile(baseline: DataFrame, current: DataFrame) -> DataFr
         current.withColumn("side", F.lit("current")), allowMissingColumns=True
     )
     source = ["side", "tenant"]
-    kinds = both.groupBy(*source, "country", "execution_date", "model_version").agg(
-        F.count("*").alias("rows"), F.count_if(any_null(SHARED_COUNTS)).alias("incomplete")
-    )
-    measures = [
-        F.sum("incomplete").alias("incomplete_rows"),
-        _first_scoring()["model_version"].alias("model_version"),
-    ]
-    contacts = both.groupBy(*source).agg(F.count_distinct("contact_id").alias("contacts"))
-    return (
-        source_profile(kinds, source, "execution_date", measures, weight="rows")
-        .join(contacts, source)
-        .select(
-            *source,
-            "row_count",
-            "contacts",
-            "countries",
-            "incomplete_rows",
-            "first_execution_date",
-            "last_execution_date",
-            "model_version",
-        )
+    sums = {"row_count": F.lit(1), "incomplete_rows": any_null(SHARED_COUNTS).cast("int")}
+    profile = source_profile(both, source, "execution_date", "contact_id", sums)
+    return profile.join(batch_metadata(both, source), source).select(
+        *source,
+        "row_count",
+        F.col("entities").alias("contacts"),
+        "countries",
+        "incomplete_rows",
+        "first_execution_date",
+        "last_execution_date",
+        "model_version",
     )
 
 

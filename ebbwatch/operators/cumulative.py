@@ -12,19 +12,20 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.runtime import broadcast_if_small
+ROWS_PER_RANGE = 20_000
+MAX_RANGES = 20_000
+SAMPLES_PER_RANGE = 50
 
-RANGES_PER_PARTITION = 4
 
-
-def cut_into_ranges(df: DataFrame, value: str, cuts: Sequence[float], output: str) -> DataFrame:
-    """Number each row's range: the count of distinct finite ``cuts`` at or below its value."""
-    inner = sorted({cut for cut in cuts if math.isfinite(cut)})
-    if not inner:
-        return df.withColumn(output, F.when(F.col(value).isNotNull(), 0))
-    splits = [-math.inf, *inner, math.inf]
-    ranged = Bucketizer(splits=splits, inputCol=value, outputCol=output).transform(df)
-    return ranged.withColumn(output, F.col(output).cast("int"))
+def _balanced_cuts(stored: DataFrame, order: str) -> list[float]:
+    """Values that cut the rows into ranges of similar size, at least one per shuffle partition."""
+    rows = stored.count()
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(2 * partitions, min(rows // ROWS_PER_RANGE, MAX_RANGES))
+    sample = stored.sample(min(1.0, SAMPLES_PER_RANGE * ranges / max(rows, 1)), seed=0)
+    levels = F.expr(f"array({', '.join(f'{step / ranges}D' for step in range(1, ranges))})")
+    quantiles = sample.agg(F.percentile_approx(F.col(order).cast("double"), levels, 4 * ranges))
+    return sorted({0.0, *filter(math.isfinite, quantiles.first()[0] or ())})
 
 
 def running_totals(
@@ -33,33 +34,28 @@ def running_totals(
     """For each column in ``counts``, add ``<name>_through`` and ``<name>_total``.
 
     The first sums a group's rows up to and including this one, in ascending ``order``; the second
-    sums the whole group. ``stored`` is read three times and has one row per group and number in
-    ``order``, which is neither null nor NaN.
+    sums the whole group. ``stored`` is read several times and has one row per group and number in
+    ``order``. Neither ``by`` nor ``order`` may be null or NaN.
     """
-    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = partitions * RANGES_PER_PARTITION
-    levels = F.expr(f"array({', '.join(f'{step / ranges}D' for step in range(1, ranges))})")
-    cuts, groups = stored.agg(
-        F.percentile_approx(F.col(order).cast("double"), levels, 4 * ranges),
-        F.approx_count_distinct(F.xxhash64(*by)),
-    ).first()
-    ranged = cut_into_ranges(stored, order, cuts or [], "value_range")
-    ranged = ranged.withColumn("cell", F.struct(*by, "value_range")).drop("value_range")
-
-    group = Window.partitionBy(*(F.col("cell")[name] for name in by))
-    earlier = group.orderBy("cell.value_range").rowsBetween(Window.unboundedPreceding, -1)
-    cell_sums = ranged.groupBy("cell").agg(*(F.sum(name).alias(name) for name in counts))
+    splits = [-math.inf, *_balanced_cuts(stored, order), math.inf]
+    ranged = Bucketizer(splits=splits, inputCol=order, outputCol="value_range").transform(stored)
+    ranged = ranged.withColumn("value_range", F.col("value_range").cast("int"))
+    cell = ["value_range", *by]
+
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("value_range").rowsBetween(Window.unboundedPreceding, -1)
+    cell_sums = ranged.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in counts))
     offsets = cell_sums.select(
-        "cell",
-        *(F.sum(name).over(earlier).alias(f"{name}_through") for name in counts),
+        *cell,
+        *(F.sum(name).over(earlier).alias(f"{name}_before") for name in counts),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in counts),
-    )
+    ).fillna(0)
 
-    within_cell = Window.partitionBy("cell").orderBy(order)
+    within_cell = Window.partitionBy(*cell).orderBy(order)
     so_far = within_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumns({f"{name}_through": F.sum(name).over(so_far) for name in counts})
+    # The rows are partitioned by cell already, so only the offsets travel for this join.
     through = {
-        f"{name}_through": F.coalesce(f"{name}_through", F.lit(0)) + F.sum(name).over(so_far)
-        for name in counts
+        f"{name}_through": F.col(f"{name}_before") + F.col(f"{name}_through") for name in counts
     }
-    placed = ranged.join(broadcast_if_small(offsets, groups * ranges), "cell")
-    return placed.withColumns(through).drop("cell")
+    return summed.join(offsets, cell).withColumns(through).drop(*(f"{n}_before" for n in counts))

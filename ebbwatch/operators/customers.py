@@ -8,6 +8,8 @@ The *observation end*, the last purchase date of all customers, anchors every fe
 back from "now". Operators that take it as ``end`` expect :func:`observation_end` or a literal.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,10 +50,16 @@ def _last_purchase() -> Column:
     return F.max("bill_date").alias("last_purchase_date")
 
 
+def _gap_counts(daily: DataFrame) -> DataFrame:
+    """Add gaps in whole thousandths of a week, so that the order of summing cannot tip a tie."""
+    gap = F.col("gap_weeks")
+    return purchase_gaps(daily).withColumns(
+        {"gap_thousandths": F.rint(gap * 1000).cast("long"), "gaps": gap.isNotNull().cast("long")}
+    )
+
+
 def _cadence() -> Column:
-    """The mean gap to 2 places, summed in whole thousandths so that row order cannot tip a tie."""
-    thousandths = F.rint(F.col("gap_weeks") * 1000).cast("long")
-    hundredths = divide_half_even(F.sum(thousandths), F.count(thousandths) * 10)
+    hundredths = divide_half_even(F.sum("gap_thousandths"), F.sum("gaps") * 10)
     return (hundredths / 100.0).alias("cadence_weeks")
 
 
@@ -80,12 +88,12 @@ def last_seen(purchases: DataFrame) -> DataFrame:
 
 def purchase_cadence(daily: DataFrame) -> DataFrame:
     """Each customer's mean gap between purchases in weeks; null after a single purchase."""
-    return purchase_gaps(daily).groupBy("customer_id").agg(_cadence())
+    return _gap_counts(daily).groupBy("customer_id").agg(_cadence())
 
 
 def buying_rhythm(daily: DataFrame) -> DataFrame:
     """:func:`last_seen`, :func:`purchase_cadence` and their ratio, from one pass."""
-    customers = purchase_gaps(daily).groupBy("customer_id").agg(_last_purchase(), _cadence())
+    customers = _gap_counts(daily).groupBy("customer_id").agg(_last_purchase(), _cadence())
     return _with_overdue_ratio(_with_silence(customers)).select(
         "customer_id", "last_purchase_date", "weeks_since_last", "cadence_weeks", "overdue_ratio"
     )
@@ -101,16 +109,16 @@ def active_customers(customers: DataFrame, max_weeks: int = ACTIVE_WEEKS) -> Dat
     return customers.where(is_active(max_weeks))
 
 
-def monthly_sales(purchases: DataFrame) -> DataFrame:
-    """Amount and units per customer and calendar month with a purchase."""
-    month = month_start(F.col("bill_date")).alias("month_start")
-    month_end = F.last_day("month_start").alias("month_end")
-    totals = purchases.groupBy("customer_id", month).agg(*sales_totals())
-    return totals.select("customer_id", "month_start", month_end, "amount", "units")
+def monthly_sales(purchases: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Amount, units and any ``extra`` aggregates per customer and month with a purchase."""
+    day = F.col("bill_date")
+    month = month_start(day).alias("month_start"), F.last_day(day).alias("month_end")
+    return purchases.groupBy("customer_id", *month).agg(*sales_totals(), *extra)
 
 
 def _lifetime_sales() -> list[Column]:
-    months, amount = F.count_distinct(month_start(F.col("bill_date"))), money_total("amount")
+    """Aggregates over a customer's monthly sales."""
+    months, amount = F.count("*"), money_total("amount")
     return [
         months.alias("months_bought"),
         amount.alias("total_amount"),
@@ -121,7 +129,7 @@ def _lifetime_sales() -> list[Column]:
 
 def avg_monthly_sales(purchases: DataFrame) -> DataFrame:
     """Each customer's lifetime totals, and the average over the months in which they bought."""
-    return purchases.groupBy("customer_id").agg(*_lifetime_sales())
+    return monthly_sales(purchases).groupBy("customer_id").agg(*_lifetime_sales())
 
 
 def trailing_months(
@@ -136,13 +144,23 @@ def month_columns(months: int = TRAILING_MONTHS) -> list[str]:
     return [*(f"sales_month_{number}" for number in range(months, 0, -1)), f"sales_{months}m"]
 
 
-def _sales_by_month(months: int) -> list[Column]:
-    back = F.col("months_back")
-    conditions = [*(back == number for number in reversed(range(months))), back < months]
-    return [
-        F.sum(F.when(condition, F.col("amount"))).alias(name)
-        for condition, name in zip(conditions, month_columns(months), strict=True)
-    ]
+def _spread_over_columns(
+    monthly: DataFrame, end: Column, months: int, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per customer with the :func:`month_columns` and any ``extra`` aggregates.
+
+    Gathering the few recent months in a map is far cheaper than one wide decimal sum per column.
+    """
+    back, amount = F.col("months_back"), F.col("amount")
+    *columns, total_column = month_columns(months)
+    recent = F.map_from_entries(F.collect_list(F.when(back < months, F.struct(back, amount))))
+    customers = (
+        monthly.withColumn("months_back", months_apart(F.col("month_start"), end))
+        .groupBy("customer_id")
+        .agg(recent.alias("recent"), F.sum(F.when(back < months, amount)).alias("total"), *extra)
+    )
+    amounts = {name: F.col("recent")[months - place] for place, name in enumerate(columns, 1)}
+    return customers.withColumns({**amounts, total_column: F.col("total")}).drop("recent", "total")
 
 
 def monthly_breakup(purchases: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
@@ -152,12 +170,7 @@ def monthly_breakup(purchases: DataFrame, months: int = TRAILING_MONTHS) -> Data
     """
     monthly = materialize(monthly_sales(purchases).select("customer_id", "month_start", "amount"))
     end = observation_end(monthly, "month_start")
-    return (
-        trailing_months(monthly, end, months, "month_start")
-        .withColumn("months_back", months_apart(F.col("month_start"), end))
-        .groupBy("customer_id")
-        .agg(*_sales_by_month(months))
-    )
+    return _spread_over_columns(trailing_months(monthly, end, months, "month_start"), end, months)
 
 
 def trailing_total(purchases: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
@@ -167,10 +180,8 @@ def trailing_total(purchases: DataFrame, months: int = TRAILING_MONTHS) -> DataF
 
 def customer_features(daily: DataFrame, end: Column) -> DataFrame:
     """Rhythm, lifetime sales and the monthly breakup of every customer, from a single shuffle."""
-    customers = (
-        purchase_gaps(daily)
-        .withColumn("months_back", months_apart(F.col("bill_date"), end))
-        .groupBy("customer_id")
-        .agg(_last_purchase(), _cadence(), *_lifetime_sales(), *_sales_by_month(TRAILING_MONTHS))
-    )
+    gap_sums = [F.sum(name).alias(name) for name in ("gap_thousandths", "gaps")]
+    monthly = monthly_sales(_gap_counts(daily), [F.max("bill_date").alias("bill_date"), *gap_sums])
+    lifetime = [_last_purchase(), _cadence(), *_lifetime_sales()]
+    customers = _spread_over_columns(monthly, end, TRAILING_MONTHS, lifetime)
     return _with_overdue_ratio(_with_silence(customers, end))

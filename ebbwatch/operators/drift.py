@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.bins import bin_edge, bin_number, sturges_rule
 from ebbwatch.functions.kolmogorov import ks_p_value
-from ebbwatch.functions.numeric import finite, round_even, total
+from ebbwatch.functions.numeric import round_even, total
 from ebbwatch.operators.cumulative import running_totals
-from ebbwatch.runtime import materialize, small_table
+from ebbwatch.operators.long_form import feature_values, group_by_value, named, with_blank_row
+from ebbwatch.runtime import broadcast_if_small, materialize, materialize_table
 
 SIDES = ("baseline", "current")
 SIGNIFICANCE = 0.05
@@ -25,40 +26,30 @@ EMPTY_BIN_SHARE = 0.0001
 EMPTY_BIN_DIVISOR = 1_000_000
 
 
-def feature_values(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and feature; ``value`` is null where it is missing or not finite."""
-    numbers = df.select(*by, *(finite(F.col(name)).alias(name) for name in features))
-    return numbers.unpivot(list(by), list(features), "feature", "value")
-
-
 def _on_side(values: DataFrame, side: str, count: Column | None = None) -> DataFrame:
     """Count rows towards one side. Null values count 0 and keep their group in the result."""
     counted = F.col("value").isNotNull().cast("long") if count is None else count
-    return values.withColumns({f"n_{name}": counted if name == side else F.lit(0) for name in SIDES})
+    zeros = {f"n_{name}": F.lit(0) for name in SIDES}
+    return values.withColumns({**zeros, f"n_{side}": counted})
 
 
-def _add_up(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def _add_up(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     sums = [F.sum(f"n_{side}").alias(f"n_{side}") for side in SIDES]
-    return materialize(rows.groupBy(*by, "feature", "value").agg(*sums))
+    return materialize_table(named(group_by_value(rows, sums, by), features))
 
 
 def value_counts(
     baseline: DataFrame, current: DataFrame, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """The stored value counts of two tables. Rows with a null in ``by`` are left out."""
-    rows = [
-        _on_side(feature_values(df.dropna(subset=list(by)) if by else df, features, by), side)
-        for side, df in zip(SIDES, (baseline, current), strict=True)
-    ]
-    both = rows[0].unionByName(rows[1])
     if by:
-        return _add_up(both, by)
-    even_if_empty = small_table(
-        baseline.sparkSession,
-        [(name, None, 0, 0) for name in features],
-        "feature string, value double, n_baseline bigint, n_current bigint",
+        baseline, current = baseline.dropna(subset=list(by)), current.dropna(subset=list(by))
+    else:
+        baseline = with_blank_row(baseline.select(*features))
+    both = _on_side(feature_values(baseline, features, by), "baseline").unionByName(
+        _on_side(feature_values(current, features, by), "current")
     )
-    return _add_up(both.unionByName(even_if_empty), by)
+    return _add_up(both, features, by)
 
 
 def value_counts_per_batch(
@@ -70,15 +61,13 @@ def value_counts_per_batch(
     """
     dated = batches.dropna(subset=[day])
     reduced = (
-        feature_values(baseline, features)
-        .groupBy("feature", "value")
-        .agg(F.count("value").alias("n"))
+        group_by_value(feature_values(baseline, features), [F.count("value").alias("n")])
         .withColumn("days", dated.select(day).distinct().agg(F.collect_list(day)).scalar())
         .withColumn(day, F.explode("days"))
     )
     repeated = _on_side(reduced, "baseline", F.col("n")).drop("n", "days")
     current = _on_side(feature_values(dated, features, [day]), "current")
-    return _add_up(current.unionByName(repeated), [day])
+    return _add_up(current.unionByName(repeated), features, [day])
 
 
 def sturges_bins(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -113,8 +102,9 @@ def paired_histogram(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Edges and both sides' counts for every bin, empty ones included."""
     keys, bins, number = [*by, "feature"], F.col("bins"), F.col("bin")
     layouts = sturges_bins(counts, by)
-    # Without groups there is one layout per feature. With them, Spark measures before it decides.
-    placed = counts.dropna(subset=["value"]).join(layouts if by else F.broadcast(layouts), keys)
+    # Without groups there is just one layout per feature; with groups they have to be counted.
+    layouts = broadcast_if_small(materialize(layouts)) if by else F.broadcast(layouts)
+    placed = counts.dropna(subset=["value"]).join(layouts, keys)
     binned = placed.groupBy(*keys, bins, bin_number(bins, F.col("value")).alias("bin")).agg(
         *(F.sum(f"n_{side}").alias(f"{side}_count") for side in SIDES)
     )

@@ -12,8 +12,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numeric import ratio_or_zero
-
 logger = logging.getLogger(__name__)
 
 # An axis points the way that makes its first weight above this size positive.
@@ -51,9 +49,8 @@ def min_max_scale(
     ranges = (df if fit_on is None else fit_on).agg(limits).first()[0]
     scaled = {}
     for name, (low, high) in zip(columns, ranges, strict=True):
-        extent = 0.0 if low is None else high - low
-        share = ratio_or_zero(F.col(name).cast("double") - low, F.lit(extent))
-        scaled[name] = F.when(F.col(name).isNotNull(), share)
+        offset = F.col(name).cast("double") - low
+        scaled[name] = offset if high == low or high - low == 1 else offset / (high - low)
     return df.withColumns(scaled)
 
 

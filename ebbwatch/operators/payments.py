@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numeric import finite, nan_to_null
+from ebbwatch.functions.numeric import all_finite, finite, nan_to_null
 
 CLASSES = (0, 1)
 
@@ -33,11 +33,6 @@ def feature_table(payments: DataFrame, columns: PaymentColumns = DEFAULT_COLUMNS
     return payments.drop(columns.time).withColumns(cleaned)
 
 
-def is_complete(features: Sequence[str]) -> Column:
-    """Whether all the features are finite numbers; never null."""
-    return F.expr(" AND ".join(f"(abs(`{name}`) < double('inf')) IS TRUE" for name in features))
-
-
 def is_labelled(label: str = DEFAULT_COLUMNS.label) -> Column:
     """Whether the payment is known to be honest or fraudulent; never null."""
     return F.col(label).isin(*CLASSES).eqNullSafe(True)
@@ -45,7 +40,7 @@ def is_labelled(label: str = DEFAULT_COLUMNS.label) -> Column:
 
 def is_usable(payments: DataFrame, columns: PaymentColumns = DEFAULT_COLUMNS) -> Column:
     """Whether a model can learn from, or be judged on, the payment."""
-    return is_labelled(columns.label) & is_complete(columns.features(payments))
+    return is_labelled(columns.label) & all_finite(columns.features(payments))
 
 
 def distinct_payments(feed: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -56,4 +51,5 @@ def distinct_payments(feed: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def amount_limit_rule(payments: DataFrame, limit: float) -> DataFrame:
     """Add the ``prediction`` of the simplest fraud rule: the amount is above ``limit``."""
-    return payments.withColumn("prediction", F.when(finite(F.col("amount")) > limit, 1).otherwise(0))
+    above_limit = finite(F.col("amount")) > limit
+    return payments.withColumn("prediction", F.when(above_limit, 1).otherwise(0))

@@ -25,22 +25,21 @@ def any_null(columns: Sequence[str]) -> Column:
 
 
 def source_profile(
-    df: DataFrame,
-    by: Sequence[str],
-    day: str,
-    extra: Sequence[Column] = (),
-    weight: str | None = None,
+    df: DataFrame, by: Sequence[str], day: str, entity: str, sums: Mapping[str, Column]
 ) -> DataFrame:
-    """Per source: rows, countries, the first and last ``day``, and any ``extra`` aggregates.
-
-    ``weight`` names a column that says how many rows each row of ``df`` stands for.
-    """
-    return df.groupBy(*by).agg(
-        F.sum(weight or F.lit(1)).alias("row_count"),
+    """Per source: countries, first and last ``day``, distinct ``entities``, and the named sums."""
+    first, last = f"first_{day}", f"last_{day}"
+    per_entity = df.groupBy(*by, "country", entity).agg(
+        F.min(day).alias(first),
+        F.max(day).alias(last),
+        *(total(value).alias(name) for name, value in sums.items()),
+    )
+    return per_entity.groupBy(*by).agg(
+        F.count_distinct(entity).alias("entities"),
         comma_list(F.collect_set("country")).alias("countries"),
-        F.min(day).alias(f"first_{day}"),
-        F.max(day).alias(f"last_{day}"),
-        *extra,
+        F.min(first).alias(first),
+        F.max(last).alias(last),
+        *(F.sum(name).alias(name) for name in sums),
     )
 
 
@@ -53,15 +52,22 @@ def sales_source_profile(lines: DataFrame, tenants: Tenants) -> DataFrame:
         "null_amount_lines": F.when(F.col("amount").isNull(), copies),
         "repeated_lines": copies - 1,
     }
-    measures = [
-        F.count_distinct("customer_id").alias("customers"),
-        *(F.sum(count).alias(name) for name, count in defects.items()),
-    ]
-    profile = source_profile(distinct_lines, ["tenant"], "bill_date", measures, weight="count")
-    profile = profile.withColumnRenamed("row_count", "line_count")
+    sums = {"line_count": copies, **defects}
+    profile = source_profile(distinct_lines, ["tenant"], "bill_date", "customer_id", sums)
     names = small_table(lines.sparkSession, [[name] for name in tenants.names], "tenant string")
-    columns = ["line_count", "customers", "countries", "first_bill_date", "last_bill_date"]
-    return names.join(profile, "tenant", "left").select("tenant", *columns, *defects).fillna(0)
+    return (
+        names.join(profile, "tenant", "left")
+        .select(
+            "tenant",
+            "line_count",
+            F.col("entities").alias("customers"),
+            "countries",
+            "first_bill_date",
+            "last_bill_date",
+            *defects,
+        )
+        .fillna(0)
+    )
 
 
 def dataset_shape(df: DataFrame, not_features: Sequence[str]) -> DataFrame:

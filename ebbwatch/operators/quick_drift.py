@@ -12,13 +12,8 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.bins import bin_number, sturges_rule
 from ebbwatch.functions.numeric import finite
-from ebbwatch.operators.drift import (
-    SIDES,
-    feature_values,
-    kl_divergence,
-    value_counts_per_batch,
-    with_every_bin,
-)
+from ebbwatch.operators.drift import SIDES, kl_divergence, value_counts_per_batch, with_every_bin
+from ebbwatch.operators.long_form import feature_values, named
 from ebbwatch.runtime import materialize
 
 
@@ -43,7 +38,8 @@ class FixedBins:
             F.count("*").alias("baseline_count")
         )
         described = counts.join(F.broadcast(self._layouts), "feature")
-        self._baseline = materialize(with_every_bin(described, [], ["baseline_count"]).drop("bins"))
+        histogram = with_every_bin(described, [], ["baseline_count"]).drop("bins")
+        self._baseline = materialize(named(histogram, features))
 
     def count(self, rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """Values, and values beyond the baseline's range, per bin; added to ``earlier`` counts."""
@@ -54,9 +50,9 @@ class FixedBins:
             value.isNotNull().cast("long").alias("current_count"),
             outside.eqNullSafe(True).cast("long").alias("out_of_range"),
         )
-        both = counted if earlier is None else counted.unionByName(earlier)
         sums = [F.sum(name).alias(name) for name in ("current_count", "out_of_range")]
-        return both.groupBy(*keys).agg(*sums)
+        counts = named(counted.groupBy(*keys).agg(*sums), self._features)
+        return counts if earlier is None else counts.unionByName(earlier).groupBy(*keys).agg(*sums)
 
     def drift(self, counts: DataFrame) -> DataFrame:
         """Totals and KL per group and feature of stored counts; KL is null if a side is empty."""

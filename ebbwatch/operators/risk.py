@@ -79,7 +79,7 @@ def priority_buckets(report: DataFrame) -> DataFrame:
         .otherwise("LOW"),
     }
     return (
-        rows.join(broadcast_if_small(thresholds, thresholds.count()), "country")
+        rows.join(broadcast_if_small(thresholds), "country")
         .withColumns(priorities)
         .withColumn("priority_bucket", F.concat_ws("_", *priorities))
         .drop("high_from", "medium_from")

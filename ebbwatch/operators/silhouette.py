@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numeric import finite, ratio_or_zero, round_even, total
+from ebbwatch.functions.numeric import all_finite, ratio_or_zero, round_even, total
 from ebbwatch.operators.contacts import engaged_only, is_engaged
 from ebbwatch.operators.encoding import min_max_scale
 from ebbwatch.operators.indicators import with_pattern
@@ -42,7 +42,8 @@ def mean_silhouette() -> Column:
 
 def pattern_counts(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of ``points`` per segment and indicator pattern."""
-    return with_pattern(features).groupBy(*by, "segment", "pattern").agg(F.count("*").alias("points"))
+    groups = with_pattern(features).groupBy(*by, "segment", "pattern")
+    return groups.agg(F.count("*").alias("points"))
 
 
 def pattern_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -51,9 +52,10 @@ def pattern_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A group has at most 84 patterns per segment however many contacts it has, so it fits in one
     array. Scaling is not needed, as it changes only indicators that add nothing to a distance.
     """
+    member = F.struct("segment", "pattern", "points")
     members, own = F.col("members"), F.col("segment")
 
-    def mean_distance(segment: Column) -> Column:
+    def mean_distance(segment: Column, left_out: int = 0) -> Column:
         others = F.filter(members, lambda other: other.segment == segment)
         summed = F.aggregate(
             others,
@@ -62,19 +64,19 @@ def pattern_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             + other.points * F.sqrt(F.bit_count(other.pattern.bitwiseXOR(F.col("pattern")))),
         )
         size = F.aggregate(others.points, F.lit(0).cast("long"), lambda so_far, n: so_far + n)
-        return F.try_divide(summed, size - (segment == own).cast("int"))
+        return F.try_divide(summed, size - left_out)
 
     rivals = F.transform(
         F.array_remove(F.array_distinct(members.segment), own),
-        lambda segment: F.struct(segment.alias("segment"), mean_distance(segment).alias("distance")),
+        lambda rival: F.struct(rival.alias("segment"), mean_distance(rival).alias("distance")),
     )
     nearest = F.array_min(F.col("rivals.distance"))
     tied = F.filter("rivals", lambda rival: rival.distance <= nearest + TIE_TOLERANCE)
     return (
         counts.groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct("segment", "pattern", "points"))).alias("members"))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
         .select("*", F.inline(members))
-        .withColumns({"own_distance": mean_distance(own), "rivals": rivals})
+        .withColumns({"own_distance": mean_distance(own, left_out=1), "rivals": rivals})
         .withColumns({"nearest_segment": F.array_min(tied.segment), "nearest_distance": nearest})
         .select("*", _score())
         .drop("members", "rivals")
@@ -159,9 +161,8 @@ def approx_silhouette(
     random panel of that segment, so the work is linear in the rows. A segment no larger than
     ``panel_size`` is its own panel; for larger ones the default gives an error near 0.003.
     """
-    complete = df.select("segment", *(finite(F.col(name)).alias(name) for name in columns)).dropna()
-    distinct = materialize(complete.groupBy("segment", *columns).agg(F.count("*").alias("points")))
-    points = min_max_scale(distinct, columns)
+    distinct = materialize(df.groupBy("segment", *columns).agg(F.count("*").alias("points")))
+    points = min_max_scale(distinct.where(all_finite(columns)), columns)
     shared = df.sparkSession.sparkContext.broadcast(_panels(points, columns, panel_size))
 
     def mean_distances(block: np.ndarray, panel: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -73,7 +73,7 @@ def stream_card_drift(spark: SparkSession, data_dir: str, folder: str | None = N
 def stream_fraud_scoring(
     spark: SparkSession, data_dir: str, folder: str | None = None, models: str | None = None
 ) -> DataFrame:
-    """Hourly counts of payments and alerts. Without a ``models`` folder, a model is trained first."""
+    """Hourly counts of payments and alerts. Without saved ``models``, one is trained first."""
     models = models or train_and_save(spark, data_dir, QUICK_FOREST)
     job = FraudScoring(spark, _home(spark, folder), models, MODEL_NAME)
     return job.catch_up(stream_table(spark, data_dir, "card_feed"))

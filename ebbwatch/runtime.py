@@ -54,6 +54,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_table(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: for large results that are read many times."""
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect a summary that is small by construction; fail rather than truncate if it is not."""
     rows = df.limit(max_rows + 1).collect()
@@ -62,9 +69,9 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def broadcast_if_small(df: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast of a narrow table if ``row_count`` allows; otherwise it is shuffled."""
-    return F.broadcast(df) if row_count <= MAX_BROADCAST_ROWS else df
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Hint a broadcast of a narrow table if it has few rows; otherwise a join will shuffle it."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -56,7 +56,8 @@ def read_csv_by_name(
     After ``renames``, a column has the type that the DDL ``known`` gives its name, in any case,
     or else ``other_type``.
     """
-    types = {field.name.lower(): field.dataType.simpleString() for field in StructType.fromDDL(known)}
+    layout = StructType.fromDDL(known)
+    types = {field.name.lower(): field.dataType.simpleString() for field in layout}
     header = spark.read.options(**_DIALECT).csv(path).columns
     names = {name: (renames or {}).get(name, name) for name in header}
     fields = (f"`{old}` {types.get(new.lower(), other_type)}" for old, new in names.items())

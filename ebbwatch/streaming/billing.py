@@ -54,7 +54,7 @@ class BillingIngest(StreamJob):
         )
         self.taken.write(number, distinct.join(self.taken.read(number), "digest", "left_anti"))
         new = self.taken.read_loads([number]).select("file_id")
-        return files.join(broadcast_if_small(new, new.count()), "file_id", "left_semi")
+        return files.join(broadcast_if_small(new), "file_id", "left_semi")
 
     def _totals_with(self, accepted: DataFrame, number: int) -> DataFrame:
         lines = tenant_filter(accepted, self.tenants).dropna(subset=["bill_date"])

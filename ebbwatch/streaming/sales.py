@@ -64,7 +64,7 @@ class CustomerSummary(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         self.history.merge(number, batch)
         touched = materialize(batch.select("customer_id").distinct())
-        days = self.history.daily.read(matching=broadcast_if_small(touched, touched.count()))
+        days = self.history.daily.read(matching=broadcast_if_small(touched))
         spans = touched.join(purchase_spans(days), "customer_id", "left")
         self.summary.upsert(number, spans, delete_when=F.col("frequency").isNull())
 

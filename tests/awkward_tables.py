@@ -69,11 +69,12 @@ def billing_files():
         ",,,,,,",
         '"NL","2","say ""hi"", é","6","2024-02-29","-0.5",""',
         "NL,0000000000000000000000009,a\rb,9223372036854775807,0001-01-01,9999999999999999.99,0",
-        *(f"NL,{bad},x,5,2025-01-02,1,1" for bad in ["-1", " 1", "1.0", "9223372036854775808", "٣"]),
+        *(f"NL,{bad},x,5,2025-01-02,1,1" for bad in ["-1", " 1", "1.0", 2**63, "٣"]),
         *(f"NL,1,x,5,{bad},1,1" for bad in ["2025-02-30", "2025-1-2", "02.01.2025", "0000-01-01"]),
-        *(f"NL,1,x,5,2025-01-02,{bad},1" for bad in ["1.", ".5", "1.234", "1e3", '"1,5"', "1" * 17]),
+        *(f"NL,1,x,5,2025-01-02,{bad},1" for bad in ["1.", ".5", "1.234", "1e3", '"1,5"', 10**16]),
         *(f"NL,1,{bad},5,2025-01-02,1,1" for bad in ['"open', 'in"side', '"a"b', ' "a"', "a,b"]),
-        "NL,1,x,5,2025-01-02,1,1 ",
+        "NL,1,x,5,2025-01-02,1,1
+",
         "NL,1,x",
         " ",
         'NL,3,"' + 'long ""text"", ' * 2000 + '",5,2025-01-03,1,1',
@@ -88,6 +89,7 @@ def billing_files():
         ("APAC", "billing", 'note,"Amount",amount,country,bill_date\nn,1,oops,JP,2025-01-05\n'),
         ("APAC", "billing", 'country,"amount\nJP,1\nJP,2'),
         ("APAC", "billing", "other\nvalue"),
+        ("APAC", "billing", "\n" * 1200 + "\n".join(["bill_number", *map(str, range(1801))])),
         ("LA", "la_billing.csv", ""),
         ("LA", "la_billing.csv", "\n\r\n"),
         ("LA", "la_billing.csv", f"{HEADER}\n\n"),

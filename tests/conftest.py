@@ -1,12 +1,15 @@
 """The session and the data folders that the tests share."""
 
 import os
+from pathlib import Path
 
 import pytest
 
 from ebbwatch.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,12 +23,39 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.checkpoint.dir": str(home / "shared"),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": "SparkListenerJobStart,SparkListenerStageSubmitted",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def event_log(spark):
+    [path] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    with path.open() as log:
+        yield log
+
+
+@pytest.fixture(autouse=True)
+def new_events(spark, event_log):
+    """A function that gives the test's Spark events. No test may run an unscalable plan."""
+    events = []
+
+    def read():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        events.extend(event_log.readlines())
+        return events
+
+    yield read
+    assert not {step for event in read() for step in UNSCALABLE_STEPS if step in event}
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""

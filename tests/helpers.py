@@ -77,7 +77,8 @@ def run_sql(data_dir, sql):
             files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(sql)
-        types = [SPARK_TYPE_NAMES.get(kind, kind) for kind in map(str.lower, map(str, result.types))]
+        kinds = [str(kind).lower() for kind in result.types]
+        types = [SPARK_TYPE_NAMES.get(kind, kind) for kind in kinds]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 

@@ -7,7 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.bgnbd import BgNbdParams, churn_probability, expected_purchases, purchase_flag
+from ebbwatch.functions.bgnbd import (
+    BgNbdParams,
+    churn_probability,
+    expected_purchases,
+    purchase_flag,
+)
 from ebbwatch.operators import bgnbd
 from ebbwatch.plans import churn, sales_sql
 from ebbwatch.runtime import small_table
@@ -102,7 +107,8 @@ def test_the_fit_is_the_minimum_of_the_published_loss(spark, sample_dir):
     assert fit.loss == pytest.approx(published_loss(histories, *params), abs=1e-9)
     assert fit.loss <= searched_loss(histories, starts=2) + 1e-9
     for nudge in np.exp(1e-4 * np.eye(4)):
-        above, below = (published_loss(histories, *side) for side in (params * nudge, params / nudge))
+        above = published_loss(histories, *(params * nudge))
+        below = published_loss(histories, *(params / nudge))
         assert abs(above - below) / 2e-4 < 1e-6
 
 
@@ -161,7 +167,8 @@ def test_backtest_compares_forecasts_with_later_purchase_weeks(spark, awkward_di
     actual, groups = dict(sql_rows(awkward_dir, sql)), {}
     for customer, history in eligible_at(awkward_dir, "2024-07-01").items():
         forecast, outcome = published_scores(params, *history)[1], actual.get(customer, 0)
-        groups.setdefault(min(history[0], 20), []).append((forecast, outcome, abs(forecast - outcome)))
+        group = groups.setdefault(min(history[0], 20), [])
+        group.append((forecast, outcome, abs(forecast - outcome)))
     expected = [(group, len(rows), *np.mean(rows, axis=0)) for group, rows in groups.items()]
     assert_same_rows(churn.churn_holdout_backtest(spark, awkward_dir).collect(), expected, 1e-5)
 

@@ -71,8 +71,8 @@ def test_preparing_again_replaces_the_hand_over(spark, inputs, awkward_dir, tmp_
 def test_runs_are_appended_once_and_their_filters_logged(spark, inputs, awkward_dir, tmp_path):
     sinks, log = sinks_in(tmp_path, inputs[1]), RunLog(str(tmp_path / "metrics"), "weekly")
     next_week = RUN_TIME + timedelta(weeks=1)
-    for run_time in (RUN_TIME, next_week, RUN_TIME):
-        rows = job.run(*inputs, run_time, sinks, log, churn.STORED_PARAMS).count()
+    rows = job.run(*inputs, RUN_TIME, sinks, log, churn.STORED_PARAMS).count()
+    job.run_schedule(*inputs, [RUN_TIME, next_week], sinks, churn.STORED_PARAMS)
     per_run = read_delivered(spark, sinks).groupBy("execution_date").count()
     assert rows_of(per_run) == [(RUN_TIME, rows), (next_week, rows)]
     logged = {(row.subject, row.metric): row.value_number for row in log.read(spark).collect()}

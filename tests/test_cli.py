@@ -36,7 +36,8 @@ def test_churn_from_renamed_csv_into_databases(spark, tiny_dir, tmp_path):
 
 
 def test_monitoring_of_stacked_tables(spark, tiny_dir, tmp_path):
-    inputs = [f"--{side}=*={tiny_dir}/engagement_{side}.parquet" for side in ("baseline", "current")]
+    sides = "baseline", "current"
+    inputs = [f"--{side}=*={tiny_dir}/engagement_{side}.parquet" for side in sides]
     run("monitor", tmp_path, *inputs)
     report = monitoring.read_report(spark, str(tmp_path))
     assert_matches_sql(report, tiny_dir, segments_sql.MONITORING_REPORT)

@@ -128,7 +128,7 @@ def test_densities_of_a_continuous_feature_far_from_zero(spark):
 def test_running_totals_do_not_depend_on_the_ranges(spark, settings, partitions):
     settings({"spark.sql.shuffle.partitions": partitions})
     values = [-math.inf, *(1e9 + n / 7 for n in range(400)), math.inf]
-    groups = {"hot": values, "few": values[::50], None: values[3:5]}
+    groups = {"hot": values, "few": values[::50], "pair": values[3:5]}
     rows = [(group, x, n % 5) for group, listed in groups.items() for n, x in enumerate(listed)]
     running, through = defaultdict(int), []
     for group, _, count in rows:

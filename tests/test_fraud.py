@@ -82,7 +82,7 @@ def test_spare_rows_go_to_the_lowest_folds(spark):
 
 def test_repeated_keys_cannot_be_split_exactly(spark):
     with pytest.raises(ValueError, match="unique"):
-        splitting.stratified_split(labelled_range(spark, 8, 0).withColumn("id", F.lit(1)), "y", "id")
+        splitting.stratified_split(small_table(spark, [(1, 0)] * 8, "id long, y int"), "y", "id")
 
 
 def test_the_split_covers_the_usable_rows_and_balances_the_training_part(spark, any_dir):
@@ -100,13 +100,19 @@ def test_a_worked_classification_report(spark):
     rows = small_table(spark, [(0, 0), (0, 0), (0, 1), (1, 1), (1, 0)], "label int, prediction int")
     assert_same_rows(
         rows_of(evaluation.classification_report(rows), "report_row", "f1_score", "accuracy"),
-        [("0", 2 / 3, 0.6), ("1", 0.5, 0.6), ("macro avg", 7 / 12, 0.6), ("weighted avg", 0.6, 0.6)],
+        [
+            ("0", 2 / 3, 0.6),
+            ("1", 0.5, 0.6),
+            ("macro avg", 7 / 12, 0.6),
+            ("weighted avg", 0.6, 0.6),
+        ],
     )
 
 
 def test_metrics_count_ties_half_clip_the_loss_and_keep_empty_groups(spark):
-    rows = [("a", 1, 0.0, 0), ("a", 1, 0.8, 1), ("a", 0, 0.8, 1), ("a", 0, 0.5, 0), ("b", 0, 0.0, 0)]
-    scored = small_table(spark, rows, "g string, label int, fraud_probability double, prediction int")
+    rows = [("a", 1, 0.0, 0), ("a", 1, 0.8, 1), ("a", 0, 0.8, 1), ("a", 0, 0.5, 0)]
+    schema = "g string, label int, fraud_probability double, prediction int"
+    scored = small_table(spark, [*rows, ("b", 0, 0.0, 0)], schema)
     metrics = evaluation.training_metrics(scored, small_table(spark, "abc", "g string"))
     loss = -np.log([1e-15, 0.8, 0.2, 0.5]).mean()
     assert_same_rows(
@@ -166,7 +172,7 @@ def test_groves_form_one_reproducible_forest_that_survives_saving(spark, usable,
     first, second = model.stages[1:]
     assert first.getNumTrees + second.getNumTrees == settings.trees
     assert first.featureImportances != second.featureImportances
-    assert forest.feature_importance(spark, model).agg(F.sum("importance")).first()[0] == pytest.approx(1)
+    assert forest.feature_importance(spark, model).toPandas().importance.sum() == pytest.approx(1)
 
     expected = rows_of(forest.forest_predict(model, usable), "row_id", "fraud_probability")
     again = forest.forest_fit(usable.repartition(3), CARD_FEATURES, settings)
@@ -181,7 +187,7 @@ def test_groves_form_one_reproducible_forest_that_survives_saving(spark, usable,
 
 def test_a_forest_that_saw_no_fraud_predicts_none(usable):
     model = forest.forest_fit(usable.where("label = 0"), CARD_FEATURES, SHALLOW)
-    assert rows_of(forest.forest_predict(model, usable).select("fraud_probability").distinct()) == [(0,)]
+    assert set(rows_of(forest.forest_predict(model, usable), "fraud_probability")) == {(0,)}
     with pytest.raises(ValueError, match="no usable payment"):
         forest.forest_fit(usable.limit(0), CARD_FEATURES, SHALLOW)
 
@@ -191,7 +197,8 @@ def test_batch_scoring_takes_each_payment_once_and_marks_incomplete_ones(spark,
     sql = f"SELECT DISTINCT txn_id, if({COMPLETE}, 'scored', 'incomplete') FROM card_feed"
     assert_same_rows([row[:2] for row in scores], sql_rows(awkward_dir, sql))
     for row in scores:
-        assert (row.fraud_probability is None) == (row.prediction is None) == (row.status != "scored")
+        unscored = row.status == "incomplete"
+        assert (row.fraud_probability is None) == (row.prediction is None) == unscored
 
 
 def test_the_training_job_reports_logs_and_saves(spark, sample_dir, held_out, tmp_path):

@@ -21,7 +21,8 @@ def test_round_even_rounds_like_numpy(spark):
 
 def test_integer_division_sends_ties_to_even(spark):
     pairs = [(a, b) for a in range(25) for b in range(1, 9)] + [(2**62 + 3, 2)]
-    quotients = evaluate(spark, numeric.divide_half_even(col("a"), col("b")), "a long, b long", [*pairs, (1, 0)])
+    quotient = numeric.divide_half_even(col("a"), col("b"))
+    quotients = evaluate(spark, quotient, "a long, b long", [*pairs, (1, 0)])
     assert quotients == [*(round(Fraction(*pair)) for pair in pairs), None]
 
 
@@ -38,7 +39,8 @@ def test_finite_drops_nan_and_infinity_and_the_sign_of_zero(spark):
 
 def test_engagement_ratios(spark):
     pairs = [(0, 5), (0, None), (4, 1), (2, 3), (None, 1), (4, None)]
-    ratios = evaluate(spark, engagement.engagement_ratio(col("a"), col("b")), "a long, b long", pairs)
+    ratio = engagement.engagement_ratio(col("offered"), col("taken"))
+    ratios = evaluate(spark, ratio, "offered long, taken long", pairs)
     assert ratios == [0, 0, 0.25, 1.5, None, None]
     capped = evaluate(spark, engagement.capped_ratio(col("a")), "a long", [0, 10, 20, 21, None])
     assert capped == [0, 0.5, 1, 1, None]
@@ -47,13 +49,15 @@ def test_engagement_ratios(spark):
 def test_buckets_close_on_the_right(spark):
     ratios = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0, 1.5, -0.1, math.nan, None]
     grades = ["No", "Low", "Medium", "AboveAverage", "High", "100_prcnt"]
-    assert evaluate(spark, engagement.bucket_graded(col("a")), "a double", ratios) == grades + [None] * 4
+    graded = evaluate(spark, engagement.bucket_graded(col("a")), "a double", ratios)
+    assert graded == grades + [None] * 4
     binary = evaluate(spark, engagement.bucket_binary(col("a")), "a double", ratios)
     assert binary == ["0.0"] + [">0.0 - 1.0"] * 5 + [None] * 4
 
 
 def test_fractional_labels_are_truncated(spark):
-    names = evaluate(spark, engagement.decode_segment(col("a")), "a double", [None, math.nan, 2.9, 7.0])
+    codes = [None, math.nan, 2.9, 7.0]
+    names = evaluate(spark, engagement.decode_segment(col("a")), "a double", codes)
     assert names == ["NOT_ENGAGED", "NOT_ENGAGED", "PRO_KNOWLEDGE", "UNKNOWN"]
 
 
@@ -69,7 +73,8 @@ def test_first_of_month_crosses_years():
 
 
 def test_date_parts_respect_leap_years(spark):
-    leap, impossible = evaluate(spark, dates.date_parts(col("a")), "a string", ["2024-02-10", "2023-02-29"])
+    texts = ["2024-02-10", "2023-02-29"]
+    leap, impossible = evaluate(spark, dates.date_parts(col("a")), "a string", texts)
     assert leap == (date(2024, 2, 10), 2024, 2, 10, 29, date(2024, 2, 29))
     assert set(impossible) == {None}
 
@@ -78,12 +83,14 @@ def test_times_ignore_a_daylight_saving_gap(spark, settings):
     settings({"spark.sql.session.timeZone": "Europe/Amsterdam"})
     skipped = datetime(2024, 3, 31, 2, 30)
     both = array(dates.hour_start(col("a")), dates.timestamp_literal(skipped))
-    assert evaluate(spark, both, "a timestamp_ntz", [skipped]) == [[skipped.replace(minute=0), skipped]]
+    [times] = evaluate(spark, both, "a timestamp_ntz", [skipped])
+    assert times == [skipped.replace(minute=0), skipped]
 
 
 def test_report_labels(spark):
     tag = labels.model_version_tag(lit("NL"), col("a"))
-    assert evaluate(spark, array(tag, labels.report_period(col("a"))), "a date", [date(2023, 3, 5)]) == [
+    period = labels.report_period(col("a"))
+    assert evaluate(spark, array(tag, period), "a date", [date(2023, 3, 5)]) == [
         ["ML_NL_v2.0_01JAN2019_5MAR2023_PP_12Weeks", "2022-09-06 to 2023-03-05"]
     ]
 

@@ -43,7 +43,8 @@ def all_pairs_silhouette(labels, points):
         own = distances[members[label]].sum() / max(others, 1)
         nearest = min(distances[rows].mean() for name, rows in members.items() if name != label)
         scores.append((nearest - own) / (max(own, nearest) or 1) if others else 0)
-    return {"ALL": np.mean(scores), **{n: np.mean(scores, where=rows) for n, rows in members.items()}}
+    means = {name: np.mean(scores, where=rows) for name, rows in members.items()}
+    return {"ALL": np.mean(scores), **means}
 
 
 def indicator_rows(data_dir):
@@ -77,7 +78,8 @@ def test_too_few_emails_misclassify_the_selectively_engaged(spark):
 
 
 def test_encodings(spark):
-    table = small_table(spark, [("b", 2, 7), ("a", 6, 7), (None, None, 7)], "c string, x int, k int")
+    rows = [("b", 2, 7), ("a", 6, 7), (None, None, 7)]
+    table = small_table(spark, rows, "c string, x int, k int")
     marked = encoding.one_hot(table, {"is_a": ("c", "a")})
     encoded = encoding.label_encode(encoding.min_max_scale(marked, ["x", "k"]), "c", "code")
     assert encoded.collect() == [("b", 0, 0, 0, 1), ("a", 1, 0, 1, 0), (None, None, 0, 0, None)]

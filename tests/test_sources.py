@@ -23,7 +23,8 @@ MONDAY, TUESDAY = datetime(2025, 1, 6, 6), datetime(2025, 1, 7, 6)
 CSV_SCHEMA = "text string, number double, money decimal(38,2), day date, moment timestamp_ntz"
 CSV_ROWS = st.lists(
     st.tuples(
-        st.none() | st.text(' ,"\\\n\r\t#07aé '),
+        st.none() | st.text(' ,"\\\n\r\t#07aé
+'),
         st.none() | st.floats(allow_nan=False),
         st.none() | st.decimals(-(10**20), 10**20, places=2),
         st.none() | st.dates(date(1900, 1, 1)),
@@ -31,12 +32,12 @@ CSV_ROWS = st.lists(
     ),
     max_size=40,
 )
-TRICKY_TEXT = [None, "", " ", " 007 ", '"', '""', "\\", '\\"', "a\r\nb", "a\rb", "#x", "null", "text"]
+TRICKY = [None, "", " ", " 007 ", '"', '""', "\\", '\\"', "a\r\nb", "a\rb", "#x", "null", "text"]
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(rows=CSV_ROWS)
-@example(rows=[(text, None, None, None, None) for text in TRICKY_TEXT])
+@example(rows=[(text, None, None, None, None) for text in TRICKY])
 def test_csv_gives_back_what_was_written(spark, tmp_path_factory, rows):
     path = str(tmp_path_factory.mktemp("csv"))
     write_csv(small_table(spark, rows, CSV_SCHEMA), path)
@@ -44,7 +45,8 @@ def test_csv_gives_back_what_was_written(spark, tmp_path_factory, rows):
 
 
 def test_all_matching_files_are_read_and_no_others(spark, tmp_path):
-    for number, name in enumerate(["processed_a.csv", "old_processed.csv", "raw.csv", "_processed"]):
+    names = ["processed_a.csv", "old_processed.csv", "raw.csv", "_processed"]
+    for number, name in enumerate(names):
         (tmp_path / name).write_text(f"id\n{number}\n")
     assert rows_of(read_matching(spark, str(tmp_path), "processed")) == [(0,), (1,)]
     with pytest.raises(FileNotFoundError):
@@ -64,11 +66,13 @@ def test_csv_columns_are_checked_or_found_by_name(spark, tmp_path):
 def test_a_table_version_is_a_subfolder(spark, tiny_dir, tmp_path):
     config = read_table(spark, tiny_dir, "tenant_config")
     config.write.parquet(f"{tmp_path}/tenant_config.parquet/2")
-    assert rows_of(read_table(spark, str(tmp_path), "tenant_config", version="2")) == rows_of(config)
+    versioned = read_table(spark, str(tmp_path), "tenant_config", version="2")
+    assert rows_of(versioned) == rows_of(config)
 
 
 def test_a_repeated_step_replaces_only_its_own_metrics(spark, tmp_path):
-    for run_id, step, value in [("01", "a", 1), ("01", "b", "x"), ("a/b:c", "a", 2), ("01", "a", 3)]:
+    steps = [("01", "a", 1), ("01", "b", "x"), ("a/b:c", "a", 2), ("01", "a", 3)]
+    for run_id, step, value in steps:
         RunLog(str(tmp_path), run_id).record(step, known_metrics(spark, "model", {step: value}))
     assert rows_of(read_metrics(spark, str(tmp_path)).drop("subject")) == [
         ("01", "a", 3.0, None),

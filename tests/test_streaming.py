@@ -28,7 +28,8 @@ def run_with_crash(spark, awkward_dir, tmp_path, monkeypatch):
     """Land a table in three files, and crash right after the second reaches ``crash_after``."""
 
     def run(make_job, table, crash_after):
-        rows, landing = pq.read_table(f"{awkward_dir}/{table}.parquet"), tmp_path / f"{table}.parquet"
+        rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
+        landing = tmp_path / f"{table}.parquet"
         parts = np.array_split(np.random.default_rng(2).permutation(rows.num_rows), 3)
         landing.mkdir()
         write = versioned.write_numbered
@@ -114,7 +115,7 @@ def test_fraud_scoring(spark, awkward_dir, run_with_crash, tmp_path):
     incomplete = scores.where("status = 'incomplete'")
     assert rows_of(job.incomplete.read(), "txn_id") == rows_of(incomplete, "txn_id")
 
-    hours = feed.select("txn_id", F.date_trunc("hour", "occurred_at").cast("timestamp_ntz").alias("h"))
+    hours = feed.selectExpr("txn_id", "date_trunc('hour', occurred_at)::timestamp_ntz AS h")
     conditions = ["true", "status = 'incomplete'", "status = 'scored'", "prediction = 1"]
     counts = [F.count_if(F.expr(condition)) for condition in conditions]
     expected = rows_of(scores.join(hours.distinct(), "txn_id").groupBy("h").agg(*counts))
