@@ -16,7 +16,7 @@ TENANTS = [
     ("LA", 1, "AR"),
     ("IDLE", 9, ""),
 ]
-ACCOUNTS = [None, "007", "7", " padded ", 'say "hi"', "a,b", "back\\slash", "é", "é", "Z" * 400]
+ACCOUNTS = [None, "007", "7", " pad ", 'say "hi"', "a,b", "back\\slash", "é", "e\u0301", "Z" * 400]
 HEADER = "COUNTRY,customer_id,Source_Customer_Id,bill_number,bill_date,amount,units"
 
 
@@ -73,8 +73,7 @@ def billing_files():
         *(f"NL,1,x,5,{bad},1,1" for bad in ["2025-02-30", "2025-1-2", "02.01.2025", "0000-01-01"]),
         *(f"NL,1,x,5,2025-01-02,{bad},1" for bad in ["1.", ".5", "1.234", "1e3", '"1,5"', 10**16]),
         *(f"NL,1,{bad},5,2025-01-02,1,1" for bad in ['"open', 'in"side', '"a"b', ' "a"', "a,b"]),
-        "NL,1,x,5,2025-01-02,1,1
-",
+        "NL,1,x,5,2025-01-02,1,1\u2028",
         "NL,1,x",
         " ",
         'NL,3,"' + 'long ""text"", ' * 2000 + '",5,2025-01-03,1,1',

@@ -23,8 +23,7 @@ MONDAY, TUESDAY = datetime(2025, 1, 6, 6), datetime(2025, 1, 7, 6)
 CSV_SCHEMA = "text string, number double, money decimal(38,2), day date, moment timestamp_ntz"
 CSV_ROWS = st.lists(
     st.tuples(
-        st.none() | st.text(' ,"\\\n\r\t#07aé
-'),
+        st.none() | st.text(' ,"\\\n\r\t#07aé\u2028'),
         st.none() | st.floats(allow_nan=False),
         st.none() | st.decimals(-(10**20), 10**20, places=2),
         st.none() | st.dates(date(1900, 1, 1)),
