@@ -54,8 +54,9 @@ def running_totals(
     within_cell = Window.partitionBy(*cell).orderBy(order)
     so_far = within_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = ranged.withColumns({f"{name}_through": F.sum(name).over(so_far) for name in counts})
-    # The rows are partitioned by cell already, so only the offsets travel for this join.
     through = {
         f"{name}_through": F.col(f"{name}_before") + F.col(f"{name}_through") for name in counts
     }
-    return summed.join(offsets, cell).withColumns(through).drop(*(f"{n}_before" for n in counts))
+    # The rows are partitioned by cell already, so only the offsets travel for this join.
+    joined = summed.join(offsets, cell).withColumns(through)
+    return joined.drop("value_range", *(f"{name}_before" for name in counts))

@@ -69,9 +69,10 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
+def broadcast_if_small(stored: DataFrame, known_rows: int | None = None) -> DataFrame:
     """Hint a broadcast of a narrow table if it has few rows; otherwise a join will shuffle it."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    rows = stored.count() if known_rows is None else known_rows
+    return F.broadcast(stored) if rows <= MAX_BROADCAST_ROWS else stored
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

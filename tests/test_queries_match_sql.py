@@ -1,5 +1,7 @@
 """Every query that has a SQL form gives the same columns, types and rows as that SQL."""
 
+from functools import partial
+
 import pytest
 
 from ebbwatch.plans import (
@@ -18,6 +20,7 @@ from ebbwatch.plans import (
     streams,
     streams_sql,
 )
+from ebbwatch.runtime import in_parallel
 from tests.helpers import assert_matches_sql
 
 SQL_FORMS = {
@@ -86,5 +89,8 @@ SQL_FORMS = {
 
 
 @pytest.mark.parametrize("query", SQL_FORMS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_dir, query):
-    assert_matches_sql(query(spark, any_dir), any_dir, SQL_FORMS[query])
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, query):
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, SQL_FORMS[query])
+
+    in_parallel(spark, [partial(check, folder) for folder in (sample_dir, awkward_dir, empty_dir)])
