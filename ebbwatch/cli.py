@@ -7,11 +7,12 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.functions.bgnbd import BgNbdParams
 from ebbwatch.jobs import billing, churn, fraud, monitoring
-from ebbwatch.operators.columns import SchemaError, conform
+from ebbwatch.operators.columns import conform
 from ebbwatch.operators.forest import DEFAULT_SETTINGS, ForestSettings
 from ebbwatch.operators.payments import DEFAULT_COLUMNS, PaymentColumns
 from ebbwatch.operators.splitting import TEST_SHARE
@@ -256,5 +257,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     handler, _ = COMMANDS[options.command]
     try:
         handler(build_session(f"ebbwatch {options.command}"), options)
-    except (SchemaError, FileNotFoundError) as problem:
+    except (ValueError, FileNotFoundError, AnalysisException) as problem:
         raise SystemExit(f"ebbwatch {options.command}: {problem}") from problem

@@ -23,6 +23,11 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def require_whole(value: Column, name: str) -> Column:
+    """``value`` unchanged, but the job fails on a fraction that a cast would silently cut off."""
+    return F.when(value % 1 != 0, F.raise_error(f"{name} is not a whole number")).otherwise(value)
+
+
 def round_even(value: Column, places: int) -> Column:
     """Scale, take the nearest integer with ties to even, and unscale, as NumPy does.
 

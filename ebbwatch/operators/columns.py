@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ebbwatch.functions.dates import timestamp_literal
-from ebbwatch.functions.numeric import nan_to_null
+from ebbwatch.functions.numeric import nan_to_null, require_whole
 
 
 class SchemaError(ValueError):
@@ -16,37 +16,42 @@ class SchemaError(ValueError):
 
 
 def _can_stand_in(found: T.DataType, wanted: T.DataType) -> bool:
-    if isinstance(wanted, T.IntegralType):
-        whole_decimal = isinstance(found, T.DecimalType) and found.scale == 0
-        return isinstance(found, T.IntegralType) or whole_decimal
-    if isinstance(wanted, T.FractionalType):
+    if isinstance(wanted, T.NumericType):
         return isinstance(found, T.NumericType)
     if isinstance(wanted, T.DateType | T.TimestampNTZType):
         return isinstance(found, T.DateType | T.TimestampType | T.TimestampNTZType)
     return found == wanted
 
 
+def _converted(value: Column, found: T.DataType, wanted: T.StructField) -> Column:
+    if isinstance(found, T.DoubleType | T.FloatType):
+        value = nan_to_null(value)
+    if isinstance(found, T.FractionalType) and isinstance(wanted.dataType, T.IntegralType):
+        value = require_whole(value, wanted.name)
+    return value if found == wanted.dataType else value.cast(wanted.dataType)
+
+
 def require_columns(
     df: DataFrame, schema: str, what: str, optional: Collection[str] = ()
 ) -> DataFrame:
     """Check ``df`` against a DDL schema and return just those columns, in those types.
 
-    Names match in any case, NaN becomes null, and absent ``optional`` columns are null.
+    Names match in any case, NaN becomes null, and absent ``optional`` columns are null. Integers
+    may come as floats, which is how pandas exports them once one is missing.
     """
     present = {field.name.lower(): field for field in df.schema}
     problems, columns = [], []
     for wanted in T.StructType.fromDDL(schema):
         found = present.get(wanted.name.lower())
-        value = F.lit(None) if found is None else df[found.name]
-        if found is None:
-            if wanted.name not in optional:
-                problems.append(f"{wanted.name} is missing")
-        elif not _can_stand_in(found.dataType, wanted.dataType):
-            types = found.dataType.simpleString(), wanted.dataType.simpleString()
-            problems.append(f"{wanted.name} is {types[0]}, not {types[1]}")
-        elif isinstance(found.dataType, T.DoubleType | T.FloatType):
-            value = nan_to_null(value)
-        columns.append(value.cast(wanted.dataType.simpleString()).alias(wanted.name))
+        if found is None and wanted.name in optional:
+            columns.append(F.lit(None).cast(wanted.dataType).alias(wanted.name))
+        elif found is None:
+            problems.append(f"{wanted.name} is missing")
+        elif _can_stand_in(found.dataType, wanted.dataType):
+            columns.append(_converted(df[found.name], found.dataType, wanted).alias(wanted.name))
+        else:
+            given, expected = found.dataType.simpleString(), wanted.dataType.simpleString()
+            problems.append(f"{wanted.name} is {given}, not {expected}")
     if problems:
         raise SchemaError(f"{what}: {'; '.join(problems)}")
     return df.select(*columns)

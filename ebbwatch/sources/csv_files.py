@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from ebbwatch.functions.numeric import require_whole
 from ebbwatch.sources.folders import matching_paths
 
 _DIALECT = {
@@ -54,14 +56,19 @@ def read_csv_by_name(
     """Read CSV whose columns come in any order, without a pass to infer their types.
 
     After ``renames``, a column has the type that the DDL ``known`` gives its name, in any case,
-    or else ``other_type``.
+    or else ``other_type``. Integers may be written like ``6.0``.
     """
     layout = StructType.fromDDL(known)
     types = {field.name.lower(): field.dataType.simpleString() for field in layout}
-    header = spark.read.options(**_DIALECT).csv(path).columns
-    names = {name: (renames or {}).get(name, name) for name in header}
-    fields = (f"`{old}` {types.get(new.lower(), other_type)}" for old, new in names.items())
-    return read_csv(spark, path, ", ".join(fields)).toDF(*names.values())
+    fields, columns = [], []
+    for written in spark.read.options(**_DIALECT).csv(path).columns:
+        name = (renames or {}).get(written, written)
+        kind, value = types.get(name.lower(), other_type), F.col(f"`{written}`")
+        if kind in ("int", "bigint"):
+            kind, value = "decimal(38,9)", require_whole(value, name).cast(kind)
+        fields.append(f"`{written}` {kind}")
+        columns.append(value.alias(name))
+    return read_csv(spark, path, ", ".join(fields)).select(*columns)
 
 
 def read_matching(

@@ -90,6 +90,8 @@ def test_bad_inputs_fail_before_anything_is_written(inputs, tmp_path):
         job.run(lines.withColumn("bill_date", F.lit(20250101)), tenants, RUN_TIME, sinks)
     with pytest.raises(ValueError, match="no output table for tenants: EU"):
         job.run(lines, tenants, RUN_TIME, {})
+    with pytest.raises(ValueError, match="no country list for tenants: eu"):
+        job.run({"eu": lines}, tenants, RUN_TIME, sinks)
     assert not list(tmp_path.iterdir())
 
 

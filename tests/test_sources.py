@@ -54,7 +54,7 @@ def test_all_matching_files_are_read_and_no_others(spark, tmp_path):
 
 def test_csv_columns_are_checked_or_found_by_name(spark, tmp_path):
     path = tmp_path / "in.csv"
-    path.write_text("ACCOUNT,NET,Id\n007,1.50,4\n")
+    path.write_text("ACCOUNT,NET,Id\n007,1.50,4.0\n")
     known = "id long, amount decimal(9,2)"
     table = read_csv_by_name(spark, str(path), known, renames={"NET": "amount"})
     assert rows_of(table, "id", "account", "amount") == [(4, "007", Decimal("1.50"))]
