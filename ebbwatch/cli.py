@@ -213,7 +213,7 @@ def _fraud_score(spark: SparkSession, options: Options) -> None:
     """Score new payments with the latest saved model."""
     feed = _read(spark, options, options.feed, "card_feed")
     models = options.models or f"{options.output}/models"
-    fraud.score(feed, models, options.model_name, f"{options.output}/scores")
+    fraud.score(feed, models, options.model_name, options.output)
 
 
 @_command("billing-load", "files")

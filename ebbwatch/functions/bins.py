@@ -1,12 +1,14 @@
 """Equal-width histogram bins by Sturges' rule.
 
-A set of bins is a struct of ``low``, ``high``, ``width`` and ``count``. A bin includes its lower
-edge, and the last one also its upper edge.
+A set of bins is a value of ``BINS_TYPE``. A bin includes its lower edge, and the last one also its
+upper edge.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BINS_TYPE = "struct<low: double, high: double, width: double, count: int>"
+
 
 def sturges_rule(smallest: Column, largest: Column, values: Column) -> Column:
     """ceil(log2(values) + 1) bins over the range; a constant gets one bin of width 1."""

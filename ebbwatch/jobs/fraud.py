@@ -119,9 +119,9 @@ def train(
     return classification_report(predictions.where(IS_HELD_OUT), columns.label)
 
 
-def score(feed: DataFrame, model_folder: str, model_name: str, path: str) -> DataFrame:
-    """Score each payment of a feed once with the latest saved model, into the table at ``path``."""
-    spark = feed.sparkSession
+def score(feed: DataFrame, model_folder: str, model_name: str, folder: str) -> DataFrame:
+    """Score each payment of a feed once with the latest saved model, into ``<folder>/scores``."""
+    spark, path = feed.sparkSession, f"{folder}/scores"
     model = load_model(spark, model_folder, model_name)
     require_features(model, feed)
     status = F.when(F.col("fraud_probability").isNull(), "incomplete").otherwise("scored")

@@ -10,42 +10,57 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.bins import bin_number, sturges_rule
+from ebbwatch.functions.bins import BINS_TYPE, bin_number, sturges_rule
 from ebbwatch.functions.numeric import finite
 from ebbwatch.operators.drift import SIDES, kl_divergence, value_counts_per_batch, with_every_bin
 from ebbwatch.operators.long_form import feature_values, named
 from ebbwatch.runtime import materialize
 
+HISTOGRAM_SCHEMA = (
+    f"feature int, smallest double, largest double, bins {BINS_TYPE}, bin int, "
+    "baseline_count bigint"
+)
 
-class FixedBins:
-    """Sturges bins of the baseline, against which each ``by`` group of later rows is counted.
 
-    Both stored tables have at most 64 rows per feature, so they are broadcast.
-    """
+def _in_bins(values: DataFrame, layout_per_feature: DataFrame) -> DataFrame:
+    placed = values.join(F.broadcast(layout_per_feature), "feature", "left")
+    return placed.withColumn("bin", bin_number(F.col("bins"), F.col("value")))
 
-    def __init__(self, baseline: DataFrame, features: Sequence[str], by: Sequence[str]):
-        self._features, self._by = features, list(by)
-        values = feature_values(baseline, features).dropna()
-        smallest, largest = F.min("value"), F.max("value")
-        self._layouts = materialize(
-            values.groupBy("feature").agg(
-                smallest.alias("smallest"),
-                largest.alias("largest"),
-                sturges_rule(smallest, largest, F.count("*")).alias("bins"),
-            )
-        )
-        counts = self._place(values).groupBy("feature", "bin").agg(
-            F.count("*").alias("baseline_count")
+
+def baseline_histogram(baseline: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The range, Sturges bins and bin counts of each numbered feature: 64 rows each at most."""
+    values = feature_values(baseline, features).dropna()
+    smallest, largest = F.min("value"), F.max("value")
+    layouts = materialize(
+        values.groupBy("feature").agg(
+            smallest.alias("smallest"),
+            largest.alias("largest"),
+            sturges_rule(smallest, largest, F.count("*")).alias("bins"),
         )
-        described = counts.join(F.broadcast(self._layouts), "feature")
-        histogram = with_every_bin(described, [], ["baseline_count"]).drop("bins")
-        self._baseline = materialize(named(histogram, features))
+    )
+    counts = (
+        _in_bins(values, layouts)
+        .groupBy("feature", "bin")
+        .agg(F.count("*").alias("baseline_count"))
+        .join(F.broadcast(layouts), "feature")
+    )
+    filled = with_every_bin(counts, [], ["baseline_count"]).drop("bins")
+    return filled.join(F.broadcast(layouts), "feature")
+
+
+class FixedBins:
+    """Compares each ``by`` group of later rows with a stored :func:`baseline_histogram`."""
+
+    def __init__(self, histogram: DataFrame, features: Sequence[str], by: Sequence[str]):
+        self._features, self._by = features, list(by)
+        self._layouts = histogram.where(F.col("bin") == 0).drop("bin", "baseline_count")
+        self._baseline = named(histogram.select("feature", "bin", "baseline_count"), features)
 
     def count(self, rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """Values, and values beyond the baseline's range, per bin; added to ``earlier`` counts."""
         keys, value = [*self._by, "feature", "bin"], F.col("value")
         outside = ~value.between(F.col("smallest"), F.col("largest"))
-        counted = self._place(feature_values(rows, self._features, self._by)).select(
+        counted = _in_bins(feature_values(rows, self._features, self._by), self._layouts).select(
             *keys,
             value.isNotNull().cast("long").alias("current_count"),
             outside.eqNullSafe(True).cast("long").alias("out_of_range"),
@@ -69,9 +84,18 @@ class FixedBins:
         )
         return totals.join(kl_divergence(histogram, self._by), keys, "left")
 
-    def _place(self, values: DataFrame) -> DataFrame:
-        placed = values.join(F.broadcast(self._layouts), "feature", "left")
-        return placed.withColumn("bin", bin_number(F.col("bins"), F.col("value")))
+
+def _quantile_splits(
+    baseline: DataFrame, features: Sequence[str], max_share: float
+) -> list[list[float]]:
+    """Cell edges per feature: a cell is one value or holds at most ``max_share`` of the rows."""
+    # Neighbouring quantiles are 0.8 of that share apart, and each may be off by 0.1 of it.
+    steps = math.ceil(1 / (0.8 * max_share))
+    levels = [step / steps for step in range(steps + 1)]
+    return [
+        sorted({-math.inf, 0.0, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
+        for cuts in baseline.approxQuantile(list(features), levels, 0.1 * max_share)
+    ]
 
 
 def approx_ks(
@@ -86,25 +110,18 @@ def approx_ks(
     Cells are cut at the baseline's quantiles. Each quantile is also a cell of its own, which keeps
     the bound where many values tie.
     """
-
-    def numbers(df: DataFrame) -> DataFrame:
-        return df.withColumns({name: finite(F.col(name)) for name in features})
-
-    # Neighbouring quantiles are 0.8 of the allowed error apart, and each is off by up to 0.1 of it.
-    steps = math.ceil(1 / (0.8 * max_error))
-    levels = [step / steps for step in range(steps + 1)]
-    quantiles = numbers(baseline).approxQuantile(list(features), levels, 0.1 * max_error)
-    splits = [
-        sorted({-math.inf, 0.0, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
-        for cuts in quantiles
-    ]
+    numbers = [finite(F.col(name)).alias(name) for name in features]
+    baseline, batches = baseline.select(*numbers), batches.dropna(subset=day).select(day, *numbers)
     cell_names = {f"{name}_cell": name for name in features}
-    cutter = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=list(cell_names))
-
-    def cells(df: DataFrame) -> DataFrame:
-        return cutter.transform(numbers(df)).drop(*features).withColumnsRenamed(cell_names)
+    cutter = Bucketizer(
+        splitsArray=_quantile_splits(baseline, features, max_error),
+        inputCols=list(features),
+        outputCols=list(cell_names),
+    )
+    both = cutter.transform(batches.unionByName(baseline, allowMissingColumns=True))
+    cells = both.drop(*features).withColumnsRenamed(cell_names)
+    counts = value_counts_per_batch(cells.where(F.col(day).isNull()), cells, features, day)
 
-    counts = value_counts_per_batch(cells(baseline), cells(batches), features, day)
     all_cells = Window.partitionBy(day, "feature")
     so_far = all_cells.orderBy("value")
     sizes = [f"n_{side}" for side in SIDES]

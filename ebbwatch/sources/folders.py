@@ -21,10 +21,18 @@ def write_numbered(df: DataFrame, folder: str, name: str, number: int) -> None:
     writer.parquet(f"{folder}/{name}={number}", mode="overwrite")
 
 
+def _numbers(paths: list[str], name: str) -> list[int]:
+    return sorted(int(re.findall(rf"/{name}=(\d+)", path)[-1]) for path in paths)
+
+
+def started_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Every N, ascending, for which ``<folder>/<name>=N`` exists, finished or not."""
+    return _numbers(matching_paths(spark, folder, f"{name}=*"), name)
+
+
 def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
     """Every N, ascending, for which Spark finished writing ``<folder>/<name>=N``."""
-    markers = matching_paths(spark, folder, f"{name}=*/{_DONE_MARKER}")
-    return sorted(int(re.findall(rf"/{name}=(\d+)/", marker)[-1]) for marker in markers)
+    return _numbers(matching_paths(spark, folder, f"{name}=*/{_DONE_MARKER}"), name)
 
 
 def mark_finished(spark: SparkSession, path: str) -> None:

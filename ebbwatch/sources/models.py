@@ -3,7 +3,7 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from ebbwatch.sources.folders import finished_numbers, mark_finished
+from ebbwatch.sources.folders import finished_numbers, mark_finished, started_numbers
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str, name: str) -> int:
@@ -11,9 +11,9 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str, name: str
 
     Earlier versions stay, and readers see the new one only once it is whole.
     """
-    version = max(finished_numbers(spark, f"{folder}/{name}", "version"), default=0) + 1
+    version = max(started_numbers(spark, f"{folder}/{name}", "version"), default=0) + 1
     path = f"{folder}/{name}/version={version}"
-    model.write().overwrite().save(path)
+    model.save(path)
     mark_finished(spark, path)
     return version
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.dates import hour_start
 from ebbwatch.operators.forest import forest_predict, model_features, require_features
 from ebbwatch.operators.payments import distinct_payments
-from ebbwatch.operators.quick_drift import FixedBins
+from ebbwatch.operators.quick_drift import HISTOGRAM_SCHEMA, FixedBins, baseline_histogram
 from ebbwatch.runtime import collect_bounded, in_parallel, materialize
 from ebbwatch.sources.models import load_model
 from ebbwatch.sources.versioned import AppendTable, KeyedTable
@@ -41,7 +41,10 @@ class PaymentLedger:
 
 
 class CardDrift(StreamJob):
-    """Each day's KL divergence of every feature, on bins fixed from the training data."""
+    """Each day's KL divergence of every feature, on bins fixed from the training data.
+
+    The baseline is binned on the first start. Restarts reuse the bins that the counts rest on.
+    """
 
     COUNTS_SCHEMA = (
         "payment_date date, feature string, bin int, current_count bigint, out_of_range bigint"
@@ -53,7 +56,10 @@ class CardDrift(StreamJob):
     ):
         super().__init__(spark, folder)
         self.features = features
-        self.bins = FixedBins(baseline, features, by=["payment_date"])
+        histogram = AppendTable(spark, f"{folder}/baseline", HISTOGRAM_SCHEMA)
+        if not histogram.loads():
+            histogram.write(0, baseline_histogram(baseline, features))
+        self.bins = FixedBins(histogram.read(), features, by=["payment_date"])
         self.ledger = PaymentLedger(spark, f"{folder}/taken_payments")
         self.counts = AppendTable(spark, f"{folder}/bin_counts", self.COUNTS_SCHEMA)
         self.drift = AppendTable(spark, f"{folder}/daily_drift", self.SCHEMA)

@@ -5,13 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.dates import first_of_month
 from ebbwatch.jobs.incremental import INVOICE_SCHEMA, PurchaseHistory
 from ebbwatch.operators.customers import observation_end
-from ebbwatch.operators.invoices import INVOICE_KEY, closed_months, invoice_rollup, is_keyed
+from ebbwatch.operators.invoices import (
+    INVOICE_KEY,
+    closed_months,
+    invoice_rollup,
+    is_closed,
+    is_keyed,
+)
 from ebbwatch.operators.rfm import MODEL_INPUTS, measured_at, purchase_spans
 from ebbwatch.operators.tenants import Tenants, tenant_filter
-from ebbwatch.runtime import broadcast_if_small, materialize
-from ebbwatch.sources.versioned import KeyedTable
+from ebbwatch.runtime import broadcast_if_small, in_parallel, materialize, small_table
+from ebbwatch.sources.versioned import AppendTable, KeyedTable
 from ebbwatch.streaming.job import StreamJob
 
 
@@ -42,7 +49,8 @@ class CustomerSummary(StreamJob):
     """The churn model's input for the months before ``as_of``, corrected as late lines arrive.
 
     A batch corrects the stored customer-days and summarises only its own customers again. Tenure
-    depends on everybody's purchases, so it is derived when the summary is read.
+    depends on everybody's purchases, so it is derived when the summary is read. Lines of open
+    months are held back; they join the first batch after a restart with a later ``as_of``.
     """
 
     SCHEMA = (
@@ -53,17 +61,30 @@ class CustomerSummary(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tenants: Tenants, as_of: date):
         super().__init__(spark, folder)
         self.tenants = tenants
-        self.as_of = as_of
+        self.cutoff = first_of_month(as_of)
         self.history = PurchaseHistory(spark, folder)
         self.summary = KeyedTable(spark, f"{folder}/summary", self.SCHEMA, ["customer_id"])
+        self._open_lines = AppendTable(spark, f"{folder}/open_lines", INVOICE_SCHEMA)
+        self._cutoffs = AppendTable(spark, f"{folder}/cutoffs", "cutoff date")
 
     def transform(self, source: DataFrame) -> DataFrame:
-        lines = closed_months(tenant_filter(source, self.tenants), self.as_of).where(is_keyed())
+        lines = tenant_filter(source, self.tenants).where(is_keyed())
         return lines.select(*INVOICE_KEY, "bill_date", "amount", "units")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.history.merge(number, batch)
-        touched = materialize(batch.select("customer_id").distinct())
+        before, cutoff = self._settle_cutoff(number)
+        lines = closed_months(batch, cutoff)
+        if before and before < cutoff:
+            held_back = self._open_lines.read(number).where(~is_closed(before))
+            lines = lines.unionByName(closed_months(held_back, cutoff))
+        touched, *_ = in_parallel(
+            self.spark,
+            [
+                lambda: materialize(lines.select("customer_id").distinct()),
+                lambda: self.history.merge(number, lines),
+                lambda: self._open_lines.write(number, batch.where(~is_closed(cutoff))),
+            ],
+        )
         days = self.history.daily.read(matching=broadcast_if_small(touched))
         spans = touched.join(purchase_spans(days), "customer_id", "left")
         self.summary.upsert(number, spans, delete_when=F.col("frequency").isNull())
@@ -72,3 +93,12 @@ class CustomerSummary(StreamJob):
         spans = self.summary.read()
         summary = measured_at(spans, observation_end(spans, "last_purchase_date"))
         return summary.select("customer_id", "last_purchase_date", *MODEL_INPUTS, "monetary_value")
+
+    def _settle_cutoff(self, number: int) -> tuple[date | None, date]:
+        """The cutoffs of the previous batch and of this one, which a repeat must not change."""
+        recent = [load for load in self._cutoffs.loads() if load >= number - 1]
+        used = {row.load: row.cutoff for row in self._cutoffs.read_loads(recent).collect()}
+        if number not in used:
+            used[number] = max([self.cutoff, *used.values()])
+            self._cutoffs.write(number, small_table(self.spark, [[used[number]]], "cutoff date"))
+        return used.get(number - 1), used[number]

@@ -1,5 +1,6 @@
 """Each stream, fed shuffled batches and stopped at the worst moments, ends at the batch result."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -66,10 +67,15 @@ def test_invoice_totals(spark, awkward_dir, tenants, run_with_crash):
 
 
 @pytest.mark.parametrize("crash_after", ["invoices", "daily_sales", "summary"])
-def test_customer_summary(spark, awkward_dir, tenants, run_with_crash, crash_after):
-    job = run_with_crash(
-        lambda at: CustomerSummary(spark, at, tenants, RUN_TIME), "invoice_lines", crash_after
-    )
+def test_customer_summary_restarted_in_a_later_month(
+    spark, awkward_dir, tenants, run_with_crash, crash_after
+):
+    run_dates = iter([date(2024, 6, 15), RUN_TIME])
+
+    def make_job(folder):
+        return CustomerSummary(spark, folder, tenants, next(run_dates))
+
+    job = run_with_crash(make_job, "invoice_lines", crash_after)
     assert_matches_sql(job.result(), awkward_dir, streams_sql.CUSTOMER_SUMMARY)
 
 
@@ -109,7 +115,7 @@ def test_fraud_scoring(spark, awkward_dir, run_with_crash, tmp_path):
         lambda at: FraudScoring(spark, at, models, fraud.MODEL_NAME), "card_feed", "alerts"
     )
     feed = read_table(spark, awkward_dir, "card_feed")
-    scores = fraud.score(feed, models, fraud.MODEL_NAME, str(tmp_path / "scores"))
+    scores = fraud.score(feed, models, fraud.MODEL_NAME, str(tmp_path))
     alerts = rows_of(scores.where("prediction = 1"), "txn_id", "fraud_probability")
     assert alerts and rows_of(job.alerts.read(), "txn_id", "fraud_probability") == alerts
     incomplete = scores.where("status = 'incomplete'")
