@@ -18,11 +18,11 @@ from ebbwatch.operators.payments import DEFAULT_COLUMNS, PaymentColumns
 from ebbwatch.operators.splitting import TEST_SHARE
 from ebbwatch.operators.tenants import TenantInputs, Tenants
 from ebbwatch.plans import streams
+from ebbwatch.schemas import TABLES
 from ebbwatch.session import build_session
 from ebbwatch.sources.csv_files import read_csv_by_name
 from ebbwatch.sources.jdbc import JdbcSink
 from ebbwatch.sources.metrics import RunLog
-from ebbwatch.sources.schemas import TABLES
 from ebbwatch.sources.sinks import ParquetSink, ReportSink
 
 Options = argparse.Namespace

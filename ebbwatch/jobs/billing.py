@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ebbwatch.operators.billing import ACCEPTED_SCHEMA, split_records
 from ebbwatch.operators.columns import require_columns
 from ebbwatch.runtime import in_parallel
-from ebbwatch.sources.schemas import BILLING_FILES
+from ebbwatch.schemas import BILLING_FILES
 
 
 def load(files: DataFrame, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.jobs.churn import DAILY_SCHEMA
 from ebbwatch.operators.invoices import (
     DAY_KEY,
     INVOICE_KEY,
@@ -15,13 +14,9 @@ from ebbwatch.operators.invoices import (
     positive_invoices,
 )
 from ebbwatch.runtime import broadcast_if_small, materialize
+from ebbwatch.schemas import CUSTOMER_DAYS, INVOICES
 from ebbwatch.sources.versioned import KeyedTable
 
-INVOICE_SCHEMA = (
-    "country string, customer_id bigint, bill_number bigint, bill_date date, "
-    "amount decimal(38,2), units decimal(38,2)"
-)
-
 
 def _keys_of(stored: DataFrame, table: KeyedTable) -> DataFrame:
     """The keys of a load, ready to pick rows out of ``table`` without shuffling it if few."""
@@ -36,8 +31,8 @@ class PurchaseHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.invoices = KeyedTable(spark, f"{folder}/invoices", INVOICE_SCHEMA, INVOICE_KEY)
-        self.daily = KeyedTable(spark, f"{folder}/daily_sales", DAILY_SCHEMA, DAY_KEY)
+        self.invoices = KeyedTable(spark, f"{folder}/invoices", INVOICES, INVOICE_KEY)
+        self.daily = KeyedTable(spark, f"{folder}/daily_sales", CUSTOMER_DAYS, DAY_KEY)
 
     def merge(self, load: int, lines: DataFrame) -> None:
         """Apply newly loaded lines. Load numbers rise, and one that was merged is skipped."""

@@ -12,9 +12,9 @@ from ebbwatch.operators.columns import stamp_run
 from ebbwatch.operators.indicators import with_pattern
 from ebbwatch.operators.tenants import TenantInputs, stack_inputs
 from ebbwatch.runtime import in_parallel, materialize
+from ebbwatch.schemas import BASELINE_FIELDS, SCORED_FIELDS
 from ebbwatch.sources.csv_files import read_csv, write_csv
 from ebbwatch.sources.metrics import RunLog, as_metrics, known_metrics
-from ebbwatch.sources.schemas import BASELINE_FIELDS, SCORED_FIELDS
 
 # The silhouette that the segment model reached in training, recorded for comparison.
 TRAINING_SILHOUETTE = 0.84

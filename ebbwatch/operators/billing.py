@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from ebbwatch.functions.csv_text import split_fields, strict_value
 from ebbwatch.runtime import materialize
-from ebbwatch.sources.schemas import SALES_FIELDS
+from ebbwatch.schemas import SALES_FIELDS
 
 NAME_TOKEN = "billing"
 BAD_SHAPE, BAD_VALUE = "bad_shape", "bad_value"

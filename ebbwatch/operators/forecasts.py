@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.bgnbd import BgNbdParams, churn_probability, expected_purchases
 from ebbwatch.functions.dates import first_of_month, week_start
 from ebbwatch.operators.bgnbd import HORIZON_WEEKS, bgnbd_fit_by, fit_and_score
-from ebbwatch.operators.invoices import purchases_before
+from ebbwatch.operators.invoices import closed_months, invoice_rollup, is_closed, positive_invoices
 from ebbwatch.operators.rfm import MODEL_INPUTS, eligible_customers, rfm_history, rfm_summary
+from ebbwatch.runtime import materialize_table
 
 # Customers with this frequency or a higher one form the last group of a backtest.
 TOP_FREQUENCY_GROUP = 20
@@ -49,6 +50,18 @@ def refit_shift(lines: DataFrame, stale_cutoff: date, cutoff: date) -> DataFrame
     )
 
 
+def _purchases_then_and_now(lines: DataFrame, then: date, now: date) -> list[DataFrame]:
+    """The positive invoices of the months closed at two dates, from a single rollup."""
+    early = is_closed(then)
+    earlier_state = F.struct(
+        F.max(F.when(early, F.col("bill_date"))).alias("bill_date"),
+        F.sum(F.when(early, F.col("amount"))).alias("amount"),
+    )
+    bills = invoice_rollup(closed_months(lines, now), extra=[earlier_state.alias("earlier")])
+    stored = materialize_table(bills.select("customer_id", "bill_date", "amount", "earlier"))
+    return [positive_invoices(stored.select("customer_id", "earlier.*")), positive_invoices(stored)]
+
+
 def holdout_backtest(
     lines: DataFrame, fitted_at: date, as_of: date, weeks: int = HORIZON_WEEKS
 ) -> DataFrame:
@@ -58,11 +71,10 @@ def holdout_backtest(
     """
     first_day = first_of_month(fitted_at)
     last_day = first_day + timedelta(weeks=weeks, days=-1)
-    known = eligible_customers(rfm_summary(purchases_before(lines, first_day)))
-    forecasts, _ = fit_and_score(known, weeks)
+    known, final = _purchases_then_and_now(lines, first_day, as_of)
+    forecasts, _ = fit_and_score(eligible_customers(rfm_summary(known)), weeks)
     outcomes = (
-        purchases_before(lines, as_of)
-        .where(F.col("bill_date").between(first_day, last_day))
+        final.where(F.col("bill_date").between(first_day, last_day))
         .groupBy("customer_id")
         .agg(F.count_distinct(week_start(F.col("bill_date"))).alias("actual"))
     )

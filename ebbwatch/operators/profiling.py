@@ -29,17 +29,19 @@ def source_profile(
 ) -> DataFrame:
     """Per source: countries, first and last ``day``, distinct ``entities``, and the named sums."""
     first, last = f"first_{day}", f"last_{day}"
-    per_entity = df.groupBy(*by, "country", entity).agg(
+    # One scan and one large shuffle serve both the distinct count and the figures per country.
+    levels = df.groupingSets([[*by, "country"], [*by, entity]], *by, "country", entity).agg(
+        (F.grouping(entity) == 1).alias("per_country"),
         F.min(day).alias(first),
         F.max(day).alias(last),
         *(total(value).alias(name) for name, value in sums.items()),
     )
-    return per_entity.groupBy(*by).agg(
-        F.count_distinct(entity).alias("entities"),
+    return levels.groupBy(*by).agg(
+        F.count(entity).alias("entities"),
         comma_list(F.collect_set("country")).alias("countries"),
         F.min(first).alias(first),
         F.max(last).alias(last),
-        *(F.sum(name).alias(name) for name in sums),
+        *(F.sum(F.when(F.col("per_country"), F.col(name))).alias(name) for name in sums),
     )
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.engagement import SEGMENT_NAMES
 from ebbwatch.functions.numeric import percentage
-from ebbwatch.runtime import small_table
 
 
 class SegmentRule(NamedTuple):
@@ -80,10 +79,13 @@ def segment_counts(contacts: DataFrame) -> DataFrame:
     return sizes.orderBy(F.desc("segment_size"), "segment")
 
 
-def missing_segments(contacts: DataFrame, expected: Sequence[str] = EXPECTED_SEGMENTS) -> DataFrame:
+def missing_segments(
+    contacts: DataFrame, by: Sequence[str] = (), expected: Sequence[str] = EXPECTED_SEGMENTS
+) -> DataFrame:
     """The expected segments that have no rows."""
-    names = small_table(contacts.sparkSession, [[name] for name in expected], "segment string")
-    return names.join(contacts.select("segment").distinct(), "segment", "left_anti")
+    formed = contacts.select(*by, "segment").distinct()
+    absent = F.array_except(F.lit(list(expected)), F.collect_list("segment")).alias("absent")
+    return formed.groupBy(*by).agg(absent).select(*by, F.explode("absent").alias("segment"))
 
 
 def segment_tallies(contacts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numeric import money_total
 from ebbwatch.operators.columns import require_columns
 from ebbwatch.runtime import collect_bounded
-from ebbwatch.sources.schemas import TENANT_CONFIG
+from ebbwatch.schemas import TENANT_CONFIG
 
 MAX_TENANT_COUNTRIES = 10_000
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.operators import density, drift, payments
 from ebbwatch.operators.contacts import MONITORED_FEATURES, with_ratios
 from ebbwatch.operators.quick_drift import approx_ks
-from ebbwatch.sources.schemas import CARD_FEATURES
+from ebbwatch.schemas import CARD_FEATURES
 from ebbwatch.sources.tables import read_table
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from ebbwatch.operators.contacts import MONITORED_FEATURES
-from ebbwatch.sources.schemas import CARD_FEATURES
+from ebbwatch.schemas import CARD_FEATURES
 
 
 def with_ratios(table: str) -> str:

@@ -1,7 +1,7 @@
 """The fraud queries that need neither a model nor a random split, in DuckDB SQL."""
 
 from ebbwatch.plans.drift_sql import long_form
-from ebbwatch.sources.schemas import CARD_FEATURES
+from ebbwatch.schemas import CARD_FEATURES
 
 DATASET_SHAPE = "SELECT count(*) AS num_samples, 12 AS num_features FROM card_transactions"
 

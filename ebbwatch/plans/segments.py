@@ -82,6 +82,12 @@ def segment_health_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_health(segments.segment_tallies(located, ["country"]), ["country"])
 
 
+def missing_segments_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected segments that did not form in a country, and that campaigns there cannot use."""
+    located = _features(spark, data_dir).dropna(subset=["country"])
+    return segments.missing_segments(located, ["country"])
+
+
 def model_health_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on the model for every earlier batch, to see when its health first dropped."""
     by = ["execution_date", "model_version"]

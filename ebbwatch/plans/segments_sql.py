@@ -149,6 +149,9 @@ SEGMENT_STATUS = f"{_CURRENT} SELECT segment, status, description FROM statuses"
 SEGMENT_HEALTH_BY_COUNTRY = f"""
 {judged_by("country")} SELECT grp AS country, * EXCLUDE (grp) FROM health"""
 
+MISSING_SEGMENTS_BY_COUNTRY = f"""
+SELECT country, segment FROM ({SEGMENT_HEALTH_BY_COUNTRY}) WHERE segment_size = 0"""
+
 MODEL_HEALTH_BY_BATCH = f"""
 {_BATCHES}
 SELECT grp.day AS execution_date, grp.version AS model_version,

@@ -11,7 +11,7 @@ from ebbwatch.jobs.fraud import MODEL_NAME
 from ebbwatch.plans.fraud import QUICK_FOREST, train_and_save
 from ebbwatch.plans.inputs import RUN_TIME, read_tenants
 from ebbwatch.runtime import scratch_folder
-from ebbwatch.sources.schemas import CARD_FEATURES
+from ebbwatch.schemas import CARD_FEATURES
 from ebbwatch.sources.tables import read_table, stream_table
 from ebbwatch.streaming.billing import BillingIngest
 from ebbwatch.streaming.cards import CardDrift, FraudScoring

@@ -1,4 +1,4 @@
-"""Layouts of the input tables, as DDL strings."""
+"""Layouts of the input tables and of the sales tables derived from them, as DDL strings."""
 
 TENANT_CONFIG = "tenant string, route_order int, countries string"
 
@@ -8,6 +8,10 @@ SALES_FIELDS = (
 )
 INVOICE_LINES = f"tenant string, {SALES_FIELDS}, loaded_at timestamp_ntz"
 
+_TOTALS = "amount decimal(38,2), units decimal(38,2)"
+INVOICES = f"country string, customer_id bigint, bill_number bigint, bill_date date, {_TOTALS}"
+CUSTOMER_DAYS = f"country string, customer_id bigint, bill_date date, {_TOTALS}"
+
 BILLING_FILES = (
     "file_id bigint, tenant string, file_name string, landed_at timestamp_ntz, content string"
 )

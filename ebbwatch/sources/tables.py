@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.sources.schemas import TABLES
+from ebbwatch.schemas import TABLES
 
 
 def read_table(

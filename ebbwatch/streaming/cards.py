@@ -11,6 +11,7 @@ from ebbwatch.operators.forest import forest_predict, model_features, require_fe
 from ebbwatch.operators.payments import distinct_payments
 from ebbwatch.operators.quick_drift import HISTOGRAM_SCHEMA, FixedBins, baseline_histogram
 from ebbwatch.runtime import collect_bounded, in_parallel, materialize
+from ebbwatch.sources.folders import matching_paths
 from ebbwatch.sources.models import load_model
 from ebbwatch.sources.versioned import AppendTable, KeyedTable
 from ebbwatch.streaming.job import StreamJob
@@ -21,24 +22,36 @@ MAX_DAYS = date.max.toordinal()
 class PaymentLedger:
     """The ids of all payments taken so far, kept in a table instead of in ever-growing state.
 
-    A copy has the date of its original, so a batch is compared only with the days it touches.
+    A copy has the date of its original. The table is partitioned by that date, so a batch reads
+    only the days it touches, however long the stream has been running.
     """
 
+    SCHEMA = "txn_id bigint, payment_date date, load bigint"
+
     def __init__(self, spark: SparkSession, path: str):
-        self._taken = AppendTable(spark, path, "payment_date date, txn_id bigint")
+        self._spark, self._path = spark, path
 
     def take(self, deliveries: DataFrame, features: Sequence[str], number: int) -> DataFrame:
         """Record and return the payments of batch ``number`` that no earlier batch had."""
         new = distinct_payments(deliveries, features)
-        if self._taken.loads(before=number):
-            days = deliveries.select(F.col("occurred_at").cast("date")).distinct()
-            touched = [day for (day,) in collect_bounded(days, MAX_DAYS, "payment dates")]
-            earlier = self._taken.read(number).where(F.col("payment_date").isin(touched))
-            new = new.join(earlier, "txn_id", "left_anti")
+        if days := self._stored_days(deliveries):
+            reader = self._spark.read.schema(self.SCHEMA).option("basePath", self._path)
+            new = new.join(reader.parquet(*days).where(F.col("load") < number), "txn_id", "anti")
         new = materialize(new)
-        self._taken.write(number, new)
+        entries = new.select("txn_id", "payment_date", F.lit(number).alias("load"))
+        writer = entries.write.partitionBy("payment_date", "load")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
         return new
 
+    def _stored_days(self, deliveries: DataFrame) -> list[str]:
+        """The table's partitions for the days on which the delivered payments were made."""
+        stored = matching_paths(self._spark, self._path, "payment_date=*")
+        if not stored:
+            return []
+        days = deliveries.select(F.col("occurred_at").cast("date")).distinct()
+        touched = {str(day) for (day,) in collect_bounded(days, MAX_DAYS, "payment dates")}
+        return [path for path in stored if path.rpartition("=")[2] in touched]
+
 
 class CardDrift(StreamJob):
     """Each day's KL divergence of every feature, on bins fixed from the training data.

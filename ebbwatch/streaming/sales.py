@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.dates import first_of_month
-from ebbwatch.jobs.incremental import INVOICE_SCHEMA, PurchaseHistory
+from ebbwatch.jobs.incremental import PurchaseHistory
 from ebbwatch.operators.customers import observation_end
 from ebbwatch.operators.invoices import (
     INVOICE_KEY,
@@ -18,6 +18,7 @@ from ebbwatch.operators.invoices import (
 from ebbwatch.operators.rfm import MODEL_INPUTS, measured_at, purchase_spans
 from ebbwatch.operators.tenants import Tenants, tenant_filter
 from ebbwatch.runtime import broadcast_if_small, in_parallel, materialize, small_table
+from ebbwatch.schemas import INVOICES
 from ebbwatch.sources.versioned import AppendTable, KeyedTable
 from ebbwatch.streaming.job import StreamJob
 
@@ -31,7 +32,7 @@ class InvoiceTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tenants: Tenants):
         super().__init__(spark, folder)
         self.tenants = tenants
-        schema = f"{INVOICE_SCHEMA}, line_count bigint, last_loaded_at timestamp_ntz"
+        schema = f"{INVOICES}, line_count bigint, last_loaded_at timestamp_ntz"
         self.invoices = KeyedTable(spark, f"{folder}/invoices", schema, INVOICE_KEY)
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ class CustomerSummary(StreamJob):
         self.cutoff = first_of_month(as_of)
         self.history = PurchaseHistory(spark, folder)
         self.summary = KeyedTable(spark, f"{folder}/summary", self.SCHEMA, ["customer_id"])
-        self._open_lines = AppendTable(spark, f"{folder}/open_lines", INVOICE_SCHEMA)
+        self._open_lines = AppendTable(spark, f"{folder}/open_lines", INVOICES)
         self._cutoffs = AppendTable(spark, f"{folder}/cutoffs", "cutoff date")
 
     def transform(self, source: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
-from ebbwatch.sources.schemas import TABLES
+from ebbwatch.schemas import TABLES
 from tests.helpers import line, write_parquet
 
 TENANTS = [

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbwatch.runtime import small_table
-from ebbwatch.sources.schemas import INVOICE_LINES, TABLES
+from ebbwatch.schemas import INVOICE_LINES, TABLES
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 

@@ -14,9 +14,9 @@ from ebbwatch.operators.forest import ForestSettings
 from ebbwatch.operators.payments import PaymentColumns, is_usable
 from ebbwatch.plans import fraud
 from ebbwatch.runtime import small_table
+from ebbwatch.schemas import CARD_FEATURES
 from ebbwatch.sources.metrics import RunLog
 from ebbwatch.sources.models import load_model, save_model
-from ebbwatch.sources.schemas import CARD_FEATURES
 from ebbwatch.sources.tables import read_table
 from tests.helpers import assert_same_rows, rows_of, sql_rows
 

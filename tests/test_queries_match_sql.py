@@ -69,6 +69,7 @@ SQL_FORMS = {
     segments.segment_profile: segments_sql.SEGMENT_PROFILE,
     segments.segment_status: segments_sql.SEGMENT_STATUS,
     segments.segment_health_by_country: segments_sql.SEGMENT_HEALTH_BY_COUNTRY,
+    segments.missing_segments_by_country: segments_sql.MISSING_SEGMENTS_BY_COUNTRY,
     segments.model_health_by_batch: segments_sql.MODEL_HEALTH_BY_BATCH,
     segments.segment_indicator_matrix: segments_sql.SEGMENT_INDICATOR_MATRIX,
     segments.indicator_coverage: segments_sql.INDICATOR_COVERAGE,

@@ -15,8 +15,8 @@ from ebbwatch.plans import drift, segments_sql
 from ebbwatch.plans import segments as queries
 from ebbwatch.plans.inputs import RUN_TIME
 from ebbwatch.runtime import small_table
+from ebbwatch.schemas import SCORED_CONTACTS
 from ebbwatch.sources.metrics import RunLog, read_metrics
-from ebbwatch.sources.schemas import SCORED_CONTACTS
 from ebbwatch.sources.tables import read_table
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 

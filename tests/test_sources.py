@@ -113,6 +113,18 @@ def test_a_restarted_delivery_completes_the_missing_tenants(spark, tmp_path, sin
     assert rows_of(read_delivered(spark, sinks)) == rows_of(expected)
 
 
+def test_a_delivered_run_is_recognised_on_a_machine_outside_utc(spark, tmp_path):
+    sink, zones = embedded_database(tmp_path, "EU"), spark._jvm.java.util.TimeZone
+    machine_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    try:
+        for _ in range(2):
+            sink.append_run(report(spark, MONDAY, 10), MONDAY)
+        assert rows_of(sink.read(spark), "execution_date") == [(MONDAY,)] * 10
+    finally:
+        zones.setDefault(machine_zone)
+
+
 def test_rows_that_a_retried_task_staged_twice_are_not_published(spark, tmp_path, monkeypatch):
     write, faults = jdbc.write_jdbc, ["crash", "repeat"]
 

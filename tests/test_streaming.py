@@ -14,8 +14,8 @@ from ebbwatch.operators.forest import ForestSettings
 from ebbwatch.plans import billing_sql, streams, streams_sql
 from ebbwatch.plans.fraud import train_and_save
 from ebbwatch.plans.inputs import RUN_TIME, read_tenants
+from ebbwatch.schemas import CARD_FEATURES
 from ebbwatch.sources import versioned
-from ebbwatch.sources.schemas import CARD_FEATURES
 from ebbwatch.sources.tables import read_table, stream_table
 from ebbwatch.streaming.billing import BillingIngest
 from ebbwatch.streaming.cards import CardDrift, FraudScoring
