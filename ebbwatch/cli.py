@@ -1,6 +1,7 @@
 """Run the batch and streaming jobs from a shell, a scheduler or spark-submit."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -18,6 +19,7 @@ from ebbwatch.operators.payments import DEFAULT_COLUMNS, PaymentColumns
 from ebbwatch.operators.splitting import TEST_SHARE
 from ebbwatch.operators.tenants import TenantInputs, Tenants
 from ebbwatch.plans import streams
+from ebbwatch.plans.catalog import QUERIES, describe_queries
 from ebbwatch.schemas import TABLES
 from ebbwatch.session import build_session
 from ebbwatch.sources.csv_files import read_csv_by_name
@@ -76,6 +78,7 @@ OPTIONS = {
     "time-column": {"default": DEFAULT_COLUMNS.time},
     "label-column": {"default": DEFAULT_COLUMNS.label},
     "name": {"required": True, "choices": STREAMS},
+    "query": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": describe_queries()},
     "data": {"required": True, "help": "the folder of <table>.parquet inputs"},
     "output": {"required": True, "help": "the folder for results and metrics"},
     "run-time": {
@@ -233,12 +236,26 @@ def _stream(spark: SparkSession, options: Options) -> None:
     catch_up(spark, options.data, options.output, **extras.get(options.name, {})).show()
 
 
+@_command("query", "query data")
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a ready-made query and write its result as Parquet, under the query's name."""
+    query = QUERIES[options.query]
+    time_parameters = {"as_of", "run_time"} & set(inspect.signature(query).parameters)
+    result = query(spark, options.data, **dict.fromkeys(time_parameters, options.run_time))
+    result.write.parquet(f"{options.output}/{options.query}", mode="overwrite")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="ebbwatch", description=__doc__)
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (handler, options) in COMMANDS.items():
-        command = subcommands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command = subcommands.add_parser(
+            name,
+            help=handler.__doc__,
+            description=handler.__doc__,
+            formatter_class=argparse.RawTextHelpFormatter,
+        )
         for option in options:
             command.add_argument(f"--{option}", **OPTIONS[option])
     return parser

@@ -147,20 +147,15 @@ def month_columns(months: int = TRAILING_MONTHS) -> list[str]:
 def _spread_over_columns(
     monthly: DataFrame, end: Column, months: int, extra: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per customer with the :func:`month_columns` and any ``extra`` aggregates.
-
-    Gathering the few recent months in a map is far cheaper than one wide decimal sum per column.
-    """
-    back, amount = F.col("months_back"), F.col("amount")
-    *columns, total_column = month_columns(months)
-    recent = F.map_from_entries(F.collect_list(F.when(back < months, F.struct(back, amount))))
-    customers = (
-        monthly.withColumn("months_back", months_apart(F.col("month_start"), end))
-        .groupBy("customer_id")
-        .agg(recent.alias("recent"), F.sum(F.when(back < months, amount)).alias("total"), *extra)
-    )
-    amounts = {name: F.col("recent")[months - place] for place, name in enumerate(columns, 1)}
-    return customers.withColumns({**amounts, total_column: F.col("total")}).drop("recent", "total")
+    """One row per customer with the :func:`month_columns` and any ``extra`` aggregates."""
+    back = F.col("months_back")
+    conditions = [*(back == number for number in reversed(range(months))), back < months]
+    sums = [
+        F.sum(F.when(condition, F.col("amount"))).alias(name)
+        for condition, name in zip(conditions, month_columns(months), strict=True)
+    ]
+    numbered = monthly.withColumn("months_back", months_apart(F.col("month_start"), end))
+    return numbered.groupBy("customer_id").agg(*extra, *sums)
 
 
 def monthly_breakup(purchases: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:

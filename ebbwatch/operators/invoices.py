@@ -109,7 +109,10 @@ def late_line_restatement(lines: DataFrame) -> DataFrame:
 
 
 def invoice_quantiles(purchases: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated quantiles of invoice value per country and year, from mergeable sketches."""
+    """Estimated quantiles of invoice value per country and year, from mergeable sketches.
+
+    The sketches hold doubles, so an estimate is a real invoice's amount up to 15 digits.
+    """
     levels = [percent / 100 for percent in percents]
     groups = purchases.groupBy("country", F.year("bill_date").alias("bill_year")).agg(
         F.count("*").alias("invoices"),

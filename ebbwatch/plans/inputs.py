@@ -4,13 +4,22 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.jobs.fraud import MODEL_NAME
+from ebbwatch.operators.forest import ForestSettings
 from ebbwatch.operators.invoices import purchases_before
+from ebbwatch.operators.payments import is_usable
 from ebbwatch.operators.tenants import Tenants, tenant_filter
+from ebbwatch.operators.validation import Holdout
+from ebbwatch.runtime import scratch_folder
+from ebbwatch.sources.models import save_model
 from ebbwatch.sources.tables import read_table
 
 # Queries never read the clock, so they can be repeated. This is their default run time.
 RUN_TIME = datetime(2025, 1, 15, 6)
 
+# Analyses default to a small forest; the training job grows the full one.
+QUICK_FOREST = ForestSettings(trees=30)
+
 
 def read_tenants(spark: SparkSession, data_dir: str) -> Tenants:
     """The tenants and their countries."""
@@ -26,3 +35,16 @@ def owned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_purchases(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     """The positive invoices of the months before that of ``as_of``."""
     return purchases_before(owned_lines(spark, data_dir), as_of)
+
+
+def usable_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled card payments whose features are all finite."""
+    payments = read_table(spark, data_dir, "card_transactions")
+    return payments.where(is_usable(payments))
+
+
+def train_and_save(spark: SparkSession, data_dir: str, settings: ForestSettings) -> str:
+    """Save a forest, fitted on the training split, as ``MODEL_NAME``; return its model folder."""
+    folder = scratch_folder(spark, "fraud-models")
+    save_model(spark, Holdout(usable_payments(spark, data_dir), settings).model, folder, MODEL_NAME)
+    return folder

@@ -8,8 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.jobs.fraud import MODEL_NAME
-from ebbwatch.plans.fraud import QUICK_FOREST, train_and_save
-from ebbwatch.plans.inputs import RUN_TIME, read_tenants
+from ebbwatch.plans.inputs import QUICK_FOREST, RUN_TIME, read_tenants, train_and_save
 from ebbwatch.runtime import scratch_folder
 from ebbwatch.schemas import CARD_FEATURES
 from ebbwatch.sources.tables import read_table, stream_table

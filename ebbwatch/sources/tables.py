@@ -20,6 +20,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read the table's files as a stream, including those that land later."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would skip a late file that is a week older than the newest it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(TABLES[name]).options(**options)
     # The file source accepts a single file only if it is named by a pattern.
     return reader.parquet(f"{data_dir}/{name}[.]parquet")

@@ -60,6 +60,13 @@ def test_billing_load_quarantines_with_origin_and_reason(spark, awkward_dir, tmp
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/quarantine"), awkward_dir, sql)
 
 
+def test_a_query_runs_as_of_the_given_time(spark, tiny_dir, tmp_path):
+    options = ["--query=observation_window", f"--data={tiny_dir}", "--run-time=2023-03-10"]
+    run("query", tmp_path, *options)
+    window = spark.read.parquet(f"{tmp_path}/observation_window").first()
+    assert str(window.month_end) == "2023-02-28"
+
+
 def test_a_wrong_input_is_reported_in_one_line(spark, tiny_dir, tmp_path):
     with pytest.raises(SystemExit, match="billing files: file_id is missing"):
         run("billing-load", tmp_path, f"--files={tiny_dir}/card_feed.parquet")

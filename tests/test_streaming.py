@@ -1,5 +1,6 @@
 """Each stream, fed shuffled batches and stopped at the worst moments, ends at the batch result."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 from ebbwatch.jobs import fraud
 from ebbwatch.operators.forest import ForestSettings
 from ebbwatch.plans import billing_sql, streams, streams_sql
-from ebbwatch.plans.fraud import train_and_save
-from ebbwatch.plans.inputs import RUN_TIME, read_tenants
+from ebbwatch.plans.inputs import RUN_TIME, read_tenants, train_and_save
 from ebbwatch.schemas import CARD_FEATURES
 from ebbwatch.sources import versioned
 from ebbwatch.sources.tables import read_table, stream_table
@@ -23,6 +23,9 @@ from ebbwatch.streaming.sales import CustomerSummary, InvoiceTotals
 from ebbwatch.streaming.segments import ContactSegments, SegmentHealth
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
+# Modification times of the three landed files. The last to land is years older than the others.
+FILE_TIMES = (1_700_000_000, 1_700_000_060, 1_600_000_000)
+
 
 @pytest.fixture
 def run_with_crash(spark, awkward_dir, tmp_path, monkeypatch):
@@ -43,6 +46,7 @@ def run_with_crash(spark, awkward_dir, tmp_path, monkeypatch):
         def resume(*numbers):
             for number in numbers:
                 pq.write_table(rows.take(parts[number]), landing / f"{number}.parquet")
+                os.utime(landing / f"{number}.parquet", (FILE_TIMES[number],) * 2)
             job = make_job(str(tmp_path / "job"))
             job.catch_up(stream_table(spark, str(tmp_path), table, files_per_batch=1))
             return job
