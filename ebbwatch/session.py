@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sales files compress so well that even a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Model fits and streams repeat the same plans, which together outgrow the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs several JVM calls each.

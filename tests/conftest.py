@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.eventLog.enabled": "true",
