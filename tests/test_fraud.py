@@ -175,6 +175,11 @@ def test_groves_form_one_reproducible_forest_that_survives_saving(spark, usable,
     assert forest.feature_importance(spark, model).toPandas().importance.sum() == pytest.approx(1)
 
     expected = rows_of(forest.forest_predict(model, usable), "row_id", "fraud_probability")
+    pooled = [
+        (row.row_id, (row.grove_0_votes[1] + row.grove_1_votes[1]) / settings.trees)
+        for row in model.transform(usable).collect()
+    ]
+    assert_same_rows(expected, pooled)
     again = forest.forest_fit(usable.repartition(3), CARD_FEATURES, settings)
     assert [save_model(spark, again, str(tmp_path), "m") for _ in range(2)] == [1, 2]
     reloaded = forest.forest_predict(load_model(spark, str(tmp_path), "m"), usable)
