@@ -58,6 +58,7 @@ OPTIONS = {
     "current": _repeated("TENANT=PATH", "a tenant's latest scored contacts"),
     "countries": _repeated("TENANT='NL BE'", "a tenant's countries, in routing order"),
     "rename": _repeated("OLD=NEW", "rename an input column", required=False),
+    "curves": {"action": "store_true", "help": "also write each feature's density curves"},
     "files": {"required": True, "help": "the table of landed CSV exports"},
     "payments": {"required": True, "help": "labelled payments"},
     "feed": {"required": True, "help": "new payments"},
@@ -183,12 +184,13 @@ def _churn_overlay(spark: SparkSession, options: Options) -> None:
     churn.overlay(spark, options.prepared, options.scores, tenants, options.run_time, sinks)
 
 
-@_command("monitor", "baseline current rename")
+@_command("monitor", "baseline current rename curves")
 def _monitor(spark: SparkSession, options: Options) -> None:
     """Check the latest scored contacts for drift and for misclassified segments."""
     baseline = _inputs(spark, options, "baseline", "engagement_baseline")
     current = _inputs(spark, options, "current", "engagement_current")
-    monitoring.run(baseline, current, options.run_time, options.output, _log(options, "monitor"))
+    log = _log(options, "monitor")
+    monitoring.run(baseline, current, options.run_time, options.output, log, options.curves)
     monitoring.read_report(spark, options.output).show(truncate=False, vertical=True)
 
 

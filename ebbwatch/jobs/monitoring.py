@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from ebbwatch.operators import contacts, drift, segments, silhouette
 from ebbwatch.operators.columns import stamp_run
+from ebbwatch.operators.density import density_curves
 from ebbwatch.operators.indicators import with_pattern
 from ebbwatch.operators.tenants import TenantInputs, stack_inputs
 from ebbwatch.runtime import in_parallel, materialize
@@ -33,19 +34,35 @@ REPORT_SCHEMA = (
 
 
 def run(
-    baseline: TenantInputs, current: TenantInputs, run_time: datetime, folder: str, log: RunLog
+    baseline: TenantInputs,
+    current: TenantInputs,
+    run_time: datetime,
+    folder: str,
+    log: RunLog,
+    with_curves: bool = False,
 ) -> None:
     """Compare the latest scored batch with the training data.
 
     ``log`` receives every feature's drift, every segment's status and the model's cohesion and
     health. Their one-row summary replaces ``monitoring_report`` in ``folder``, as CSV.
+    ``with_curves`` also writes ``density_curves`` there, to plot each feature's two sides from.
     """
     baseline = stack_inputs(baseline, BASELINE_FIELDS, "training contacts")
-    current = stack_inputs(current, SCORED_FIELDS, "scored contacts")
-    findings = measure(baseline, current)
+    features = contacts.engagement_features(stack_inputs(current, SCORED_FIELDS, "scored contacts"))
+
+    def measure_drift() -> DataFrame:
+        counts = drift.value_counts(baseline, features, contacts.MONITORED_FEATURES)
+        if with_curves:
+            write_csv(density_curves(counts), f"{folder}/density_curves")
+        return materialize(drift_findings(counts))
+
+    on_drift, on_segments = in_parallel(
+        features.sparkSession, [measure_drift, lambda: materialize(segment_findings(features))]
+    )
+    findings = on_drift.unionByName(on_segments)
     measured = findings.where(F.col("metric") != "model_version")
     in_parallel(
-        current.sparkSession,
+        features.sparkSession,
         [
             lambda: log.record("monitoring", measured),
             lambda: write_csv(monitoring_report(findings, run_time), f"{folder}/monitoring_report"),
@@ -58,21 +75,8 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, f"{folder}/monitoring_report", REPORT_SCHEMA, multiline=True)
 
 
-def measure(baseline: DataFrame, current: DataFrame) -> DataFrame:
-    """All findings as a few dozen metric rows, from one scan for drift and one for segments."""
-    features = contacts.engagement_features(current)
-    on_drift, on_segments = in_parallel(
-        current.sparkSession,
-        [
-            lambda: materialize(_drift_findings(baseline, features)),
-            lambda: materialize(_segment_findings(features)),
-        ],
-    )
-    return on_drift.unionByName(on_segments)
-
-
 def monitoring_report(findings: DataFrame, run_time: datetime) -> DataFrame:
-    """Lay the findings of :func:`measure` out as the report's single row."""
+    """Lay the drift and segment findings out as the report's single row."""
 
     def finding(subject: str, metric: str, kind: str = "text") -> Column:
         wanted = (F.col("subject") == subject) & (F.col("metric") == metric)
@@ -96,12 +100,13 @@ def monitoring_report(findings: DataFrame, run_time: datetime) -> DataFrame:
     return stamped.to(StructType.fromDDL(REPORT_SCHEMA))
 
 
-def _drift_findings(baseline: DataFrame, features: DataFrame) -> DataFrame:
-    report = drift.drift_report(drift.value_counts(baseline, features, contacts.MONITORED_FEATURES))
-    return as_metrics(report, F.col("feature"), ["kl", "p_value", "drift"])
+def drift_findings(counts: DataFrame) -> DataFrame:
+    """Every feature's KL, p-value and verdict as metric rows, from value counts."""
+    return as_metrics(drift.drift_report(counts), F.col("feature"), ["kl", "p_value", "drift"])
 
 
-def _segment_findings(features: DataFrame) -> DataFrame:
+def segment_findings(features: DataFrame) -> DataFrame:
+    """The segments' statuses and the model's figures as metric rows, from a single scan."""
     finest = ["execution_date", "model_version", "pattern"]
     tallies = materialize(segments.segment_tallies(with_pattern(features), finest))
     profile = segments.segment_profile(segments.merge_tallies(tallies))

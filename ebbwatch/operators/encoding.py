@@ -57,7 +57,7 @@ def min_max_scale(
 def label_encode(
     df: DataFrame, column: str, output: str, fit_on: DataFrame | None = None
 ) -> DataFrame:
-    """Number the classes in ``column`` from 0, in sorted order. Null stays null."""
+    """Number the few classes in ``column`` from 0, in sorted order. Null stays null."""
     classes = (df if fit_on is None else fit_on).agg(F.sort_array(F.collect_set(column))).scalar()
     return df.withColumn(output, (F.array_position(classes, F.col(column)) - 1).cast("int"))
 

@@ -79,7 +79,10 @@ def daily_sales(purchases: DataFrame) -> DataFrame:
 
 
 def customer_source_ids(lines: DataFrame) -> DataFrame:
-    """Each customer's billing accounts per country, sorted and joined by commas."""
+    """Each customer's billing accounts per country, sorted and joined by commas.
+
+    Accounts are made distinct first, so a task gathers no more than the output row has to hold.
+    """
     accounts = (
         lines.select("country", "customer_id", "source_customer_id")
         .dropna(subset=["country", "customer_id"])
@@ -119,7 +122,10 @@ def invoice_quantiles(purchases: DataFrame, percents: Sequence[int] = (50, 90, 9
         F.percentile_approx("amount", levels, QUANTILE_ACCURACY).alias("quantiles"),
         F.max("amount").alias("max_amount"),
     )
-    quantiles = [F.col("quantiles")[i].alias(f"p{percent}") for i, percent in enumerate(percents)]
+    quantiles = [
+        F.least(F.col("quantiles")[number], "max_amount").alias(f"p{percent}")
+        for number, percent in enumerate(percents)
+    ]
     return groups.select("country", "bill_year", "invoices", *quantiles, "max_amount")
 
 

@@ -17,6 +17,7 @@ TENANTS = [
     ("IDLE", 9, ""),
 ]
 ACCOUNTS = [None, "007", "7", " pad ", 'say "hi"', "a,b", "back\\slash", "é", "e\u0301", "Z" * 400]
+LARGEST = "9999999999999999.99"
 HEADER = "COUNTRY,customer_id,Source_Customer_Id,bill_number,bill_date,amount,units"
 
 
@@ -55,6 +56,11 @@ def invoice_lines(rng):
         *(line(53, n, date(2024, 1, 1) - timedelta(weeks=4 * n), 10) for n in range(4)),
         line(52, 9, "2024-02-29", -1, country="IS"),
         line(52, 9, "2024-02-29", -1, country="BE"),
+        *(
+            line(2**63 - 1, -n, date(2024, 12, 2) - timedelta(weeks=5 * n), LARGEST, account=text)
+            for n, text in enumerate(["", "two\nlines", "\U0001f600", "\uffff"])
+            for _ in range(12)
+        ),
         line(54, 1, "2024-10-10", 70),
         line(54, 1, "2024-10-10", -70, loaded="2024-12-01"),
     ]

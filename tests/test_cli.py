@@ -6,9 +6,9 @@ import pytest
 
 from ebbwatch.cli import main
 from ebbwatch.jobs import monitoring
-from ebbwatch.plans import billing_sql, churn_sql, segments_sql
+from ebbwatch.plans import billing_sql, churn_sql, drift_sql, segments_sql
 from ebbwatch.plans.inputs import read_tenants
-from ebbwatch.sources.csv_files import write_csv
+from ebbwatch.sources.csv_files import read_csv, write_csv
 from ebbwatch.sources.jdbc import JdbcSink
 from ebbwatch.sources.sinks import read_delivered
 from ebbwatch.sources.tables import read_table
@@ -38,9 +38,11 @@ def test_churn_from_renamed_csv_into_databases(spark, tiny_dir, tmp_path):
 def test_monitoring_of_stacked_tables(spark, tiny_dir, tmp_path):
     sides = "baseline", "current"
     inputs = [f"--{side}=*={tiny_dir}/engagement_{side}.parquet" for side in sides]
-    run("monitor", tmp_path, *inputs)
+    run("monitor", tmp_path, *inputs, "--curves")
     report = monitoring.read_report(spark, str(tmp_path))
     assert_matches_sql(report, tiny_dir, segments_sql.MONITORING_REPORT)
+    curves = read_csv(spark, f"{tmp_path}/density_curves")
+    assert_matches_sql(curves, tiny_dir, drift_sql.DENSITY_CURVES)
 
 
 def test_fraud_steps_then_scoring(spark, tiny_dir, tmp_path, capsys):
