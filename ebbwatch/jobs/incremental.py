@@ -13,14 +13,12 @@ from ebbwatch.operators.invoices import (
     is_positive,
     positive_invoices,
 )
-from ebbwatch.runtime import broadcast_if_small, materialize
+from ebbwatch.runtime import materialize
 from ebbwatch.schemas import CUSTOMER_DAYS, INVOICES
 from ebbwatch.sources.versioned import KeyedTable
 
-
-def _keys_of(stored: DataFrame, table: KeyedTable) -> DataFrame:
-    """The keys of a load, ready to pick rows out of ``table`` without shuffling it if few."""
-    return broadcast_if_small(stored.select(*table.key))
+# Bills are usually numbered in order, so a load touches few blocks of 2^16 numbers.
+BILL_BLOCK_BITS = 16
 
 
 class PurchaseHistory:
@@ -48,7 +46,8 @@ class PurchaseHistory:
             self.daily.upsert(load, daily_sales(positive_invoices(self.invoices.read())))
 
     def _correct(self, load: int, additions: DataFrame) -> None:
-        old = materialize(self.invoices.read(load, _keys_of(additions, self.invoices)))
+        bill_block = F.shiftright("bill_number", BILL_BLOCK_BITS)
+        old = materialize(self.invoices.lookup(additions.select(*INVOICE_KEY), load, bill_block))
         new = materialize(invoice_rollup(old.unionByName(additions)).drop("line_count"))
         self.invoices.upsert(load, new)
 
@@ -56,7 +55,7 @@ class PurchaseHistory:
             {"amount": -F.col("amount"), "units": -F.col("units")}
         )
         corrections = materialize(daily_sales(positive_invoices(new).unionByName(withdrawn)))
-        stored = self.daily.read(load, _keys_of(corrections, self.daily))
+        stored = self.daily.lookup(corrections.select(*DAY_KEY), load, F.col("bill_date"))
         corrected = daily_sales(stored.unionByName(corrections))
         self.daily.upsert(load, corrected, delete_when=~is_positive())
 
@@ -80,7 +79,7 @@ class ScoreTable:
         earlier_loads = self._table.loads()
         if earlier_loads:
             run = materialize(rows)
-            rows = self._combine(run, self._table.read(matching=_keys_of(run, self._table)))
+            rows = self._combine(run, self._table.lookup(run.select("customer_id")))
         self._table.upsert(max(earlier_loads, default=-1) + 1, rows)
 
     def read(self) -> DataFrame:

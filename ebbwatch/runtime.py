@@ -69,10 +69,15 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def fits_broadcast(rows: int) -> bool:
+    """Whether a narrow table of this many rows may be sent to every executor."""
+    return rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(stored: DataFrame, known_rows: int | None = None) -> DataFrame:
     """Hint a broadcast of a narrow table if it has few rows; otherwise a join will shuffle it."""
     rows = stored.count() if known_rows is None else known_rows
-    return F.broadcast(stored) if rows <= MAX_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if fits_broadcast(rows) else stored
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -4,14 +4,14 @@ Each load is a partition of its own and counts only once Spark has finished writ
 has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.runtime import small_table
+from ebbwatch.runtime import broadcast_if_small, fits_broadcast, materialize, small_table
 from ebbwatch.sources.folders import finished_numbers, write_numbered
 
 
@@ -88,25 +88,45 @@ class KeyedTable:
         if len(pending) >= self._snapshot_every:
             self._snapshots.write(load, self._overlay([last_snapshot], pending))
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as they were before load ``before``.
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those as they were before load ``before``."""
+        return self._overlay(*self._layers(before))
+
+    def lookup(
+        self, keys: DataFrame, before: int | None = None, block: Column | None = None
+    ) -> DataFrame:
+        """The rows of :meth:`read` that match ``keys``, a stored table of some key columns.
 
-        ``matching`` holds some of the key columns and narrows the result to its values.
+        Few keys are broadcast, so the table is only scanned. Many have to be joined by a shuffle.
+        ``block``, a coarser form of the key such as its date, then keeps the rows of all untouched
+        blocks out of that shuffle.
         """
+        key_count, blocks = keys.count(), None
+        if block is not None and not fits_broadcast(key_count):
+            blocks = broadcast_if_small(materialize(keys.select(block.alias("block")).distinct()))
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if blocks is not None:
+                rows = rows.join(blocks, block == F.col("block"), "left_semi")
+            return rows.join(broadcast_if_small(keys, key_count), keys.columns, "left_semi")
+
+        return self._overlay(*self._layers(before), narrow)
+
+    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The last snapshot, if there is one, and the loads of changes since."""
         snapshot = self._snapshots.loads(before)[-1:]
-        pending = [load for load in self._changes.loads(before) if load > snapshot[0]]
-        return self._overlay(snapshot, pending, matching)
+        return snapshot, [load for load in self._changes.loads(before) if load > snapshot[0]]
 
     def _overlay(
-        self, snapshot: list[int], pending: list[int], matching: DataFrame | None = None
+        self,
+        snapshot: list[int],
+        pending: list[int],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        base = narrowed(self._snapshots.read_loads(snapshot).drop("load"))
+        base = narrow(self._snapshots.read_loads(snapshot).drop("load"))
         if not pending:
             return base
-        changes = narrowed(self._changes.read_loads(pending))
+        changes = narrow(self._changes.read_loads(pending))
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("load"))
         current = changes.withColumn("age", F.row_number().over(newest_first)).where(
             (F.col("age") == 1) & ~F.col("deleted")

@@ -137,6 +137,7 @@ class FraudScoring(StreamJob):
             F.count("prediction").alias("scored"),
             F.count_if(F.col("prediction") == 1).alias("alerts"),
         )
-        earlier = self.hourly.read(before=number, matching=added.select("hour_start"))
+        added = materialize(added)
+        earlier = self.hourly.lookup(added.select("hour_start"), before=number)
         sums = [F.sum(name).alias(name) for name in self.COUNTS]
         return added.unionByName(earlier).groupBy("hour_start").agg(*sums)

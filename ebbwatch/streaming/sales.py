@@ -17,7 +17,7 @@ from ebbwatch.operators.invoices import (
 )
 from ebbwatch.operators.rfm import MODEL_INPUTS, measured_at, purchase_spans
 from ebbwatch.operators.tenants import Tenants, tenant_filter
-from ebbwatch.runtime import broadcast_if_small, in_parallel, materialize, small_table
+from ebbwatch.runtime import in_parallel, materialize, small_table
 from ebbwatch.schemas import INVOICES
 from ebbwatch.sources.versioned import AppendTable, KeyedTable
 from ebbwatch.streaming.job import StreamJob
@@ -86,7 +86,7 @@ class CustomerSummary(StreamJob):
                 lambda: self._open_lines.write(number, batch.where(~is_closed(cutoff))),
             ],
         )
-        days = self.history.daily.read(matching=broadcast_if_small(touched))
+        days = self.history.daily.lookup(touched)
         spans = touched.join(purchase_spans(days), "customer_id", "left")
         self.summary.upsert(number, spans, delete_when=F.col("frequency").isNull())
 

@@ -9,6 +9,13 @@ from ebbwatch.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+UNREAD_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +35,7 @@ def spark(tmp_path_factory):
             "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
-            "spark.eventLog.excludedPatterns": "SparkListenerJobStart,SparkListenerStageSubmitted",
+            "spark.eventLog.excludedPatterns": ",".join(UNREAD_EVENTS),
             "spark.sql.ui.explainMode": "simple",
         },
     )

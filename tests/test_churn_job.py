@@ -95,7 +95,9 @@ def test_bad_inputs_fail_before_anything_is_written(inputs, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_late_lines_change_move_and_cancel_purchases(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [1000, 2, 0])
+def test_late_lines_change_move_and_cancel_purchases(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("ebbwatch.runtime.MAX_BROADCAST_ROWS", broadcast_rows)
     history = PurchaseHistory(spark, str(tmp_path))
     history.merge(0, lines_table(spark, *(line(n, n, "2024-01-10", 100) for n in (1, 2, 3, 4))))
     late = lines_table(

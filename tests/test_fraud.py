@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from ebbwatch.operators.columns import SchemaError
 from ebbwatch.operators.forest import ForestSettings
 from ebbwatch.operators.payments import PaymentColumns, is_usable
 from ebbwatch.plans import fraud
-from ebbwatch.runtime import small_table
+from ebbwatch.runtime import in_parallel, small_table
 from ebbwatch.schemas import CARD_FEATURES
 from ebbwatch.sources.metrics import RunLog
 from ebbwatch.sources.models import load_model, save_model
@@ -40,8 +41,22 @@ def usable(spark, awkward_dir):
 
 
 @pytest.fixture(scope="module")
-def held_out(spark, sample_dir):
-    return fraud.fraud_holdout_predictions(spark, sample_dir).toPandas()
+def results(spark, sample_dir):
+    """The results of the queries that each train a forest, computed side by side."""
+    queries = [
+        fraud.fraud_holdout_predictions,
+        fraud.fraud_training_metrics,
+        fraud.fraud_threshold_curve,
+        fraud.fraud_feature_importance,
+        fraud.fraud_cross_validation,
+    ]
+    runs = [partial(query, spark, sample_dir) for query in queries]
+    return dict(zip(queries, in_parallel(spark, runs), strict=True))
+
+
+@pytest.fixture(scope="module")
+def held_out(results):
+    return results[fraud.fraud_holdout_predictions].toPandas()
 
 
 @pytest.mark.parametrize(
@@ -135,32 +150,32 @@ def test_the_forest_separates_held_out_payments(held_out):
     assert pairwise_auc(held_out.label, held_out.fraud_probability) >= 0.85
 
 
-def test_training_metrics_agree_with_the_predictions(spark, sample_dir, held_out):
-    metrics = {row.split: row for row in fraud.fraud_training_metrics(spark, sample_dir).collect()}
+def test_training_metrics_agree_with_the_predictions(results, held_out):
+    metrics = {row.split: row for row in results[fraud.fraud_training_metrics].collect()}
     cells, test = Counter(zip(held_out.label, held_out.prediction)), metrics["test"]
     assert (test.tn, test.fp, test.fn, test.tp) == tuple(map(cells.__getitem__, np.ndindex(2, 2)))
     assert test.roc_auc == pytest.approx(pairwise_auc(held_out.label, held_out.fraud_probability))
     assert metrics["train"].roc_auc > test.roc_auc
 
 
-def test_some_threshold_is_both_precise_and_sensitive(spark, sample_dir, held_out):
-    curve = fraud.fraud_threshold_curve(spark, sample_dir).collect()
+def test_some_threshold_is_both_precise_and_sensitive(results, held_out):
+    curve = results[fraud.fraud_threshold_curve].collect()
     for row in curve:
         flagged = held_out.label[held_out.fraud_probability >= row.threshold_pct / 100]
         assert (row.tp, row.tp + row.fp) == (flagged.sum(), len(flagged))
     assert max(min(row.precision_score, row.recall_score) for row in curve) >= 0.5
 
 
-def test_informative_features_outrank_noise(spark, sample_dir):
-    ranking = fraud.fraud_feature_importance(spark, sample_dir).collect()
+def test_informative_features_outrank_noise(results):
+    ranking = results[fraud.fraud_feature_importance].collect()
     ranks = {row.feature: row.importance_rank for row in ranking}
     assert sorted(ranks.values()) == list(range(1, 12))
     assert sum(row.importance for row in ranking) == pytest.approx(1)
     assert max(ranks["v1"], ranks["v3"]) < min(ranks["v8"], ranks["v9"], ranks["v10"])
 
 
-def test_quality_is_stable_across_folds(spark, sample_dir):
-    folds = fraud.fraud_cross_validation(spark, sample_dir).toPandas()
+def test_quality_is_stable_across_folds(results):
+    folds = results[fraud.fraud_cross_validation].toPandas()
     assert sorted(folds.fold) == [1, 2, 3, 4]
     assert np.ptp(folds.frauds) <= 1
     assert folds.roc_auc.mean() >= 0.85 and folds.f1_score.mean() >= 0.5

@@ -11,6 +11,7 @@ from ebbwatch import runtime
 from ebbwatch.operators import billing, customers, drift, invoices
 from ebbwatch.plans import churn, sales
 from ebbwatch.plans.inputs import RUN_TIME
+from ebbwatch.sources.versioned import KeyedTable
 from tests.helpers import rows_of
 
 ROWS = 120_000
@@ -92,6 +93,18 @@ def test_one_huge_file_is_parsed_by_many_tasks(spark):
     assert sum(shares) == ROWS and max(shares) < ROWS / 2
 
 
+def test_a_large_lookup_shuffles_only_the_blocks_it_touches(
+    spark, tmp_path, monkeypatch, many_tasks, new_events
+):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 100)
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.upsert(0, spark.range(ROWS))
+    table.upsert(1, spark.range(0, ROWS, 2))
+    found = table.lookup(spark.range(ROWS - 3000, ROWS + 50, 3), block=F.shiftright("id", 10))
+    assert found.count() == 1000
+    assert busiest_task(new_events()) < ROWS / 32 / 4
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     for store in (runtime.materialize, runtime.materialize_table):
