@@ -1,3 +1,7 @@
-"""Customer churn, segment monitoring and card fraud analytics on PySpark."""
+"""Customer churn, segment monitoring and card fraud analytics on PySpark.
+
+Start from :mod:`ebbwatch.jobs` to run a whole job, from :mod:`ebbwatch.plans` for a ready-made
+query, or from :mod:`ebbwatch.operators` to use single steps on your own DataFrames.
+"""
 
 __version__ = "0.1.0"

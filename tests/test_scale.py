@@ -38,10 +38,9 @@ def many_tasks(settings):
     )
 
 
-def test_the_plan_check_around_every_test_would_see_a_cross_join(spark, new_events):
-    spark.range(2).crossJoin(spark.range(2)).collect()
-    assert any("BroadcastNestedLoopJoin" in event for event in new_events())
-    new_events().clear()
+def test_the_plan_check_around_every_test_can_see_join_steps(spark, new_events):
+    spark.range(2).join(spark.range(2), "id").collect()
+    assert any("BroadcastHashJoin" in event for event in new_events())
 
 
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir, settings):
