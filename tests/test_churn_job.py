@@ -11,6 +11,7 @@ from ebbwatch.jobs.incremental import PurchaseHistory, ScoreTable
 from ebbwatch.operators.bgnbd import PREDICTIONS, score_customers
 from ebbwatch.operators.churn import REPORT_COLUMNS
 from ebbwatch.operators.columns import SchemaError
+from ebbwatch.operators.invoices import invoice_rollup
 from ebbwatch.operators.tenants import Tenants
 from ebbwatch.plans import churn, churn_sql, sales_sql
 from ebbwatch.plans.inputs import RUN_TIME, read_tenants
@@ -117,6 +118,16 @@ def test_late_lines_change_move_and_cancel_purchases(spark, tmp_path, monkeypatc
         ]
 
 
+def test_a_load_that_stopped_halfway_must_be_repeated_before_the_next(spark, tmp_path):
+    history = PurchaseHistory(spark, str(tmp_path))
+    lines = lines_table(spark, line(1, 1, "2024-01-10", 100))
+    history.invoices.upsert(0, invoice_rollup(lines))
+    with pytest.raises(ValueError, match="stopped halfway"):
+        history.merge(1, lines)
+    history.merge(0, lines)
+    assert rows_of(history.daily.read(), "amount") == [(100,)]
+
+
 def test_an_older_run_never_overwrites_newer_scores(spark, tmp_path):
     def scores(value, *ids):
         schema = "customer_id long, churn_probability double, expected_purchases double"
