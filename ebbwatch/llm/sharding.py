@@ -121,8 +121,6 @@ def _sortable(keys: np.ndarray) -> np.ndarray:
 
 
 def _with_range(rows: DataFrame, splitters: Sequence[Splitter]) -> DataFrame:
-    if not splitters:
-        return rows.withColumn("range", F.lit(0))
     boundaries = rows.sparkSession.sparkContext.broadcast(_sortable(np.array(splitters)))
 
     def find_range(keys: pa.Array) -> pa.Array:
