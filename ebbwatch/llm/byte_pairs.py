@@ -145,17 +145,19 @@ class BytePairCodec:
 
         return column_function(self._spark, decode, "binary")(ids)
 
-    def round_trip(self, text: Column | str) -> Column:
-        """Encode and decode in one worker, to audit a vocabulary on a corpus.
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """Encode and decode in one worker, giving a struct of ``ids`` and ``decoded``.
 
-        Gives a struct of ``ids``, as little-endian unsigned 32-bit integers, and ``decoded``.
+        If ``packed``, the ids are little-endian unsigned 32-bit integers instead of an array.
         """
         vocabulary = self._vocabulary
 
         def round_trip(texts: pa.Array) -> pa.Array:
             ids = vocabulary.value.encode(texts)
-            packed = id_bytes(ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64))
             decoded = vocabulary.value.decode(ids)
-            return pa.StructArray.from_arrays([packed, decoded], ["ids", "decoded"])
+            if packed:
+                ids = id_bytes(ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64))
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-        return column_function(self._spark, round_trip, "ids binary, decoded binary")(text)
+        layout = f"ids {'binary' if packed else 'array<int>'}, decoded binary"
+        return column_function(self._spark, round_trip, layout)(text)

@@ -5,14 +5,18 @@ The results are audit tables: they carry counts and checksums in place of texts
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.llm import mixing, sharding, token_files
+from ebbwatch.llm import mixing, neighbours, personal_data, sharding, token_files
 from ebbwatch.llm.byte_pairs import BytePairCodec
 from ebbwatch.llm.near_duplicates import find_near_duplicates
+from ebbwatch.llm.personal_data_rules import CERTAIN_SHAPES
+from ebbwatch.llm.spans import record
 from ebbwatch.llm.tables import read_corpus_table, tokenizer_path
+from ebbwatch.llm.toxicity import fit_toxicity
 from ebbwatch.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
+from ebbwatch.llm.vector_duplicates import find_vector_duplicates
 from ebbwatch.runtime import materialize_table, scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -20,6 +24,8 @@ END_OF_DOCUMENT = 2
 BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 16
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 SITE_RULES = (
     SiteRule(ALLOW, "org", "/"),
     SiteRule(BLOCK, "example.org", "/es/"),
@@ -53,11 +59,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth, pruning as far as measured recall allows."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    asking = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    index = neighbours.build_index(embeddings)
+    return index.search(asking, NEIGHBOURS, index.choose_factor(asking, NEIGHBOURS))
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
     codec = BytePairCodec(spark, tokenizer_path(BYTE_PAIR_RANKS))
     docs = read_corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", codec.round_trip("text").alias("trip")).select(
+    return docs.select("doc_id", codec.round_trip("text", packed=True).alias("trip")).select(
         "doc_id",
         F.shiftright(F.octet_length("trip.ids"), 2).cast("bigint").alias("n_tokens"),
         F.sha2("trip.ids", 256).alias("ids_sha256"),
@@ -76,6 +90,34 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links, of cosine 0.98 or more within its label, and the group they form."""
+    return find_vector_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain finds, and all spans."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_span_classifier(docs))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def entry(span: Column) -> Column:
+        text = F.concat_ws(":", span.kind, span.start, span.end)
+        return record(kind=personal_data.kind_number(span), start=span.start, text=text)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in CERTAIN_SHAPES),
+        F.sha2(listed(of_kind(*CERTAIN_SHAPES)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as 16 shards of nearly equal bytes, and list what each of them holds."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -89,3 +131,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that saw no label of the held-out third."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    scored = fit_toxicity(docs, labels.where(~held_out)).score(docs.select("doc_id", "text"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
