@@ -25,7 +25,7 @@ from ebbwatch.operators.payments import (
 from ebbwatch.operators.profiling import dataset_shape
 from ebbwatch.operators.splitting import TEST_SHARE
 from ebbwatch.operators.validation import IS_HELD_OUT, Holdout, split_metrics
-from ebbwatch.runtime import in_parallel, materialize
+from ebbwatch.runtime import in_parallel, materialize_table
 from ebbwatch.sources.csv_files import read_csv_by_name, write_csv
 from ebbwatch.sources.metrics import RunLog, as_metrics, known_metrics
 from ebbwatch.sources.models import load_model, save_model
@@ -92,9 +92,10 @@ def train(
     """Step 2: fit the forest, save it under ``<folder>/models`` and return its held-out report.
 
     Payments without a label or a finite feature are set aside in ``<folder>/unusable``. ``log``
-    receives their number, the parameters, and the quality on training and held-out rows.
+    receives their number, the parameters, the rows fitted on, and the quality on all training and
+    held-out rows.
     """
-    payments = materialize(read_processed(spark, prepared_folder, columns))
+    payments = materialize_table(read_processed(spark, prepared_folder, columns))
     usable = is_usable(payments, columns)
     payments.where(~usable).write.parquet(f"{folder}/unusable", mode="overwrite")
     set_aside = spark.read.schema(payments.schema).parquet(f"{folder}/unusable").count()
@@ -105,16 +106,17 @@ def train(
         spark,
         [
             lambda: save_model(spark, holdout.model, f"{folder}/models", model_name),
-            lambda: materialize(holdout.predictions(held_out_only=False)),
+            lambda: materialize_table(holdout.predictions(held_out_only=False)),
         ],
     )
     quality = split_metrics(predictions, columns.label)
     parameters = {"name": model_name, "version": version, "test_share": test_share}
+    fitted = settings.fitted_rows(predictions.where(~F.expr(IS_HELD_OUT)).count())
     log.record(
         "fraud_train",
         as_metrics(quality, F.col("split"), quality.drop("split").columns)
         .union(known_metrics(spark, "model", parameters | asdict(settings)))
-        .union(known_metrics(spark, "data", {"unusable_rows": set_aside})),
+        .union(known_metrics(spark, "data", {"unusable_rows": set_aside, "fitted_rows": fitted})),
     )
     return classification_report(predictions.where(IS_HELD_OUT), columns.label)
 

@@ -28,11 +28,11 @@ def as_metrics(df: DataFrame, subject: Column, columns: Sequence[str]) -> DataFr
 
 
 def known_metrics(
-    spark: SparkSession, subject: str, values: Mapping[str, float | str]
+    spark: SparkSession, subject: str, values: Mapping[str, float | str | None]
 ) -> DataFrame:
     """Metric rows for values that the job already holds, such as its parameters."""
     rows = [
-        (subject, name, *((None, value) if isinstance(value, str) else (float(value), None)))
+        (subject, name, *((None, value) if isinstance(value, str | None) else (float(value), None)))
         for name, value in values.items()
     ]
     return small_table(spark, rows, _VALUES)
@@ -58,6 +58,11 @@ class RunLog:
     path: str
     run_id: str
 
+    @property
+    def diagnostics(self) -> "RunLog":
+        """The run's part of a second table beside this one, for what it noticed in its inputs."""
+        return RunLog(f"{self.path.rstrip('/')}_diagnostics", self.run_id)
+
     def record(self, step: str, metrics: DataFrame) -> None:
         """Store what one step of the run measured."""
         write_metrics(metrics, self.run_id, self.path, step)

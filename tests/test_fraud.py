@@ -13,9 +13,10 @@ from ebbwatch.operators import evaluation, forest, splitting
 from ebbwatch.operators.columns import SchemaError
 from ebbwatch.operators.forest import ForestSettings
 from ebbwatch.operators.payments import PaymentColumns, is_usable
-from ebbwatch.plans import fraud
+from ebbwatch.plans import fraud, streams
 from ebbwatch.runtime import in_parallel, small_table
 from ebbwatch.schemas import CARD_FEATURES
+from ebbwatch.sources.csv_files import write_csv
 from ebbwatch.sources.metrics import RunLog
 from ebbwatch.sources.models import load_model, save_model
 from ebbwatch.sources.tables import read_table
@@ -205,6 +206,75 @@ def test_groves_form_one_reproducible_forest_that_survives_saving(spark, usable,
         forest.forest_predict(model, usable.drop("v3"))
 
 
+def test_the_training_query_grows_the_full_balanced_forest(spark, tiny_dir, monkeypatch):
+    saved = []
+    monkeypatch.setattr(job, "save_model", lambda _, model, *where: saved.append(model) or 1)
+    report = {row.report_row: row for row in fraud.fraud_training_job(spark, tiny_dir).collect()}
+    held_out = fraud.fraud_stratified_split(spark, tiny_dir).where("split = 'test'")
+    assert [(n, report[str(n)].support) for n in (0, 1)] == rows_of(held_out.groupBy("label").count())
+
+    groves = saved[0].stages[1:]
+    assert sum(grove.getNumTrees for grove in groves) == 1000
+    assert groves[0].getSeed() == 42
+    for grove in groves:
+        assert (grove.getFeatureSubsetStrategy(), grove.getMinInstancesPerNode()) == ("2", 5)
+        assert (grove.getMaxDepth(), grove.getBootstrap()) == (30, True)
+        assert (grove.getWeightCol(), grove.getMinWeightFractionPerNode()) == ("weight", 0)
+
+
+def test_the_classes_weigh_the_same(usable):
+    stumps = forest.forest_fit(usable, CARD_FEATURES, ForestSettings(trees=60, max_depth=0))
+    assert forest.forest_predict(stumps, usable).first().fraud_probability == pytest.approx(0.5, 0.1)
+
+
+def test_the_row_bound_draws_a_stratified_sample_and_can_be_lifted(spark, monkeypatch):
+    def fitted_on(train, bound):
+        seen, grow = [], forest._grow_grove
+        with monkeypatch.context() as patch:
+            patch.setattr(forest, "_grow_grove", lambda *given: seen.append(given[0]) or grow(*given))
+            settings = ForestSettings(trees=1, max_depth=0, max_training_rows=bound)
+            forest.forest_fit(train, ["id"], settings, PaymentColumns(key="id", label="y"))
+        return sorted((row.label, row.features[0]) for row in seen[0].collect())
+
+    rows = labelled_range(spark, 900, 100)
+    sample = fitted_on(rows, 200)
+    assert Counter(label for label, _ in sample) == {0: 180, 1: 20}
+    assert fitted_on(rows.repartition(3), 200) == sample
+    assert len(fitted_on(rows, None)) == 1000
+
+
+@pytest.mark.parametrize("nodes_per_pass, hand_overs", [(forest.MAX_NODES_PER_PASS, 0), (1, 2)])
+def test_groves_vote_in_one_pass_if_they_fit_a_task(usable, monkeypatch, nodes_per_pass, hand_overs):
+    stored, store = [], forest.materialize_table
+    monkeypatch.setattr(forest, "TREES_PER_GROVE", 2)
+    monkeypatch.setattr(forest, "MAX_NODES_PER_PASS", nodes_per_pass)
+    monkeypatch.setattr(forest, "materialize_table", lambda df: stored.append(df) or store(df))
+    model = forest.forest_fit(usable, CARD_FEATURES, SHALLOW)
+    pooled = [
+        (row.row_id, sum(row[f"grove_{number}_votes"][1] for number in range(3)) / SHALLOW.trees)
+        for row in model.transform(usable).collect()
+    ]
+    scored = forest.forest_predict(model, usable)
+    assert_same_rows(rows_of(scored, "row_id", "fraud_probability"), pooled, 1e-15)
+    assert len(stored) == hand_overs
+
+
+def test_batch_and_stream_raise_the_same_few_alerts(spark, sample_dir):
+    queries = fraud.fraud_batch_scoring, streams.stream_fraud_scoring
+    scores, hours = in_parallel(spark, [partial(query, spark, sample_dir) for query in queries])
+    scored, alerts = scores.agg(F.count("prediction"), F.sum("prediction")).first()
+    assert hours.agg(F.sum("scored"), F.sum("alerts")).first() == (scored, alerts)
+    assert scored >= 1000 and 0.005 <= alerts / scored <= 0.1
+
+
+def test_a_csv_export_is_prepared_without_changing_a_value(spark, any_dir, tmp_path):
+    payments = read_table(spark, any_dir, "card_transactions")
+    write_csv(payments, f"{tmp_path}/export")
+    job.prepare(spark, f"{tmp_path}/export", str(tmp_path), RunLog(f"{tmp_path}/metrics", "run"))
+    expected = payments.drop("elapsed").replace(math.nan, None, list(CARD_FEATURES))
+    assert rows_of(job.read_processed(spark, str(tmp_path))) == rows_of(expected)
+
+
 def test_a_forest_that_saw_no_fraud_predicts_none(usable):
     model = forest.forest_fit(usable.where("label = 0"), CARD_FEATURES, SHALLOW)
     assert set(rows_of(forest.forest_predict(model, usable), "fraud_probability")) == {(0,)}
