@@ -5,28 +5,21 @@ distance to another segment: (b - a) / max(a, b). MLlib's evaluator squares the
 gives different scores.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numeric import all_finite, ratio_or_zero, round_even, total
+from ebbwatch.functions.numeric import ratio_or_zero, round_even, total
 from ebbwatch.operators.contacts import engaged_only, is_engaged
-from ebbwatch.operators.encoding import min_max_scale
 from ebbwatch.operators.indicators import with_pattern
-from ebbwatch.runtime import collect_bounded, materialize, small_table, spread
+from ebbwatch.runtime import materialize, small_table
 
 ALL_SEGMENTS = "ALL"
 
 # Mean distances and scores this close are equal but for rounding.
 TIE_TOLERANCE = 1e-9
 
-PANEL_SIZE = 4096
-MAX_SEGMENTS = 100
-_DISTANCES_AT_ONCE = 1 << 16
-
 
 def _score() -> Column:
     """The score from the two distances: 0 for a lone point, null without another segment."""
@@ -125,72 +118,3 @@ def misfit_contacts(features: DataFrame) -> DataFrame:
     distances = ["nearest_segment", "own_distance", "nearest_distance", "silhouette"]
     placed = with_pattern(engaged).join(misfits, ["segment", "pattern"])
     return placed.select("contact_id", "segment", *distances)
-
-
-def _panels(
-    points: DataFrame, columns: Sequence[str], panel_size: int
-) -> dict[str, tuple[np.ndarray, np.ndarray, int]]:
-    """Per segment: about ``panel_size`` points drawn by hash, their weights and the segment's size.
-
-    A point's chance grows with its number of copies, and its weight makes up for that chance.
-    """
-    totals = points.groupBy("segment").agg(F.sum("points"))
-    sizes = dict(collect_bounded(totals, MAX_SEGMENTS, "segments"))
-    stride = F.coalesce(
-        *(F.when(F.col("segment") == name, size / panel_size) for name, size in sizes.items()),
-        F.lit(1.0),
-    )
-    draw = F.xxhash64("segment", *columns) / 2.0**64 + 0.5
-    chosen = points.where(draw * stride <= F.col("points")).select(
-        "segment", F.greatest(F.col("points"), stride).alias("weight"), *columns
-    )
-    rows = sorted(collect_bounded(chosen, (2 * panel_size + 100) * len(sizes), "panel points"))
-    members = {name: np.array([row[1:] for row in rows if row[0] == name]) for name in sizes}
-    return {
-        name: (panel[:, 1:], panel[:, 0] / panel[:, 0].sum(), sizes[name])
-        for name, panel in members.items()
-    }
-
-
-def approx_silhouette(
-    df: DataFrame, columns: Sequence[str], panel_size: int = PANEL_SIZE
-) -> DataFrame:
-    """The :func:`silhouette_summary` of any numeric columns, each scaled to [0, 1].
-
-    Every complete row is scored. Its mean distance to a segment is measured against a fixed-size
-    random panel of that segment, so the work is linear in the rows. A segment no larger than
-    ``panel_size`` is its own panel; for larger ones the default gives an error near 0.003.
-    """
-    distinct = materialize(df.groupBy("segment", *columns).agg(F.count("*").alias("points")))
-    points = min_max_scale(distinct.where(all_finite(columns)), columns)
-    shared = df.sparkSession.sparkContext.broadcast(_panels(points, columns, panel_size))
-
-    def mean_distances(block: np.ndarray, panel: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        # |x - y|^2 = x.x - 2 x.y + y.y as one matrix product, in slices that fit the CPU cache.
-        left = np.column_stack([block, (block**2).sum(axis=1), np.ones(len(block))])
-        right = np.vstack([-2 * panel.T, np.ones(len(panel)), (panel**2).sum(axis=1)])
-        means, rows = np.empty(len(block)), max(_DISTANCES_AT_ONCE // len(panel), 1)
-        for start in range(0, len(block), rows):
-            squares = left[start : start + rows] @ right
-            distances = np.sqrt(np.abs(squares, out=squares), out=squares)
-            means[start : start + rows] = distances @ weights
-        return means
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = np.column_stack([batch[name].to_numpy() for name in columns])
-            segments = batch["segment"].to_numpy(zero_copy_only=False)
-            own, nearest = np.full((2, len(block)), np.nan)
-            for name, (panel, weights, size) in shared.value.items():
-                means, inside = mean_distances(block, panel, weights), segments == name
-                if size > 1:
-                    own[inside] = means[inside] * size / (size - 1)
-                nearest[~inside] = np.fmin(nearest, means)[~inside]
-            kept = batch.select(["segment", "points"])
-            kept = kept.append_column("own_distance", pa.array(own, from_pandas=True))
-            yield kept.append_column("nearest_distance", pa.array(nearest, from_pandas=True))
-
-    measured = spread(points).mapInArrow(
-        measure, "segment string, points bigint, own_distance double, nearest_distance double"
-    )
-    return silhouette_summary(measured.select("segment", "points", _score()))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.jobs import monitoring as job
 from ebbwatch.operators import contacts, segments, silhouette
 from ebbwatch.operators.indicators import IndicatorSpace
+from ebbwatch.operators.panel_silhouette import approx_silhouette
 from ebbwatch.plans.inputs import RUN_TIME
 from ebbwatch.runtime import scratch_folder
 from ebbwatch.sources.metrics import RunLog
@@ -134,7 +135,7 @@ def silhouette_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_silhouette_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated cohesion of the segments on the ten unbucketed features."""
     engaged = contacts.engaged_only(_features(spark, data_dir))
-    return silhouette.approx_silhouette(engaged, contacts.MONITORED_FEATURES)
+    return approx_silhouette(engaged, contacts.MONITORED_FEATURES)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
