@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.dates import first_of_month, month_start
 from ebbwatch.functions.labels import comma_list
 from ebbwatch.functions.numeric import money_total
+from ebbwatch.runtime import broadcast_if_small, materialize
 
 INVOICE_KEY = ("country", "customer_id", "bill_number")
 DAY_KEY = ("country", "customer_id", "bill_date")
 
 # Quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 10_000
+# Amounts below this have at most 15 digits, so a double gives them back unchanged.
+EXACT_AS_DOUBLE = 1e13
 
 
 def is_closed(as_of: date) -> Column:
@@ -114,19 +117,32 @@ def late_line_restatement(lines: DataFrame) -> DataFrame:
 def invoice_quantiles(purchases: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated quantiles of invoice value per country and year, from mergeable sketches.
 
-    The sketches hold doubles, so an estimate is a real invoice's amount up to 15 digits.
+    Each estimate is the amount of a real invoice. The sketches hold doubles, so one of more than
+    15 digits is looked up again in a second pass, which ordinary amounts never need.
     """
+    invoices = purchases.select("country", F.year("bill_date").alias("bill_year"), "amount")
+    group, rounded = ["country", "bill_year"], F.col("amount").cast("double")
     levels = [percent / 100 for percent in percents]
-    groups = purchases.groupBy("country", F.year("bill_date").alias("bill_year")).agg(
+    groups = invoices.groupBy(group).agg(
         F.count("*").alias("invoices"),
-        F.percentile_approx("amount", levels, QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx(rounded, levels, QUANTILE_ACCURACY).alias("estimates"),
         F.max("amount").alias("max_amount"),
     )
-    quantiles = [
-        F.least(F.col("quantiles")[number], "max_amount").alias(f"p{percent}")
-        for number, percent in enumerate(percents)
-    ]
-    return groups.select("country", "bill_year", "invoices", *quantiles, "max_amount")
+    groups = materialize(groups)
+    estimates = {f"p{percent}": F.col("estimates")[at] for at, percent in enumerate(percents)}
+    money = invoices.schema["amount"].dataType
+    amounts = {name: estimate.try_cast(money) for name, estimate in estimates.items()}
+
+    huge = groups.where(F.exists("estimates", lambda value: F.abs(value) >= EXACT_AS_DOUBLE))
+    if not huge.isEmpty():
+        matches = [
+            F.min(F.when(rounded == estimate, F.col("amount"))).alias(name)
+            for name, estimate in estimates.items()
+        ]
+        real = invoices.join(broadcast_if_small(huge), group).groupBy(group).agg(*matches)
+        groups = groups.join(real, group, "left")
+        amounts = {name: F.coalesce(name, amount) for name, amount in amounts.items()}
+    return groups.withColumns(amounts).select(*group, "invoices", *amounts, "max_amount")
 
 
 def sales_changes(old: DataFrame, new: DataFrame) -> DataFrame:
