@@ -1,5 +1,7 @@
 """The monitoring run: does the segment model still fit the contacts that it scores?"""
 
+import logging
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -10,13 +12,16 @@ from pyspark.sql.types import StructType
 from ebbwatch.operators import contacts, drift, segments, silhouette
 from ebbwatch.operators.columns import stamp_run
 from ebbwatch.operators.density import density_curves
-from ebbwatch.operators.indicators import with_pattern
+from ebbwatch.operators.indicators import indicators_outside, with_pattern
+from ebbwatch.operators.profiling import tenant_overview
 from ebbwatch.operators.tenants import TenantInputs, stack_inputs
 from ebbwatch.runtime import in_parallel, materialize
 from ebbwatch.schemas import BASELINE_FIELDS, SCORED_FIELDS
 from ebbwatch.sources.csv_files import read_csv, write_csv
 from ebbwatch.sources.metrics import RunLog, as_metrics, known_metrics
 
+logger = logging.getLogger(__name__)
+
 # The silhouette that the segment model reached in training, recorded for comparison.
 TRAINING_SILHOUETTE = 0.84
 # The name under which the report lists its drift measure.
@@ -44,11 +49,15 @@ def run(
     """Compare the latest scored batch with the training data.
 
     ``log`` receives every feature's drift, every segment's status and the model's cohesion and
-    health. Their one-row summary replaces ``monitoring_report`` in ``folder``, as CSV.
+    health. Their one-row summary replaces ``monitoring_report`` in ``folder``, as CSV. The log's
+    diagnostics receive an overview of each tenant's inputs, the number of engaged segments and the
+    training indicators that have vanished.
     ``with_curves`` also writes ``density_curves`` there, to plot each feature's two sides from.
     """
-    baseline = stack_inputs(baseline, BASELINE_FIELDS, "training contacts")
-    features = contacts.engagement_features(stack_inputs(current, SCORED_FIELDS, "scored contacts"))
+    named = {name for side in (baseline, current) if isinstance(side, Mapping) for name in side}
+    baseline = _stacked(baseline, BASELINE_FIELDS, "training contacts")
+    current = _stacked(current, SCORED_FIELDS, "scored contacts")
+    features = contacts.engagement_features(current)
 
     def measure_drift() -> DataFrame:
         counts = drift.value_counts(baseline, features, contacts.MONITORED_FEATURES)
@@ -56,9 +65,14 @@ def run(
             write_csv(density_curves(counts), f"{folder}/density_curves")
         return materialize(drift_findings(counts))
 
-    on_drift, on_segments = in_parallel(
-        features.sparkSession, [measure_drift, lambda: materialize(segment_findings(features))]
-    )
+    def measure_segments() -> DataFrame:
+        finest = ["execution_date", "model_version", "pattern"]
+        tallies = materialize(segments.segment_tallies(with_pattern(features), finest))
+        noticed = _input_overview(baseline, current, named).union(_coverage(tallies))
+        log.diagnostics.record("monitoring_inputs", noticed)
+        return materialize(segment_findings(tallies))
+
+    on_drift, on_segments = in_parallel(features.sparkSession, [measure_drift, measure_segments])
     findings = on_drift.unionByName(on_segments)
     measured = findings.where(F.col("metric") != "model_version")
     in_parallel(
@@ -105,10 +119,36 @@ def drift_findings(counts: DataFrame) -> DataFrame:
     return as_metrics(drift.drift_report(counts), F.col("feature"), ["kl", "p_value", "drift"])
 
 
-def segment_findings(features: DataFrame) -> DataFrame:
-    """The segments' statuses and the model's figures as metric rows, from a single scan."""
-    finest = ["execution_date", "model_version", "pattern"]
-    tallies = materialize(segments.segment_tallies(with_pattern(features), finest))
+def _stacked(inputs: TenantInputs, fields: str, what: str) -> DataFrame:
+    return stack_inputs(inputs, f"country string, {fields}", what, {"country"})
+
+
+def _input_overview(baseline: DataFrame, current: DataFrame, named: set[str]) -> DataFrame:
+    """Metric rows per side and tenant. Every tenant of the training data should have a batch."""
+    trained = tenant_overview(baseline, "training contacts", named)
+    expected = {row.tenant for row in trained.collect()}
+    scored = tenant_overview(current, "scored contacts", expected, "execution_date")
+    sides = [
+        as_metrics(overview, F.concat_ws(" ", F.lit(side), "tenant"), overview.columns[1:])
+        for side, overview in (("baseline", trained.select(trained.columns[:3])), ("current", scored))
+    ]
+    return reduce(DataFrame.union, sides)
+
+
+def _coverage(tallies: DataFrame) -> DataFrame:
+    """Metric rows on what the silhouette had to work with."""
+    seen = contacts.engaged_only(tallies).agg(F.bit_or("pattern"), F.count_distinct("segment"))
+    patterns, engaged_segments = seen.first()
+    if absent := indicators_outside(patterns or 0):
+        logger.warning("training indicators absent from the batch: %s", ", ".join(absent))
+    if engaged_segments < 2:
+        logger.warning("no silhouette, as the batch has %d engaged segments", engaged_segments)
+    figures = {"absent_indicators": ",".join(absent), "engaged_segments": engaged_segments}
+    return known_metrics(tallies.sparkSession, "model", figures)
+
+
+def segment_findings(tallies: DataFrame) -> DataFrame:
+    """The segments' statuses and the model's figures as metric rows, from stored tallies."""
     profile = segments.segment_profile(segments.merge_tallies(tallies))
     statuses = segments.segment_description(segments.segment_status(profile))
     health = segments.model_health(statuses).select(

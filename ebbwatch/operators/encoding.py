@@ -5,6 +5,7 @@ with the same distinct values, which saves it a pass over ``df``.
 """
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
@@ -12,14 +13,39 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.runtime import collect_bounded
+
 logger = logging.getLogger(__name__)
 
 # An axis points the way that makes its first weight above this size positive.
 SIGN_THRESHOLD = 0.001
+MAX_CATEGORIES = 1000
+
 
+def observed_indicators(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, str]]:
+    """``name: (column, category)`` for each value in the text ``columns``, in sorted order.
 
-def one_hot(df: DataFrame, indicators: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Add a 0/1 column per entry of ``name: (column, category)``. A null matches no category."""
+    A name is ``<column>_<category>`` as a plain identifier, with ``_`` added until it is unused.
+    """
+    values = df.unpivot([], list(columns), "column", "category").dropna().distinct()
+    found = collect_bounded(values, MAX_CATEGORIES, "categories")
+    indicators, taken = {}, {name.lower() for name in df.columns}
+    for column, category in sorted(found, key=lambda row: (columns.index(row[0]), row[1])):
+        name = re.sub(r"[\W_]+", "_", f"{column}_{category}".lower())
+        while name in taken:
+            name += "_"
+        taken.add(name)
+        indicators[name] = column, category
+    return indicators
+
+
+def one_hot(df: DataFrame, indicators: Mapping[str, tuple[str, str]] | Sequence[str]) -> DataFrame:
+    """Add a 0/1 column per entry of ``name: (column, category)``. A null matches no category.
+
+    Given just column names, it adds their :func:`observed_indicators`.
+    """
+    if not isinstance(indicators, Mapping):
+        indicators = observed_indicators(df, indicators)
     return df.withColumns(
         {
             name: F.col(column).eqNullSafe(category).cast("int")

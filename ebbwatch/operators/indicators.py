@@ -53,6 +53,11 @@ def with_pattern(features: DataFrame) -> DataFrame:
     return one_hot(features, INDICATORS).select(*features.columns, _pattern())
 
 
+def indicators_outside(pattern: int) -> list[str]:
+    """The training indicators that a pattern, or the bitwise or of several, does not have."""
+    return [name for name, bit in zip(NAMES, f"{pattern:0{len(NAMES)}b}", strict=True) if bit == "0"]
+
+
 def _weighted_kmeans(
     points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Checks of the inputs before a run, and counts of what a run's rules remove."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,11 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.labels import comma_list
 from ebbwatch.functions.numeric import total
 from ebbwatch.operators.tenants import Tenants, tenant_filter
-from ebbwatch.runtime import small_table
+from ebbwatch.runtime import collect_bounded, small_table
+
+logger = logging.getLogger(__name__)
+
+MAX_TENANTS = 1000
 
 
 def preview(df: DataFrame, order_by: Sequence[Column | str], rows: int = 5) -> DataFrame:
@@ -72,6 +77,25 @@ def sales_source_profile(lines: DataFrame, tenants: Tenants) -> DataFrame:
     )
 
 
+def tenant_overview(
+    df: DataFrame, what: str, expected: Collection[str], day: str | None = None
+) -> DataFrame:
+    """Each tenant's ``rows``, ``countries``, ``first_date`` and ``last_date``, also in the log.
+
+    An ``expected`` tenant without rows is listed too, with a warning.
+    """
+    date = F.col(day) if day else F.lit(None).cast("date")
+    figures = F.count("*"), comma_list(F.collect_set("country")), F.min(date), F.max(date)
+    rows = collect_bounded(df.groupBy("tenant").agg(*figures), MAX_TENANTS, "tenants")
+    for row in rows:
+        logger.info("%s of %s: %d rows from %s, dated %s to %s", what, *row)
+    for tenant in sorted(set(expected) - {row[0] for row in rows}):
+        logger.warning("%s of %s: no rows", what, tenant)
+        rows.append((tenant, 0, None, None, None))
+    layout = "tenant string, rows bigint, countries string, first_date date, last_date date"
+    return small_table(df.sparkSession, rows, layout)
+
+
 def dataset_shape(df: DataFrame, not_features: Sequence[str]) -> DataFrame:
     """One row with the number of samples and of feature columns."""
     features = len(df.drop(*not_features).columns)

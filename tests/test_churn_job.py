@@ -1,6 +1,6 @@
 """The churn run from end to end, and the tables that are updated load by load."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from ebbwatch.sources.metrics import RunLog
 from ebbwatch.sources.sinks import ParquetSink, read_delivered
 from ebbwatch.sources.tables import read_table
 from tests.helpers import assert_matches_sql, assert_same_rows, line, lines_table, rows_of, sql_rows
+from tests.test_sources import BrokenSink, embedded_database
 
 
 @pytest.fixture
@@ -82,6 +83,44 @@ def test_runs_are_appended_once_and_their_filters_logged(spark, inputs, awkward_
         assert [logged[stage, name] for name in ("rows_in", "rows_out", "dropped")] == counts
 
 
+def test_three_weekly_runs_survive_a_stop_in_the_second(spark, inputs, tmp_path, monkeypatch):
+    tenants, built, build = inputs[1], [], job.churn_report
+    monkeypatch.setattr(job, "churn_report", lambda *given: built.append(given[-1]) or build(*given))
+    first, second, third = (datetime(2024, 12, 25, 6) + timedelta(weeks=n) for n in range(3))
+    sinks = {name: embedded_database(tmp_path, name) for name in tenants.names}
+    only_one_is_up = sinks | dict.fromkeys(tenants.names[1:], BrokenSink())
+    december = job.run(*inputs, first, sinks, params=churn.STORED_PARAMS)
+    with pytest.raises(ConnectionError):
+        job.run_schedule(*inputs, [second, third], only_one_is_up, churn.STORED_PARAMS)
+    job.run_schedule(*inputs, [second, third], sinks, churn.STORED_PARAMS)
+    assert built == [first, second, second, third]
+
+    delivered = rows_of(read_delivered(spark, sinks).drop("tenant"))
+    runs = [[row[:-1] for row in delivered if row[-1] == time] for time in (first, second, third)]
+    assert_same_rows(runs[0], december.drop("execution_date").collect())
+    assert runs[1] and runs[1] == runs[2] != runs[0]
+
+
+def test_the_run_reports_each_tenant_even_an_empty_one(spark, tmp_path, caplog):
+    tenants, log = Tenants({"EU": ["NL", "BE"], "APAC": ["JP"]}), RunLog(f"{tmp_path}/metrics", "r")
+    rows = [line(1, 1, "2024-01-10", 5), line(2, 2, "2024-03-01", 5, country="BE")]
+    lines = lines_table(spark, *rows, line(3, 3, "2024-04-01", 5, tenant="APAC"))
+    job.run(lines, tenants, RUN_TIME, sinks_in(tmp_path, tenants), log, churn.STORED_PARAMS)
+    noticed = {row[1:3]: row[3] or row[4] for row in log.diagnostics.read(spark).collect()}
+    figures = ("rows", "countries", "first_date", "last_date")
+    assert [noticed["EU", name] for name in figures] == [2, "BE,NL", "2024-01-10", "2024-03-01"]
+    assert not any(noticed["APAC", name] for name in figures)
+    assert "invoice lines of APAC: no rows" in caplog.text
+
+
+def test_the_predict_step_scores_the_eligible_customers_with_the_fit(spark, sample_dir):
+    scores = churn.churn_predict_job(spark, sample_dir)
+    fit = churn.bgnbd_fit(spark, sample_dir).first()
+    eligible = churn.churn_scores_stored_model(spark, sample_dir)
+    expected = score_customers(eligible, BgNbdParams(fit.r, fit.alpha, fit.a, fit.b))
+    assert_same_rows(scores.collect(), expected.select(scores.columns).collect(), 1e-6)
+
+
 def test_bad_inputs_fail_before_anything_is_written(inputs, tmp_path):
     lines, tenants = inputs[0], Tenants({"EU": ["NL"]})
     sinks = sinks_in(tmp_path, tenants)

@@ -4,13 +4,15 @@ from collections import Counter
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.jobs import monitoring
 from ebbwatch.operators import contacts, encoding, segments, silhouette
 from ebbwatch.operators.columns import SchemaError
-from ebbwatch.operators.indicators import IndicatorSpace
+from ebbwatch.operators.indicators import NAMES, IndicatorSpace
+from ebbwatch.operators.panel_silhouette import approx_silhouette
 from ebbwatch.plans import drift, segments_sql
 from ebbwatch.plans import segments as queries
 from ebbwatch.plans.inputs import RUN_TIME
@@ -96,7 +98,7 @@ def test_a_uniform_batch_has_no_variance_no_silhouette_and_one_cluster(spark, ca
     assert rows_of(space.kmeans(), "indicators", "cluster") == [("0000000000", 0)] * 3
     unscored = [("ALL", 3, None), ("DIGITAL", 3, None)]
     assert rows_of(silhouette.silhouette(features)) == unscored
-    assert rows_of(silhouette.approx_silhouette(features, ["email_sent"])) == unscored
+    assert rows_of(approx_silhouette(features, ["email_sent"])) == unscored
 
 
 def test_the_pattern_silhouette_equals_comparing_all_pairs(spark, filled_dir):
@@ -129,11 +131,59 @@ def test_panels_estimate_segments_larger_than_themselves(spark):
     labels = [name for name, cloud in clouds.items() for _ in cloud]
     points = np.vstack(list(clouds.values()))
     table = small_table(spark, zip(labels, *points.T), "segment string, x double, y double")
-    found = dict(rows_of(silhouette.approx_silhouette(table, ["x", "y"]), "segment", "silhouette"))
+    found = dict(rows_of(approx_silhouette(table, ["x", "y"]), "segment", "silhouette"))
     expected = all_pairs_silhouette(labels, points / np.ptp(points, axis=0))
     assert found == pytest.approx(expected, abs=0.02)
 
 
+def silhouette_on_a_line(segments):
+    """The exact mean scores of two segments of numbers, from sorted prefix sums."""
+
+    def total_distance(values, others):
+        others = np.sort(others)
+        below, sums = np.searchsorted(others, values), np.r_[0, np.cumsum(others)]
+        return values * (2 * below - len(others)) + sums[-1] - 2 * sums[below]
+
+    scores = []
+    for values, others in (segments, segments[::-1]):
+        own = total_distance(values, values) / (len(values) - 1)
+        nearest = total_distance(values, others) / len(others)
+        scores.append((nearest - own) / np.maximum(own, nearest))
+    return {"a": scores[0].mean(), "b": scores[1].mean(), "ALL": np.concatenate(scores).mean()}
+
+
+def with_rare_far_points(spark, seed, whole_numbers):
+    random = np.random.default_rng(seed)
+    values = random.uniform([[1], [40]], [[30], [70]], (2, 100_000))
+    far = random.random(values.shape) < 0.0005
+    values[far] = random.uniform(20_000, 60_000, far.sum())
+    values = np.floor(values) if whole_numbers else values.round(3)
+    table = pa.table({"segment": np.repeat(["a", "b"], 100_000), "x": values.ravel()})
+    return spark.createDataFrame(table), silhouette_on_a_line(values)
+
+
+@pytest.mark.parametrize("seed, whole_numbers", [(0, True), (1, True), (2, False), (3, False)])
+def test_rare_far_points_do_not_throw_the_estimate_off(spark, seed, whole_numbers):
+    table, expected = with_rare_far_points(spark, seed, whole_numbers)
+    found = dict(rows_of(approx_silhouette(table, ["x"]), "segment", "silhouette"))
+    assert found == pytest.approx(expected, abs=0.02)
+
+
+def test_panels_grow_until_the_measured_error_is_small(spark):
+    table, expected = with_rare_far_points(spark, 4, whole_numbers=False)
+    with pytest.raises(ValueError, match="panels of 64 points leave a standard error"):
+        approx_silhouette(table, ["x"], panel_sizes=[64])
+    grown = approx_silhouette(table, ["x"], panel_sizes=[64, 8192])
+    assert dict(rows_of(grown, "segment", "silhouette")) == pytest.approx(expected, abs=0.02)
+
+
+def test_one_hot_finds_its_categories_and_gives_them_distinct_plain_names(spark):
+    table = small_table(spark, [(">0.5", "x"), ("0.5", None), (None, "x")], "a string, b string")
+    encoded = encoding.one_hot(table, ["b", "a"])
+    assert encoded.columns == ["a", "b", "b_x", "a_0_5", "a_0_5_"]
+    assert [row[2:] for row in encoded.collect()] == [(1, 0, 1), (0, 1, 0), (1, 0, 0)]
+
+
 def test_principal_components_equal_a_singular_value_decomposition(spark, filled_dir):
     ids, points = indicator_rows(filled_dir)
     centred = points - points.mean(axis=0)
@@ -195,3 +245,21 @@ def test_a_second_run_replaces_the_report_and_adds_to_the_log(spark, tiny_dir, t
     assert_matches_sql(report, tiny_dir, segments_sql.MONITORING_REPORT)
     sizes = dict(read_metrics(spark, metrics).groupBy("run_id").count().collect())
     assert sizes == {"first": sizes["second"], "second": sizes["first"]}
+
+
+def test_the_run_reports_empty_tenants_and_vanished_indicators(spark, tiny_dir, tmp_path, caplog):
+    log, current = RunLog(f"{tmp_path}/metrics", "run"), [contact(0), contact(0, opened=0)]
+    baseline = read_table(spark, tiny_dir, "engagement_baseline")
+    scored = small_table(spark, current, SCORED_CONTACTS)
+    monitoring.run(baseline, scored, RUN_TIME, str(tmp_path), log)
+    noticed = {row[1:3]: row[3:] for row in log.diagnostics.read(spark).collect()}
+    assert noticed["current EU", "rows"] == (2, None)
+    assert noticed["current EU", "countries"] == (None, "NL")
+    assert noticed["current EU", "last_date"] == (None, "2025-01-02")
+    assert noticed["current APAC", "rows"] == (0, None)
+    assert noticed["baseline LA", "rows"] == (baseline.where("tenant = 'LA'").count(), None)
+    assert noticed["model", "engaged_segments"] == (1, None)
+    absent = noticed["model", "absent_indicators"][1].split(",")
+    assert set(NAMES) - set(absent) == {"learning_none", "email_full", "email_no"}
+    for warning in ("scored contacts of APAC: no rows", "absent from the batch", "no silhouette"):
+        assert warning in caplog.text
