@@ -26,11 +26,17 @@ class PurchaseHistory:
 
     A late line can change an invoice's amount, move its date or cancel it. Each touched invoice is
     therefore withdrawn from its old day and added to its new one. Earlier lines are never read.
+    Invoices are stored by bill number and days by customer, so a load opens only the files that
+    hold its own bills and customers.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.invoices = KeyedTable(spark, f"{folder}/invoices", INVOICES, INVOICE_KEY)
-        self.daily = KeyedTable(spark, f"{folder}/daily_sales", CUSTOMER_DAYS, DAY_KEY)
+        self.invoices = KeyedTable(
+            spark, f"{folder}/invoices", INVOICES, INVOICE_KEY, range_by="bill_number"
+        )
+        self.daily = KeyedTable(
+            spark, f"{folder}/daily_sales", CUSTOMER_DAYS, DAY_KEY, range_by="customer_id"
+        )
 
     def merge(self, load: int, lines: DataFrame) -> None:
         """Apply newly loaded lines. Load numbers rise, and one that was merged is skipped."""

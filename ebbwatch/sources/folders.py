@@ -1,23 +1,65 @@
 """Looking into folders on any file system that Spark can reach."""
 
+import json
 import re
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 _DONE_MARKER = "_SUCCESS"
 
 
+def _located(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob, sorted; none if the folder is absent."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in found or ())
+    files, glob = _located(spark, f"{literal_folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in files.globStatus(glob) or ())
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same in later runs."""
+    files, place = _located(spark, path)
+    return files.makeQualified(place).toString()
+
+
+def write_note(spark: SparkSession, path: str, value: dict) -> None:
+    """Store a small JSON object, replacing any earlier one."""
+    files, place = _located(spark, path)
+    stream = files.create(place)
+    stream.write(json.dumps(value).encode())
+    stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What :func:`write_note` stored; None if it never ran or was stopped halfway."""
+    files, place = _located(spark, path)
+    if not files.exists(place):
+        return None
+    stream = files.open(place)
+    try:
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()
+
 
+def write_numbered(
+    df: DataFrame, folder: str, name: str, number: int, by: Sequence[str] = (), file_rows: int = 0
+) -> None:
+    """Write ``<folder>/<name>=<number>`` as Parquet, replacing an earlier attempt at it.
 
-def write_numbered(df: DataFrame, folder: str, name: str, number: int) -> None:
-    """Write ``<folder>/<name>=<number>`` as Parquet, replacing an earlier attempt at it."""
+    ``by`` names columns that get subfolders, and ``file_rows`` limits the rows of a file.
+    """
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = writer.option("maxRecordsPerFile", file_rows).partitionBy(*by)
     writer.parquet(f"{folder}/{name}={number}", mode="overwrite")
 
 
@@ -37,5 +79,5 @@ def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
 
 def mark_finished(spark: SparkSession, path: str) -> None:
     """Declare a folder complete that was written in several steps."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{_DONE_MARKER}")
-    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker).close()
+    files, marker = _located(spark, f"{path}/{_DONE_MARKER}")
+    files.create(marker).close()

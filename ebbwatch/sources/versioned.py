@@ -4,41 +4,66 @@ Each load is a partition of its own and counts only once Spark has finished writ
 has one writer at a time.
 """
 
+import math
+import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.runtime import broadcast_if_small, fits_broadcast, materialize, small_table
-from ebbwatch.sources.folders import finished_numbers, write_numbered
+from ebbwatch.runtime import (
+    broadcast_if_small,
+    collect_bounded,
+    fits_broadcast,
+    materialize,
+    small_table,
+)
+from ebbwatch.sources.folders import finished_numbers, read_note, write_note, write_numbered
+
+ROWS_PER_FILE = 2_000_000
+MAX_FILES = 2_000_000
 
 
-@dataclass(frozen=True)
 class AppendTable:
-    """A table to which every load adds rows."""
+    """A table to which every load adds rows, in subfolders by the columns ``partition_by``."""
 
-    spark: SparkSession
-    path: str
-    schema: str
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._partition_by = partition_by
+        self._revision: dict | None = None
+        self._finished: list[int] = []
 
     def write(self, load: int, rows: DataFrame) -> None:
         """Store the rows of a load, in place of any earlier attempt at it."""
-        write_numbered(rows.to(StructType.fromDDL(self.schema)), self.path, "load", load)
+        finished = sorted({*self.loads(), load})
+        write_note(self.spark, f"{self.path}/_revision", {})
+        self._store(load, rows.to(StructType.fromDDL(self.schema)))
+        self._revision, self._finished = {"id": uuid.uuid4().hex}, finished
+        write_note(self.spark, f"{self.path}/_revision", self._revision)
 
     def loads(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished loads, ascending."""
-        finished = finished_numbers(self.spark, self.path, "load")
-        return [load for load in finished if before is None or load < before]
+        """The numbers of the finished loads, ascending.
+
+        The folder is listed only if its revision is new, or is blank because a write has not ended.
+        """
+        revision = read_note(self.spark, f"{self.path}/_revision")
+        if not revision or revision != self._revision:
+            finished = finished_numbers(self.spark, self.path, "load")
+            self._revision, self._finished = revision, finished
+        return self._finished[: None if before is None else bisect_left(self._finished, before)]
 
     def read_loads(self, loads: Sequence[int]) -> DataFrame:
         """The rows of the given loads, with their number in a ``load`` column."""
-        numbered = f"{self.schema}, load bigint"
-        if not loads:
-            return small_table(self.spark, [], numbered)
-        reader = self.spark.read.schema(numbered).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/load={load}" for load in loads))
+        return self._read_paths([f"{self.path}/load={load}" for load in loads])
+
+    def read_near(self, loads: Sequence[int], keys: DataFrame) -> DataFrame:
+        """Like :meth:`read_loads`, but free to leave out rows that match none of ``keys``."""
+        return self.read_loads(loads)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all loads, or of those numbered below ``before``."""
@@ -48,12 +73,68 @@ class AppendTable:
         """The rows of the last load, for tables in which each load is a full snapshot."""
         return self.read_loads(self.loads(before)[-1:]).drop("load")
 
+    def _store(self, load: int, rows: DataFrame) -> None:
+        write_numbered(rows, self.path, "load", load, by=self._partition_by)
+
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
+        numbered = f"{self.schema}, load bigint"
+        if not paths:
+            return small_table(self.spark, [], numbered)
+        return self.spark.read.schema(numbered).option("basePath", self.path).parquet(*paths)
+
+
+class RangedTable(AppendTable):
+    """A table whose files each cover a range of an integer column, and are opened only if needed.
+
+    Each load notes the ranges of its files. One that was stopped before it could is read whole.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self._order = order
+        # Converting to a double may merge neighbouring values, but never reorders them.
+        self._position = F.col(order[0]).cast("double")
+
+    def read_near(self, loads: Sequence[int], keys: DataFrame) -> DataFrame:
+        whole, ranges = [], {}
+        for folder in (f"{self.path}/load={load}" for load in loads):
+            noted = read_note(self.spark, f"{folder}/_ranges")
+            if noted is None:
+                whole.append(folder)
+            else:
+                ranges |= {f"{folder}/{name}": bounds for name, bounds in noted.items()}
+        return self._read_paths(whole + self._touched(ranges, keys) if ranges else whole)
+
+    def _store(self, load: int, rows: DataFrame) -> None:
+        ordered = rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+        write_numbered(ordered, self.path, "load", load, file_rows=ROWS_PER_FILE)
+        files = self.read_loads([load]).groupBy("_metadata.file_name")
+        ranges = files.agg(F.array(F.min(self._position), F.max(self._position)))
+        noted = dict(collect_bounded(ranges, MAX_FILES, "files of a load"))
+        write_note(self.spark, f"{self.path}/load={load}/_ranges", noted)
+
+    def _touched(self, ranges: dict[str, list[float]], keys: DataFrame) -> list[str]:
+        """The files whose range holds a key. However many keys there are, few rows are collected."""
+        starts = {low for low, _ in ranges.values()}
+        ends = {math.nextafter(high, math.inf) for _, high in ranges.values()}
+        cuts = [-math.inf, *sorted(starts | ends), math.inf]
+        locate = Bucketizer(splits=cuts, inputCol="position", outputCol="stretch")
+        stretches = locate.transform(keys.select(self._position.alias("position")).dropna())
+        firsts = stretches.groupBy("stretch").agg(F.min("position"))
+        hits = sorted(first for _, first in collect_bounded(firsts, len(cuts), "key ranges"))
+        return [
+            path
+            for path, (low, high) in ranges.items()
+            if bisect_left(hits, low) < bisect_right(hits, high)
+        ]
+
 
 class KeyedTable:
     """A table with one row per key, changed by upserts and deletes.
 
     A load writes only the rows it changes. Readers lay those over the last snapshot, and every
     ``snapshot_every`` loads a new snapshot keeps that work bounded. Keys must not be null.
+    If ``range_by`` names an integer key column, a lookup opens only the files that it touches.
     """
 
     def __init__(
@@ -63,11 +144,18 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         snapshot_every: int = 32,
+        range_by: str | None = None,
     ):
+        def layer(name: str, columns: str) -> AppendTable:
+            if range_by is None:
+                return AppendTable(spark, f"{path}/{name}", columns)
+            order = sorted(key, key=lambda column: column != range_by)
+            return RangedTable(spark, f"{path}/{name}", columns, order)
+
         self.key = list(key)
         self._snapshot_every = snapshot_every
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, deleted boolean")
+        self._snapshots = layer("snapshots", schema)
+        self._changes = layer("changes", f"{schema}, deleted boolean")
 
     def loads(self, before: int | None = None) -> list[int]:
         """The numbers of the loads that have been applied, ascending."""
@@ -97,7 +185,7 @@ class KeyedTable:
     ) -> DataFrame:
         """The rows of :meth:`read` that match ``keys``, a stored table of some key columns.
 
-        Few keys are broadcast, so the table is only scanned. Many have to be joined by a shuffle.
+        Few keys are broadcast, so the files are only scanned. Many have to be joined by a shuffle.
         ``block``, a coarser form of the key such as its date, then keeps the rows of all untouched
         blocks out of that shuffle.
         """
@@ -105,12 +193,13 @@ class KeyedTable:
         if block is not None and not fits_broadcast(key_count):
             blocks = broadcast_if_small(materialize(keys.select(block.alias("block")).distinct()))
 
-        def narrow(rows: DataFrame) -> DataFrame:
+        def matching(layer: AppendTable, loads: list[int]) -> DataFrame:
+            rows = layer.read_near(loads, keys)
             if blocks is not None:
                 rows = rows.join(blocks, block == F.col("block"), "left_semi")
             return rows.join(broadcast_if_small(keys, key_count), keys.columns, "left_semi")
 
-        return self._overlay(*self._layers(before), narrow)
+        return self._overlay(*self._layers(before), matching)
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the loads of changes since."""
@@ -121,12 +210,12 @@ class KeyedTable:
         self,
         snapshot: list[int],
         pending: list[int],
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        read: Callable[[AppendTable, list[int]], DataFrame] = AppendTable.read_loads,
     ) -> DataFrame:
-        base = narrow(self._snapshots.read_loads(snapshot).drop("load"))
+        base = read(self._snapshots, snapshot).drop("load")
         if not pending:
             return base
-        changes = narrow(self._changes.read_loads(pending))
+        changes = read(self._changes, pending)
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("load"))
         current = changes.withColumn("age", F.row_number().over(newest_first)).where(
             (F.col("age") == 1) & ~F.col("deleted")

@@ -155,8 +155,19 @@ def test_an_unfinished_load_is_invisible_until_it_is_repeated(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (5,), (6,), (7,)]
 
 
-def test_a_keyed_table_follows_a_dictionary_through_snapshots_and_repeats(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"], snapshot_every=2)
+def test_files_are_found_for_keys_that_a_double_cannot_tell_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ebbwatch.sources.versioned.ROWS_PER_FILE", 2)
+    ids = [-(2**63), -1, 0, 5, *range(2**62, 2**62 + 5), 2**63 - 1]
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], range_by="id")
+    table.upsert(0, small_table(spark, zip(ids), "id bigint"))
+    for wanted in (ids[::3], [7], []):
+        found = table.lookup(small_table(spark, zip(wanted), "id bigint"))
+        assert rows_of(found) == in_order(zip(set(wanted) & set(ids)))
+
+
+@pytest.mark.parametrize("range_by", [None, "id"])
+def test_a_keyed_table_follows_a_dictionary_through_snapshots_and_repeats(spark, tmp_path, range_by):
+    table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"], 2, range_by)
     loads = [{1: 1, 2: 2, 9: None}, {2: None, 3: 3}, {1: 4}, {}, {2: 5, 3: None}, {1: None}]
     state = {}
     for number, changes in enumerate(loads):
@@ -167,5 +178,7 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots_and_repeats(spark,
             table.upsert(number, rows, delete_when=F.col("value").isNull())
         assert rows_of(table.read()) == sorted(state.items())
         assert rows_of(table.read(before=number)) == earlier
+        found = table.lookup(small_table(spark, [[2], [3]], "id int"))
+        assert rows_of(found) == [item for item in sorted(state.items()) if item[0] in (2, 3)]
     with pytest.raises(ValueError, match="cannot follow"):
         table.upsert(1, rows)
