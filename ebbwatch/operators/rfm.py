@@ -11,7 +11,7 @@ Purchases are merged into Monday-to-Sunday weeks. For each customer:
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.dates import week_start, weeks_between
@@ -98,20 +98,23 @@ def _invoice_versions(lines: DataFrame, cutoffs: Sequence[date], as_loaded: bool
         billed = F.col("bill_date") < F.lit(cutoff)
         return billed & (F.col("loaded_at").cast("date") <= F.lit(cutoff)) if as_loaded else billed
 
-    since = F.coalesce(*(F.when(counts_at(day), number) for number, day in enumerate(cutoffs)))
-    additions = (
-        lines.where(is_keyed() & counts_at(cutoffs[-1]))
-        .groupBy(*INVOICE_KEY, since.alias("since"))
-        .agg(F.max("bill_date").alias("bill_date"), F.sum("amount").alias("amount"))
-    )
-    in_order = Window.partitionBy(*INVOICE_KEY).orderBy("since")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return additions.select(
-        "customer_id",
-        "since",
-        F.lead("since", default=len(cutoffs)).over(in_order).alias("until"),
-        F.max("bill_date").over(so_far).alias("bill_date"),
-        F.sum("amount").over(so_far).alias("amount"),
+    def state_at(cutoff: date) -> Column:
+        day, amount = (F.when(counts_at(cutoff), F.col(name)) for name in ("bill_date", "amount"))
+        return F.struct(F.max(day).alias("bill_date"), F.sum(amount).alias("amount"))
+
+    bills = lines.where(is_keyed() & counts_at(cutoffs[-1])).groupBy(*INVOICE_KEY)
+    states, turns = F.col("states"), F.col("turns")
+    changes = [F.when(states[at] != states[at - 1], at) for at in range(1, len(cutoffs))]
+    return (
+        bills.agg(F.array(*map(state_at, cutoffs)).alias("states"))
+        .withColumn("turns", F.array_compact(F.array(F.lit(0), *changes)))
+        .select("customer_id", states, turns, F.posexplode_outer(turns).alias("turn", "since"))
+        .select(
+            "customer_id",
+            "since",
+            F.coalesce(F.get(turns, F.col("turn") + 1), F.lit(len(cutoffs))).alias("until"),
+            *(states[F.col("since")][name].alias(name) for name in ("bill_date", "amount")),
+        )
     )
 
 
