@@ -26,6 +26,7 @@ from ebbwatch.sources.csv_files import read_csv_by_name
 from ebbwatch.sources.jdbc import JdbcSink
 from ebbwatch.sources.metrics import RunLog
 from ebbwatch.sources.sinks import ParquetSink, ReportSink
+from ebbwatch.streaming.cards import FraudScoring
 
 Options = argparse.Namespace
 
@@ -75,6 +76,11 @@ OPTIONS = {
     "model-name": {"default": fraud.MODEL_NAME},
     "test-share": {"type": float, "default": TEST_SHARE},
     "trees": {"type": int, "default": DEFAULT_SETTINGS.trees},
+    "max-training-rows": {
+        "type": int,
+        "default": DEFAULT_SETTINGS.max_training_rows,
+        "help": "fit on a stratified sample of at most so many rows; 0 fits on all",
+    },
     "key-column": {"default": DEFAULT_COLUMNS.key},
     "time-column": {"default": DEFAULT_COLUMNS.time},
     "label-column": {"default": DEFAULT_COLUMNS.label},
@@ -90,7 +96,7 @@ OPTIONS = {
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], list[str]]] = {}
 _PAYMENT_COLUMNS = "key-column time-column label-column"
-_TRAINING = f"model-name test-share trees {_PAYMENT_COLUMNS}"
+_TRAINING = f"model-name test-share trees max-training-rows {_PAYMENT_COLUMNS}"
 
 
 def _command(name: str, options: str) -> Callable:
@@ -152,7 +158,7 @@ def _training(options: Options) -> dict:
         "model_name": options.model_name,
         "log": _log(options, "fraud"),
         "test_share": options.test_share,
-        "settings": ForestSettings(trees=options.trees),
+        "settings": ForestSettings(options.trees, max_training_rows=options.max_training_rows),
         "columns": _columns(options),
     }
 
@@ -230,9 +236,10 @@ def _billing_load(spark: SparkSession, options: Options) -> None:
 @_command("stream", "name data models")
 def _stream(spark: SparkSession, options: Options) -> None:
     """Let a streaming job take in the files that have landed since it last ran."""
+    models = options.models or FraudScoring.pinned_models(spark, options.output)
     extras = {
         "customer-summary": {"as_of": options.run_time},
-        "fraud-scoring": {"models": options.models or f"{options.output}/models"},
+        "fraud-scoring": {"models": models or f"{options.output}/models"},
     }
     catch_up = STREAMS[options.name]
     catch_up(spark, options.data, options.output, **extras.get(options.name, {})).show()

@@ -1,26 +1,27 @@
 """Loading the tenants' CSV exports into a typed table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.operators.billing import ACCEPTED_SCHEMA, split_records
+from ebbwatch.operators import billing
 from ebbwatch.operators.columns import require_columns
-from ebbwatch.runtime import in_parallel
 from ebbwatch.schemas import BILLING_FILES
 
 
 def load(files: DataFrame, folder: str) -> DataFrame:
-    """Write the tables ``accepted`` and ``quarantine`` in ``folder`` and return the first.
+    """Write all records in one pass and return the accepted ones.
 
-    The quarantine holds each rejected record's file, line number, raw text and reason.
+    They go to ``outcome=accepted`` or ``outcome=quarantine`` under ``<folder>/records``.
     """
-    spark = files.sparkSession
     checked = require_columns(files, BILLING_FILES, "billing files", optional={"landed_at"})
-    accepted, rejected = split_records(checked)
-    in_parallel(
-        spark,
-        [
-            lambda: accepted.write.parquet(f"{folder}/accepted", mode="overwrite"),
-            lambda: rejected.write.parquet(f"{folder}/quarantine", mode="overwrite"),
-        ],
-    )
-    return spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{folder}/accepted")
+    writer = billing.parse_records(checked).write.option("partitionOverwriteMode", "static")
+    writer.partitionBy("outcome").parquet(f"{folder}/records", mode="overwrite")
+    return billing.accepted_records(_records(files.sparkSession, folder))
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that :func:`load` rejected, with their file, line number, raw text and reason."""
+    return billing.rejected_records(_records(spark, folder))
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(billing.RECORD_SCHEMA).parquet(f"{folder}/records")

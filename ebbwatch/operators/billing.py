@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbwatch.functions.csv_text import split_fields, strict_value
-from ebbwatch.runtime import materialize
+from ebbwatch.runtime import materialize, spread
 from ebbwatch.schemas import SALES_FIELDS
 
 NAME_TOKEN = "billing"
 BAD_SHAPE, BAD_VALUE = "bad_shape", "bad_value"
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
-LINES_PER_CHUNK = 1000
+LINES_PER_CHUNK = 5000
 SALTS = 1024
 
 _ORIGIN = "file_id bigint, line_no int, tenant string"
 ACCEPTED_SCHEMA = f"{_ORIGIN}, {SALES_FIELDS}"
 REJECTED_SCHEMA = f"{_ORIGIN}, raw_text string, reason string, detail string"
+RECORD_SCHEMA = f"{ACCEPTED_SCHEMA}, raw_text string, reason string, detail string, outcome string"
 
 
 def is_export() -> Column:
@@ -47,16 +49,19 @@ def _with_layout(files: DataFrame, names: list[str]) -> DataFrame:
 def _record_lines(files: DataFrame, names: list[str]) -> DataFrame:
     """The non-empty lines after each header.
 
-    They are dealt out in chunks, so that many tasks share the parsing of one huge file.
+    A file's first chunk of lines, which for most files is all of them, is parsed where it is read.
+    Only later chunks are shuffled, so that many tasks share the parsing of one huge file.
     """
-    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(LINES_PER_CHUNK))
+
+    def chunks_of(some: DataFrame, start: Column) -> DataFrame:
+        started = _with_layout(some, names).withColumn("start", start)
+        return started.withColumn("lines", F.slice("lines", "start", LINES_PER_CHUNK))
+
+    line_ends = F.octet_length("content") - F.octet_length(F.replace("content", F.lit("\n")))
+    starts = F.sequence(F.lit(LINES_PER_CHUNK + 1), F.array_size("lines"), F.lit(LINES_PER_CHUNK))
     tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    chunks = (
-        _with_layout(files, names)
-        .withColumn("start", F.explode_outer(starts))
-        .withColumn("lines", F.slice("lines", "start", LINES_PER_CHUNK))
-        .repartition(tasks, "file_id", "start")
-    )
+    later = chunks_of(files.where(line_ends >= LINES_PER_CHUNK), F.explode_outer(starts))
+    chunks = chunks_of(spread(files), F.lit(1)).union(later.repartition(tasks))
     return (
         chunks.select("*", F.posexplode_outer("lines").alias("offset", "line"))
         .withColumn("line_no", F.col("start") + F.col("offset"))
@@ -65,7 +70,7 @@ def _record_lines(files: DataFrame, names: list[str]) -> DataFrame:
 
 
 def parse_records(files: DataFrame) -> DataFrame:
-    """One row per record of every export, with the ``reason`` if it has to be rejected.
+    """One row per record of every export, with its ``outcome`` and the ``reason`` if rejected.
 
     Columns are found by header name in any case; absent and empty ones are null.
     """
@@ -99,16 +104,18 @@ def parse_records(files: DataFrame) -> DataFrame:
         .withColumns({"reason": reason, "detail": F.coalesce(shape_defect, value_defect)})
         .withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("line")))
         .select("file_id", "line_no", "tenant", *layout.names, "raw_text", "reason", "detail")
+        .withColumn("outcome", F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINE))
     )
 
 
-def split_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted and the rejected records of the exports, parsed once."""
-    records, accepted = materialize(parse_records(files)), F.col("reason").isNull()
-    return (
-        records.where(accepted).to(StructType.fromDDL(ACCEPTED_SCHEMA)),
-        records.where(~accepted).to(StructType.fromDDL(REJECTED_SCHEMA)),
-    )
+def accepted_records(records: DataFrame) -> DataFrame:
+    """The typed table of the records that were accepted."""
+    return records.where(F.col("outcome") == ACCEPTED).to(StructType.fromDDL(ACCEPTED_SCHEMA))
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The file, line number, raw text and reason of each record that was not."""
+    return records.where(F.col("outcome") == QUARANTINE).to(StructType.fromDDL(REJECTED_SCHEMA))
 
 
 def _with_original(files: DataFrame) -> DataFrame:

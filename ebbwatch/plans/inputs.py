@@ -43,8 +43,10 @@ def usable_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.where(is_usable(payments))
 
 
-def train_and_save(spark: SparkSession, data_dir: str, settings: ForestSettings) -> str:
+def train_and_save(
+    spark: SparkSession, data_dir: str, settings: ForestSettings, folder: str | None = None
+) -> str:
     """Save a forest, fitted on the training split, as ``MODEL_NAME``; return its model folder."""
-    folder = scratch_folder(spark, "fraud-models")
+    folder = folder or scratch_folder(spark, "fraud-models")
     save_model(spark, Holdout(usable_payments(spark, data_dir), settings).model, folder, MODEL_NAME)
     return folder

@@ -1,6 +1,7 @@
 """Each streaming job, run over a table's files until it has caught up, and its final table.
 
-Pass the same ``folder`` again to resume and take in only the files that have landed since.
+Pass the same ``folder`` again to resume and take in only the files that have landed since. Each job
+keeps to a subfolder of its own, so several can share one ``folder``.
 """
 
 from datetime import date
@@ -72,7 +73,9 @@ def stream_card_drift(spark: SparkSession, data_dir: str, folder: str | None = N
 def stream_fraud_scoring(
     spark: SparkSession, data_dir: str, folder: str | None = None, models: str | None = None
 ) -> DataFrame:
-    """Hourly counts of payments and alerts. Without saved ``models``, one is trained first."""
-    models = models or train_and_save(spark, data_dir, QUICK_FOREST)
-    job = FraudScoring(spark, _home(spark, folder), models, MODEL_NAME)
+    """Hourly counts of payments and alerts. Without saved ``models``, the first start trains one."""
+    home = _home(spark, folder)
+    models = models or FraudScoring.pinned_models(spark, home)
+    models = models or train_and_save(spark, data_dir, QUICK_FOREST, f"{home}/models")
+    job = FraudScoring(spark, home, models, MODEL_NAME)
     return job.catch_up(stream_table(spark, data_dir, "card_feed"))

@@ -18,12 +18,18 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str, name: str
     return version
 
 
-def load_model(
-    spark: SparkSession, folder: str, name: str, version: int | None = None
-) -> PipelineModel:
-    """Load a version of the named model, by default the latest."""
+def saved_version(spark: SparkSession, folder: str, name: str, version: int | None = None) -> int:
+    """The given version of the named model, by default the latest, if it has been saved whole."""
     versions = finished_numbers(spark, f"{folder}/{name}", "version")
     wanted = max(versions, default=1) if version is None else version
     if wanted not in versions:
         raise FileNotFoundError(f"{folder} holds no version {wanted} of the model {name!r}")
-    return PipelineModel.load(f"{folder}/{name}/version={wanted}")
+    return wanted
+
+
+def load_model(
+    spark: SparkSession, folder: str, name: str, version: int | None = None
+) -> PipelineModel:
+    """Load a version of the named model, by default the latest."""
+    version = saved_version(spark, folder, name, version)
+    return PipelineModel.load(f"{folder}/{name}/version={version}")

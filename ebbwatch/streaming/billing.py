@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ebbwatch.operators import billing
 from ebbwatch.operators.invoices import sales_totals
 from ebbwatch.operators.tenants import Tenants, tenant_filter
-from ebbwatch.runtime import broadcast_if_small, in_parallel
+from ebbwatch.runtime import broadcast_if_small
 from ebbwatch.sources.versioned import AppendTable
 from ebbwatch.streaming.job import StreamJob
 
@@ -17,37 +17,43 @@ class BillingIngest(StreamJob):
     Taken files are remembered by digest, so their text is neither kept nor shuffled to compare it.
     """
 
+    name = "billing-files"
     DAY = ("tenant", "country", "bill_date")
     TOTALS_SCHEMA = (
         "tenant string, country string, bill_date date, line_count bigint, "
         "amount decimal(38,2), units decimal(38,2)"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, tenants: Tenants):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, output: str, tenants: Tenants):
+        super().__init__(spark, output)
         self.tenants = tenants
-        self.taken = AppendTable(spark, f"{folder}/taken_files", "digest binary, file_id bigint")
-        self.accepted = AppendTable(spark, f"{folder}/accepted", billing.ACCEPTED_SCHEMA)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", billing.REJECTED_SCHEMA)
-        self.totals = AppendTable(spark, f"{folder}/daily_totals", self.TOTALS_SCHEMA)
+        self.taken = AppendTable(
+            spark, f"{self.folder}/taken_files", "digest binary, file_id bigint"
+        )
+        self.records = AppendTable(
+            spark, f"{self.folder}/records", billing.RECORD_SCHEMA, partition_by=["outcome"]
+        )
+        self.totals = AppendTable(spark, f"{self.folder}/daily_totals", self.TOTALS_SCHEMA)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.where(billing.is_export())
 
     def store(self, batch: DataFrame, number: int) -> None:
-        accepted, rejected = billing.split_records(self._take_new_files(batch, number))
-        in_parallel(
-            self.spark,
-            [
-                lambda: self.accepted.write(number, accepted),
-                lambda: self.quarantine.write(number, rejected),
-                lambda: self.totals.write(number, self._totals_with(accepted, number)),
-            ],
-        )
+        self.records.write(number, billing.parse_records(self._take_new_files(batch, number)))
+        accepted = billing.accepted_records(self.records.read_loads([number]))
+        self.totals.write(number, self._totals_with(accepted, number))
 
     def result(self) -> DataFrame:
         return self.totals.read_latest()
 
+    def accepted(self) -> DataFrame:
+        """The typed records of all files taken so far."""
+        return billing.accepted_records(self.records.read())
+
+    def quarantine(self) -> DataFrame:
+        """The rejected records of all files taken so far."""
+        return billing.rejected_records(self.records.read())
+
     def _take_new_files(self, files: DataFrame, number: int) -> DataFrame:
         distinct = files.groupBy(billing.fingerprint().alias("digest")).agg(
             F.min("file_id").alias("file_id")

@@ -11,8 +11,8 @@ from ebbwatch.operators.forest import forest_predict, model_features, require_fe
 from ebbwatch.operators.payments import distinct_payments
 from ebbwatch.operators.quick_drift import HISTOGRAM_SCHEMA, FixedBins, baseline_histogram
 from ebbwatch.runtime import collect_bounded, in_parallel, materialize
-from ebbwatch.sources.folders import matching_paths
-from ebbwatch.sources.models import load_model
+from ebbwatch.sources.folders import full_path, matching_paths, read_note, write_note
+from ebbwatch.sources.models import load_model, saved_version
 from ebbwatch.sources.versioned import AppendTable, KeyedTable
 from ebbwatch.streaming.job import StreamJob
 
@@ -59,23 +59,24 @@ class CardDrift(StreamJob):
     The baseline is binned on the first start. Restarts reuse the bins that the counts rest on.
     """
 
+    name = "card-drift"
     COUNTS_SCHEMA = (
         "payment_date date, feature string, bin int, current_count bigint, out_of_range bigint"
     )
     SCHEMA = "payment_date date, feature string, n_current bigint, out_of_range bigint, kl double"
 
     def __init__(
-        self, spark: SparkSession, folder: str, baseline: DataFrame, features: Sequence[str]
+        self, spark: SparkSession, output: str, baseline: DataFrame, features: Sequence[str]
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, output)
         self.features = features
-        histogram = AppendTable(spark, f"{folder}/baseline", HISTOGRAM_SCHEMA)
+        histogram = AppendTable(spark, f"{self.folder}/baseline", HISTOGRAM_SCHEMA)
         if not histogram.loads():
             histogram.write(0, baseline_histogram(baseline, features))
         self.bins = FixedBins(histogram.read(), features, by=["payment_date"])
-        self.ledger = PaymentLedger(spark, f"{folder}/taken_payments")
-        self.counts = AppendTable(spark, f"{folder}/bin_counts", self.COUNTS_SCHEMA)
-        self.drift = AppendTable(spark, f"{folder}/daily_drift", self.SCHEMA)
+        self.ledger = PaymentLedger(spark, f"{self.folder}/taken_payments")
+        self.counts = AppendTable(spark, f"{self.folder}/bin_counts", self.COUNTS_SCHEMA)
+        self.drift = AppendTable(spark, f"{self.folder}/daily_drift", self.SCHEMA)
 
     def store(self, batch: DataFrame, number: int) -> None:
         payments = self.ledger.take(batch, self.features, number)
@@ -87,30 +88,42 @@ class CardDrift(StreamJob):
 
 
 class FraudScoring(StreamJob):
-    """One alert per suspicious payment, the incomplete payments set aside, and hourly counts."""
+    """One alert per suspicious payment, the incomplete payments set aside, and hourly counts.
 
+    The first start notes the model's folder, name and version, by default the latest. Restarts load
+    that same version whatever has been saved since; to change it, start in another output folder.
+    """
+
+    name = "fraud-scoring"
     COUNTS = ("payments", "incomplete", "scored", "alerts")
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        output: str,
         model_folder: str,
         model_name: str,
         version: int | None = None,
     ):
-        super().__init__(spark, folder)
-        self.model = load_model(spark, model_folder, model_name, version)
-        self.ledger = PaymentLedger(spark, f"{folder}/taken_payments")
+        super().__init__(spark, output)
+        self.version = self._pin_model(full_path(spark, model_folder), model_name, version)
+        self.model = load_model(spark, model_folder, model_name, self.version)
+        self.ledger = PaymentLedger(spark, f"{self.folder}/taken_payments")
         payment = "txn_id bigint, occurred_at timestamp_ntz"
         features = ", ".join(f"`{name}` double" for name in model_features(self.model))
         counts = ", ".join(f"{name} bigint" for name in self.COUNTS)
-        self.alerts = AppendTable(spark, f"{folder}/alerts", f"{payment}, fraud_probability double")
-        self.incomplete = AppendTable(spark, f"{folder}/incomplete", f"{payment}, {features}")
+        alert = f"{payment}, fraud_probability double, model_version int"
+        self.alerts = AppendTable(spark, f"{self.folder}/alerts", alert)
+        self.incomplete = AppendTable(spark, f"{self.folder}/incomplete", f"{payment}, {features}")
         self.hourly = KeyedTable(
-            spark, f"{folder}/hourly", f"hour_start timestamp_ntz, {counts}", ["hour_start"]
+            spark, f"{self.folder}/hourly", f"hour_start timestamp_ntz, {counts}", ["hour_start"]
         )
 
+    @classmethod
+    def pinned_models(cls, spark: SparkSession, output: str) -> str | None:
+        """The model folder that the stream under ``output`` uses, if it has ever started."""
+        return (read_note(spark, f"{output}/{cls.name}/model.json") or {}).get("folder")
+
     def transform(self, source: DataFrame) -> DataFrame:
         require_features(self.model, source)
         return source
@@ -118,10 +131,11 @@ class FraudScoring(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         payments = self.ledger.take(batch, model_features(self.model), number)
         scored = materialize(forest_predict(self.model, payments))
+        alerts = scored.where("prediction = 1").withColumn("model_version", F.lit(self.version))
         in_parallel(
             self.spark,
             [
-                lambda: self.alerts.write(number, scored.where("prediction = 1")),
+                lambda: self.alerts.write(number, alerts),
                 lambda: self.incomplete.write(number, scored.where("prediction IS NULL")),
                 lambda: self.hourly.upsert(number, self._touched_hours(scored, number)),
             ],
@@ -130,6 +144,16 @@ class FraudScoring(StreamJob):
     def result(self) -> DataFrame:
         return self.hourly.read()
 
+    def _pin_model(self, folder: str, name: str, version: int | None) -> int:
+        pinned = read_note(self.spark, f"{self.folder}/model.json")
+        if pinned is None:
+            version = saved_version(self.spark, folder, name, version)
+            pinned = {"folder": folder, "name": name, "version": version}
+            write_note(self.spark, f"{self.folder}/model.json", pinned)
+        if pinned != {"folder": folder, "name": name, "version": version or pinned["version"]}:
+            raise ValueError(f"the stream in {self.folder} was started with the model {pinned}")
+        return pinned["version"]
+
     def _touched_hours(self, scored: DataFrame, number: int) -> DataFrame:
         added = scored.groupBy(hour_start(F.col("occurred_at")).alias("hour_start")).agg(
             F.count("*").alias("payments"),

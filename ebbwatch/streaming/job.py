@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ebbwatch.sources.folders import matching_paths
+
 # State per invoice or contact outgrows the heap, so it goes to RocksDB unless the session has
 # made its own choice.
 STATE_ON_DISK = {
@@ -31,19 +33,22 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 
 class StreamJob(ABC):
-    """A stream that keeps tables in ``folder`` current, beside its checkpoint.
+    """A stream that keeps tables in ``<output>/<name>`` current, beside its checkpoint.
 
     After a stop, Spark repeats the unfinished batch with the same rows and number. Every table
     stores a batch under that number, so the repeat replaces the first attempt and no input is
     lost or counted twice. There are no watermarks: these jobs must count a row however late it is.
     """
 
+    name: str
     output_mode = "append"
     large_state = False
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, output: str):
+        if matching_paths(spark, output, "checkpoint/offsets"):
+            raise ValueError(f"{output} is one stream's own folder, not a folder for streams")
         self.spark = spark
-        self.folder = folder
+        self.folder = f"{output}/{self.name}"
 
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming part of the work, including any aggregation that keeps state."""

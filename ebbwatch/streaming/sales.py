@@ -22,18 +22,21 @@ from ebbwatch.schemas import INVOICES
 from ebbwatch.sources.versioned import AppendTable, KeyedTable
 from ebbwatch.streaming.job import StreamJob
 
+CUSTOMER_BLOCK_BITS = 10
+
 
 class InvoiceTotals(StreamJob):
     """Net totals of every bill, open months included. A batch upserts only the bills it touches."""
 
+    name = "invoice-totals"
     output_mode = "update"
     large_state = True
 
-    def __init__(self, spark: SparkSession, folder: str, tenants: Tenants):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, output: str, tenants: Tenants):
+        super().__init__(spark, output)
         self.tenants = tenants
         schema = f"{INVOICES}, line_count bigint, last_loaded_at timestamp_ntz"
-        self.invoices = KeyedTable(spark, f"{folder}/invoices", schema, INVOICE_KEY)
+        self.invoices = KeyedTable(spark, f"{self.folder}/invoices", schema, INVOICE_KEY)
 
     def transform(self, source: DataFrame) -> DataFrame:
         last_load = F.max("loaded_at").alias("last_loaded_at")
@@ -54,19 +57,20 @@ class CustomerSummary(StreamJob):
     months are held back; they join the first batch after a restart with a later ``as_of``.
     """
 
+    name = "customer-summary"
     SCHEMA = (
         "customer_id bigint, first_week date, last_purchase_date date, frequency bigint, "
         "monetary_value double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, tenants: Tenants, as_of: date):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, output: str, tenants: Tenants, as_of: date):
+        super().__init__(spark, output)
         self.tenants = tenants
         self.cutoff = first_of_month(as_of)
-        self.history = PurchaseHistory(spark, folder)
-        self.summary = KeyedTable(spark, f"{folder}/summary", self.SCHEMA, ["customer_id"])
-        self._open_lines = AppendTable(spark, f"{folder}/open_lines", INVOICES)
-        self._cutoffs = AppendTable(spark, f"{folder}/cutoffs", "cutoff date")
+        self.history = PurchaseHistory(spark, self.folder)
+        self.summary = KeyedTable(spark, f"{self.folder}/summary", self.SCHEMA, ["customer_id"])
+        self._open_lines = AppendTable(spark, f"{self.folder}/open_lines", INVOICES)
+        self._cutoffs = AppendTable(spark, f"{self.folder}/cutoffs", "cutoff date")
 
     def transform(self, source: DataFrame) -> DataFrame:
         lines = tenant_filter(source, self.tenants).where(is_keyed())
@@ -86,7 +90,8 @@ class CustomerSummary(StreamJob):
                 lambda: self._open_lines.write(number, batch.where(~is_closed(cutoff))),
             ],
         )
-        days = self.history.daily.lookup(touched)
+        block = F.shiftright("customer_id", CUSTOMER_BLOCK_BITS)
+        days = self.history.daily.lookup(touched, block=block)
         spans = touched.join(purchase_spans(days), "customer_id", "left")
         self.summary.upsert(number, spans, delete_when=F.col("frequency").isNull())
 

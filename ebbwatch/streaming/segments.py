@@ -16,6 +16,7 @@ class SegmentHealth(StreamJob):
     a verdict reached on part of the rows leaves no trace.
     """
 
+    name = "segment-health"
     output_mode = "complete"
     BY = ("execution_date",)
     SCHEMA = (
@@ -24,9 +25,9 @@ class SegmentHealth(StreamJob):
         "model_performance string"
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.health = AppendTable(spark, f"{folder}/health", self.SCHEMA)
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.health = AppendTable(spark, f"{self.folder}/health", self.SCHEMA)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return segment_tallies(with_ratios(with_segment(source)), self.BY)
@@ -44,6 +45,7 @@ class ContactSegments(StreamJob):
     Among rows of the latest date, the first segment and then the first model version stands.
     """
 
+    name = "contact-segments"
     output_mode = "update"
     large_state = True
     SCHEMA = (
@@ -51,9 +53,9 @@ class ContactSegments(StreamJob):
         "last_scored date"
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.contacts = KeyedTable(spark, f"{folder}/contacts", self.SCHEMA, ["contact_id"])
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.contacts = KeyedTable(spark, f"{self.folder}/contacts", self.SCHEMA, ["contact_id"])
 
     def transform(self, source: DataFrame) -> DataFrame:
         latest = F.min(F.struct(-F.unix_date("execution_date"), "segment", "model_version"))

@@ -5,9 +5,10 @@ import json
 import pytest
 
 from ebbwatch.cli import main
-from ebbwatch.jobs import monitoring
-from ebbwatch.plans import billing_sql, churn_sql, drift_sql, segments_sql
-from ebbwatch.plans.inputs import read_tenants
+from ebbwatch.jobs import billing, monitoring
+from ebbwatch.operators.forest import ForestSettings
+from ebbwatch.plans import billing_sql, churn_sql, drift_sql, segments_sql, streams, streams_sql
+from ebbwatch.plans.inputs import read_tenants, train_and_save
 from ebbwatch.sources.csv_files import read_csv, write_csv
 from ebbwatch.sources.jdbc import JdbcSink
 from ebbwatch.sources.sinks import read_delivered
@@ -59,7 +60,20 @@ def test_billing_load_quarantines_with_origin_and_reason(spark, awkward_dir, tmp
     sql = f"""WITH {billing_sql.RECORDS}
               SELECT file_id, line_no, tenant, line AS raw_text, reason, detail
               FROM records WHERE reason IS NOT NULL"""
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/quarantine"), awkward_dir, sql)
+    assert_matches_sql(billing.read_quarantine(spark, str(tmp_path)), awkward_dir, sql)
+
+
+def test_two_streams_share_one_output_folder(spark, tiny_dir, tmp_path):
+    train_and_save(spark, tiny_dir, ForestSettings(trees=2, max_depth=2), f"{tmp_path}/models")
+    for name in ("card-drift", "fraud-scoring"):
+        run("stream", tmp_path, f"--name={name}", f"--data={tiny_dir}")
+    drift = streams.stream_card_drift(spark, tiny_dir, str(tmp_path))
+    assert_matches_sql(drift, tiny_dir, streams_sql.DAILY_CARD_DRIFT)
+    hours = streams.stream_fraud_scoring(spark, tiny_dir, str(tmp_path)).collect()
+    payments = sql_rows(tiny_dir, "SELECT count(DISTINCT txn_id) FROM card_feed")
+    assert [(sum(hour.payments for hour in hours),)] == payments
+    with pytest.raises(SystemExit, match="one stream's own folder"):
+        run("stream", tmp_path / "card-drift", "--name=segment-health", f"--data={tiny_dir}")
 
 
 def test_a_query_runs_as_of_the_given_time(spark, tiny_dir, tmp_path):

@@ -8,10 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch import runtime
+from ebbwatch.jobs import billing as billing_job
 from ebbwatch.operators import billing, customers, drift, invoices
+from ebbwatch.operators.tenants import Tenants
 from ebbwatch.plans import churn, sales
 from ebbwatch.plans.inputs import RUN_TIME
-from ebbwatch.sources.versioned import KeyedTable
+from ebbwatch.sources import versioned
+from ebbwatch.sources.tables import read_table
+from ebbwatch.sources.versioned import AppendTable, KeyedTable
+from ebbwatch.streaming.sales import CustomerSummary
 from tests.helpers import rows_of
 
 ROWS = 120_000
@@ -21,10 +26,14 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def per_task(events, group, metric):
+    tasks = [json.loads(event) for event in events if '"SparkListenerTaskEnd"' in event[:40]]
+    return [task["Task Metrics"][f"{group} Metrics"][metric] for task in tasks]
+
+
 def busiest_task(events):
     """The most shuffled rows that any one task had to read."""
-    tasks = [json.loads(event) for event in events if '"SparkListenerTaskEnd"' in event[:40]]
-    return max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    return max(per_task(events, "Shuffle Read", "Total Records Read"))
 
 
 @pytest.fixture
@@ -92,6 +101,50 @@ def test_one_huge_file_is_parsed_by_many_tasks(spark):
     assert sum(shares) == ROWS and max(shares) < ROWS / 2
 
 
+def test_ordinary_exports_are_written_once_without_a_shuffle(spark, tiny_dir, tmp_path, new_events):
+    files = runtime.materialize_table(read_table(spark, tiny_dir, "billing_files").repartition(8))
+    before = len(new_events())
+    accepted = billing_job.load(files, str(tmp_path))
+    events = new_events()[before:]
+    records = accepted.count() + billing_job.read_quarantine(spark, str(tmp_path)).count()
+    assert sum(per_task(events, "Shuffle Write", "Shuffle Records Written")) == 0
+    assert sum(per_task(events, "Output", "Records Written")) == records > 0
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_history(
+    spark, tmp_path, monkeypatch, new_events
+):
+    def lines(first, end):
+        return spark.range(first, end).selectExpr(
+            "'NL' AS country",
+            "id * 7919 % 20000 AS customer_id",
+            "id AS bill_number",
+            "date_add(DATE '2022-01-01', int(id / 200)) AS bill_date",
+            "1.00 AS amount",
+            "1.00 AS units",
+        )
+
+    monkeypatch.setattr(versioned, "ROWS_PER_FILE", 600)
+    job = CustomerSummary(spark, str(tmp_path), Tenants({"EU": ["NL"]}), RUN_TIME)
+    job.store(lines(0, ROWS), 0)
+    before = len(new_events())
+    job.store(lines(ROWS - 5, ROWS + 5), 1)
+    stored_rows = 2 * ROWS
+    assert sum(per_task(new_events()[before:], "Input", "Records Read")) < stored_rows / 15
+    assert job.history.daily.read().agg(F.sum("amount"), F.count("*")).first() == (ROWS + 10, ROWS + 5)
+
+
+def test_loads_are_listed_again_only_after_another_writer(spark, tmp_path, monkeypatch):
+    listings, listed = [], versioned.finished_numbers
+    monkeypatch.setattr(versioned, "finished_numbers", lambda *at: listings.append(at) or listed(*at))
+    one, other = (AppendTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    for load in range(3):
+        one.write(load, spark.range(1))
+    assert (one.loads(), len(listings)) == ([0, 1, 2], 1)
+    other.write(7, spark.range(1))
+    assert one.loads() == [0, 1, 2, 7]
+
+
 def test_a_large_lookup_shuffles_only_the_blocks_it_touches(
     spark, tmp_path, monkeypatch, many_tasks, new_events
 ):

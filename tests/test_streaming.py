@@ -38,8 +38,8 @@ def run_with_crash(spark, awkward_dir, tmp_path, monkeypatch):
         landing.mkdir()
         write = versioned.write_numbered
 
-        def write_then_crash(df, folder, name, number):
-            write(df, folder, name, number)
+        def write_then_crash(df, folder, name, number, **layout):
+            write(df, folder, name, number, **layout)
             if number == 1 and crash_after in Path(folder).parts:
                 raise OSError("staged crash")
 
@@ -91,8 +91,8 @@ def test_billing_ingest(spark, awkward_dir, tenants, run_with_crash, crash_after
               WHERE file_id IN (SELECT original FROM originals)"""
     records = sql_rows(awkward_dir, sql)
     rejected = [record for record in records if record[2]]
-    assert_same_rows(rows_of(job.quarantine.read(), "line_no", "raw_text", "reason"), rejected)
-    assert job.accepted.read().count() == len(records) - len(rejected)
+    assert_same_rows(rows_of(job.quarantine(), "line_no", "raw_text", "reason"), rejected)
+    assert job.accepted().count() == len(records) - len(rejected)
 
 
 def test_segment_health(spark, awkward_dir, run_with_crash):
@@ -115,11 +115,19 @@ def test_card_drift(spark, awkward_dir, run_with_crash):
 
 def test_fraud_scoring(spark, awkward_dir, run_with_crash, tmp_path):
     models = train_and_save(spark, awkward_dir, ForestSettings(trees=6, max_depth=3))
-    job = run_with_crash(
-        lambda at: FraudScoring(spark, at, models, fraud.MODEL_NAME), "card_feed", "alerts"
-    )
     feed = read_table(spark, awkward_dir, "card_feed")
     scores = fraud.score(feed, models, fraud.MODEL_NAME, str(tmp_path))
+    undisturbed = rows_of(streams.stream_fraud_scoring(spark, awkward_dir, models=models))
+
+    def start_then_save_another_model(output):
+        started = FraudScoring(spark, output, models, fraud.MODEL_NAME)
+        train_and_save(spark, awkward_dir, ForestSettings(trees=1, max_depth=1), models)
+        return started
+
+    job = run_with_crash(start_then_save_another_model, "card_feed", "alerts")
+    assert set(rows_of(job.alerts.read(), "model_version")) == {(1,)}
+    with pytest.raises(ValueError, match="was started with the model"):
+        FraudScoring(spark, f"{tmp_path}/job", models, fraud.MODEL_NAME, version=2)
     alerts = rows_of(scores.where("prediction = 1"), "txn_id", "fraud_probability")
     assert alerts and rows_of(job.alerts.read(), "txn_id", "fraud_probability") == alerts
     incomplete = scores.where("status = 'incomplete'")
@@ -129,5 +137,6 @@ def test_fraud_scoring(spark, awkward_dir, run_with_crash, tmp_path):
     conditions = ["true", "status = 'incomplete'", "status = 'scored'", "prediction = 1"]
     counts = [F.count_if(F.expr(condition)) for condition in conditions]
     expected = rows_of(scores.join(hours.distinct(), "txn_id").groupBy("h").agg(*counts))
-    assert rows_of(job.result()) == expected
-    assert rows_of(streams.stream_fraud_scoring(spark, awkward_dir, models=models)) == expected
+    assert rows_of(job.result()) == undisturbed == expected
+    # The landing folder has no training data, so this resumes without fitting a new model.
+    assert rows_of(streams.stream_fraud_scoring(spark, str(tmp_path), f"{tmp_path}/job")) == expected
