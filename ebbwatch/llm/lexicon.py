@@ -18,7 +18,7 @@ from ebbwatch.runtime import materialize_table
 MAX_HITS_PER_TEXT = 4
 DOUBT_HITS = 2
 MIN_PRECISION = 0.6
-MIN_CREDIT = 0.1
+MIN_CREDIT = 0.05
 
 _CLEAN = -1
 
@@ -87,7 +87,7 @@ def gather_evidence(sample: DataFrame, max_terms: int) -> TermEvidence:
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         words, folds = Words(rows["text"]), rows["fold"].to_numpy().astype(np.int64)
-        names = np.where(rows["toxic"].to_numpy(), rows["number"].to_numpy().astype(np.int64), _CLEAN)
+        names = np.where(rows["toxic"], rows["number"], _CLEAN).astype(np.int64)
         for having, terms in terms_of(words.forms):
             terms, term_of_form = terms.dictionary_encode(), np.full(len(words.forms), -1)
             term_of_form[having] = terms.indices

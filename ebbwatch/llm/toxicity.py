@@ -27,6 +27,7 @@ THRESHOLD = 0.7
 
 # The calibrated score is a step function. This much of the raw score orders texts within a step.
 _RAW_SHARE = 1e-3
+_MAX_SAMPLE_FILES = 32
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,8 @@ def fit_toxicity(
     """Learn from at most ``max_labelled_rows`` documents, drawn by a hash of their ``doc_id``.
 
     ``labels`` has ``doc_id`` and ``toxic``. Labels other than 0 and 1, null ids and ids without a
-    document are skipped. Equal texts count once, as toxic if any of their labels says so.
+    document are skipped. Equal texts count once, as toxic if any of their labels says so. Of
+    several texts under one id, the least is used.
     """
     settings, spark = settings or ToxicitySettings(), docs.sparkSession
     sample = _labelled_sample(docs, labels, settings)
@@ -93,7 +95,7 @@ def fit_toxicity(
         )
         for fold in range(FOLDS)
     ]
-    # The sample's features are a megabyte or so; in one ordered file, every run fits the same trees.
+    # These features are a megabyte or so. From one ordered file, every run fits the same trees.
     described = reduce(DataFrame.union, folds).repartition(1).sortWithinPartitions("number")
     described = materialize_table(described)
     for_calibration = F.col("fold") == FOLDS - 1
@@ -119,15 +121,18 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySetti
     """Distinct texts with ``toxic``, a ``number``, and a ``fold`` that is balanced by class."""
     toxic = F.col("toxic").cast("int")
     usable = labels.where(toxic.isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = usable.groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
-    drawn = drawn.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id")).limit(settings.max_labelled_rows)
+    by_id = usable.groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
+    shuffled = by_id.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"))
+    drawn = shuffled.limit(settings.max_labelled_rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.join(broadcast_if_small(materialize_table(drawn)), "doc_id")
+    texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
     rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("text"))) - 1
     numbered = texts.withColumns({"number": 2 * rank + F.col("toxic"), "fold": rank % FOLDS})
-    return materialize_table(numbered.repartition(docs.sparkSession.sparkContext.defaultParallelism))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return materialize_table(numbered.repartition(min(cores, _MAX_SAMPLE_FILES)))
 
 
 def _features(spark: SparkSession, lexicon: Mapping[str, float]) -> Column:
@@ -135,7 +140,8 @@ def _features(spark: SparkSession, lexicon: Mapping[str, float]) -> Column:
         offsets = len(FEATURES) * np.arange(len(texts) + 1)
         return pa.ListArray.from_arrays(offsets, dense_features(texts, lexicon).ravel())
 
-    return array_to_vector(column_function(spark, describe, "array<double>")("text")).alias("features")
+    values = column_function(spark, describe, "array<double>")("text")
+    return array_to_vector(values).alias("features")
 
 
 def _with_raw_score(trees: GBTClassificationModel, described: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 from ebbwatch.llm.pieces import raw_bytes, split_words
 
-# A term of a lexicon is the beginning of words, or a whole word if it ends in this mark.
+# A term of a lexicon is the beginning of longer words, or a whole word if it ends in this mark.
 WORD_END = " "
 SHORTEST_TERM, LONGEST_STEM = 3, 9
 NEAR_WORDS = 5
@@ -66,7 +66,7 @@ class Words:
 def terms_of(forms: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """Per length of term: which of these words have a term of it, and the terms."""
     marked = pc.binary_join_element_wise(forms, WORD_END, "")
-    lengths = pc.utf8_length(marked).to_numpy()
+    lengths = pc.utf8_length(forms).to_numpy()
     for length in range(SHORTEST_TERM, LONGEST_STEM + 1):
         longer = np.flatnonzero(lengths > length)
         yield longer, pc.utf8_slice_codeunits(marked.take(longer), 0, length)
@@ -76,7 +76,7 @@ def terms_of(forms: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
 
 def _lexicon_weights(forms: pa.Array, lexicon: Mapping[str, float]) -> np.ndarray:
     terms, values = pa.array(list(lexicon), pa.string()), np.array([*lexicon.values(), 0.0])
-    beginnings = (pc.utf8_slice_codeunits(words, 0, SHORTEST_TERM - 1) for words in (forms, terms))
+    beginnings = (pc.utf8_slice_codeunits(words, 0, SHORTEST_TERM) for words in (forms, terms))
     possible = np.flatnonzero(pc.is_in(*beginnings))
     weights = np.zeros(len(forms))
     for having, own in terms_of(forms.take(possible)):
