@@ -72,8 +72,10 @@ def greedy_search(
 def robust_prune(
     units: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
-    """Keep each node's nearest candidates, skipping any that a kept one is ``alpha`` times closer
-    to. The edges that remain point in different directions, so greedy walks do not get stuck."""
+    """Keep each node's nearest candidates, but none that a kept one is ``alpha`` times closer to.
+
+    The edges that remain point in different directions, so greedy walks do not get stuck.
+    """
     pruned = np.full((len(nodes), degree), NO_NODE)
     for rows in batches(len(nodes), candidates.shape[1] * units.shape[1]):
         offered = candidates[rows]
@@ -128,7 +130,8 @@ def range_search(
     own = targets is None
     targets, nodes, start = units if own else targets, np.arange(len(units)), medoid(units)
     source, rank = np.nonzero(edges != NO_NODE)
-    one, other = np.r_[nodes, source, edges[source, rank]], np.r_[nodes, edges[source, rank], source]
+    end = edges[source, rank]
+    one, other = np.r_[nodes, source, end], np.r_[nodes, end, source]
     order = np.argsort(one)
     adjacent, first_adjacent = other[order], np.searchsorted(one[order], nodes)
 

@@ -90,12 +90,15 @@ def apportion(votes: Sequence[Fraction], seats: int) -> list[int]:
         return [0] * len(votes)
     certain = max(seats - Fraction(len(votes), 2), 0)
     won = [math.floor(vote * certain / total + Fraction(1, 2)) for vote in votes]
-    quotients = [(-Fraction(vote) / (2 * won[party] + 1), party) for party, vote in enumerate(votes)]
-    heapq.heapify(quotients)
+
+    def claim(party: int) -> tuple[Fraction, int]:
+        return -Fraction(votes[party]) / (2 * won[party] + 1), party
+
+    claims = sorted(map(claim, range(len(votes))))
     for _ in range(seats - sum(won)):
-        party = quotients[0][1]
+        _, party = claims[0]
         won[party] += 1
-        heapq.heapreplace(quotients, (-Fraction(votes[party]) / (2 * won[party] + 1), party))
+        heapq.heapreplace(claims, claim(party))
     return won
 
 

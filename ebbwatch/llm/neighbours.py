@@ -62,7 +62,7 @@ class VantageIndex:
         for row in collect_bounded(ranked, len(found) * sample_rows * k, "sampled neighbours"):
             found[row.factor].add((row.query_id, row.vec_id))
         truth = found.pop(_BRUTE_FORCE)
-        return {factor: len(own & truth) / len(truth) if truth else 1 for factor, own in found.items()}
+        return {factor: 1 - len(truth - own) / max(len(truth), 1) for factor, own in found.items()}
 
     def choose_factor(self, queries: DataFrame, k: int, min_recall: float = 0.98) -> float:
         """The largest of ``FACTORS`` whose measured recall suffices, or else 1."""
@@ -80,8 +80,8 @@ class VantageIndex:
         found = map_batches(meetings, partial(_search_trees, k=k, factors=factors), _FOUND)
 
         nearest_first = Window.partitionBy("factor", "query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-        return ranked.where(F.col("rank") <= k).select("factor", "query_id", "rank", "vec_id", "score")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return found.select("factor", "query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def build_index(

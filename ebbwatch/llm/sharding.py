@@ -178,7 +178,8 @@ def _place_ranges(ranges: Sequence[_Range], shards: int, tasks: int) -> list[tup
     total, before = sum(found.size for found in ranges), 0
     places, slots = [], [0] * shards
     for found in ranges:
-        shard, task = ((2 * before + found.size) * parts // (2 * total) for parts in (shards, tasks))
+        twice_middle = 2 * before + found.size
+        shard, task = (twice_middle * parts // (2 * total) for parts in (shards, tasks))
         places.append((found.number, shard, slots[shard], task))
         slots[shard] += found.rows
         before += found.size

@@ -84,8 +84,8 @@ def spanning_links(
     numbered = np.split(numbers, np.cumsum(sizes)[:-1])
     in_own = np.zeros(len(distinct), bool)
     for own in range(len(sets) - 1):
-        later = slice(own + 1, None)
-        others = own + 1 + np.flatnonzero(candidates[own, later] & (families[later] != families[own]))
+        others = np.flatnonzero(candidates[own] & (families != families[own]))
+        others = others[others > own]
         if not len(others):
             continue
         in_own[numbered[own]] = True

@@ -107,7 +107,7 @@ def bare(spans: Column) -> Column:
 
 
 def with_reach(spans: Column) -> Column:
-    """``span`` and ``reach``, the furthest end before it, by start, longest and then first first."""
+    """Each ``span``, by start and longest first, with ``reach``: the furthest end before it."""
 
     def sort_key(span: Column, at: Column) -> Column:
         return record(start=span.start, shortness=-span.end, at=at, span=span)
@@ -121,7 +121,7 @@ def with_reach(spans: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by ``<KIND>``; one that lies within others leaves no mark."""
+    """The text with each span replaced by ``<KIND>``. One within others leaves no mark."""
 
     def rewritten(bound: Column) -> Column:
         # In UTF-32 a position is found at once, while UTF-8 has to be read from the beginning.

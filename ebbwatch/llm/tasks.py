@@ -41,7 +41,7 @@ def _ship_once(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = f"{scratch_folder(SparkSession.active(), 'code')}/{package.name}-tasks.zip"
+    location = f"{scratch_folder(SparkSession.active(), package.name)}.zip"
     path = context._jvm.org.apache.hadoop.fs.Path(location)
     stream = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
     stream.write(content.getvalue())

@@ -69,6 +69,10 @@ def url_path(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 2), F.lit(""))
 
 
+def _precedence(site: SiteRule) -> tuple[int, bool]:
+    return -len(site.host + site.path), site.verdict != BLOCK
+
+
 def judge_urls(
     pages: DataFrame,
     sites: Sequence[SiteRule] = (),
@@ -86,7 +90,7 @@ def judge_urls(
     if {otherwise, *(rule.verdict for rule in (*sites, *wildcards))} - {ALLOW, BLOCK}:
         raise ValueError(f"a verdict is either {ALLOW} or {BLOCK}")
     globs, outcomes = [], []
-    for site in sorted(sites, key=lambda site: (-len(site.host + site.path), site.verdict != BLOCK)):
+    for site in sorted(sites, key=_precedence):
         name = site.host.translate(str.maketrans(ascii_uppercase, ascii_lowercase)) + site.path
         below = ["**"] if site.path else ["", "/**"]
         for glob in (f"{sub}{escape(name)}{rest}" for sub in ("", "*.") for rest in below):
@@ -107,4 +111,5 @@ def judge_urls(
     host, path = url_host(url), url_path(url)
     layout = ", ".join(f"{name} string" for name in fields)
     outcome = column_function(pages.sparkSession, judge, layout)(F.concat(host, path))
-    return pages.withColumns({"host": host, "path": path, **{name: outcome[name] for name in fields}})
+    judged = {name: outcome[name] for name in fields}
+    return pages.withColumns({"host": host, "path": path, **judged})

@@ -31,7 +31,7 @@ from ebbwatch.runtime import broadcast_if_small, materialize_table
 log = logging.getLogger(__name__)
 
 ATTEMPTS = 3
-_SAMPLE_ROWS_PER_CENTRE = 64
+_SAMPLE_ROWS_PER_CENTRE, _LEAST_ROWS_PER_CENTRE = 64, 8
 _LLOYD_STEPS = 8
 _RANGE_MARGIN = 1.5
 
@@ -56,7 +56,9 @@ class GraphSettings:
             raise ValueError("the least cosine of a link must lie between 0 and 1")
 
 
-def find_vector_duplicates(embeddings: DataFrame, settings: GraphSettings | None = None) -> DataFrame:
+def find_vector_duplicates(
+    embeddings: DataFrame, settings: GraphSettings | None = None
+) -> DataFrame:
     """Per input row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``audited_recall``.
 
     Rows are linked if they have the same ``label`` and the cosine of their ``embedding`` reaches
@@ -96,7 +98,9 @@ def find_vector_duplicates(embeddings: DataFrame, settings: GraphSettings | None
     )
 
 
-def _audited_search(nodes: DataFrame, settings: GraphSettings) -> tuple[DataFrame, DataFrame, float]:
+def _audited_search(
+    nodes: DataFrame, settings: GraphSettings
+) -> tuple[DataFrame, DataFrame, float]:
     for _ in range(ATTEMPTS):
         found = materialize_table(_search_shards(nodes, _seat_in_shards(nodes, settings), settings))
         degrees = materialize_table(found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")))
@@ -143,7 +147,8 @@ def _seat_in_shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
     """A row per node and shard: ``cluster``, all its ``clusters``, its ``part`` and ``parts``."""
     largest = nodes.groupBy("realm").count().agg(F.max("count")).first()[0] or 0
     wanted = math.ceil(settings.overlap * largest / settings.shard_rows)
-    count = max(1, min(wanted, settings.centre_sample_rows // 8)) if wanted > settings.overlap else 1
+    affordable = math.ceil(settings.centre_sample_rows / _LEAST_ROWS_PER_CENTRE)
+    count = min(wanted, affordable) if wanted > settings.overlap else 1
     sample_rows = min(settings.centre_sample_rows, count * _SAMPLE_ROWS_PER_CENTRE)
     sample = hash_sample(nodes, sample_rows, settings.seed).select("vector").toArrow()
     fitted = {

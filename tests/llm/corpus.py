@@ -15,7 +15,8 @@ ODD_TEXTS = [
     "  Leading and trailing  ",
     "It's they'll 'S ''s I'M we've 12 3.5\n\n\nx \n y",
     "\u00c9cole e\u0301cole \u03a3\u039f\u03a3 \u0130stanbul stra\u00dfe \u0301mark",
-    "\u65e5\u672c\u8a9e\u3000\u30c6\u30ad\u30b9\u30c8 \U0001f600\U0001f600 a\u00a0b\u2003\u2003c\u0085d",
+    "\u65e5\u672c\u8a9e\u3000\u30c6\u30ad\u30b9\u30c8 \U0001f600\U0001f600",
+    "a\u00a0b\u2003\u2003c\u0085d",
     "nul\x00byte \x1c\x1f controls \ufeff",
     "<|endoftext|> spelled out",
     "a" * 5000,

@@ -107,7 +107,7 @@ REDACTIONS = {
     "write to quill [at] example [dot] org": "write to <MASKED_EMAIL>",
     "host 2001:db8:0:0:0:0:0:1": "host <IPV6>",
     "card 4111111111111111": "card <CARD>",
-    "\ufeff\U0001f600 a@10.0.0.1\ufeff and +1 555 010 4477": "\ufeff\U0001f600 <EMAIL>\ufeff and <PHONE>",
+    "\ufeff\U0001f600 a@10.0.0.1\ufeff+1 555 010 4477": "\ufeff\U0001f600 <EMAIL>\ufeff<PHONE>",
 }
 HARMLESS = [
     "order 9876543210987654 was sent",
@@ -136,7 +136,8 @@ def test_an_empty_corpus_keeps_the_prior(spark, untrained):
 def test_reliabilities_are_recovered_and_the_classifier_goes_beyond_the_votes():
     rng, reliable, n = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6]), 60_000
     truth = rng.choice([-1, 1], n)
-    votes = truth[:, None] * np.where(rng.random((n, 4)) < reliable, 1, -1) * (rng.random((n, 4)) < 0.5)
+    votes = truth[:, None] * np.where(rng.random((n, 4)) < reliable, 1, -1)
+    votes *= rng.random((n, 4)) < 0.5
     estimated = weak_labels.estimate_reliabilities(votes, np.ones(n))
     assert estimated == pytest.approx(reliable, abs=0.02)
 

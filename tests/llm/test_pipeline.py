@@ -28,8 +28,8 @@ PLANTED = [
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    sources = ["a", "b", None]
-    rows = [(at, text, None, sources[(at or 0) % 3], len(text or "")) for at, text in CORPUS + PLANTED]
+    sources, texts = ["a", "b", None], CORPUS + PLANTED
+    rows = [(at, text, None, sources[(at or 0) % 3], len(text or "")) for at, text in texts]
     write_table(folder, "labels", [(at, 1, int(at % 5 == 0)) for at, _ in CORPUS[:300]])
     docs = read_corpus_table(spark, write_table(folder, "documents", rows), "documents")
     clashing = {name: F.lit("x") for name in ("score", "kept", "spans", "size", "copies", "trip")}

@@ -72,7 +72,7 @@ def test_the_lexicon_has_the_insults_and_not_the_words_of_a_copied_text(model):
 
 def test_new_and_odd_texts_are_scored_by_their_text_alone(spark, model):
     clean = [*ODD_TEXTS, prose(40, 9000), prose(40, 9000), prose(200_000, 1)]
-    toxic = [insulting(9001), f"{prose(40, 7)} Z0rpish BLUGG!", f"{prose(200_000, 1)} {insulting(3)}"]
+    toxic = [insulting(9001), f"{prose(40, 7)} Z0rpish BLUGG!", f"{clean[-1]} {insulting(3)}"]
     docs = documents(spark, [(None, text) for text in clean + toxic])
     docs = docs.withColumns({name: F.lit(5) for name in ("features", "raw", "row", "Score")})
     scored = model.score(docs).collect()

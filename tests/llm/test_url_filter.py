@@ -71,7 +71,8 @@ def test_rule_precedence(spark):
     sites += [SiteRule(ALLOW, "a.test", ""), SiteRule(ALLOW, "b.test", "/*")]
     wildcards = [WildcardRule(ALLOW, "b.*/?"), WildcardRule(BLOCK, "b**")]
     pages = small_table(spark, enumerate(urls), "at int, url string")
-    assert rows_of(judge_urls(pages, sites, wildcards, BLOCK), "at", "rule", "wildcard", "verdict") == [
+    judged = judge_urls(pages, sites, wildcards, BLOCK)
+    assert rows_of(judged, "at", "rule", "wildcard", "verdict") == [
         (0, "a.test/p", None, BLOCK),
         (1, "a.test", None, ALLOW),
         (2, None, None, BLOCK),

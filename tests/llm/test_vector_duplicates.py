@@ -32,7 +32,7 @@ def by_all_pairs(rows):
 
 @pytest.fixture(scope="module")
 def planted():
-    """Scattered vectors, pairs on both sides of the threshold, a chain, and a third in one cloud."""
+    """Scattered vectors, pairs around the threshold, a chain, and a third in one cloud."""
     rng = np.random.default_rng(0)
     scattered = rng.normal(size=(700, 24))
     partners = scattered[:200] + rng.normal(size=(200, 24)) * rng.uniform(0.1, 0.3, (200, 1))
@@ -98,4 +98,5 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_sample_matches_all_pairs(spark, sample_dir):
     rows = read_corpus_table(spark, sample_dir, "embeddings").collect()
-    assert rows_of(queries.near_duplicate_embeddings(spark, sample_dir), *RESULT) == by_all_pairs(rows)
+    found = queries.near_duplicate_embeddings(spark, sample_dir)
+    assert rows_of(found, *RESULT) == by_all_pairs(rows)
