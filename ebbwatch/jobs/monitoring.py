@@ -128,11 +128,12 @@ def _input_overview(baseline: DataFrame, current: DataFrame, named: set[str]) ->
     trained = tenant_overview(baseline, "training contacts", named)
     expected = {row.tenant for row in trained.collect()}
     scored = tenant_overview(current, "scored contacts", expected, "execution_date")
-    sides = [
-        as_metrics(overview, F.concat_ws(" ", F.lit(side), "tenant"), overview.columns[1:])
-        for side, overview in (("baseline", trained.select(trained.columns[:3])), ("current", scored))
-    ]
-    return reduce(DataFrame.union, sides)
+
+    def figures(side: str, overview: DataFrame) -> DataFrame:
+        return as_metrics(overview, F.concat_ws(" ", F.lit(side), "tenant"), overview.columns[1:])
+
+    undated = trained.drop("first_date", "last_date")
+    return figures("baseline", undated).union(figures("current", scored))
 
 
 def _coverage(tallies: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def with_pattern(features: DataFrame) -> DataFrame:
 
 def indicators_outside(pattern: int) -> list[str]:
     """The training indicators that a pattern, or the bitwise or of several, does not have."""
-    return [name for name, bit in zip(NAMES, f"{pattern:0{len(NAMES)}b}", strict=True) if bit == "0"]
+    bits = f"{pattern:0{len(NAMES)}b}"
+    return [name for name, bit in zip(NAMES, bits, strict=True) if bit == "0"]
 
 
 def _weighted_kmeans(

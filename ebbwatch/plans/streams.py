@@ -73,7 +73,7 @@ def stream_card_drift(spark: SparkSession, data_dir: str, folder: str | None = N
 def stream_fraud_scoring(
     spark: SparkSession, data_dir: str, folder: str | None = None, models: str | None = None
 ) -> DataFrame:
-    """Hourly counts of payments and alerts. Without saved ``models``, the first start trains one."""
+    """Hourly counts of payments and alerts. Without ``models``, the first start trains one."""
     home = _home(spark, folder)
     models = models or FraudScoring.pinned_models(spark, home)
     models = models or train_and_save(spark, data_dir, QUICK_FOREST, f"{home}/models")

@@ -114,7 +114,7 @@ class RangedTable(AppendTable):
         write_note(self.spark, f"{self.path}/load={load}/_ranges", noted)
 
     def _touched(self, ranges: dict[str, list[float]], keys: DataFrame) -> list[str]:
-        """The files whose range holds a key. However many keys there are, few rows are collected."""
+        """The files whose range holds a key. At most two keys per file are collected."""
         starts = {low for low, _ in ranges.values()}
         ends = {math.nextafter(high, math.inf) for _, high in ranges.values()}
         cuts = [-math.inf, *sorted(starts | ends), math.inf]

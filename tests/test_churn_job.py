@@ -85,7 +85,7 @@ def test_runs_are_appended_once_and_their_filters_logged(spark, inputs, awkward_
 
 def test_three_weekly_runs_survive_a_stop_in_the_second(spark, inputs, tmp_path, monkeypatch):
     tenants, built, build = inputs[1], [], job.churn_report
-    monkeypatch.setattr(job, "churn_report", lambda *given: built.append(given[-1]) or build(*given))
+    monkeypatch.setattr(job, "churn_report", lambda *args: built.append(args[-1]) or build(*args))
     first, second, third = (datetime(2024, 12, 25, 6) + timedelta(weeks=n) for n in range(3))
     sinks = {name: embedded_database(tmp_path, name) for name in tenants.names}
     only_one_is_up = sinks | dict.fromkeys(tenants.names[1:], BrokenSink())

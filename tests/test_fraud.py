@@ -211,7 +211,8 @@ def test_the_training_query_grows_the_full_balanced_forest(spark, tiny_dir, monk
     monkeypatch.setattr(job, "save_model", lambda _, model, *where: saved.append(model) or 1)
     report = {row.report_row: row for row in fraud.fraud_training_job(spark, tiny_dir).collect()}
     held_out = fraud.fraud_stratified_split(spark, tiny_dir).where("split = 'test'")
-    assert [(n, report[str(n)].support) for n in (0, 1)] == rows_of(held_out.groupBy("label").count())
+    supports = [(label, report[str(label)].support) for label in (0, 1)]
+    assert supports == rows_of(held_out.groupBy("label").count())
 
     groves = saved[0].stages[1:]
     assert sum(grove.getNumTrees for grove in groves) == 1000
@@ -224,14 +225,14 @@ def test_the_training_query_grows_the_full_balanced_forest(spark, tiny_dir, monk
 
 def test_the_classes_weigh_the_same(usable):
     stumps = forest.forest_fit(usable, CARD_FEATURES, ForestSettings(trees=60, max_depth=0))
-    assert forest.forest_predict(stumps, usable).first().fraud_probability == pytest.approx(0.5, 0.1)
+    assert 0.45 < forest.forest_predict(stumps, usable).first().fraud_probability < 0.55
 
 
 def test_the_row_bound_draws_a_stratified_sample_and_can_be_lifted(spark, monkeypatch):
     def fitted_on(train, bound):
         seen, grow = [], forest._grow_grove
         with monkeypatch.context() as patch:
-            patch.setattr(forest, "_grow_grove", lambda *given: seen.append(given[0]) or grow(*given))
+            patch.setattr(forest, "_grow_grove", lambda *args: seen.append(args[0]) or grow(*args))
             settings = ForestSettings(trees=1, max_depth=0, max_training_rows=bound)
             forest.forest_fit(train, ["id"], settings, PaymentColumns(key="id", label="y"))
         return sorted((row.label, row.features[0]) for row in seen[0].collect())
@@ -244,7 +245,7 @@ def test_the_row_bound_draws_a_stratified_sample_and_can_be_lifted(spark, monkey
 
 
 @pytest.mark.parametrize("nodes_per_pass, hand_overs", [(forest.MAX_NODES_PER_PASS, 0), (1, 2)])
-def test_groves_vote_in_one_pass_if_they_fit_a_task(usable, monkeypatch, nodes_per_pass, hand_overs):
+def test_groves_vote_in_one_pass_if_they_fit(usable, monkeypatch, nodes_per_pass, hand_overs):
     stored, store = [], forest.materialize_table
     monkeypatch.setattr(forest, "TREES_PER_GROVE", 2)
     monkeypatch.setattr(forest, "MAX_NODES_PER_PASS", nodes_per_pass)

@@ -131,12 +131,13 @@ def test_a_small_batch_reads_a_small_part_of_a_large_history(
     job.store(lines(ROWS - 5, ROWS + 5), 1)
     stored_rows = 2 * ROWS
     assert sum(per_task(new_events()[before:], "Input", "Records Read")) < stored_rows / 15
-    assert job.history.daily.read().agg(F.sum("amount"), F.count("*")).first() == (ROWS + 10, ROWS + 5)
+    days = job.history.daily.read()
+    assert days.agg(F.sum("amount"), F.count("*")).first() == (ROWS + 10, ROWS + 5)
 
 
 def test_loads_are_listed_again_only_after_another_writer(spark, tmp_path, monkeypatch):
-    listings, listed = [], versioned.finished_numbers
-    monkeypatch.setattr(versioned, "finished_numbers", lambda *at: listings.append(at) or listed(*at))
+    listings, glob = [], versioned.finished_numbers
+    monkeypatch.setattr(versioned, "finished_numbers", lambda *at: listings.append(at) or glob(*at))
     one, other = (AppendTable(spark, str(tmp_path), "id bigint") for _ in range(2))
     for load in range(3):
         one.write(load, spark.range(1))

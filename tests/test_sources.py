@@ -166,7 +166,9 @@ def test_files_are_found_for_keys_that_a_double_cannot_tell_apart(spark, tmp_pat
 
 
 @pytest.mark.parametrize("range_by", [None, "id"])
-def test_a_keyed_table_follows_a_dictionary_through_snapshots_and_repeats(spark, tmp_path, range_by):
+def test_a_keyed_table_follows_a_dictionary_through_snapshots_and_repeats(
+    spark, tmp_path, range_by
+):
     table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"], 2, range_by)
     loads = [{1: 1, 2: 2, 9: None}, {2: None, 3: 3}, {1: 4}, {}, {2: 5, 3: None}, {1: None}]
     state = {}

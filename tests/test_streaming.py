@@ -139,4 +139,5 @@ def test_fraud_scoring(spark, awkward_dir, run_with_crash, tmp_path):
     expected = rows_of(scores.join(hours.distinct(), "txn_id").groupBy("h").agg(*counts))
     assert rows_of(job.result()) == undisturbed == expected
     # The landing folder has no training data, so this resumes without fitting a new model.
-    assert rows_of(streams.stream_fraud_scoring(spark, str(tmp_path), f"{tmp_path}/job")) == expected
+    resumed = streams.stream_fraud_scoring(spark, str(tmp_path), f"{tmp_path}/job")
+    assert rows_of(resumed) == expected
