@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by range search in a robust-pruned graph (see :mod:`.flat_graph`).
 
 1. Equal vectors of a label become one node.
-2. Each node joins the shards of its few nearest cluster centres. A shard that is too large for one
-   task is cut into parts by hash.
+2. Each node joins the shards of its few nearest clusters (see :mod:`.clusters`). A shard that is
+   too large for one task is cut into parts by hash.
 3. A graph is built on every part, and each node's adjacency lists are united.
 4. The members of a shard search all its parts. What they find is verified in double precision and
    reduced at once to link counts and a spanning forest, so pairs never become rows.
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm import flat_graph
+from ebbwatch.llm.clusters import Clusters, codebook_sizes
 from ebbwatch.llm.components import connected_components, with_root
 from ebbwatch.llm.tasks import column_function, map_batches, map_groups
 from ebbwatch.llm.vectors import Vectors, as_matrix, chord, hash_sample, usable_vector
@@ -31,14 +32,16 @@ from ebbwatch.runtime import broadcast_if_small, materialize_table
 log = logging.getLogger(__name__)
 
 ATTEMPTS = 3
-_SAMPLE_ROWS_PER_CENTRE, _LEAST_ROWS_PER_CENTRE = 64, 8
-_LLOYD_STEPS = 8
 _RANGE_MARGIN = 1.5
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """What counts as a link, the shape of shards and graphs, and the sizes of both samples."""
+    """What counts as a link, and the shape of shards and graphs.
+
+    The clusters are fitted on at most ``max_centres * sample_rows_per_centre`` vectors, and the
+    audit checks the links of ``audit_sample_rows``. Every vector is indexed and searched for.
+    """
 
     min_cosine: float = 0.98
     overlap: int = 3
@@ -46,7 +49,8 @@ class GraphSettings:
     degree: int = 16
     beam_width: int = 12
     alpha: float = 1.2
-    centre_sample_rows: int = 65_536
+    max_centres: int = 256
+    sample_rows_per_centre: int = 64
     audit_sample_rows: int = 1024
     min_recall: float = 0.95
     seed: int = 0
@@ -120,54 +124,28 @@ def _by_width(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
         yield width, rows, Vectors(as_matrix(vectors.take(rows)))
 
 
-def _nearest_centres(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, len(centres))
-    return np.vstack(
-        [
-            np.argpartition(-units[rows] @ centres.T, count - 1)[:, :count].copy()
-            for rows in flat_graph.batches(len(units), len(centres))
-        ]
-    )
-
-
-def _spherical_k_means(units: np.ndarray, count: int, min_distance: float) -> np.ndarray:
-    """Centres at least ``min_distance`` apart, so that none cuts through a group of near copies."""
-    centres = units[:count].copy()
-    for _ in range(_LLOYD_STEPS):
-        np.add.at(centres, _nearest_centres(units, centres, 1)[:, 0], units)
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-20)
-    apart = [
-        chord(centres[:at] @ centre).min(initial=np.inf) >= min_distance
-        for at, centre in enumerate(centres)
-    ]
-    return centres[apart]
-
-
 def _seat_in_shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
     """A row per node and shard: ``cluster``, all its ``clusters``, its ``part`` and ``parts``."""
     largest = nodes.groupBy("realm").count().agg(F.max("count")).first()[0] or 0
     wanted = math.ceil(settings.overlap * largest / settings.shard_rows)
-    affordable = math.ceil(settings.centre_sample_rows / _LEAST_ROWS_PER_CENTRE)
-    count = min(wanted, affordable) if wanted > settings.overlap else 1
-    sample_rows = min(settings.centre_sample_rows, count * _SAMPLE_ROWS_PER_CENTRE)
-    sample = hash_sample(nodes, sample_rows, settings.seed).select("vector").toArrow()
+    sizes = codebook_sizes(wanted if wanted > settings.overlap else 1, settings.max_centres)
+    sample = hash_sample(nodes, sizes[0] * settings.sample_rows_per_centre, settings.seed)
     fitted = {
-        width: _spherical_k_means(vectors.units(np.float32), count, 2 * chord(settings.min_cosine))
-        for width, _, vectors in _by_width(sample["vector"])
+        width: Clusters.fit(vectors.units(np.float32), sizes, chord(settings.min_cosine))
+        for width, _, vectors in _by_width(sample.select("vector").toArrow()["vector"])
     }
-    centres = nodes.sparkSession.sparkContext.broadcast(fitted)
+    shared = nodes.sparkSession.sparkContext.broadcast(fitted)
 
     def nearest_clusters(lists: pa.Array) -> pa.Array:
         clusters = [[0]] * len(lists)
         for width, rows, vectors in _by_width(lists):
-            if width in centres.value:
-                units = vectors.units(np.float32)
-                nearest = _nearest_centres(units, centres.value[width], settings.overlap)
+            if width in shared.value:
+                nearest = shared.value[width].nearest(vectors.units(np.float32), settings.overlap)
                 for row, own in zip(rows.tolist(), nearest.tolist(), strict=True):
                     clusters[row] = own
-        return pa.array(clusters, pa.list_(pa.int32()))
+        return pa.array(clusters, pa.list_(pa.int64()))
 
-    clusters = column_function(nodes.sparkSession, nearest_clusters, "array<int>")("vector")
+    clusters = column_function(nodes.sparkSession, nearest_clusters, "array<bigint>")("vector")
     seats = nodes.select("vec_id", "realm", clusters.alias("clusters"))
     seats = materialize_table(seats.withColumn("cluster", F.explode_outer("clusters")))
     parts = F.ceil(F.count("*") / (2 * settings.shard_rows)).alias("parts")

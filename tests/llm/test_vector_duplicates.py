@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.llm import flat_graph, queries, vector_duplicates
+from ebbwatch.llm.clusters import Clusters, codebook_sizes
 from ebbwatch.llm.tables import read_corpus_table
 from ebbwatch.llm.vector_duplicates import GraphSettings, find_vector_duplicates
 from ebbwatch.llm.vectors import Vectors
@@ -63,10 +64,20 @@ def test_walks_from_the_medoid_find_the_originals_of_outside_copies():
     assert found.sum() == found.trace() >= 950
 
 
-@pytest.mark.parametrize("shard_rows", [1024, 100])
-def test_links_and_groups_match_all_pairs(spark, planted, shard_rows):
-    found = find_vector_duplicates(embeddings(spark, planted), GraphSettings(shard_rows=shard_rows))
-    rows = found.collect()
+def test_near_copies_share_one_of_thousands_of_clusters():
+    rng = np.random.default_rng(2)
+    matrix = rng.normal(size=(8000, 64))
+    units = Vectors(matrix).units()
+    copies = Vectors(matrix + 0.19 * rng.normal(size=matrix.shape)).units()
+    clusters = Clusters.fit(units[:4096], codebook_sizes(4096, 256), min_distance=0.2)
+    own, theirs = clusters.nearest(units, 3), clusters.nearest(copies, 3)
+    assert len(np.unique(own)) > 3500
+    assert (own[:, :, None] == theirs[:, None]).any(axis=(1, 2)).mean() > 0.95
+
+
+@pytest.mark.parametrize("shape", [{}, {"shard_rows": 100, "max_centres": 8}])
+def test_links_and_groups_match_all_pairs(spark, planted, shape):
+    rows = find_vector_duplicates(embeddings(spark, planted), GraphSettings(**shape)).collect()
     assert in_order(row[:4] for row in rows) == by_all_pairs(planted)
     assert {row.audited_recall for row in rows} == {1.0}
 
