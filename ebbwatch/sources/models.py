@@ -1,8 +1,13 @@
 """A folder of fitted models, kept by name and version."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
+from pyspark.ml.pipeline import PipelineSharedReadWrite
+from pyspark.ml.util import DefaultParamsWriter
 from pyspark.sql import SparkSession
 
+from ebbwatch.runtime import in_parallel
 from ebbwatch.sources.folders import finished_numbers, mark_finished, started_numbers
 
 
@@ -13,7 +18,15 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str, name: str
     """
     version = max(started_numbers(spark, f"{folder}/{name}", "version"), default=0) + 1
     path = f"{folder}/{name}/version={version}"
-    model.save(path)
+    # The layout of PipelineModel.save, which would write the stages one after another.
+    uids = [stage.uid for stage in model.stages]
+    contents = {"stageUids": uids, "language": "Python"}
+    DefaultParamsWriter.saveMetadata(model, path, spark, paramMap=contents)
+    places = [
+        PipelineSharedReadWrite.getStagePath(uid, number, len(uids), f"{path}/stages")
+        for number, uid in enumerate(uids)
+    ]
+    in_parallel(spark, [partial(stage.save, places[at]) for at, stage in enumerate(model.stages)])
     mark_finished(spark, path)
     return version
 
