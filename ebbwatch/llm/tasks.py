@@ -77,6 +77,7 @@ def column_function(
         for values in batches:
             for rows in slices(values):
                 yield compute(values[rows])
+                pa.default_memory_pool().release_unused()
 
     by_slice.__name__ = compute.__name__
     return F.arrow_udf(by_slice, result_type)
