@@ -8,8 +8,9 @@ out, so all such pairs meet in a bucket. Their full shingle sets then decide.
 Pairs never become rows, and no bucket has to fit in a task:
 
 1. Documents with equal sets are linked, and one of them stands for all.
-2. Documents that share buckets are dealt into *blocks* of bounded size and linked within them. This
-   takes linear time and leaves even a huge group of near copies as one *family*.
+2. Documents that share buckets are dealt into *blocks* of bounded size and linked within them. A
+   few of each block also meet those of other blocks. This takes linear time and leaves even a huge
+   group of near copies as one *family*.
 3. Buckets that still span families and blocks are joined in bounded tiles, without comparing their
    largest family with itself. A tile reports only which documents of which two blocks are close.
 4. Those are linked like the blocks, which completes the components.
@@ -22,18 +23,26 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ebbwatch.llm.components import connected_components, with_root
 from ebbwatch.llm.pieces import cut_bytes, raw_bytes
-from ebbwatch.llm.shingles import SYMBOL, hamming_distances, shingle_sets, signatures, spanning_links
+from ebbwatch.llm.shingles import (
+    SYMBOL,
+    hamming_distances,
+    shingle_sets,
+    signatures,
+    spanning_links,
+)
 from ebbwatch.llm.tasks import column_function, map_tiles
 from ebbwatch.runtime import broadcast_if_small, materialize_table
 
 BYTES_PER_BLOCK_ROW = 8192
 KEYS_PER_TASK = 1_000_000
+MIN_SAMPLE_STEP, MAX_SAMPLE_ROWS = 64, 100_000
+DELEGATE_STEP, MEETINGS = 32, 3
 
 _BOTH_SIDES, _LEFT, _RIGHT = range(3)
 
@@ -95,18 +104,24 @@ def find_near_duplicates(docs: DataFrame, settings: MinHashSettings | None = Non
     """
     settings = settings or MinHashSettings()
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
+    # Names a row even if its id repeats. A collision would only cause needless comparisons.
+    docs = docs.withColumn("text_id", F.xxhash64("doc_id", "text"))
     sketches = materialize_table(_sketch(docs, settings))
     distinct, copy_links = _collapse_copies(sketches)
     seats = _seats_in_shared_buckets(distinct, settings)
-    texts, guests = _deal_into_blocks(docs, seats, settings)
+    texts = _deal_into_blocks(docs, seats, settings)
 
-    blocks = texts.unionByName(guests).toDF("family", "tile", "text")
-    families = connected_components(copy_links.union(_confirmed_links(blocks, settings)))
+    delegates = _delegates(texts, seats, settings)
+    blocks = texts.withColumn("tile", F.col("block")).unionByName(delegates)
+    block_links = _confirmed_links(blocks.withColumn("family", F.col("doc_id")), settings)
+    families = connected_components(copy_links.union(block_links))
 
-    members = with_root(texts.select("doc_id", "block"), families, "doc_id", "family")
-    members = materialize_table(members.join(distinct.select("doc_id", "signature"), "doc_id"))
-    wanted = with_root(_close_across_blocks(seats, members, settings), families, "doc_id", "family")
-    merges = connected_components(_confirmed_links(texts.join(wanted, "doc_id"), settings))
+    members = with_root(texts.select("text_id", "doc_id", "block"), families, "doc_id", "family")
+    members = materialize_table(members.join(distinct, "text_id"))
+    wanted = _close_across_blocks(seats, members, settings)
+    wanted = materialize_table(wanted.join(members.select("text_id", "family"), "text_id"))
+    tiles = texts.join(broadcast_if_small(wanted), "text_id")
+    merges = connected_components(_confirmed_links(tiles, settings))
 
     rows = with_root(sketches.select("doc_id", "n_shingles"), families, "doc_id", "family")
     rows = with_root(rows, merges, "family", "component_id")
@@ -146,24 +161,26 @@ def _sketch(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
 
     layout = "n_shingles bigint, fingerprint binary, signature binary"
     sketched = column_function(docs.sparkSession, sketch, layout)("text")
-    return docs.select("doc_id", sketched.alias("sketch")).select("doc_id", "sketch.*")
+    return docs.withColumn("sketch", sketched).select("doc_id", "text_id", "sketch.*")
 
 
 def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One document per distinct set, and links from the other documents to it."""
+    """A ``text_id`` and ``signature`` per distinct set, and links between the set's documents."""
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    by_set = linkable.groupBy("fingerprint", "signature")
-    distinct = materialize_table(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
-    copied = distinct.where("n > 1").select("fingerprint", F.col("doc_id").alias("first"))
-    return distinct, linkable.join(copied, "fingerprint").select("doc_id", "first")
+    sets = linkable.groupBy("fingerprint", "signature").agg(
+        F.min("text_id").alias("text_id"), F.min("doc_id").alias("first"), F.count("*").alias("n")
+    )
+    sets = materialize_table(sets)
+    copies = linkable.join(sets.where("n > 1").select("fingerprint", "first"), "fingerprint")
+    return sets.select("text_id", "signature"), copies.select("doc_id", "first")
 
 
 def bucket_keys(signed: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """``doc_id`` and ``bucket`` for each chunk of a ``signature`` and each choice of errors."""
+    """``text_id`` and ``bucket`` for each chunk of a ``signature`` and each choice of errors."""
     width = settings.chunk_symbols * SYMBOL.itemsize
     number = F.explode(F.sequence(F.lit(0), F.lit(settings.chunks - 1))).alias("number")
     chunk = F.substring("signature", F.col("number") * width + 1, width).alias("chunk")
-    chunks = signed.select("doc_id", "signature", number).select("doc_id", "number", chunk)
+    chunks = signed.select("text_id", "signature", number).select("text_id", "number", chunk)
 
     symbols = [
         F.substring("chunk", start + 1, SYMBOL.itemsize)
@@ -171,74 +188,90 @@ def bucket_keys(signed: DataFrame, settings: MinHashSettings) -> DataFrame:
     ]
     choices = combinations(symbols, settings.chunk_symbols - settings.chunk_errors)
     keys = [F.xxhash64("number", F.lit(choice), *kept) for choice, kept in enumerate(choices)]
-    return chunks.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
+    return chunks.select("text_id", F.explode(F.array(*keys)).alias("bucket"))
+
+
+def _seats_in_shared_buckets(signed: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """All members of every bucket that has several, with its rough ``size`` and a ``leader``.
+
+    A sample reveals the crowded buckets, whose members are then spread over tasks. It affects only
+    the balance of the work.
+    """
+    rows = signed.count()
+    step = max(MIN_SAMPLE_STEP, rows // MAX_SAMPLE_ROWS)
+    sampled = bucket_keys(signed.where(_one_in(step)), settings).groupBy("bucket")
+    crowded = sampled.agg(F.count("*").alias("parts"), F.min("text_id").alias("first"))
+    crowded = broadcast_if_small(materialize_table(crowded.where("parts > 3")))
+
+    cores = signed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(rows * settings.symbols / KEYS_PER_TASK))
+    keys = bucket_keys(signed.repartition(tasks), settings).join(crowded, "bucket", "left")
+    mates = Window.partitionBy(F.col("bucket").bitwiseXOR(F.coalesce(_part("parts"), F.lit(0))))
+    size = F.coalesce(F.col("parts") * step, F.count("*").over(mates)).alias("size")
+    leader = F.coalesce("first", F.min("text_id").over(mates)).alias("leader")
+    return materialize_table(keys.select("bucket", "text_id", size, leader).where("size > 1"))
 
 
-def _seats_in_shared_buckets(distinct: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The members of every bucket that has several, with its ``size`` and least id (``leader``)."""
-    cores = distinct.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(distinct.count() * settings.symbols / KEYS_PER_TASK))
-    keys = bucket_keys(distinct.select("doc_id", "signature").repartition(tasks), settings)
-    sizes = keys.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
-    shared = materialize_table(sizes.where("size > 1"))
-    return materialize_table(keys.join(broadcast_if_small(shared), "bucket"))
+def _part(parts: Column | str | int, salt: int = 0) -> Column:
+    return F.pmod(F.xxhash64("text_id", F.lit(salt)), parts)
 
 
-def _part(parts: Column | str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), parts)
+def _one_in(step: int) -> Column:
+    return _part(step, salt=1) == 0
 
 
-def _deal_into_blocks(
-    docs: DataFrame, seats: DataFrame, settings: MinHashSettings
-) -> tuple[DataFrame, DataFrame]:
-    """``doc_id``, ``block`` and ``text`` of the documents that share a bucket, and of guests.
+def _deal_into_blocks(docs: DataFrame, seats: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The documents that share a bucket, each with its ``block`` and its ``weight`` in it.
 
-    Documents gather round an anchor, the leader of their largest bucket. If they fill several
-    blocks, the anchor is a guest in each, so that the blocks of one family connect through it.
+    They gather round an anchor, the leader of their largest bucket, in as many blocks as they need.
     """
     largest = F.min(F.struct(-F.col("size"), "leader"))["leader"]
-    anchors = materialize_table(seats.groupBy("doc_id").agg(largest.alias("anchor")))
+    anchors = materialize_table(seats.groupBy("text_id").agg(largest.alias("anchor")))
     weight = F.ceil(F.octet_length("text") / BYTES_PER_BLOCK_ROW)
-    texts = docs.join(broadcast_if_small(anchors), "doc_id").distinct()
+    texts = docs.dropna().join(broadcast_if_small(anchors), "text_id").distinct()
     texts = materialize_table(texts.withColumn("weight", weight))
 
     parts = F.ceil(F.sum("weight") / settings.block_rows).alias("parts")
     crowded = materialize_table(texts.groupBy("anchor").agg(parts).where("parts > 1"))
     dealt = texts.join(broadcast_if_small(crowded), "anchor", "left")
     block = F.xxhash64("anchor", _part(F.coalesce("parts", F.lit(1))))
+    return dealt.select("text_id", "doc_id", "text", "weight", block.alias("block"))
 
-    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    visits = crowded.select(F.col("anchor").alias("doc_id"), every_part.alias("part"))
-    visits = visits.select("doc_id", F.xxhash64("doc_id", "part").alias("block"))
-    guests = texts.join(broadcast_if_small(visits), "doc_id").select("doc_id", "block", "text")
-    return dealt.select("doc_id", block.alias("block"), "text"), guests
+
+def _delegates(texts: DataFrame, seats: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """A sample of the members of large buckets, each in a ``tile`` for a few of these buckets."""
+    large = seats.where(_one_in(DELEGATE_STEP) & (4 * F.col("size") > settings.block_rows))
+    first_few = F.slice(F.sort_array(F.collect_list(F.struct("bucket", "size"))), 1, MEETINGS)
+    meetings = large.groupBy("text_id").agg(first_few.alias("buckets"))
+    meetings = materialize_table(meetings.select("text_id", F.inline("buckets")))
+    parts = F.ceil(F.col("size") * F.col("weight") / (DELEGATE_STEP * settings.block_rows))
+    tile = F.xxhash64("bucket", _part(parts, salt=2)).alias("tile")
+    return texts.join(broadcast_if_small(meetings), "text_id").select(*texts.columns, tile)
 
 
 def _close_across_blocks(
     seats: DataFrame, members: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
-    """``tile``, which names two blocks, and each ``doc_id`` that has a close partner in it."""
-    seats = seats.select("bucket", "doc_id")
-    buckets = materialize_table(_unsettled_buckets(seats.join(members, "doc_id"), settings))
-    rows = seats.join(broadcast_if_small(buckets), "bucket").join(members, "doc_id")
+    """``tile``, which names two blocks, and each ``text_id`` that has a close partner in it."""
+    seats = seats.select("bucket", "text_id")
+    buckets = materialize_table(_unsettled_buckets(seats.join(members, "text_id"), settings))
+    rows = seats.join(broadcast_if_small(buckets), "bucket").join(members, "text_id")
 
     # Parts of the main family meet the other parts only; the other parts meet all.
-    in_main = (F.col("main_parts") > 0) & (F.col("family") == F.col("main_family"))
-    part = F.when(in_main, F.col("other_parts") + _part("main_parts")).otherwise(_part("other_parts"))
-    partners = F.col("other_parts") + F.when(in_main, 0).otherwise(F.col("main_parts"))
-    rows = rows.withColumns({"part": part, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
-    side = F.when(F.col("part") < F.col("partner"), _LEFT).when(
-        F.col("part") > F.col("partner"), _RIGHT
-    )
-    tiles = rows.select(
-        F.xxhash64("bucket", F.least("part", "partner"), F.greatest("part", "partner")).alias("tile"),
-        side.otherwise(_BOTH_SIDES).alias("side"),
-        *("doc_id", "family", "block", "signature"),
+    main_parts, other_parts = F.col("main_parts"), F.col("other_parts")
+    in_main = (main_parts > 0) & (F.col("family") == F.col("main_family"))
+    part = F.when(in_main, other_parts + _part(main_parts)).otherwise(_part(other_parts))
+    partners = F.sequence(F.lit(0), other_parts + F.when(in_main, 0).otherwise(main_parts) - 1)
+    partner = F.col("partner")
+    side = F.when(part < partner, _LEFT).when(part > partner, _RIGHT).otherwise(_BOTH_SIDES)
+    tile = F.xxhash64("bucket", F.least(part, partner), F.greatest(part, partner))
+    tiles = rows.withColumn("partner", F.explode(partners)).select(
+        tile.alias("tile"), side.alias("side"), "text_id", "family", "block", "signature"
     )
     join = partial(_join_signatures, max_distance=settings.compared_distance)
-    close = map_tiles(tiles, join, "tile bigint, doc_ids array<bigint>")
-    merged = F.array_distinct(F.flatten(F.collect_list("doc_ids"))).alias("doc_ids")
-    return close.groupBy("tile").agg(merged).select("tile", F.explode("doc_ids").alias("doc_id"))
+    close = map_tiles(tiles, join, "tile bigint, text_ids array<bigint>")
+    merged = F.array_distinct(F.flatten(F.collect_list("text_ids"))).alias("text_ids")
+    return close.groupBy("tile").agg(merged).select("tile", F.explode("text_ids").alias("text_id"))
 
 
 def _unsettled_buckets(seated: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -264,7 +297,7 @@ def _unsettled_buckets(seated: DataFrame, settings: MinHashSettings) -> DataFram
 def _join_signatures(rows: pa.Table, tiles: list[slice], max_distance: int) -> pa.RecordBatch:
     """Per pair of blocks, the documents that have a close partner of another family in it."""
     ids, families, blocks, sides = (
-        rows[name].to_numpy() for name in ("doc_id", "family", "block", "side")
+        rows[name].to_numpy() for name in ("text_id", "family", "block", "side")
     )
     signed = raw_bytes(rows["signature"].combine_chunks())[0].view(SYMBOL).reshape(len(rows), -1)
     wanted = [np.empty((2, 0), np.int64)]
@@ -280,10 +313,10 @@ def _join_signatures(rows: pa.Table, tiles: list[slice], max_distance: int) -> p
             other_blocks, starts = np.unique(blocks[others][by_block], return_index=True)
             block, row = np.nonzero(np.logical_or.reduceat(matrix[by_block], starts))
             wanted.append(np.stack([blocks[own[row]] ^ other_blocks[block], ids[own[row]]]))
-    found = pa.table(list(np.hstack(wanted)), ["tile", "doc_id"])
-    lists = found.group_by("tile", use_threads=False).aggregate([("doc_id", "distinct")])
-    columns = [lists[name].combine_chunks() for name in ("tile", "doc_id_distinct")]
-    return pa.record_batch(columns, ["tile", "doc_ids"])
+    found = pa.table(list(np.hstack(wanted)), ["tile", "text_id"])
+    lists = found.group_by("tile", use_threads=False).aggregate([("text_id", "distinct")])
+    columns = [lists[name].combine_chunks() for name in ("tile", "text_id_distinct")]
+    return pa.record_batch(columns, ["tile", "text_ids"])
 
 
 def _confirmed_links(tiles: DataFrame, settings: MinHashSettings) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.llm import queries
+from ebbwatch.llm import near_duplicates, queries
 from ebbwatch.llm.components import connected_components
 from ebbwatch.llm.near_duplicates import (
     MinHashSettings,
@@ -70,7 +70,7 @@ def test_signatures_within_the_guaranteed_distance_share_a_bucket(spark, errors)
         assert wrong.sum() == settings.guaranteed_distance
         rows.append((doc_id, (base + doc_id * wrong.astype("<u2")).tobytes()))
     buckets = defaultdict(set)
-    signed = small_table(spark, rows, "doc_id bigint, signature binary")
+    signed = small_table(spark, rows, "text_id bigint, signature binary")
     for doc_id, bucket in bucket_keys(signed, settings).collect():
         buckets[doc_id].add(bucket)
     assert {doc_id for doc_id, own in buckets.items() if own & buckets[0]} == set(range(50))
@@ -102,6 +102,25 @@ def test_groups_match_all_pairs_however_they_are_tiled(spark, settings, limits):
     assert rows_of(found) == by_all_pairs(rows)
 
 
+def test_a_huge_group_of_near_copies_costs_linear_work_in_bounded_tiles(spark, monkeypatch):
+    of_texts, of_signatures, run_tiles, rng = [], [], near_duplicates.map_tiles, random.Random(4)
+
+    def counted(tiles, *arguments):
+        sizes = of_texts if "text" in tiles.columns else of_signatures
+        sizes.extend(rows for _, rows in tiles.groupBy("tile").count().collect())
+        return run_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_tiles", counted)
+    original = words(100, 1)
+    # A third of the rows also share one id.
+    docs = documents(spark, [(max(at, 2000), edited(original, 1, rng)) for at in range(6000)])
+    found = find_near_duplicates(docs, MinHashSettings(block_rows=300))
+    assert rows_of(found, "component_id") == [(2000,)] * 6000
+    assert max(of_texts) < 2.5 * 300 and max(of_signatures, default=0) < 1.25 * 2048
+    # Comparing all pairs of the twenty blocks would move each text twenty times.
+    assert sum(of_texts) < 4 * 6000
+
+
 def test_odd_documents(spark):
     long = words(60_000, 4)
     rows = [*enumerate(ODD_TEXTS * 2), (30, "ONE"), (31, "one one"), (32, "\u00c9"), (33, "\u00e9")]
