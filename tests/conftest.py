@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from ebbwatch.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
@@ -20,6 +21,8 @@ UNREAD_EVENTS = (
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    if running := SparkSession.getActiveSession():
+        return running
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         "ebbwatch-tests",
