@@ -11,6 +11,7 @@ from that ring, starting at a seeded block and going round again as often as its
 import heapq
 import math
 import random
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -26,7 +27,7 @@ from ebbwatch.runtime import broadcast_if_small, collect_bounded, small_table
 Source = str | None
 
 MAX_SOURCES = 500_000
-ROWS_PER_CELL = 20_000
+ROWS_PER_CELL, MAX_CELLS = 20_000, 400_000
 _SOURCE_PLANS = (
     "name string, source_size bigint, target double, ring_start bigint, "
     "shard_edges array<bigint>, cells bigint, first_cell bigint"
@@ -158,9 +159,9 @@ def mix(
         _tokens(size).alias("tokens"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity, size), 1).alias("draw"),
     )
-    sources = _source_plans(docs, plan, seed)
+    sources, cells = _source_plans(docs, plan, seed)
     rows = rows.join(sources, F.col("source").eqNullSafe(F.col("name")), "left")
-    placed = _place_on_rings(rows).withColumn("pieces", _pieces(plan.max_repeats))
+    placed = _place_on_rings(rows, cells).withColumn("pieces", _pieces(plan.max_repeats))
 
     taken = F.aggregate("pieces.n_tokens", F.lit(0).cast("bigint"), lambda total, n: total + n)
     copies = F.coalesce(F.round(F.try_divide(taken, "tokens")).cast("int"), F.lit(0))
@@ -175,10 +176,11 @@ def repeat_documents(mixed: DataFrame) -> DataFrame:
     return mixed.select(F.inline(F.array_repeat(F.struct("*"), F.col("copies"))))
 
 
-def _source_plans(docs: DataFrame, plan: MixPlan, seed: int) -> DataFrame:
-    """One row per source. A ring is cut into cells of similar rows, so a large one has many."""
+def _source_plans(docs: DataFrame, plan: MixPlan, seed: int) -> tuple[DataFrame, int]:
+    """One row per source, and the number of cells of similar rows into which the rings are cut."""
     all_rows = sum(supply.rows for supply in plan.supplies.values())
-    cell_rows = max(1, min(ROWS_PER_CELL, all_rows // (16 * shuffle_partitions(docs))))
+    wanted = max(all_rows // ROWS_PER_CELL, 16 * shuffle_partitions(docs))
+    cell_rows = max(1, all_rows / min(wanted, MAX_CELLS))
     rows, first_cell = [], 0
     for source, supply in plan.supplies.items():
         blocks = max(1, supply.tokens // plan.block_tokens)
@@ -191,25 +193,28 @@ def _source_plans(docs: DataFrame, plan: MixPlan, seed: int) -> DataFrame:
         target = plan.targets[source]
         rows.append((source, supply.tokens, target, ring_start, edges, cells, first_cell))
         first_cell += cells
-    entries = sum(map(len, plan.quotas.values()))
-    return broadcast_if_small(small_table(docs.sparkSession, rows, _SOURCE_PLANS), entries)
+    plans = small_table(docs.sparkSession, rows, _SOURCE_PLANS)
+    return broadcast_if_small(plans, sum(map(len, plan.quotas.values()))), first_cell
 
 
-def _place_on_rings(rows: DataFrame) -> DataFrame:
+def _place_on_rings(rows: DataFrame, cells: int) -> DataFrame:
     """Add ``position``: the tokens of the source's rows that come earlier in the seeded order."""
     # Cells are intervals of the draw, so their number does not affect the order.
     cell = F.col("first_cell") + F.shiftright(F.shiftright("draw", 32) * F.col("cells"), 31)
     outside_plan = -1 - F.col("draw") % (16 * shuffle_partitions(rows))
     rows = rows.withColumn("cell", F.coalesce(cell, outside_plan))
 
-    def tokens_before(group: str, order: str) -> Column:
-        so_far = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("tokens").over(so_far) - F.col("tokens")
-
-    cells = rows.groupBy("first_cell", "cell").agg(F.sum("tokens").alias("tokens"))
-    cells = cells.select("cell", tokens_before("first_cell", "cell").alias("cell_start"))
-    rows = rows.withColumn("in_cell", tokens_before("cell", "draw")).join(cells, "cell")
-    return rows.withColumn("position", F.col("cell_start") + F.col("in_cell"))
+    sizes = rows.dropna(subset="first_cell").groupBy("cell", "first_cell").agg(F.sum("tokens"))
+    starts, filled = [], Counter()
+    for number, ring, tokens in sorted(collect_bounded(sizes, cells, "ring cells")):
+        starts.append((number, filled[ring]))
+        filled[ring] += tokens
+    offsets = small_table(rows.sparkSession, starts, "cell bigint, cell_start bigint")
+
+    so_far = Window.partitionBy("cell").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    position = F.col("cell_start") + F.sum("tokens").over(so_far) - F.col("tokens")
+    placed = rows.join(broadcast_if_small(offsets, cells), "cell", "left")
+    return placed.withColumn("position", position)
 
 
 def _pieces(max_repeats: int) -> Column:
