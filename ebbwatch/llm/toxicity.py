@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.lexicon import gather_evidence
 from ebbwatch.llm.tasks import column_function
 from ebbwatch.llm.toxicity_features import FEATURES, dense_features
-from ebbwatch.runtime import broadcast_if_small, materialize_table, small_table
+from ebbwatch.runtime import broadcast_if_small, collect_bounded, materialize_table, small_table
 
 FOLDS = 4
 THRESHOLD = 0.7
@@ -128,11 +128,13 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySetti
     texts = texts.join(broadcast_if_small(materialize_table(drawn)), "doc_id")
     texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    files = min(docs.sparkSession.sparkContext.defaultParallelism, _MAX_SAMPLE_FILES)
+    texts = materialize_table(texts.withColumn("digest", F.xxhash64("text")).repartition(files))
 
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("text"))) - 1
-    numbered = texts.withColumns({"number": 2 * rank + F.col("toxic"), "fold": rank % FOLDS})
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return materialize_table(numbered.repartition(min(cores, _MAX_SAMPLE_FILES)))
+    keys = collect_bounded(texts.select("toxic", "digest"), settings.max_labelled_rows, "labels")
+    dealt = [(*key, at, at % FOLDS) for at, key in enumerate(sorted(keys, reverse=True))]
+    folds = small_table(docs.sparkSession, dealt, "toxic int, digest bigint, number int, fold int")
+    return texts.join(broadcast_if_small(folds, len(dealt)), ["toxic", "digest"])
 
 
 def _features(spark: SparkSession, lexicon: Mapping[str, float]) -> Column:
