@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.tasks import LARGE_ROW_OPTIONS, map_batches, map_groups
 from ebbwatch.llm.vantage_tree import Nearest, VantageTree
-from ebbwatch.llm.vectors import Vectors, as_matrix, hash_sample, usable_vector
+from ebbwatch.llm.vectors import Vectors, as_matrix, hash_sample, usable_rows
 from ebbwatch.runtime import collect_bounded, materialize_table, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -50,13 +50,14 @@ class VantageIndex:
         """
         if factor < 1 or k < 1:
             raise ValueError("the pruning factor and the number of neighbours must be at least 1")
-        return self._ranked(materialize_table(_usable_rows(queries)), k, [factor]).drop("factor")
+        asking = materialize_table(_rows_with_width(queries))
+        return self._ranked(asking, k, [factor]).drop("factor")
 
     def measure_recall(
         self, queries: DataFrame, k: int, factors: Sequence[float] = FACTORS, sample_rows: int = 256
     ) -> dict[float, float]:
         """For each factor, the share of brute force's neighbours found for sampled queries."""
-        sample = materialize_table(hash_sample(_usable_rows(queries), sample_rows, seed=0))
+        sample = materialize_table(hash_sample(_rows_with_width(queries), sample_rows, seed=0))
         found = {factor: set() for factor in (_BRUTE_FORCE, *factors)}
         ranked = self._ranked(sample, k, list(found))
         for row in collect_bounded(ranked, len(found) * sample_rows * k, "sampled neighbours"):
@@ -88,13 +89,13 @@ def build_index(
     embeddings: DataFrame, shard_rows: int = 8192, leaf_rows: int = 128, seed: int = 0
 ) -> VantageIndex:
     """Index every usable row of a table with ``vec_id`` and ``embedding``."""
-    spark, rows = embeddings.sparkSession, materialize_table(_usable_rows(embeddings))
-    shards = max(1, math.ceil(rows.count() / shard_rows))
+    spark, rows = embeddings.sparkSession, _rows_with_width(embeddings)
+    shards = max(1, math.ceil(embeddings.count() / shard_rows))
 
     def build_tree(shard: pa.Table) -> pa.Table:
         ids, matrix = shard["vec_id"].to_numpy(), as_matrix(shard["vector"])
         tree = VantageTree.build(ids, matrix, leaf_rows, seed)
-        arrays = tree._replace(vectors=tree.vectors.values)._asdict()
+        arrays = tree._replace(vectors=tree.vectors.given)._asdict()
         packed = {name: [array.tobytes()] for name, array in arrays.items()}
         return pa.table({"width": shard["width"][:1], "shard": shard["shard"][:1], **packed})
 
@@ -105,22 +106,24 @@ def build_index(
     return VantageIndex(spark.read.schema(_TREES).parquet(path), shards)
 
 
-def _usable_rows(embeddings: DataFrame) -> DataFrame:
-    vec_id = F.col("vec_id").cast("bigint").alias("vec_id")
-    rows = embeddings.select(vec_id, usable_vector("embedding").alias("vector")).dropna()
-    single = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    return single.withColumn("width", F.size("vector"))
+def _rows_with_width(embeddings: DataFrame) -> DataFrame:
+    return usable_rows(embeddings).withColumn("width", F.size("vector"))
+
+
+def _unpack_tree(stored: pa.StructScalar) -> VantageTree:
+    """The tree in a row of the index, whose vectors have the precision that they came in."""
+    ids, width = np.frombuffer(stored["ids"].as_py(), np.int64), stored["width"].as_py()
+    packed = stored["vectors"].as_py()
+    matrix = np.frombuffer(packed, f"f{len(packed) // (len(ids) * width)}").reshape(-1, width)
+    vantages, radii = (np.frombuffer(stored[name].as_py()) for name in ("vantages", "radii"))
+    return VantageTree(ids, Vectors(matrix), vantages.reshape(-1, width), radii)
 
 
 def _search_trees(
     batches: Iterable[pa.RecordBatch], k: int, factors: Sequence[float]
 ) -> Iterator[pa.RecordBatch]:
     for meeting in (row for batch in batches for row in batch.to_struct_array()):
-        vectors, vantages, radii = (
-            np.frombuffer(meeting[name].as_py()) for name in ("vectors", "vantages", "radii")
-        )
-        ids, shape = np.frombuffer(meeting["ids"].as_py(), np.int64), (-1, meeting["width"].as_py())
-        tree = VantageTree(ids, Vectors(vectors.reshape(shape)), vantages.reshape(shape), radii)
+        tree = _unpack_tree(meeting)
         query_ids, queries = meeting["queries"].values.flatten()
         for factor in factors:
             nearest = Nearest(query_ids.to_numpy(), Vectors(as_matrix(queries)), k)

@@ -5,16 +5,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.runtime import broadcast_if_small, materialize_table
 
-def usable_vector(embedding: Column | str) -> Column:
-    """The vector in double precision; null if it is zero or has a null or non-finite component."""
-    vector = (F.col(embedding) if isinstance(embedding, str) else embedding).cast("array<double>")
+
+def usable_vector(embedding: str, layout: str = "array<double>") -> Column:
+    """The vector as ``layout``; null if it is zero or has a null or non-finite component."""
+    vector = F.col(embedding).cast(layout)
     # NaN counts as the largest double, so it fails this test as the infinities do.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     complete = F.sort_array(vector).getItem(0).isNotNull()
     return F.when((largest > 0) & (largest < float("inf")), F.when(complete, vector))
 
 
+def usable_rows(embeddings: DataFrame, *required: str) -> DataFrame:
+    """``vec_id``, the ``required`` columns and a usable ``vector``, where none of them is null.
+
+    Of rows that share an id, the least stays. To find them only ids are shuffled, and then the
+    rows of those that repeat. Vectors in single precision stay so until a task computes with them.
+    """
+    [(_, stored_as)] = embeddings.select("embedding").dtypes
+    layout = stored_as if stored_as == "array<float>" else "array<double>"
+    vec_id = F.col("vec_id").cast("bigint").alias("vec_id")
+    vector = usable_vector("embedding", layout).alias("vector")
+    rows = embeddings.select(vec_id, *required, vector).dropna()
+
+    uses = embeddings.select(vec_id).dropna().groupBy("vec_id").count()
+    repeated = materialize_table(uses.where("count > 1").select("vec_id"))
+    if not (repeats := repeated.count()):
+        return rows
+    repeated = broadcast_if_small(repeated, repeats)
+    rivals = rows.join(repeated, "vec_id", "left_semi").groupBy("vec_id")
+    least = rivals.agg(F.min(F.struct(*required, "vector")).alias("least"))
+    return rows.join(repeated, "vec_id", "left_anti").union(least.select("vec_id", "least.*"))
+
+
 def hash_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of ``vec_id`` and so the same in every run."""
     return rows.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(size)
@@ -27,9 +51,13 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 class Vectors:
-    """Rows with their lengths. Scaling by powers of two avoids overflow and changes no cosine."""
+    """Rows in double precision, with their lengths.
+
+    Scaling them by powers of two avoids overflow and changes no cosine.
+    """
 
-    def __init__(self, matrix: np.ndarray):
+    def __init__(self, given: np.ndarray):
+        self.given, matrix = given, given.astype(np.float64, copy=False)
         self.values = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
         self.lengths = np.sqrt(np.einsum("nd,nd->n", self.values, self.values))
 

@@ -64,6 +64,16 @@ def test_odd_vectors_take_no_part(spark):
     assert_same_rows(neighbours.build_index(table).search(table, 5).collect(), expected)
 
 
+def test_single_precision_is_stored_as_it_is_and_scored_in_double(spark):
+    rng = np.random.default_rng(2)
+    matrix = (rng.normal(size=(120, 6)) * 10.0 ** rng.integers(-36, 37, (120, 1))).astype("f4")
+    rows = list(enumerate(matrix.tolist()))
+    table = small_table(spark, rows, "vec_id bigint, embedding array<float>")
+    index = neighbours.build_index(table, shard_rows=50, leaf_rows=8)
+    assert index.trees.agg(F.sum(F.octet_length("vectors"))).first()[0] == matrix.nbytes
+    assert_same_rows(index.search(table, 5).collect(), by_brute_force(rows, range(120), 5), 1e-14)
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     table = embeddings(spark, [])
     index = neighbours.build_index(table)
