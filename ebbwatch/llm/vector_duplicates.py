@@ -26,7 +26,7 @@ from ebbwatch.llm import flat_graph
 from ebbwatch.llm.clusters import Clusters, codebook_sizes
 from ebbwatch.llm.components import connected_components, with_root
 from ebbwatch.llm.tasks import column_function, map_batches, map_groups
-from ebbwatch.llm.vectors import Vectors, as_matrix, chord, hash_sample, usable_vector
+from ebbwatch.llm.vectors import Vectors, as_matrix, chord, hash_sample, usable_rows
 from ebbwatch.runtime import broadcast_if_small, materialize_table
 
 log = logging.getLogger(__name__)
@@ -75,9 +75,7 @@ def find_vector_duplicates(
     """
     settings = settings or GraphSettings()
     vec_id = F.col("vec_id").cast("bigint").alias("vec_id")
-    rows = embeddings.select(vec_id, "label", usable_vector("embedding").alias("vector")).dropna()
-    rows = rows.groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("least"))
-    rows = rows.select("vec_id", "least.*")
+    rows = usable_rows(embeddings, "label")
     nodes = rows.groupBy("label", "vector").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
     )

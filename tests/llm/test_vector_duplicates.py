@@ -103,6 +103,17 @@ def test_odd_vectors_link_with_nothing(spark):
     assert rows_of(find_vector_duplicates(table), *RESULT) == in_order(alone + linked)
 
 
+def test_single_precision_pairs_at_the_threshold_are_judged_in_double(spark):
+    starts = np.random.default_rng(3).uniform(0, 6, 60)
+    angles = np.column_stack([starts, starts + math.acos(0.98)]).ravel()
+    matrix = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
+    rows = [(at, vector, at // 2) for at, vector in enumerate(matrix.tolist())]
+    table = small_table(spark, rows, "vec_id bigint, embedding array<float>, label int")
+    expected = by_all_pairs(rows)
+    assert {row[1] for row in expected} == {0, 1}
+    assert rows_of(find_vector_duplicates(table), *RESULT) == expected
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_vector_duplicates(embeddings(spark, [])).collect() == []
 
