@@ -58,6 +58,11 @@ def exact_p_value(statistic: Column, n: Column, m: Column) -> Column:
     return exact_ks(statistic, n, m)
 
 
+def are_small(n: Column, m: Column) -> Column:
+    """Whether the ``auto`` method gives samples of these sizes an exact p-value."""
+    return F.greatest(n, m) <= MAX_EXACT_SIZE
+
+
 def ks_p_value(statistic: Column, n: Column, m: Column, method: str = "auto") -> Column:
     """The p-value by ``exact``, ``asymp`` or ``auto``: exact while both samples are small."""
     if method == "exact":
@@ -66,5 +71,5 @@ def ks_p_value(statistic: Column, n: Column, m: Column, method: str = "auto") ->
         return asymptotic_p_value(statistic, n, m)
     if method != "auto":
         raise ValueError(f"unknown method {method!r}; use 'auto', 'exact' or 'asymp'")
-    if_small = F.when(F.greatest(n, m) <= MAX_EXACT_SIZE, statistic)
+    if_small = F.when(are_small(n, m), statistic)
     return F.coalesce(exact_p_value(if_small, n, m), asymptotic_p_value(statistic, n, m))

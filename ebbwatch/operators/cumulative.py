@@ -9,9 +9,11 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.numeric import finite
+
 ROWS_PER_RANGE = 20_000
 MAX_RANGES = 20_000
 SAMPLES_PER_RANGE = 50
@@ -29,13 +31,16 @@ def _balanced_cuts(stored: DataFrame, order: str) -> list[float]:
 
 
 def running_totals(
-    stored: DataFrame, by: Sequence[str], order: str, counts: Sequence[str]
+    stored: DataFrame, by: Sequence[str], order: str, counts: Sequence[str], **per_group: Column
 ) -> DataFrame:
     """For each column in ``counts``, add ``<name>_through`` and ``<name>_total``.
 
     The first sums a group's rows up to and including this one, in ascending ``order``; the second
     sums the whole group. ``stored`` is read several times and has one row per group and number in
     ``order``. Neither ``by`` nor ``order`` may be null or NaN.
+
+    ``per_group`` adds columns that describe a whole group, at no further read. They may use the
+    totals, and ``least`` and ``greatest``, the group's finite extremes in ``order``.
     """
     splits = [-math.inf, *_balanced_cuts(stored, order), math.inf]
     ranged = Bucketizer(splits=splits, inputCol=order, outputCol="value_range").transform(stored)
@@ -44,12 +49,19 @@ def running_totals(
 
     group = Window.partitionBy(*by)
     earlier = group.orderBy("value_range").rowsBetween(Window.unboundedPreceding, -1)
-    cell_sums = ranged.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in counts))
+    cell_sums = ranged.groupBy(*cell).agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.min(finite(F.col(order))).alias("least"),
+        F.max(finite(F.col(order))).alias("greatest"),
+    )
     offsets = cell_sums.select(
         *cell,
         *(F.sum(name).over(earlier).alias(f"{name}_before") for name in counts),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in counts),
-    ).fillna(0)
+        F.min("least").over(group).alias("least"),
+        F.max("greatest").over(group).alias("greatest"),
+    ).fillna(0, [f"{name}_{part}" for name in counts for part in ("before", "total")])
+    offsets = offsets.withColumns(per_group).drop("least", "greatest")
 
     within_cell = Window.partitionBy(*cell).orderBy(order)
     so_far = within_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)

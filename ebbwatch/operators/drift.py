@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.bins import bin_edge, bin_number, sturges_rule
-from ebbwatch.functions.kolmogorov import ks_p_value
+from ebbwatch.functions.kolmogorov import are_small, ks_p_value
 from ebbwatch.functions.numeric import round_even, total
 from ebbwatch.operators.cumulative import running_totals
 from ebbwatch.operators.long_form import feature_values, group_by_value, named, with_blank_row
 from ebbwatch.runtime import broadcast_if_small, materialize, materialize_table
 
 SIDES = ("baseline", "current")
+SIZES = tuple(f"n_{side}" for side in SIDES)
 SIGNIFICANCE = 0.05
 
 # An empty bin gets this share, unless the side has a real share that is no larger. It then gets
@@ -145,20 +146,44 @@ def kl_divergence(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _bin_summary(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per filled bin, both sides' sizes and the widest ``gap`` of their distribution functions.
+
+    This small stored table serves both KL and the test. A feature with an empty side has one row,
+    whose ``bins`` are null.
+    """
+    keys, totals = [*by, "feature"], [F.col(f"{size}_total") for size in SIZES]
+    bins = sturges_rule(F.col("least"), F.col("greatest"), totals[0] + totals[1])
+    ordered = counts.fillna(float("-inf"), ["value"])
+    summed = running_totals(ordered, keys, "value", SIZES, bins=F.when(F.least(*totals) > 0, bins))
+    shares = [F.try_divide(f"{size}_through", f"{size}_total") for size in SIZES]
+    number = bin_number(F.col("bins"), F.col("value")).alias("bin")
+    return materialize(
+        summed.groupBy(*keys, "bins", number).agg(
+            *(total(size).alias(size) for size in SIZES),
+            F.max(F.abs(shares[0] - shares[1])).alias("gap"),
+        )
+    )
+
+
+def _ks_tests(summary: DataFrame, by: Sequence[str], method: str) -> DataFrame:
+    sizes = [F.col(size) for size in SIZES]
+    tests = summary.groupBy(*by, "feature").agg(
+        *(total(size).alias(size) for size in SIZES), F.max("gap").alias("ks_statistic")
+    )
+    # Only exact p-values need a Python worker.
+    if method == "auto" and tests.where(are_small(*sizes)).isEmpty():
+        method = "asymp"
+    p_value = ks_p_value(F.col("ks_statistic"), *sizes, method)
+    return tests.withColumn("p_value", round_even(p_value, 4))
+
+
 def ks_two_sample(counts: DataFrame, by: Sequence[str] = (), method: str = "auto") -> DataFrame:
     """Sample sizes, the Kolmogorov-Smirnov statistic and its p-value to 4 places.
 
     The last two are null if a side is empty. For ``method``, see :func:`ks_p_value`.
     """
-    keys, sizes = [*by, "feature"], [f"n_{side}" for side in SIDES]
-    cumulative = running_totals(counts.fillna(float("-inf"), ["value"]), keys, "value", sizes)
-    shares = [F.try_divide(f"{size}_through", f"{size}_total") for size in sizes]
-    tests = cumulative.groupBy(*keys).agg(
-        *(total(size).alias(size) for size in sizes),
-        F.max(F.abs(shares[0] - shares[1])).alias("ks_statistic"),
-    )
-    p_value = ks_p_value(F.col("ks_statistic"), *map(F.col, sizes), method)
-    return tests.withColumn("p_value", round_even(p_value, 4))
+    return _ks_tests(_bin_summary(counts, by), by, method)
 
 
 def drift_report(
@@ -167,9 +192,12 @@ def drift_report(
     """KL, the test and a verdict per feature. The rounded p-value alone decides the verdict."""
     keys, p_value = [*by, "feature"], F.col("p_value")
     verdict = F.when(p_value < alpha, "DETECTED").when(p_value >= alpha, "NOT_DETECTED")
+    summary = _bin_summary(counts, by)
+    names = {f"n_{side}": f"{side}_count" for side in SIDES}
+    histogram = with_every_bin(summary, by, SIZES).withColumnsRenamed(names)
     return (
-        ks_two_sample(counts, by, method)
-        .join(kl_divergence(paired_histogram(counts, by), by), keys, "left")
+        _ks_tests(summary, by, method)
+        .join(kl_divergence(histogram, by), keys, "left")
         .select(*keys, "n_baseline", "n_current", "kl", "ks_statistic", p_value)
         .withColumn("drift", verdict)
     )

@@ -179,3 +179,14 @@ def test_only_small_tables_are_broadcast_or_collected(spark, many_tasks):
     assert "Broadcast" not in plan_of(small.join(runtime.broadcast_if_small(large), "id"))
     with pytest.raises(ValueError, match="at most 4 rows of ids"):
         runtime.collect_bounded(small, 4, "ids")
+
+
+def test_both_drift_measures_share_their_reads_and_large_samples_need_no_python(spark, new_events):
+    baseline = spark.range(ROWS).select((F.col("id") / 7).alias("x"))
+    counts = drift.value_counts(baseline, baseline.where("x >= 1000"), ["x"])
+    earlier = len(new_events())
+    [report] = drift.drift_report(counts).collect()
+    events = new_events()[earlier:]
+    assert (report.ks_statistic, report.drift) == (pytest.approx(7000 / ROWS), "DETECTED")
+    assert ROWS <= sum(per_task(events, "Input", "Records Read")) < 4.5 * ROWS
+    assert not any("ArrowEvalPython" in event for event in events)
