@@ -22,16 +22,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.tasks import shuffle_partitions
-from ebbwatch.runtime import broadcast_if_small, collect_bounded, small_table
+from ebbwatch.runtime import broadcast_if_small, collect_bounded, materialize_table, small_table
 
 Source = str | None
 
 MAX_SOURCES = 500_000
 ROWS_PER_CELL, MAX_CELLS = 20_000, 400_000
+# Only repeated draws can fill a cell with this many times its planned rows.
+CROWDING = 4
 _SOURCE_PLANS = (
     "name string, source_size bigint, target double, ring_start bigint, "
     "shard_edges array<bigint>, cells bigint, first_cell bigint"
 )
+_CELL_STARTS = "cell bigint, cell_start bigint, crowded boolean"
 
 
 class Supply(NamedTuple):
@@ -150,8 +153,9 @@ def mix(
     - ``copies``: ``taken`` in whole documents. At most two documents of a source need rounding.
 
     The choice depends only on the seed, the sizes and the ``identity`` columns, which may be null.
-    Rows that are equal in those are neighbours on the ring, and each counts. Null is a source like
-    any other. Rows of null, zero or negative size, or of a source outside the plan, give nothing.
+    Rows that are equal in those are neighbours on the ring, and each counts; very many of them are
+    shared among tasks, at the cost of a third reading. Null is a source like any other. Rows of
+    null, zero or negative size, or of a source outside the plan, give nothing.
     """
     rows = docs.select(
         F.struct("*").alias("row"),
@@ -201,20 +205,42 @@ def _place_on_rings(rows: DataFrame, cells: int) -> DataFrame:
     """Add ``position``: the tokens of the source's rows that come earlier in the seeded order."""
     # Cells are intervals of the draw, so their number does not affect the order.
     cell = F.col("first_cell") + F.shiftright(F.shiftright("draw", 32) * F.col("cells"), 31)
-    outside_plan = -1 - F.col("draw") % (16 * shuffle_partitions(rows))
-    rows = rows.withColumn("cell", F.coalesce(cell, outside_plan))
+    outside_plan = 16 * shuffle_partitions(rows)
+    rows = rows.withColumn("cell", F.coalesce(cell, -1 - F.col("draw") % outside_plan))
 
-    sizes = rows.dropna(subset="first_cell").groupBy("cell", "first_cell").agg(F.sum("tokens"))
+    totals = rows.groupBy("cell", "first_cell").agg(F.sum("tokens"), F.count("*").alias("n_rows"))
+    sizes = sorted(collect_bounded(totals, cells + outside_plan, "ring cells"))
+    room = CROWDING * max(ROWS_PER_CELL, sum(size.n_rows for size in sizes) // MAX_CELLS)
     starts, filled = [], Counter()
-    for number, ring, tokens in sorted(collect_bounded(sizes, cells, "ring cells")):
-        starts.append((number, filled[ring]))
+    for number, ring, tokens, n_rows in sizes:
+        starts.append((number, None if ring is None else filled[ring], n_rows > room))
         filled[ring] += tokens
-    offsets = small_table(rows.sparkSession, starts, "cell bigint, cell_start bigint")
+    offsets = small_table(rows.sparkSession, starts, _CELL_STARTS)
+    rows = rows.join(broadcast_if_small(offsets, len(starts)), "cell", "left")
 
-    so_far = Window.partitionBy("cell").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    position = F.col("cell_start") + F.sum("tokens").over(so_far) - F.col("tokens")
-    placed = rows.join(broadcast_if_small(offsets, cells), "cell", "left")
-    return placed.withColumn("position", position)
+    position = F.col("cell_start") + _tokens_before(["cell"], ["draw"])
+    if all(size.n_rows <= room for size in sizes):
+        return rows.withColumn("position", position)
+    placed = rows.where("NOT crowded").withColumn("position", position)
+    return placed.unionByName(_place_in_crowded_cells(rows.where("crowded")))
+
+
+def _place_in_crowded_cells(rows: DataFrame) -> DataFrame:
+    """The same positions, with a cell's task seeing only the total of each run of equal draws.
+
+    A run ends with its input partition. The rows are stored so that a retry finds the same runs.
+    """
+    run = ["cell", "draw", "part"]
+    rows = materialize_table(rows.withColumn("part", F.spark_partition_id()))
+    totals = rows.groupBy(*run).agg(F.sum("tokens").alias("tokens"))
+    starts = totals.select(*run, _tokens_before(["cell"], ["draw", "part"]).alias("run_start"))
+    position = F.col("cell_start") + F.col("run_start") + _tokens_before(run, ["tokens"])
+    return rows.join(starts, run).withColumn("position", position).drop("part", "run_start")
+
+
+def _tokens_before(group: Sequence[str], order: Sequence[str]) -> Column:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("tokens").over(so_far) - F.col("tokens")
 
 
 def _pieces(max_repeats: int) -> Column:

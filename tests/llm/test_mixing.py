@@ -101,3 +101,28 @@ def test_the_sample_mix_follows_the_repeating_weights(spark, sample_dir):
         assert {row.source_size for row in rows} == {sum(row.size for row in rows)}
         assert rows[0].target == pytest.approx(total * weights[source] / sum(weights.values()))
         assert abs(sum(row.taken for row in rows) - rows[0].target) <= 64
+
+
+def test_an_id_with_a_third_of_the_rows_is_split_without_changing_the_mix(spark, monkeypatch):
+    docs = spark.range(0, 1200, numPartitions=6).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 4 > 0 THEN id END AS doc_id",
+        "CASE WHEN id % 3 < 2 THEN 'web' WHEN id % 4 > 0 THEN 'books' ELSE 'other' END AS source",
+        "IF(id % 3 = 0 OR id % 4 = 0, 10, id % 41) AS size",
+        "'clash' AS part",
+    )
+    supplies = mixing.measure_sources(docs.where("source <> 'other'"))
+    plan = mixing.plan_mix(supplies, {"web": 1, "books": 1})
+    whole = mixing.mix(docs, plan).collect()
+
+    stored, store = [], mixing.materialize_table
+
+    def store_and_keep(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(mixing, "materialize_table", store_and_keep)
+    monkeypatch.setattr(mixing, "ROWS_PER_CELL", 20)
+    assert sorted(map(str, mixing.mix(docs, plan).collect())) == sorted(map(str, whole))
+    [crowded] = stored
+    runs = crowded.where("row.doc_id = 7 AND tokens = 10").groupBy("part").count().collect()
+    assert len(runs) == 6 and max(run["count"] for run in runs) <= 67
