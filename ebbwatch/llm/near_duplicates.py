@@ -132,7 +132,7 @@ def find_near_duplicates(docs: DataFrame, settings: MinHashSettings | None = Non
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings | None = None) -> DataFrame:
     """The rows of ``docs``, with all columns, that :func:`find_near_duplicates` keeps.
 
-    Of rows that repeat both an id and its text, one stays.
+    Of rows that repeat both an id and its text, one stays: the least when written as JSON.
     """
     verdicts = find_near_duplicates(docs, settings).where("doc_id IS NOT NULL")
     by_id = verdicts.groupBy("doc_id", "kept").count()
@@ -145,7 +145,9 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings | None = Non
     single, repeated = having(unusual, "left_anti"), unusual.where("kept")
     if repeated.isEmpty():
         return single
-    return single.union(having(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    rivals = having(repeated, "left_semi").select(F.struct("*").alias("row"))
+    least = F.min_by("row", F.to_json("row")).alias("row")
+    return single.union(rivals.groupBy("row.doc_id", "row.text").agg(least).select("row.*"))
 
 
 def _sketch(docs: DataFrame, settings: MinHashSettings) -> DataFrame:

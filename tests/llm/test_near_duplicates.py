@@ -144,3 +144,11 @@ def test_the_sample_matches_all_pairs(spark, tiny_dir):
     expected = by_all_pairs(rows)
     assert not all(kept for *_, kept in expected)
     assert rows_of(queries.near_duplicate_documents(spark, tiny_dir)) == expected
+
+
+def test_the_row_that_stays_of_a_repeated_id_and_text_does_not_depend_on_their_order(spark):
+    rows = [(1, "one text", source) for source in "cab"]
+    rows += [(2, "another text", source) for source in "bca"]
+    docs = small_table(spark, rows, "doc_id bigint, text string, row string").coalesce(1)
+    kept = drop_near_duplicates(docs).collect()
+    assert sorted(kept) == [(1, "one text", "a"), (2, "another text", "a")]
