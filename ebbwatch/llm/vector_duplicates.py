@@ -5,8 +5,11 @@
    too large for one task is cut into parts by hash.
 3. A graph is built on every part, and each node's adjacency lists are united.
 4. The members of a shard search all its parts. What they find is verified in double precision and
-   reduced at once to link counts and a spanning forest, so pairs never become rows.
-5. Sampled nodes are compared with all others. If the search found too few of their links, it is
+   reduced at once to a spanning forest, so pairs never become rows.
+5. A pair is counted in the shard with the fewest parts that holds both nodes. That shard compares
+   them directly, so a link counts whichever shard found it. A whole shard does so for the nodes
+   that have a link anywhere, and a cut one for all, because walks into another part can go astray.
+6. Sampled nodes are compared with all others. If the search found too few of their links, it is
    repeated with more overlap and a wider beam.
 """
 
@@ -19,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm import flat_graph
@@ -33,6 +36,7 @@ log = logging.getLogger(__name__)
 
 ATTEMPTS = 3
 _RANGE_MARGIN = 1.5
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -104,7 +108,7 @@ def _audited_search(
     nodes: DataFrame, settings: GraphSettings
 ) -> tuple[DataFrame, DataFrame, float]:
     for _ in range(ATTEMPTS):
-        found = materialize_table(_search_shards(nodes, _seat_in_shards(nodes, settings), settings))
+        found = _search_shards(nodes, _seat_in_shards(nodes, settings), settings)
         degrees = materialize_table(found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")))
         recall = _audit_recall(nodes, degrees, settings)
         log.info("recall %.4f with %s", recall, settings)
@@ -123,7 +127,10 @@ def _by_width(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
 
 
 def _seat_in_shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
-    """A row per node and shard: ``cluster``, all its ``clusters``, its ``part`` and ``parts``."""
+    """A row per node and shard: ``cluster``, its ``part`` and ``parts``.
+
+    ``clusters`` lists all of the node's shards, ordered by their parts and then by number.
+    """
     largest = nodes.groupBy("realm").count().agg(F.max("count")).first()[0] or 0
     wanted = math.ceil(settings.overlap * largest / settings.shard_rows)
     sizes = codebook_sizes(wanted if wanted > settings.overlap else 1, settings.max_centres)
@@ -145,15 +152,20 @@ def _seat_in_shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
 
     clusters = column_function(nodes.sparkSession, nearest_clusters, "array<bigint>")("vector")
     seats = nodes.select("vec_id", "realm", clusters.alias("clusters"))
-    seats = materialize_table(seats.withColumn("cluster", F.explode_outer("clusters")))
+    seats = seats.select("vec_id", "realm", F.explode_outer("clusters").alias("cluster"))
+    seats = materialize_table(seats)
     parts = F.ceil(F.count("*") / (2 * settings.shard_rows)).alias("parts")
     crowded = materialize_table(seats.groupBy("realm", "cluster").agg(parts).where("parts > 1"))
     seats = seats.join(broadcast_if_small(crowded), ["realm", "cluster"], "left").fillna(1, "parts")
-    return seats.withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("realm")
+    shards = F.collect_list(F.struct("parts", "cluster")).over(Window.partitionBy("vec_id"))
+    seats = seats.withColumns(
+        {"clusters": F.sort_array(shards)["cluster"], "part": F.pmod(F.xxhash64("vec_id"), "parts")}
+    )
+    return materialize_table(seats.drop("realm"))
 
 
 def _search_shards(nodes: DataFrame, seats: DataFrame, settings: GraphSettings) -> DataFrame:
-    """Per pair of parts and linked node: ``vec_id``, its ``n_links`` there and a ``root``."""
+    """Per pair of parts and linked node: ``vec_id``, the ``n_links`` counted and a ``root``."""
     members = nodes.drop("label").join(seats, "vec_id")
     build = partial(_build_part, settings=settings)
     layout = "vec_id bigint, neighbours array<bigint>"
@@ -168,7 +180,12 @@ def _search_shards(nodes: DataFrame, seats: DataFrame, settings: GraphSettings)
     )
     search = partial(_search_parts, settings=settings)
     layout = "vec_id bigint, n_links bigint, root bigint"
-    return map_groups(visits, ["realm", "cluster", "low", "high"], search, layout)
+    found = map_groups(visits, ["realm", "cluster", "low", "high"], search, layout)
+    found = materialize_table(found)
+
+    linked = members.where("parts = 1").join(found.select("vec_id"), "vec_id", "left_semi")
+    count = partial(_count_whole_shard, min_cosine=settings.min_cosine)
+    return found.union(materialize_table(map_groups(linked, ["realm", "cluster"], count, layout)))
 
 
 class _Part:
@@ -208,38 +225,72 @@ def _search_parts(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     reach = settings.beam_width, 1 - _RANGE_MARGIN**2 * (1 - settings.min_cosine) - 1e-5
     if rows["low"][0] == rows["high"][0]:
         found = flat_graph.range_search(left.units, left.edges(), None, *reach)
-        found = np.triu(found | found.T, 1)
+        found = found | found.T
     elif left is not right:
         found = flat_graph.range_search(right.units, right.edges(), left.units, *reach)
         found |= flat_graph.range_search(left.units, left.edges(), right.units, *reach).T
     else:
-        found = np.zeros((0, 0), bool)
+        return pa.table(dict.fromkeys(["vec_id", "n_links", "root"], left.ids[:0]))
+
+    is_cut = rows["parts"][0].as_py() > 1
+    counted = _counts_here(left, right) if is_cut else np.zeros_like(found)
+    return _reduce_links(left, right, found, counted, settings.min_cosine)
+
+
+def _count_whole_shard(linked_rows: pa.Table, min_cosine: float) -> pa.Table:
+    part = _Part(linked_rows)
+    counted = _counts_here(part, part)
+    return _reduce_links(part, part, np.zeros_like(counted), counted, min_cosine)
+
+
+def _counts_here(left: _Part, right: _Part) -> np.ndarray:
+    """A matrix that marks the pairs of which this is the first shared shard."""
+    own, theirs = as_matrix(left.rows["clusters"]), as_matrix(right.rows["clusters"])
+    is_earlier = np.cumsum(own == left.rows["cluster"][0].as_py(), axis=1) == 0
+    counts_here = np.ones((len(own), len(theirs)), bool)
+    for earlier in np.where(is_earlier, own, -1).T[:-1]:
+        for column in theirs.T:
+            counts_here &= earlier[:, None] != column
+    return counts_here
+
+
+def _reduce_links(
+    left: _Part, right: _Part, found: np.ndarray, counted: np.ndarray, min_cosine: float
+) -> pa.Table:
+    """Span the links among the ``found`` and the ``counted`` pairs, and add up the latter."""
+    parts, pairs = [left, right], found | counted
+    if left is right:
+        parts, pairs = [left], np.triu(pairs, 1)
+    one, other = _verified(left.vectors, right.vectors, pairs, min_cosine)
+    counts = counted[one, other]
 
-    one, other = _verified(left, right, found, rows["cluster"][0].as_py(), settings.min_cosine)
     ids = np.concatenate([part.ids for part in parts])
     copies = np.concatenate([part.rows["copies"].to_numpy() for part in parts])
     other += len(ids) - len(right.ids)
-    n_links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
+    n_links, linked = np.zeros(len(ids)), np.zeros(len(ids), bool)
+    for node, partner in ((one, other), (other, one)):
+        n_links += np.bincount(node, copies[partner] * counts, len(ids))
+        linked[node] = True
     columns = {"vec_id": ids, "n_links": n_links.astype(np.int64)}
-    return pa.table(columns | {"root": _least_linked(ids, one, other)}).filter(n_links > 0)
+    return pa.table(columns | {"root": _least_linked(ids, one, other)}).filter(linked)
 
 
 def _verified(
-    left: _Part, right: _Part, found: np.ndarray, cluster: int, min_cosine: float
+    left: Vectors, right: Vectors, pairs: np.ndarray, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The found pairs that are links and count here: in the first cluster that they share."""
-    one, other = np.nonzero(found)
-    own, theirs = as_matrix(left.rows["clusters"]), as_matrix(right.rows["clusters"])
-    counts_here = np.ones(len(one), bool)
-    for earlier in np.where(own < cluster, own, -1).T:
-        for column in theirs.T:
-            counts_here &= earlier[one] != column[other]
-    one, other = one[counts_here], other[counts_here]
-
-    linked = np.empty(len(one), bool)
-    for pairs in flat_graph.batches(len(one), left.units.shape[1]):
-        cosines = left.vectors.paired_cosines(one[pairs], right.vectors, other[pairs])
-        linked[pairs] = cosines >= min_cosine
+    """The rows and columns of the marked pairs that are links."""
+    rows, columns = np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
+    cosines = left.units()[rows] @ right.units()[columns].T
+    near = pairs[rows][:, columns] & (cosines >= min_cosine - _ROUNDING_MARGIN)
+    linked = (cosines >= min_cosine + _ROUNDING_MARGIN)[near]
+    one, other = np.nonzero(near)
+    one, other = rows[one], columns[other]
+
+    # A matrix product rounds differently by position, so close calls are judged pair by pair.
+    close = np.flatnonzero(~linked)
+    for some in flat_graph.batches(len(close), left.values.shape[1]):
+        at = close[some]
+        linked[at] = left.paired_cosines(one[at], right, other[at]) >= min_cosine
     return one[linked], other[linked]
 
 

@@ -1,6 +1,7 @@
 """Graph search for near-duplicate embeddings against a comparison of all pairs."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -31,6 +32,17 @@ def by_all_pairs(rows):
     return in_order((at, n, roots.get(at, at), roots.get(at, at) == at) for at, n in counted)
 
 
+def with_partners(rng, matrix):
+    """The rows, and for each of them a vector that is only just linked with it."""
+    units, noise = Vectors(matrix).units(), rng.normal(size=matrix.shape)
+    aside = Vectors(noise - units * (noise * units).sum(axis=1, keepdims=True)).units()
+    return np.vstack([units, 0.9801 * units + math.sqrt(1 - 0.9801**2) * aside])
+
+
+def under_one_label(*matrices):
+    return [(at, vector, 0) for at, vector in enumerate(np.vstack(matrices).tolist())]
+
+
 @pytest.fixture(scope="module")
 def planted():
     """Scattered vectors, pairs around the threshold, a chain, and a third in one cloud."""
@@ -82,6 +94,23 @@ def test_links_and_groups_match_all_pairs(spark, planted, shape):
     assert {row.audited_recall for row in rows} == {1.0}
 
 
+def test_threshold_pairs_beside_a_cloud_larger_than_a_part_match_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    centre = rng.normal(size=64)
+    cloud = centre + 0.16 * rng.normal(size=(4500, 64))
+    rows = under_one_label(cloud, with_partners(rng, centre + 0.3 * rng.normal(size=(300, 64))))
+    assert rows_of(find_vector_duplicates(embeddings(spark, rows)), *RESULT) == by_all_pairs(rows)
+
+
+def test_a_link_that_only_some_shards_find_is_grouped_and_counted_once(spark):
+    rng = np.random.default_rng(5)
+    rows = under_one_label(with_partners(rng, rng.normal(size=(600, 32))))
+    weak = GraphSettings(shard_rows=300, degree=3, beam_width=1, min_recall=0.0)
+    found = find_vector_duplicates(embeddings(spark, rows), weak).collect()
+    sizes = Counter(row.component_id for row in found)
+    assert {(row.n_links, sizes[row.component_id]) for row in found} == {(0, 1), (1, 2)}
+
+
 def test_the_audit_refuses_a_search_that_loses_links(spark, planted, monkeypatch):
     monkeypatch.setattr(vector_duplicates, "ATTEMPTS", 1)
     without_overlap = GraphSettings(overlap=1, shard_rows=30, min_recall=1.0)
