@@ -9,8 +9,8 @@
 5. A pair is counted in the shard with the fewest parts that holds both nodes. That shard compares
    them directly, so a link counts whichever shard found it. A whole shard does so for the nodes
    that have a link anywhere, and a cut one for all, because walks into another part can go astray.
-6. Sampled nodes are compared with all others. If the search found too few of their links, it is
-   repeated with more overlap and a wider beam.
+6. Sampled nodes are compared with all others, until enough of them have links. If the search found
+   too few of those, it is repeated with more overlap and a wider beam.
 """
 
 import logging
@@ -22,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm import flat_graph
@@ -37,14 +37,17 @@ log = logging.getLogger(__name__)
 ATTEMPTS = 3
 _RANGE_MARGIN = 1.5
 _ROUNDING_MARGIN = 1e-9
+_FEW_PARTNERS = 8
+_PROBES_AT_ONCE = 16_384
 
 
 @dataclass(frozen=True)
 class GraphSettings:
     """What counts as a link, and the shape of shards and graphs.
 
-    The clusters are fitted on at most ``max_centres * sample_rows_per_centre`` vectors, and the
-    audit checks the links of ``audit_sample_rows``. Every vector is indexed and searched for.
+    The clusters are fitted on at most ``max_centres * sample_rows_per_centre`` vectors. The audit
+    begins with about ``audit_sample_rows`` and draws more until ``audit_linked_rows`` of them have
+    one to eight partners, or none are left. Every vector is indexed and searched for.
     """
 
     min_cosine: float = 0.98
@@ -58,6 +61,7 @@ class GraphSettings:
     audit_sample_rows: int = 1024
     min_recall: float = 0.95
     seed: int = 0
+    audit_linked_rows: int = 100
 
     def __post_init__(self) -> None:
         if not 0 < self.min_cosine < 1:
@@ -71,7 +75,11 @@ def find_vector_duplicates(
 
     Rows are linked if they have the same ``label`` and the cosine of their ``embedding`` reaches
     ``min_cosine``. ``component_id`` is the smallest id that links reach, and a row is kept if that
-    is its own. ``audited_recall`` is the same in all rows.
+    is its own.
+
+    ``audited_recall`` is the same in all rows: the mean share of a sampled vector's links that were
+    found, over all linked ones or over those with few partners, whichever is lower. It is null if
+    no two distinct vectors are linked.
 
     A row links with nothing if its id or label is null, or its vector is null, zero or has a null
     or non-finite component. Vectors of different lengths are not linked. Rows that share an id
@@ -100,19 +108,19 @@ def find_vector_duplicates(
         (F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         "component_id",
         F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
 def _audited_search(
     nodes: DataFrame, settings: GraphSettings
-) -> tuple[DataFrame, DataFrame, float]:
+) -> tuple[DataFrame, DataFrame, float | None]:
     for _ in range(ATTEMPTS):
         found = _search_shards(nodes, _seat_in_shards(nodes, settings), settings)
         degrees = materialize_table(found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")))
         recall = _audit_recall(nodes, degrees, settings)
-        log.info("recall %.4f with %s", recall, settings)
-        if recall >= settings.min_recall:
+        log.info("recall %s with %s", recall, settings)
+        if recall is None or recall >= settings.min_recall:
             return found, degrees, recall
         wider = {name: 2 * getattr(settings, name) for name in ("overlap", "degree", "beam_width")}
         settings = replace(settings, **wider)
@@ -307,31 +315,63 @@ def _least_linked(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.nda
     return ordered[root[rank]]
 
 
-def _audit_recall(nodes: DataFrame, degrees: DataFrame, settings: GraphSettings) -> float:
-    """The share of the sampled nodes' links, as brute force counts them, that the search found."""
-    drawn = hash_sample(nodes, settings.audit_sample_rows, settings.seed + 1)
-    sample = drawn.join(degrees, "vec_id", "left").fillna(0, "n_links").drop("label").toArrow()
+def _audit_recall(nodes: DataFrame, degrees: DataFrame, settings: GraphSettings) -> float | None:
+    """The mean share of a sampled node's true links that were found; None if no node has any.
+
+    Nodes with few partners are also averaged apart, so that a large cloud cannot hide their losses.
+    """
+    total = nodes.count()
+    place = F.pmod(F.xxhash64(F.lit(settings.seed + 1), "vec_id"), F.lit(total))
+    probes, recalls = np.zeros(2), np.zeros(2)
+    first, end = 0, max(settings.audit_sample_rows, 1)
+    while first < total:
+        drawn = nodes.where((place >= first) & (place < end)).join(degrees, "vec_id", "left")
+        for has_few, count, summed in _sum_recalls(drawn, nodes, settings.min_cosine):
+            probes += count, count * has_few
+            recalls += summed, summed * has_few
+        if probes.min() >= settings.audit_linked_rows:
+            break
+        first, end = end, min(4 * end, end + _PROBES_AT_ONCE)
+    return min((recalls[probes > 0] / probes[probes > 0]).tolist(), default=None)
+
+
+def _sum_recalls(drawn: DataFrame, nodes: DataFrame, min_cosine: float) -> list[Row]:
+    """The number and summed recall of the linked probes, by whether they have few partners."""
+    sample = drawn.fillna(0, "n_links").drop("label").toArrow()
     shared = nodes.sparkSession.sparkContext.broadcast(sample)
 
     def count_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = _links_by_brute_force(shared.value, batch, settings.min_cosine)
-            yield pa.record_batch({"links": [links]})
+            yield from _links_by_brute_force(shared.value, batch, min_cosine)
 
-    true_links = map_batches(nodes, count_links, "links bigint").agg(F.sum("links")).first()[0]
-    return int(sample["n_links"].to_numpy().sum()) / true_links if true_links else 1.0
+    layout = "vec_id bigint, found bigint, links bigint, partners bigint"
+    probes = map_batches(nodes, count_links, layout).groupBy("vec_id")
+    probes = probes.agg(
+        (F.sum("partners") <= _FEW_PARTNERS).alias("has_few"),
+        (F.max("found") / F.sum("links")).alias("recall"),
+    )
+    sums = probes.groupBy("has_few").agg(F.count("*"), F.sum("recall")).collect()
+    shared.destroy()
+    return sums
 
 
-def _links_by_brute_force(sample: pa.Table, batch: pa.RecordBatch, min_cosine: float) -> int:
-    links, realms = 0, sample["realm"].unique()
+def _links_by_brute_force(
+    sample: pa.Table, batch: pa.RecordBatch, min_cosine: float
+) -> Iterator[pa.RecordBatch]:
+    """The probes that have ``partners`` in the batch; ``links`` counts their copies too."""
+    realms = sample["realm"].unique()
     sampled_in, member_of = (
         pc.index_in(rows["realm"], realms).fill_null(-1).to_numpy() for rows in (sample, batch)
     )
     for realm in np.unique(member_of[member_of >= 0]):
-        probes, others = sample.filter(sampled_in == realm), batch.filter(member_of == realm)
-        asking, vectors = Vectors(as_matrix(probes["vector"])), Vectors(as_matrix(others["vector"]))
-        for rows in flat_graph.batches(len(others), len(probes)):
-            linked = asking.cosines(slice(None), vectors, rows) >= min_cosine
-            linked &= probes["vec_id"].to_numpy()[:, None] != others["vec_id"].to_numpy()[rows]
-            links += int(linked.sum(axis=0) @ others["copies"].to_numpy()[rows])
-    return links
+        probes, members = sample.filter(sampled_in == realm), batch.filter(member_of == realm)
+        ids, asking = probes["vec_id"].to_numpy(), Vectors(as_matrix(probes["vector"]))
+        links, partners = np.zeros((2, len(ids)), np.int64)
+        for rows in flat_graph.batches(len(members), len(ids)):
+            others = members[rows]
+            pairs = ids[:, None] != others["vec_id"].to_numpy()
+            one, other = _verified(asking, Vectors(as_matrix(others["vector"])), pairs, min_cosine)
+            np.add.at(links, one, others["copies"].to_numpy()[other])
+            np.add.at(partners, one, 1)
+        columns = {"vec_id": ids, "found": probes["n_links"].to_numpy(), "links": links}
+        yield pa.record_batch(columns | {"partners": partners}).filter(partners > 0)

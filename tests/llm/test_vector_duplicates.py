@@ -43,6 +43,14 @@ def under_one_label(*matrices):
     return [(at, vector, 0) for at, vector in enumerate(np.vstack(matrices).tolist())]
 
 
+def audited(spark, rows, links_found, **shape):
+    """The recall that the audit gives a search that found so many links for each id."""
+    nodes = small_table(spark, rows, "vec_id bigint, vector array<double>, label int")
+    nodes = nodes.withColumns({"copies": F.lit(1), "realm": F.lit("all")})
+    degrees = small_table(spark, links_found.items(), "vec_id bigint, n_links bigint")
+    return vector_duplicates._audit_recall(nodes, degrees, GraphSettings(**shape))
+
+
 @pytest.fixture(scope="module")
 def planted():
     """Scattered vectors, pairs around the threshold, a chain, and a third in one cloud."""
@@ -118,6 +126,25 @@ def test_the_audit_refuses_a_search_that_loses_links(spark, planted, monkeypatch
         find_vector_duplicates(embeddings(spark, planted), without_overlap)
 
 
+def test_a_cloud_does_not_hide_lost_pairs_from_the_audit(spark):
+    rng = np.random.default_rng(6)
+    cloud = rng.normal(size=32) + 0.01 * rng.normal(size=(500, 32))
+    rows = under_one_label(cloud, with_partners(rng, rng.normal(size=(4, 32))))
+    assert audited(spark, rows, dict.fromkeys(range(500), 499) | {500: 1, 504: 1}) == 0.25
+
+
+def test_the_audit_draws_more_probes_until_it_meets_rare_links(spark):
+    rng = np.random.default_rng(7)
+    rows = under_one_label(rng.normal(size=(300, 32)), with_partners(rng, rng.normal(size=(1, 32))))
+    assert audited(spark, rows, {}, audit_sample_rows=20) == 0.0
+
+
+def test_recall_is_null_where_nothing_is_linked(spark):
+    found = find_vector_duplicates(embeddings(spark, under_one_label(np.eye(3))))
+    assert rows_of(found, "audited_recall") == [(None,)] * 3
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [(at, vector, 1) for at, vector in enumerate(unusable)]
