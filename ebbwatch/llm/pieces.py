@@ -5,6 +5,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 TOKEN_IDS = pa.list_(pa.int32())
@@ -16,6 +17,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def spread_out(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every item of several consecutive runs, the number of its run and its place in it."""
+    run = np.repeat(np.arange(len(lengths)), lengths)
+    return run, np.arange(len(run)) - offsets_of(lengths)[run]
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between them. Null counts as empty."""
     filled = texts.cast(pa.large_binary()).fill_null(b"")
@@ -30,6 +37,14 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def copy_stretches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Short stretches of ``data``, which may overlap, end to end. Beyond its end lie zeros."""
+    longest = int(lengths.max(initial=1))
+    low, high = int(starts.min(initial=len(data))), int(starts.max(initial=0)) + longest
+    stretches = sliding_window_view(np.pad(data[low:high], (0, longest)), longest)[starts - low]
+    return stretches[np.arange(longest, dtype=np.int16) < lengths.astype(np.int16)[:, None]]
+
+
 def id_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Runs of token ids, each as little-endian unsigned 32-bit integers."""
     return cut_bytes(ids.astype("<u4", copy=False), 4 * offsets)

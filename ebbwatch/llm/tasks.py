@@ -67,6 +67,14 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*run) for run in _runs(lengths.fill_null(0).to_numpy(), max_bytes))
 
 
+def batch_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds a bounded amount of ``column``."""
+    for batch in batches:
+        for rows in slices(batch[column]):
+            yield batch[rows]
+        pa.default_memory_pool().release_unused()
+
+
 def column_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
