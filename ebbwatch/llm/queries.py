@@ -8,10 +8,12 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.llm import mixing, neighbours, personal_data, sharding, token_files
+from ebbwatch.llm import lexical_search, mixing, neighbours, personal_data, sharding, token_files
 from ebbwatch.llm.byte_pairs import BytePairCodec
 from ebbwatch.llm.near_duplicates import find_near_duplicates
+from ebbwatch.llm.periodic_runs import collapse_runs, most_repeated
 from ebbwatch.llm.personal_data_rules import CERTAIN_SHAPES
+from ebbwatch.llm.repeated_passages import remove_repeats
 from ebbwatch.llm.spans import record
 from ebbwatch.llm.tables import read_corpus_table, tokenizer_path
 from ebbwatch.llm.toxicity import fit_toxicity
@@ -26,6 +28,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 16
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+HITS_PER_ITEM = 10
 SITE_RULES = (
     SiteRule(ALLOW, "org", "/"),
     SiteRule(BLOCK, "example.org", "/es/"),
@@ -139,3 +142,39 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
     scored = fit_toxicity(docs, labels.where(~held_out)).score(docs.select("doc_id", "text"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item: where to look for a leaked test."""
+    index = lexical_search.build_index(read_corpus_table(spark, data_dir, "documents"))
+    return index.search(read_corpus_table(spark, data_dir, "benchmark"), HITS_PER_ITEM)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its most repeated one, and digests of what was found."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    found = collapse_runs(docs.select("doc_id", "text"))
+    return found.withColumn("top", most_repeated(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that recur, and a digest of the rest."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return remove_repeats(docs).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
