@@ -26,8 +26,8 @@ class PurchaseHistory:
 
     A late line can change an invoice's amount, move its date or cancel it. Each touched invoice is
     therefore withdrawn from its old day and added to its new one. Earlier lines are never read.
-    Invoices are stored by bill number and days by customer, so a load opens only the files that
-    hold its own bills and customers.
+    Invoices are partitioned by ranges of bill numbers and days by ranges of customers, so a load
+    scans only the partitions that hold its own bills and customers.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -3,11 +3,13 @@
 import json
 import re
 from collections.abc import Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 _DONE_MARKER = "_SUCCESS"
+_RUN_DIGITS = "%Y%m%d%H%M%S"
 
 
 def _located(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -51,15 +53,25 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def run_number(run_time: datetime) -> int:
+    """The number under which a run's rows are stored: its time to the second, as digits."""
+    return int(run_time.strftime(_RUN_DIGITS))
+
+
+def run_time_of(number: int) -> datetime:
+    """The reverse of :func:`run_number`."""
+    return datetime.strptime(str(number), _RUN_DIGITS)
+
+
 def write_numbered(
-    df: DataFrame, folder: str, name: str, number: int, by: Sequence[str] = (), file_rows: int = 0
+    df: DataFrame, folder: str, name: str, number: int, by: Sequence[str] = ()
 ) -> None:
     """Write ``<folder>/<name>=<number>`` as Parquet, replacing an earlier attempt at it.
 
-    ``by`` names columns that get subfolders, and ``file_rows`` limits the rows of a file.
+    ``by`` names columns that get subfolders.
     """
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer = writer.option("maxRecordsPerFile", file_rows).partitionBy(*by)
+    writer = writer.option("partitionOverwriteMode", "static").partitionBy(*by)
     writer.parquet(f"{folder}/{name}={number}", mode="overwrite")
 
 

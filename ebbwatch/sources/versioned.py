@@ -4,27 +4,17 @@ Each load is a partition of its own and counts only once Spark has finished writ
 has one writer at a time.
 """
 
-import math
 import uuid
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.runtime import (
-    broadcast_if_small,
-    collect_bounded,
-    fits_broadcast,
-    materialize,
-    small_table,
-)
+from ebbwatch.runtime import broadcast_if_small, fits_broadcast, materialize, small_table
 from ebbwatch.sources.folders import finished_numbers, read_note, write_note, write_numbered
-
-ROWS_PER_FILE = 2_000_000
-MAX_FILES = 2_000_000
+from ebbwatch.sources.key_ranges import RANGE_COLUMNS, RANGE_FIELDS, touched_ranges, with_key_range
 
 
 class AppendTable:
@@ -42,7 +32,8 @@ class AppendTable:
         """Store the rows of a load, in place of any earlier attempt at it."""
         finished = sorted({*self.loads(), load})
         write_note(self.spark, f"{self.path}/_revision", {})
-        self._store(load, rows.to(StructType.fromDDL(self.schema)))
+        typed = rows.to(StructType.fromDDL(self.schema))
+        write_numbered(typed, self.path, "load", load, by=self._partition_by)
         self._revision, self._finished = {"id": uuid.uuid4().hex}, finished
         write_note(self.spark, f"{self.path}/_revision", self._revision)
 
@@ -57,13 +48,17 @@ class AppendTable:
             self._revision, self._finished = revision, finished
         return self._finished[: None if before is None else bisect_left(self._finished, before)]
 
+    def folders(self, loads: Sequence[int]) -> list[str]:
+        """Where the given loads are stored."""
+        return [f"{self.path}/load={load}" for load in loads]
+
     def read_loads(self, loads: Sequence[int]) -> DataFrame:
         """The rows of the given loads, with their number in a ``load`` column."""
-        return self._read_paths([f"{self.path}/load={load}" for load in loads])
-
-    def read_near(self, loads: Sequence[int], keys: DataFrame) -> DataFrame:
-        """Like :meth:`read_loads`, but free to leave out rows that match none of ``keys``."""
-        return self.read_loads(loads)
+        numbered = f"{self.schema}, load bigint"
+        if not loads:
+            return small_table(self.spark, [], numbered)
+        reader = self.spark.read.schema(numbered).option("basePath", self.path)
+        return reader.parquet(*self.folders(loads))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all loads, or of those numbered below ``before``."""
@@ -73,68 +68,14 @@ class AppendTable:
         """The rows of the last load, for tables in which each load is a full snapshot."""
         return self.read_loads(self.loads(before)[-1:]).drop("load")
 
-    def _store(self, load: int, rows: DataFrame) -> None:
-        write_numbered(rows, self.path, "load", load, by=self._partition_by)
-
-    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
-        numbered = f"{self.schema}, load bigint"
-        if not paths:
-            return small_table(self.spark, [], numbered)
-        return self.spark.read.schema(numbered).option("basePath", self.path).parquet(*paths)
-
-
-class RangedTable(AppendTable):
-    """A table whose files each cover a range of an integer column, and are opened only if needed.
-
-    Each load notes the ranges of its files. One that was stopped before it could is read whole.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self._order = order
-        # Converting to a double may merge neighbouring values, but never reorders them.
-        self._position = F.col(order[0]).cast("double")
-
-    def read_near(self, loads: Sequence[int], keys: DataFrame) -> DataFrame:
-        whole, ranges = [], {}
-        for folder in (f"{self.path}/load={load}" for load in loads):
-            noted = read_note(self.spark, f"{folder}/_ranges")
-            if noted is None:
-                whole.append(folder)
-            else:
-                ranges |= {f"{folder}/{name}": bounds for name, bounds in noted.items()}
-        return self._read_paths(whole + self._touched(ranges, keys) if ranges else whole)
-
-    def _store(self, load: int, rows: DataFrame) -> None:
-        ordered = rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
-        write_numbered(ordered, self.path, "load", load, file_rows=ROWS_PER_FILE)
-        files = self.read_loads([load]).groupBy("_metadata.file_name")
-        ranges = files.agg(F.array(F.min(self._position), F.max(self._position)))
-        noted = dict(collect_bounded(ranges, MAX_FILES, "files of a load"))
-        write_note(self.spark, f"{self.path}/load={load}/_ranges", noted)
-
-    def _touched(self, ranges: dict[str, list[float]], keys: DataFrame) -> list[str]:
-        """The files whose range holds a key. At most two keys per file are collected."""
-        starts = {low for low, _ in ranges.values()}
-        ends = {math.nextafter(high, math.inf) for _, high in ranges.values()}
-        cuts = [-math.inf, *sorted(starts | ends), math.inf]
-        locate = Bucketizer(splits=cuts, inputCol="position", outputCol="stretch")
-        stretches = locate.transform(keys.select(self._position.alias("position")).dropna())
-        firsts = stretches.groupBy("stretch").agg(F.min("position"))
-        hits = sorted(first for _, first in collect_bounded(firsts, len(cuts), "key ranges"))
-        return [
-            path
-            for path, (low, high) in ranges.items()
-            if bisect_left(hits, low) < bisect_right(hits, high)
-        ]
-
 
 class KeyedTable:
     """A table with one row per key, changed by upserts and deletes.
 
     A load writes only the rows it changes. Readers lay those over the last snapshot, and every
     ``snapshot_every`` loads a new snapshot keeps that work bounded. Keys must not be null.
-    If ``range_by`` names an integer key column, a lookup opens only the files that it touches.
+    If ``range_by`` names an integer key column, the rows are partitioned by ranges of it, and a
+    lookup scans only the partitions that it touches.
     """
 
     def __init__(
@@ -149,11 +90,10 @@ class KeyedTable:
         def layer(name: str, columns: str) -> AppendTable:
             if range_by is None:
                 return AppendTable(spark, f"{path}/{name}", columns)
-            order = sorted(key, key=lambda column: column != range_by)
-            return RangedTable(spark, f"{path}/{name}", columns, order)
+            return AppendTable(spark, f"{path}/{name}", f"{columns}, {RANGE_FIELDS}", RANGE_COLUMNS)
 
         self.key = list(key)
-        self._snapshot_every = snapshot_every
+        self._snapshot_every, self._range_by = snapshot_every, range_by
         self._snapshots = layer("snapshots", schema)
         self._changes = layer("changes", f"{schema}, deleted boolean")
 
@@ -168,13 +108,13 @@ class KeyedTable:
             raise ValueError(f"load {load} cannot follow load {applied[-1]}")
         marked = rows.withColumn("deleted", F.lit(False) if delete_when is None else delete_when)
         if applied in ([], [load]):
-            self._snapshots.write(load, marked.where(~F.col("deleted")))
+            self._write(self._snapshots, load, marked.where(~F.col("deleted")))
             return
-        self._changes.write(load, marked)
+        self._write(self._changes, load, marked)
         last_snapshot = self._snapshots.loads(before=load)[-1]
         pending = [number for number in self._changes.loads() if number > last_snapshot]
         if len(pending) >= self._snapshot_every:
-            self._snapshots.write(load, self._overlay([last_snapshot], pending))
+            self._write(self._snapshots, load, self._overlay([last_snapshot], pending))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those as they were before load ``before``."""
@@ -194,13 +134,20 @@ class KeyedTable:
             blocks = broadcast_if_small(materialize(keys.select(block.alias("block")).distinct()))
 
         def matching(layer: AppendTable, loads: list[int]) -> DataFrame:
-            rows = layer.read_near(loads, keys)
+            rows = layer.read_loads(loads)
+            if self._range_by in keys.columns:
+                rows = rows.where(touched_ranges(keys, self._range_by, layer.folders(loads)))
             if blocks is not None:
                 rows = rows.join(blocks, block == F.col("block"), "left_semi")
             return rows.join(broadcast_if_small(keys, key_count), keys.columns, "left_semi")
 
         return self._overlay(*self._layers(before), matching)
 
+    def _write(self, layer: AppendTable, load: int, rows: DataFrame) -> None:
+        if self._range_by:
+            rows = with_key_range(materialize(rows), self._range_by)
+        layer.write(load, rows)
+
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the loads of changes since."""
         snapshot = self._snapshots.loads(before)[-1:]
@@ -212,7 +159,7 @@ class KeyedTable:
         pending: list[int],
         read: Callable[[AppendTable, list[int]], DataFrame] = AppendTable.read_loads,
     ) -> DataFrame:
-        base = read(self._snapshots, snapshot).drop("load")
+        base = read(self._snapshots, snapshot).drop("load", *RANGE_COLUMNS)
         if not pending:
             return base
         changes = read(self._changes, pending)

@@ -13,7 +13,7 @@ from ebbwatch.operators import billing, customers, drift, invoices
 from ebbwatch.operators.tenants import Tenants
 from ebbwatch.plans import churn, sales
 from ebbwatch.plans.inputs import RUN_TIME
-from ebbwatch.sources import versioned
+from ebbwatch.sources import key_ranges, versioned
 from ebbwatch.sources.tables import read_table
 from ebbwatch.sources.versioned import AppendTable, KeyedTable
 from ebbwatch.streaming.sales import CustomerSummary
@@ -124,7 +124,7 @@ def test_a_small_batch_reads_a_small_part_of_a_large_history(
             "1.00 AS units",
         )
 
-    monkeypatch.setattr(versioned, "ROWS_PER_FILE", 600)
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", 600)
     job = CustomerSummary(spark, str(tmp_path), Tenants({"EU": ["NL"]}), RUN_TIME)
     job.store(lines(0, ROWS), 0)
     before = len(new_events())
@@ -135,6 +135,26 @@ def test_a_small_batch_reads_a_small_part_of_a_large_history(
     assert days.agg(F.sum("amount"), F.count("*")).first() == (ROWS + 10, ROWS + 5)
 
 
+@pytest.mark.parametrize(
+    "key", ["id", "xxhash64(id)", "id % 3 * 1e15 + id", "if(id % 5 = 0, xxhash64(id), id)"]
+)
+def test_spark_prunes_the_partitions_of_a_lookup_however_keys_lie(
+    spark, tmp_path, monkeypatch, settings, new_events, key
+):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", ROWS // 12)
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    rows = spark.range(ROWS).select(F.expr(key).cast("bigint").alias("key"), "id")
+    table = KeyedTable(spark, str(tmp_path), "key bigint, id bigint", ["key"], range_by="key")
+    table.upsert(0, rows)
+    assert 8 < len(list(tmp_path.rglob("key_range=*"))) <= 27
+
+    found = table.lookup(runtime.materialize(rows.where("id = 777").select("key")))
+    before = len(new_events())
+    assert rows_of(found, "id") == [(777,)]
+    assert sum(per_task(new_events()[before:], "Input", "Records Read")) < ROWS / 10
+    assert "key_range" in plan_of(found).split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
 def test_loads_are_listed_again_only_after_another_writer(spark, tmp_path, monkeypatch):
     listings, glob = [], versioned.finished_numbers
     monkeypatch.setattr(versioned, "finished_numbers", lambda *at: listings.append(at) or glob(*at))
