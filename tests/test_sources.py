@@ -119,8 +119,11 @@ def test_a_delivered_run_is_recognised_on_a_machine_outside_utc(spark, tmp_path)
     zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
     try:
         for _ in range(2):
-            sink.append_run(report(spark, MONDAY, 10), MONDAY)
+            assert sink.append_run(report(spark, MONDAY, 10), MONDAY) == 10
         assert rows_of(sink.read(spark), "execution_date") == [(MONDAY,)] * 10
+        sink.append_run(report(spark, TUESDAY, 3), TUESDAY)
+        assert sink.run_times(spark) == [MONDAY, TUESDAY]
+        assert rows_of(sink.read(spark, TUESDAY), "execution_date") == [(TUESDAY,)] * 3
     finally:
         zones.setDefault(machine_zone)
 
@@ -155,20 +158,22 @@ def test_an_unfinished_load_is_invisible_until_it_is_repeated(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (5,), (6,), (7,)]
 
 
-def test_files_are_found_for_keys_that_a_double_cannot_tell_apart(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("ebbwatch.sources.versioned.ROWS_PER_FILE", 2)
+def test_keys_from_the_whole_integer_range_are_found_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ebbwatch.sources.key_ranges.ROWS_PER_RANGE", 2)
     ids = [-(2**63), -1, 0, 5, *range(2**62, 2**62 + 5), 2**63 - 1]
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], range_by="id")
     table.upsert(0, small_table(spark, zip(ids), "id bigint"))
     for wanted in (ids[::3], [7], []):
         found = table.lookup(small_table(spark, zip(wanted), "id bigint"))
         assert rows_of(found) == in_order(zip(set(wanted) & set(ids)))
+    assert len(list(tmp_path.rglob("key_range=*"))) > 1
 
 
 @pytest.mark.parametrize("range_by", [None, "id"])
 def test_a_keyed_table_follows_a_dictionary_through_snapshots_and_repeats(
-    spark, tmp_path, range_by
+    spark, tmp_path, monkeypatch, range_by
 ):
+    monkeypatch.setattr("ebbwatch.sources.key_ranges.ROWS_PER_RANGE", 1)
     table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"], 2, range_by)
     loads = [{1: 1, 2: 2, 9: None}, {2: None, 3: 3}, {1: 4}, {}, {2: 5, 3: None}, {1: None}]
     state = {}
