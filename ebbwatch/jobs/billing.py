@@ -1,10 +1,11 @@
-"""Loading the tenants' CSV exports into a typed table."""
+"""Loading the tenants' CSV exports into a typed table, all at once or as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.operators import billing
-from ebbwatch.operators.columns import require_columns
-from ebbwatch.schemas import BILLING_FILES
+from ebbwatch.runtime import broadcast_if_small
+from ebbwatch.sources.versioned import AppendTable
 
 
 def load(files: DataFrame, folder: str) -> DataFrame:
@@ -12,8 +13,8 @@ def load(files: DataFrame, folder: str) -> DataFrame:
 
     They go to ``outcome=accepted`` or ``outcome=quarantine`` under ``<folder>/records``.
     """
-    checked = require_columns(files, BILLING_FILES, "billing files", optional={"landed_at"})
-    writer = billing.parse_records(checked).write.option("partitionOverwriteMode", "static")
+    records = billing.parse_records(billing.checked_files(files))
+    writer = records.write.option("partitionOverwriteMode", "static")
     writer.partitionBy("outcome").parquet(f"{folder}/records", mode="overwrite")
     return billing.accepted_records(_records(files.sparkSession, folder))
 
@@ -25,3 +26,26 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(billing.RECORD_SCHEMA).parquet(f"{folder}/records")
+
+
+class ExportStore:
+    """The ``records`` of exports, load by load, with a file that is sent again taken only once.
+
+    Taken files are remembered by digest, so their text is neither kept nor shuffled to compare it.
+    A digest counts only once its load's records are whole, so a stopped load loses no file.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._taken = AppendTable(spark, f"{folder}/taken_files", "digest binary, file_id bigint")
+        self.records = AppendTable(spark, f"{folder}/records", billing.RECORD_SCHEMA, ["outcome"])
+
+    def add(self, load: int, files: DataFrame) -> None:
+        """Store the records of the exports that no earlier load took, each under its least id."""
+        exports = files.where(billing.is_export())
+        distinct = exports.groupBy(billing.fingerprint().alias("digest")).agg(
+            F.min("file_id").alias("file_id")
+        )
+        known = self._taken.read_loads(self.records.loads(before=load))
+        self._taken.write(load, distinct.join(known, "digest", "left_anti"))
+        new = broadcast_if_small(self._taken.read_loads([load]).select("file_id"))
+        self.records.write(load, billing.parse_records(exports.join(new, "file_id", "left_semi")))

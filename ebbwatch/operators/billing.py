@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbwatch.functions.csv_text import split_fields, strict_value
+from ebbwatch.operators.columns import require_columns
 from ebbwatch.runtime import materialize, spread
-from ebbwatch.schemas import SALES_FIELDS
+from ebbwatch.schemas import BILLING_FILES, SALES_FIELDS
 
 NAME_TOKEN = "billing"
 BAD_SHAPE, BAD_VALUE = "bad_shape", "bad_value"
@@ -21,6 +22,11 @@ REJECTED_SCHEMA = f"{_ORIGIN}, raw_text string, reason string, detail string"
 RECORD_SCHEMA = f"{ACCEPTED_SCHEMA}, raw_text string, reason string, detail string, outcome string"
 
 
+def checked_files(files: DataFrame) -> DataFrame:
+    """A job's table of landed files, or a ``SchemaError`` that says what it lacks."""
+    return require_columns(files, BILLING_FILES, "billing files", optional={"landed_at"})
+
+
 def is_export() -> Column:
     """Whether a file holds invoice lines; the others are drafts and manifests."""
     return F.col("file_name").contains(NAME_TOKEN)

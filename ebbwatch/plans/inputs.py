@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.jobs.fraud import MODEL_NAME
+from ebbwatch.jobs.ledger import Ledger
 from ebbwatch.operators.forest import ForestSettings
 from ebbwatch.operators.invoices import purchases_before
 from ebbwatch.operators.payments import is_usable
@@ -12,10 +13,13 @@ from ebbwatch.operators.tenants import Tenants, tenant_filter
 from ebbwatch.operators.validation import Holdout
 from ebbwatch.runtime import scratch_folder
 from ebbwatch.sources.models import save_model
+from ebbwatch.sources.sinks import ParquetSink
 from ebbwatch.sources.tables import read_table
 
 # Queries never read the clock, so they can be repeated. This is their default run time.
 RUN_TIME = datetime(2025, 1, 15, 6)
+# The close of the month of that run.
+CLOSE_TIME = datetime(2025, 2, 5, 6)
 
 # Analyses default to a small forest; the training job grows the full one.
 QUICK_FOREST = ForestSettings(trees=30)
@@ -26,6 +30,18 @@ def read_tenants(spark: SparkSession, data_dir: str) -> Tenants:
     return Tenants.from_config(read_table(spark, data_dir, "tenant_config"))
 
 
+def parquet_sinks(tenants: Tenants, folder: str) -> dict[str, ParquetSink]:
+    """An output table for each tenant, numbered because a tenant's name need not suit a path."""
+    return {name: ParquetSink(f"{folder}/report-{n}") for n, name in enumerate(tenants.names, 1)}
+
+
+def opened_ledger(spark: SparkSession, data_dir: str) -> Ledger:
+    """A new ledger that starts as the invoice lines."""
+    ledger = Ledger(spark, scratch_folder(spark, "ledger"))
+    ledger.open(read_table(spark, data_dir, "invoice_lines"))
+    return ledger
+
+
 def owned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice lines whose tenant lists their country."""
     lines = read_table(spark, data_dir, "invoice_lines")

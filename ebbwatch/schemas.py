@@ -6,6 +6,7 @@ SALES_FIELDS = (
     "country string, customer_id bigint, source_customer_id string, bill_number bigint, "
     "bill_date date, amount decimal(18,2), units decimal(18,2)"
 )
+OPTIONAL_SALES_FIELDS = ("source_customer_id", "units")
 INVOICE_LINES = f"tenant string, {SALES_FIELDS}, loaded_at timestamp_ntz"
 
 _TOTALS = "amount decimal(38,2), units decimal(38,2)"

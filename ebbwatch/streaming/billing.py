@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.jobs.billing import ExportStore
 from ebbwatch.operators import billing
 from ebbwatch.operators.invoices import sales_totals
 from ebbwatch.operators.tenants import Tenants, tenant_filter
-from ebbwatch.runtime import broadcast_if_small
 from ebbwatch.sources.versioned import AppendTable
 from ebbwatch.streaming.job import StreamJob
 
 
 class BillingIngest(StreamJob):
-    """Typed records, a quarantine and running daily totals; a file sent again is taken once.
-
-    Taken files are remembered by digest, so their text is neither kept nor shuffled to compare it.
-    """
+    """Typed records, a quarantine and running daily totals; a file sent again is taken once."""
 
     name = "billing-files"
     DAY = ("tenant", "country", "bill_date")
@@ -27,20 +24,15 @@ class BillingIngest(StreamJob):
     def __init__(self, spark: SparkSession, output: str, tenants: Tenants):
         super().__init__(spark, output)
         self.tenants = tenants
-        self.taken = AppendTable(
-            spark, f"{self.folder}/taken_files", "digest binary, file_id bigint"
-        )
-        self.records = AppendTable(
-            spark, f"{self.folder}/records", billing.RECORD_SCHEMA, partition_by=["outcome"]
-        )
+        self.exports = ExportStore(spark, self.folder)
         self.totals = AppendTable(spark, f"{self.folder}/daily_totals", self.TOTALS_SCHEMA)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.where(billing.is_export())
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.records.write(number, billing.parse_records(self._take_new_files(batch, number)))
-        accepted = billing.accepted_records(self.records.read_loads([number]))
+        self.exports.add(number, batch)
+        accepted = billing.accepted_records(self.exports.records.read_loads([number]))
         self.totals.write(number, self._totals_with(accepted, number))
 
     def result(self) -> DataFrame:
@@ -48,19 +40,11 @@ class BillingIngest(StreamJob):
 
     def accepted(self) -> DataFrame:
         """The typed records of all files taken so far."""
-        return billing.accepted_records(self.records.read())
+        return billing.accepted_records(self.exports.records.read())
 
     def quarantine(self) -> DataFrame:
         """The rejected records of all files taken so far."""
-        return billing.rejected_records(self.records.read())
-
-    def _take_new_files(self, files: DataFrame, number: int) -> DataFrame:
-        distinct = files.groupBy(billing.fingerprint().alias("digest")).agg(
-            F.min("file_id").alias("file_id")
-        )
-        self.taken.write(number, distinct.join(self.taken.read(number), "digest", "left_anti"))
-        new = self.taken.read_loads([number]).select("file_id")
-        return files.join(broadcast_if_small(new), "file_id", "left_semi")
+        return billing.rejected_records(self.exports.records.read())
 
     def _totals_with(self, accepted: DataFrame, number: int) -> DataFrame:
         lines = tenant_filter(accepted, self.tenants).dropna(subset=["bill_date"])
