@@ -1,24 +1,23 @@
 """The monitoring run: does the segment model still fit the contacts that it scores?"""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.operators import contacts, drift, segments, silhouette
+from ebbwatch.operators import contacts, drift, run_checks, segments, silhouette
 from ebbwatch.operators.columns import stamp_run
 from ebbwatch.operators.density import density_curves
-from ebbwatch.operators.indicators import indicators_outside, with_pattern
-from ebbwatch.operators.profiling import tenant_overview
+from ebbwatch.operators.indicators import with_pattern
 from ebbwatch.operators.tenants import TenantInputs, stack_inputs
-from ebbwatch.runtime import in_parallel, materialize
+from ebbwatch.runtime import collect_bounded, in_parallel, materialize
 from ebbwatch.schemas import BASELINE_FIELDS, SCORED_FIELDS
 from ebbwatch.sources.csv_files import read_csv, write_csv
-from ebbwatch.sources.metrics import RunLog, as_metrics, known_metrics
+from ebbwatch.sources.metrics import RunLog, RunTable, as_metrics, known_metrics
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +26,15 @@ TRAINING_SILHOUETTE = 0.84
 # The name under which the report lists its drift measure.
 DRIFT_TEST = "KL(P||Q)"
 
+# The kinds of rows in the run log, and what a run warns of if one is missing.
+WARNINGS = {
+    "baseline": "training contacts of %s: no rows",
+    "current": "scored contacts of %s: no rows",
+    "indicator": "the training indicator %s is absent from the batch",
+    "segment": "the segment %s did not form",
+    "silhouette": "no silhouette, as the batch has too few engaged %s",
+}
+
 REPORT_SCHEMA = (
     "report_period string, silhouette double, cluster_digital string, cluster_non_digital string, "
     "cluster_selectively_engaged string, cluster_pro_knowledge string, cluster_not_engaged string, "
@@ -45,19 +53,20 @@ def run(
     folder: str,
     log: RunLog,
     with_curves: bool = False,
+    tenants: Collection[str] | None = None,
 ) -> None:
     """Compare the latest scored batch with the training data.
 
     ``log`` receives every feature's drift, every segment's status and the model's cohesion and
-    health. Their one-row summary replaces ``monitoring_report`` in ``folder``, as CSV. The log's
-    diagnostics receive an overview of each tenant's inputs, the number of engaged segments and the
-    training indicators that have vanished.
-    ``with_curves`` also writes ``density_curves`` there, to plot each feature's two sides from.
+    health. Their one-row summary replaces ``monitoring_report`` in ``folder``, as CSV. The run then
+    adds itself to :func:`read_run_log`, where an input is missing if one of the ``tenants`` sent
+    none. By default those are the tenants of the training data.
+    ``with_curves`` also writes ``density_curves``, to plot each feature's two sides from.
     """
-    named = {name for side in (baseline, current) if isinstance(side, Mapping) for name in side}
-    baseline = _stacked(baseline, BASELINE_FIELDS, "training contacts")
-    current = _stacked(current, SCORED_FIELDS, "scored contacts")
-    features = contacts.engagement_features(current)
+    named = [set(side) if isinstance(side, Mapping) else set() for side in (baseline, current)]
+    baseline = stacked_contacts(baseline, BASELINE_FIELDS, "training contacts")
+    current = stacked_contacts(current, SCORED_FIELDS, "scored contacts")
+    spark, features = current.sparkSession, contacts.engagement_features(current)
 
     def measure_drift() -> DataFrame:
         counts = drift.value_counts(baseline, features, contacts.MONITORED_FEATURES)
@@ -65,23 +74,44 @@ def run(
             write_csv(density_curves(counts), f"{folder}/density_curves")
         return materialize(drift_findings(counts))
 
-    def measure_segments() -> DataFrame:
+    def measure_segments() -> list[DataFrame]:
         finest = ["execution_date", "model_version", "pattern"]
         tallies = materialize(segments.segment_tallies(with_pattern(features), finest))
-        noticed = _input_overview(baseline, current, named).union(_coverage(tallies))
-        log.diagnostics.record("monitoring_inputs", noticed)
-        return materialize(segment_findings(tallies))
-
-    on_drift, on_segments = in_parallel(features.sparkSession, [measure_drift, measure_segments])
+        parts = segment_findings(tallies), run_checks.model_coverage(tallies)
+        return in_parallel(spark, [partial(materialize, part) for part in parts])
+
+    def measure_inputs() -> DataFrame:
+        expected = set(tenants or ())
+        trained = materialize(run_checks.tenant_coverage(baseline, "baseline", expected | named[0]))
+        if tenants is None:
+            known = collect_bounded(trained, run_checks.MAX_SUBJECTS, "tenants")
+            expected = {row.subject for row in known}
+        sent = run_checks.tenant_coverage(current, "current", expected | named[1], "execution_date")
+        return materialize(trained.union(sent))
+
+    on_drift, (on_segments, of_model), of_inputs = in_parallel(
+        spark, [measure_drift, measure_segments, measure_inputs]
+    )
     findings = on_drift.unionByName(on_segments)
     measured = findings.where(F.col("metric") != "model_version")
     in_parallel(
-        features.sparkSession,
+        spark,
         [
             lambda: log.record("monitoring", measured),
             lambda: write_csv(monitoring_report(findings, run_time), f"{folder}/monitoring_report"),
         ],
     )
+    coverage = of_inputs.unionByName(of_model, allowMissingColumns=True)
+    for row in run_checks.shortfalls(_run_table(spark, log).record(run_time, coverage)):
+        logger.warning(WARNINGS[row.kind], row.subject)
+
+
+def read_run_log(spark: SparkSession, log: RunLog) -> DataFrame:
+    """What every run that shares the table of ``log`` found of each input, indicator and segment.
+
+    A row's ``kind`` is one of the keys of ``WARNINGS``.
+    """
+    return _run_table(spark, log).read()
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,33 +149,13 @@ def drift_findings(counts: DataFrame) -> DataFrame:
     return as_metrics(drift.drift_report(counts), F.col("feature"), ["kl", "p_value", "drift"])
 
 
-def _stacked(inputs: TenantInputs, fields: str, what: str) -> DataFrame:
+def stacked_contacts(inputs: TenantInputs, fields: str, what: str) -> DataFrame:
+    """The tenants' contacts as one table, after checking that they have the ``fields``."""
     return stack_inputs(inputs, f"country string, {fields}", what, {"country"})
 
 
-def _input_overview(baseline: DataFrame, current: DataFrame, named: set[str]) -> DataFrame:
-    """Metric rows per side and tenant. Every tenant of the training data should have a batch."""
-    trained = tenant_overview(baseline, "training contacts", named)
-    expected = {row.tenant for row in trained.collect()}
-    scored = tenant_overview(current, "scored contacts", expected, "execution_date")
-
-    def figures(side: str, overview: DataFrame) -> DataFrame:
-        return as_metrics(overview, F.concat_ws(" ", F.lit(side), "tenant"), overview.columns[1:])
-
-    undated = trained.drop("first_date", "last_date")
-    return figures("baseline", undated).union(figures("current", scored))
-
-
-def _coverage(tallies: DataFrame) -> DataFrame:
-    """Metric rows on what the silhouette had to work with."""
-    seen = contacts.engaged_only(tallies).agg(F.bit_or("pattern"), F.count_distinct("segment"))
-    patterns, engaged_segments = seen.first()
-    if absent := indicators_outside(patterns or 0):
-        logger.warning("training indicators absent from the batch: %s", ", ".join(absent))
-    if engaged_segments < 2:
-        logger.warning("no silhouette, as the batch has %d engaged segments", engaged_segments)
-    figures = {"absent_indicators": ",".join(absent), "engaged_segments": engaged_segments}
-    return known_metrics(tallies.sparkSession, "model", figures)
+def _run_table(spark: SparkSession, log: RunLog) -> RunTable:
+    return log.table(spark, "monitoring_runs", run_checks.COVERAGE_FIGURES)
 
 
 def segment_findings(tallies: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ hundred rows from which scaling, principal axes, clusters and silhouettes follow
 """
 
 import logging
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -42,21 +43,32 @@ MAX_PATTERNS = 2 ** len(NAMES)
 KMEANS_RESTARTS = 50
 
 
-def _pattern() -> Column:
+def _pattern(names: Sequence[str] = NAMES) -> Column:
     """The row's indicators as the bits of one integer, the first being the highest."""
-    bits = (f"int({name}) * {1 << place}" for place, name in enumerate(reversed(NAMES)))
+    bits = (f"int({name}) * {1 << place}" for place, name in enumerate(reversed(names)))
     return F.expr(" + ".join(bits)).alias("pattern")
 
 
-def with_pattern(features: DataFrame) -> DataFrame:
+def with_pattern(
+    features: DataFrame, indicators: Mapping[str, Sequence[str]] = INDICATORS
+) -> DataFrame:
     """Add the ``pattern`` of each contact's buckets."""
-    return one_hot(features, INDICATORS).select(*features.columns, _pattern())
+    return one_hot(features, indicators).select(*features.columns, _pattern(list(indicators)))
 
 
-def indicators_outside(pattern: int) -> list[str]:
-    """The training indicators that a pattern, or the bitwise or of several, does not have."""
-    bits = f"{pattern:0{len(NAMES)}b}"
-    return [name for name, bit in zip(NAMES, bits, strict=True) if bit == "0"]
+def pattern_points(patterns: Iterable[int], width: int = len(NAMES)) -> np.ndarray:
+    """The indicators of each pattern, as a row of numbers."""
+    return (np.array(list(patterns))[:, None] >> np.arange(width)[::-1] & 1).astype(float)
+
+
+def has_indicator(name: str) -> Column:
+    """Whether the row's ``pattern`` has the named indicator."""
+    return F.bit_get("pattern", F.lit(len(NAMES) - 1 - NAMES.index(name))) == 1
+
+
+def pattern_text() -> Column:
+    """The row's ``pattern`` as one character, 0 or 1, per indicator."""
+    return F.lpad(F.bin("pattern"), len(NAMES), "0").alias("indicators")
 
 
 def _weighted_kmeans(
@@ -82,6 +94,16 @@ def _weighted_kmeans(
             centres[cluster] = np.average(points, axis=0, weights=weights * (nearest == cluster))
 
 
+def cluster_patterns(
+    sizes: Mapping[int, int], clusters: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each pattern's cluster and squared distance, in the best of many weighted k-means runs."""
+    points = pattern_points(sizes)
+    weights, random = np.array(list(sizes.values()), float), np.random.default_rng(seed)
+    runs = [_weighted_kmeans(points, weights, clusters, random) for _ in range(KMEANS_RESTARTS)]
+    return min(runs, key=lambda run: (-len(set(run[0])), weights @ run[1]))
+
+
 class IndicatorSpace:
     """The scaled indicators of a batch's engaged contacts. Building it scans the batch once."""
 
@@ -115,27 +137,20 @@ class IndicatorSpace:
         """Cluster the contacts afresh, keeping the best of many starts on the weighted patterns."""
         sizes = self._scaled(self._counts).groupBy(_pattern()).agg(F.sum("count"))
         patterns = dict(sorted(collect_bounded(sizes, MAX_PATTERNS, "indicator patterns")))
+        found = cluster_patterns(patterns, clusters, seed) if patterns else []
         assignments = small_table(
             sizes.sparkSession,
-            self._cluster(patterns, clusters, seed) if patterns else [],
+            zip(patterns, *(column.tolist() for column in found), strict=True),
             "pattern int, cluster int, squared_distance double",
         )
         contacts = self._scaled(self._contacts).select("contact_id", "segment", _pattern())
         return contacts.join(F.broadcast(assignments), "pattern", "left").select(
             "contact_id",
             "segment",
-            F.lpad(F.bin("pattern"), len(NAMES), "0").alias("indicators"),
+            pattern_text(),
             "cluster",
             "squared_distance",
         )
 
     def _scaled(self, rows: DataFrame) -> DataFrame:
         return min_max_scale(rows, NAMES, self._counts)
-
-    @staticmethod
-    def _cluster(sizes: dict[int, int], clusters: int, seed: int) -> list[tuple[int, int, float]]:
-        points = (np.array(list(sizes))[:, None] >> np.arange(len(NAMES)) & 1).astype(float)
-        weights, random = np.array(list(sizes.values()), float), np.random.default_rng(seed)
-        runs = [_weighted_kmeans(points, weights, clusters, random) for _ in range(KMEANS_RESTARTS)]
-        nearest, distances = min(runs, key=lambda run: (-len(set(run[0])), weights @ run[1]))
-        return list(zip(sizes, nearest.tolist(), distances.tolist(), strict=True))

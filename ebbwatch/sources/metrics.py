@@ -1,15 +1,19 @@
-"""An append-only table of what each run measured, so that runs can be compared."""
+"""Append-only tables of what each run measured, so that runs can be compared."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from ebbwatch.functions.dates import timestamp_literal
 from ebbwatch.runtime import small_table
+from ebbwatch.sources.folders import run_number
+from ebbwatch.sources.versioned import AppendTable
 
-_VALUES = "subject string, metric string, value_number double, value_text string"
+METRIC_FIELDS = "subject string, metric string, value_number double, value_text string"
 
 
 def as_metrics(df: DataFrame, subject: Column, columns: Sequence[str]) -> DataFrame:
@@ -35,7 +39,7 @@ def known_metrics(
         (subject, name, *((None, value) if isinstance(value, str | None) else (float(value), None)))
         for name, value in values.items()
     ]
-    return small_table(spark, rows, _VALUES)
+    return small_table(spark, rows, METRIC_FIELDS)
 
 
 def write_metrics(metrics: DataFrame, run_id: str, path: str, step: str) -> None:
@@ -47,7 +51,7 @@ def write_metrics(metrics: DataFrame, run_id: str, path: str, step: str) -> None
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """The metric rows of all runs."""
-    table = spark.read.schema(f"{_VALUES}, run_id string, step string").parquet(path)
+    table = spark.read.schema(f"{METRIC_FIELDS}, run_id string, step string").parquet(path)
     return table.select("run_id", "subject", "metric", "value_number", "value_text")
 
 
@@ -58,10 +62,14 @@ class RunLog:
     path: str
     run_id: str
 
-    @property
-    def diagnostics(self) -> "RunLog":
-        """The run's part of a second table beside this one, for what it noticed in its inputs."""
-        return RunLog(f"{self.path.rstrip('/')}_diagnostics", self.run_id)
+    @classmethod
+    def of_job(cls, path: str, job: str, run_time: datetime) -> "RunLog":
+        """The log of a job's run, named by the job and its time."""
+        return cls(path, f"{job}-{run_time:%Y%m%dT%H%M%S}")
+
+    def table(self, spark: SparkSession, name: str, figures: str) -> "RunTable":
+        """The table of typed ``figures`` that lies beside the metrics, as ``<path>_<name>``."""
+        return RunTable(spark, f"{self.path.rstrip('/')}_{name}", figures)
 
     def record(self, step: str, metrics: DataFrame) -> None:
         """Store what one step of the run measured."""
@@ -70,3 +78,20 @@ class RunLog:
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything the run has recorded."""
         return read_metrics(spark, self.path).where(F.col("run_id") == self.run_id)
+
+
+class RunTable:
+    """A typed table to which every run appends a few rows, under its ``execution_date``."""
+
+    def __init__(self, spark: SparkSession, path: str, figures: str):
+        self._runs = AppendTable(spark, path, f"execution_date timestamp_ntz, {figures}")
+
+    def record(self, run_time: datetime, figures: DataFrame) -> DataFrame:
+        """Store and return a run's rows. A repeated run replaces its own rows and no others."""
+        run = run_number(run_time)
+        self._runs.write(run, figures.withColumn("execution_date", timestamp_literal(run_time)))
+        return self._runs.read_loads([run]).drop("load")
+
+    def read(self) -> DataFrame:
+        """The rows of all runs."""
+        return self._runs.read()

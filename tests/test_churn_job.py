@@ -101,18 +101,6 @@ def test_three_weekly_runs_survive_a_stop_in_the_second(spark, inputs, tmp_path,
     assert runs[1] and runs[1] == runs[2] != runs[0]
 
 
-def test_the_run_reports_each_tenant_even_an_empty_one(spark, tmp_path, caplog):
-    tenants, log = Tenants({"EU": ["NL", "BE"], "APAC": ["JP"]}), RunLog(f"{tmp_path}/metrics", "r")
-    rows = [line(1, 1, "2024-01-10", 5), line(2, 2, "2024-03-01", 5, country="BE")]
-    lines = lines_table(spark, *rows, line(3, 3, "2024-04-01", 5, tenant="APAC"))
-    job.run(lines, tenants, RUN_TIME, sinks_in(tmp_path, tenants), log, churn.STORED_PARAMS)
-    noticed = {row[1:3]: row[3] or row[4] for row in log.diagnostics.read(spark).collect()}
-    figures = ("rows", "countries", "first_date", "last_date")
-    assert [noticed["EU", name] for name in figures] == [2, "BE,NL", "2024-01-10", "2024-03-01"]
-    assert not any(noticed["APAC", name] for name in figures)
-    assert "invoice lines of APAC: no rows" in caplog.text
-
-
 def test_the_predict_step_scores_the_eligible_customers_with_the_fit(spark, sample_dir):
     scores = churn.churn_predict_job(spark, sample_dir)
     fit = churn.bgnbd_fit(spark, sample_dir).first()
