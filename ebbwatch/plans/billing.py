@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.jobs import billing as job
+from ebbwatch.jobs.month_close import booked_changes
 from ebbwatch.operators import billing
+from ebbwatch.plans.inputs import CLOSE_TIME, opened_ledger, read_tenants
 from ebbwatch.runtime import scratch_folder
 from ebbwatch.sources.tables import read_table
 
@@ -22,3 +24,10 @@ def billing_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which defects each tenant's exports have, and how often, so that they can be fixed."""
     records = billing.parse_records(read_table(spark, data_dir, "billing_files"))
     return billing.rejection_summary(records)
+
+
+def ledger_invoice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bills that booking the landed exports begins, changes, re-dates or cancels."""
+    ledger = opened_ledger(spark, data_dir)
+    ledger.add_files(read_table(spark, data_dir, "billing_files"), CLOSE_TIME)
+    return booked_changes(ledger, read_tenants(spark, data_dir), CLOSE_TIME)

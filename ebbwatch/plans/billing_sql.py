@@ -1,5 +1,7 @@
 """The queries on CSV exports in DuckDB SQL."""
 
+from ebbwatch.plans.sales_sql import OWNED
+
 _FIELD = """("([^"]|"")*"|[^",]*)"""
 _NUMBER = "-?[0-9]{1,16}([.][0-9]{1,2})?"
 _NAMES = ("country", "customer_id", "source_customer_id", "bill_number", "bill_date")
@@ -68,3 +70,27 @@ BILLING_REJECTION_REASONS = f"""
 WITH {RECORDS}
 SELECT tenant, reason, detail, count(*) AS records, count(DISTINCT file_id) AS files
 FROM records WHERE reason IS NOT NULL GROUP BY 1, 2, 3"""
+
+BOOKED_LINES = f"""
+WITH {RECORDS}
+SELECT * EXCLUDE (file_id, line_no) FROM accepted
+WHERE file_id IN (SELECT original FROM originals)"""
+
+LEDGER_INVOICE_CHANGES = f"""
+WITH {OWNED}, bills AS (
+  SELECT country, customer_id, bill_number, count(added) AS added_lines,
+         max(bill_date) FILTER (added IS NULL) AS previous_bill_date, max(bill_date) AS bill_date,
+         sum(coalesce(amount, 0)) FILTER (added IS NULL) AS previous_amount,
+         coalesce(sum(amount), 0) AS amount
+  FROM (FROM owned UNION ALL BY NAME
+        SELECT *, true AS added FROM ({BOOKED_LINES}) SEMI JOIN listed USING (tenant, country))
+  WHERE customer_id IS NOT NULL AND bill_number IS NOT NULL AND bill_date IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT country, customer_id, bill_number,
+       CASE WHEN previous_amount IS NULL THEN 'new'
+            WHEN (previous_amount > 0) <> (amount > 0) THEN if(amount > 0, 'revived', 'cancelled')
+            WHEN bill_date > previous_bill_date THEN 'redated'
+            WHEN amount <> previous_amount THEN 'changed' ELSE 'unchanged' END AS effect,
+       added_lines, previous_bill_date, bill_date, previous_amount, amount
+FROM bills WHERE added_lines > 0"""

@@ -8,23 +8,31 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.bgnbd import BgNbdParams
 from ebbwatch.functions.dates import first_of_month
 from ebbwatch.jobs import churn as job
+from ebbwatch.jobs import month_close, valuation
 from ebbwatch.jobs.incremental import ScoreTable
 from ebbwatch.operators import bgnbd, churn, customers, forecasts, invoices, profiling, rfm, risk
+from ebbwatch.operators.lifetime_value import ONE_YEAR, Horizon
+from ebbwatch.operators.movement import risk_bridge
+from ebbwatch.operators.spend import SPEND_FIT_SCHEMA, spend_fit
 from ebbwatch.operators.tenants import Tenants
-from ebbwatch.plans.inputs import RUN_TIME, owned_lines, read_purchases, read_tenants
+from ebbwatch.plans.inputs import (
+    CLOSE_TIME,
+    RUN_TIME,
+    opened_ledger,
+    owned_lines,
+    parquet_sinks,
+    read_purchases,
+    read_tenants,
+)
 from ebbwatch.runtime import materialize, scratch_folder, small_table
 from ebbwatch.sources.metrics import RunLog
-from ebbwatch.sources.sinks import ParquetSink, read_delivered
+from ebbwatch.sources.sinks import read_delivered
 from ebbwatch.sources.tables import read_table
 
 # The model that scores customers between refits, unless the caller passes another.
 STORED_PARAMS = BgNbdParams(r=1.25, alpha=36.0, a=0.03, b=0.6)
 
 
-def _parquet_sinks(tenants: Tenants, folder: str) -> dict[str, ParquetSink]:
-    return {name: ParquetSink(f"{folder}/report-{n}") for n, name in enumerate(tenants.names, 1)}
-
-
 def _prepared_folder(spark: SparkSession, data_dir: str, tenants: Tenants, as_of: date) -> str:
     folder = scratch_folder(spark, "churn-prepared")
     job.prepare(read_table(spark, data_dir, "invoice_lines"), tenants, as_of, folder)
@@ -45,12 +53,52 @@ def churn_report_job(
 ) -> DataFrame:
     """Run the whole churn job with a fresh fit, and return what each tenant received."""
     tenants, folder = read_tenants(spark, data_dir), scratch_folder(spark, "churn")
-    sinks = _parquet_sinks(tenants, folder)
+    sinks = parquet_sinks(tenants, folder)
     log = RunLog(f"{folder}/metrics", f"churn-{run_time:%Y-%m-%d}")
     job.run(read_table(spark, data_dir, "invoice_lines"), tenants, run_time, sinks, log)
     return read_delivered(spark, sinks)
 
 
+def churn_month_close_job(
+    spark: SparkSession,
+    data_dir: str,
+    last_run: datetime = RUN_TIME,
+    close: datetime = CLOSE_TIME,
+    params: BgNbdParams | None = None,
+) -> DataFrame:
+    """Deliver a report, then book the landed exports, deliver another, and compare the two."""
+    tenants, folder = read_tenants(spark, data_dir), scratch_folder(spark, "month-close")
+    ledger, sinks = opened_ledger(spark, data_dir), parquet_sinks(tenants, folder)
+    first_log, log = (RunLog.of_job(f"{folder}/metrics", "churn", at) for at in (last_run, close))
+    job.run(ledger.lines(), tenants, last_run, sinks, first_log, params)
+    files = read_table(spark, data_dir, "billing_files")
+    month_close.run(ledger, files, tenants, close, sinks, folder, log, params)
+    return month_close.read_movement(spark, folder, close)
+
+
+def sales_at_risk_bridge(
+    spark: SparkSession, data_dir: str, params: BgNbdParams = STORED_PARAMS
+) -> DataFrame:
+    """Why each country's sales at risk moved over a month close, with the model held fixed."""
+    return risk_bridge(churn_month_close_job(spark, data_dir, params=params))
+
+
+def customer_lifetime_value_job(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_TIME, horizon: Horizon = ONE_YEAR
+) -> DataFrame:
+    """Refit the purchase and spend models, and value each eligible customer's next year."""
+    lines, tenants = read_table(spark, data_dir, "invoice_lines"), read_tenants(spark, data_dir)
+    folder = scratch_folder(spark, "valuation")
+    log = RunLog(f"{folder}/metrics", f"valuation-{as_of:%Y-%m-%d}")
+    return valuation.run(lines, tenants, as_of, folder, log, horizon)
+
+
+def spend_model_fit(spark: SparkSession, data_dir: str, as_of: date = RUN_TIME) -> DataFrame:
+    """The spend model fitted to all repeat buyers, as one row; no row if there are none."""
+    fit = spend_fit(rfm.rfm_summary(read_purchases(spark, data_dir, as_of)))
+    return small_table(spark, [list(fit.summary().values())] if fit else [], SPEND_FIT_SCHEMA)
+
+
 def churn_prepare_job(spark: SparkSession, data_dir: str, as_of: date = RUN_TIME) -> DataFrame:
     """Run the first churn step and return the repeat buyers' summary that it hands over."""
     prepared = _prepared_folder(spark, data_dir, read_tenants(spark, data_dir), as_of)
@@ -75,7 +123,7 @@ def churn_overlay_job(
     tenants, scored = read_tenants(spark, data_dir), scratch_folder(spark, "churn-scores")
     prepared = _prepared_folder(spark, data_dir, tenants, run_time)
     job.predict(spark, prepared, scored, params=params)
-    sinks = _parquet_sinks(tenants, scratch_folder(spark, "churn"))
+    sinks = parquet_sinks(tenants, scratch_folder(spark, "churn"))
     return job.overlay(spark, prepared, scored, tenants, run_time, sinks)
 
 

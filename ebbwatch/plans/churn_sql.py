@@ -1,5 +1,6 @@
 """The stored-model churn queries in DuckDB SQL. Those that fit a model have no SQL form."""
 
+from ebbwatch.plans.billing_sql import BOOKED_LINES
 from ebbwatch.plans.sales_sql import CUSTOMER_SOURCE_IDS, HISTORY, purchase_history
 
 # Scores by the published formulas, with the hypergeometric series summed term by term.
@@ -138,3 +139,39 @@ FROM scores JOIN rhythm USING (cutoff, customer_id) WHERE weeks_since_last <= 52
 def reports_at(*cutoffs: str) -> str:
     """A WITH clause whose ``report`` holds the stored-model report of each cutoff."""
     return f"{purchase_history(*cutoffs)}, {_REPORT}"
+
+
+def _delivered_at(cutoff: str) -> str:
+    return f"{reports_at(cutoff)} FROM report JOIN routes USING (country)"
+
+
+STORED_MODEL_MOVEMENT = f"""
+SELECT route_tenant AS tenant, country, customer_id,
+       CASE WHEN earlier.cutoff IS NULL THEN 'entered' WHEN later.cutoff IS NULL THEN 'left'
+            ELSE 'stayed' END AS movement,
+       later.frequency, later.last_purchase_date, later.sales_12m, later.churn_probability,
+       later.expected_purchases, earlier.sales_12m AS previous_sales_12m,
+       earlier.churn_probability AS previous_churn_probability,
+       earlier.expected_purchases AS previous_expected_purchases
+FROM ({_delivered_at("2025-01-01")}) AS earlier
+FULL JOIN (WITH invoice_lines AS (FROM main.invoice_lines UNION ALL BY NAME ({BOOKED_LINES}))
+           FROM ({_delivered_at("2025-02-01")})) AS later
+  USING (route_tenant, country, customer_id)"""
+
+SALES_AT_RISK_BRIDGE = f"""
+WITH priced AS (
+  SELECT *, coalesce(previous_sales_12m::DOUBLE * previous_churn_probability, 0) AS before,
+         coalesce(sales_12m::DOUBLE * churn_probability, 0) AS after,
+         coalesce(sales_12m::DOUBLE * previous_churn_probability, 0) AS halfway
+  FROM ({STORED_MODEL_MOVEMENT})
+)
+SELECT tenant, country, count(*) FILTER (movement = 'entered') AS entered_rows,
+       count(*) FILTER (movement = 'left') AS left_rows,
+       count(*) FILTER (movement = 'stayed') AS stayed_rows,
+       coalesce(sum(previous_sales_12m), 0) AS previous_sales_12m,
+       coalesce(sum(sales_12m), 0) AS sales_12m, sum(before) AS previous_at_risk,
+       sum(if(movement = 'entered', after, 0)) AS from_entries,
+       -sum(if(movement = 'left', before, 0)) AS from_exits,
+       sum(if(movement = 'stayed', halfway - before, 0)) AS from_sales,
+       sum(if(movement = 'stayed', after - halfway, 0)) AS from_probability, sum(after) AS at_risk
+FROM priced GROUP BY 1, 2"""
