@@ -1,11 +1,13 @@
-"""The fraud run: prepare labelled card payments, train a forest, and score new payments."""
+"""The fraud run: prepare labelled card payments, train and compare forests, and score new ones."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.numeric import nan_to_null
 from ebbwatch.operators.columns import SchemaError
 from ebbwatch.operators.evaluation import classification_report
 from ebbwatch.operators.forest import (
@@ -24,15 +26,23 @@ from ebbwatch.operators.payments import (
 )
 from ebbwatch.operators.profiling import dataset_shape
 from ebbwatch.operators.splitting import TEST_SHARE
-from ebbwatch.operators.validation import IS_HELD_OUT, Holdout, split_metrics
-from ebbwatch.runtime import in_parallel, materialize_table
+from ebbwatch.operators.validation import IS_HELD_OUT, Holdout, compare_models, split_metrics
+from ebbwatch.runtime import in_parallel, materialize, materialize_table
 from ebbwatch.sources.csv_files import read_csv_by_name, write_csv
 from ebbwatch.sources.metrics import RunLog, as_metrics, known_metrics
-from ebbwatch.sources.models import load_model, save_model
+from ebbwatch.sources.models import (
+    load_model,
+    record_version,
+    save_model,
+    saved_version,
+    saved_versions,
+    version_history,
+)
 
 logger = logging.getLogger(__name__)
 
 MODEL_NAME = "card_fraud"
+TRAINED_UNTIL = "trained_until"
 
 
 def run(
@@ -64,9 +74,7 @@ def prepare(
     """
     if isinstance(payments, str):
         payments = read_payments(spark, payments, columns)
-    missing = [name for name in (columns.time, columns.label) if name not in payments.columns]
-    if missing:
-        raise SchemaError(f"payments: missing {' and '.join(missing)}")
+    _require_time_and_label(payments, columns)
     if columns.key not in payments.columns:
         payments = payments.select(F.monotonically_increasing_id().alias(columns.key), "*")
     shape = dataset_shape(payments, not_features=[columns.key, columns.label])
@@ -88,12 +96,13 @@ def train(
     test_share: float = TEST_SHARE,
     settings: ForestSettings = DEFAULT_SETTINGS,
     columns: PaymentColumns = DEFAULT_COLUMNS,
+    notes: Mapping[str, float | str] | None = None,
 ) -> DataFrame:
     """Step 2: fit the forest, save it under ``<folder>/models`` and return its held-out report.
 
     Payments without a label or a finite feature are set aside in ``<folder>/unusable``. ``log``
-    receives their number, the parameters, the rows fitted on, and the quality on all training and
-    held-out rows.
+    receives their number, the parameters and any ``notes``, the rows fitted on, and the quality on
+    all training and held-out rows. The saved version keeps the same record.
     """
     payments = materialize_table(read_processed(spark, prepared_folder, columns))
     usable = is_usable(payments, columns)
@@ -112,15 +121,75 @@ def train(
     quality = split_metrics(predictions, columns.label)
     parameters = {"name": model_name, "version": version, "test_share": test_share}
     fitted = settings.fitted_rows(predictions.where(~F.expr(IS_HELD_OUT)).count())
-    log.record(
-        "fraud_train",
+    sizes = {"input_rows": payments.count(), "unusable_rows": set_aside, "fitted_rows": fitted}
+    measured = materialize(
         as_metrics(quality, F.col("split"), quality.drop("split").columns)
-        .union(known_metrics(spark, "model", parameters | asdict(settings)))
-        .union(known_metrics(spark, "data", {"unusable_rows": set_aside, "fitted_rows": fitted})),
+        .union(known_metrics(spark, "model", parameters | asdict(settings) | dict(notes or {})))
+        .union(known_metrics(spark, "data", sizes))
+        .hint("rebalance")
     )
+    record_version(measured, f"{folder}/models", model_name, version)
+    log.record("fraud_train", measured)
     return classification_report(predictions.where(IS_HELD_OUT), columns.label)
 
 
+def retrain(
+    payments: DataFrame,
+    until: float,
+    folder: str,
+    model_name: str,
+    log: RunLog,
+    test_share: float = TEST_SHARE,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    columns: PaymentColumns = DEFAULT_COLUMNS,
+) -> int:
+    """Run the whole job on the usable payments whose time is below ``until``; return its version.
+
+    The version is recorded as ``trained_until`` that time, which leaves the later payments to
+    :func:`compare`. Payments without a time belong to neither side.
+    """
+    spark = payments.sparkSession
+    _require_time_and_label(payments, columns)
+    known = payments.where(is_usable(payments, columns) & (F.col(columns.time) < until))
+    prepare(spark, known, folder, log, columns)
+    notes = {TRAINED_UNTIL: until}
+    train(spark, folder, folder, model_name, log, test_share, settings, columns, notes)
+    return saved_version(spark, f"{folder}/models", model_name)
+
+
+def compare(
+    payments: DataFrame,
+    model_folder: str,
+    model_name: str,
+    versions: Sequence[int] = (),
+    columns: PaymentColumns = DEFAULT_COLUMNS,
+) -> DataFrame:
+    """Load the versions, by default the last two, and judge them on payments that none has seen.
+
+    Those are the usable ``payments`` from the latest ``trained_until`` on. For versions that were
+    not made by :func:`retrain`, the caller has to leave out what they learnt from. ``input_rows``
+    are the payments that a version's training run received.
+    """
+    spark = payments.sparkSession
+    _require_time_and_label(payments, columns)
+    versions = list(versions) or saved_versions(spark, model_folder, model_name)[-2:] or [1]
+    loaded = {version: load_model(spark, model_folder, model_name, version) for version in versions}
+
+    history = version_history(spark, model_folder, model_name)
+
+    def recorded(metric: str) -> DataFrame:
+        rows = history.where(F.col("version").isin(versions) & (F.col("metric") == metric))
+        return rows.select("version", F.col("value_number").alias(metric))
+
+    unseen = payments.where(is_usable(payments, columns))
+    if (until := recorded(TRAINED_UNTIL).agg(F.max(TRAINED_UNTIL)).first()[0]) is not None:
+        unseen = unseen.where(nan_to_null(F.col(columns.time)) >= until)
+    quality = compare_models(loaded, unseen, columns.label)
+    return quality.join(recorded("input_rows"), "version", "left").select(
+        "version", F.col("input_rows").cast("bigint"), *quality.drop("version").columns
+    )
+
+
 def score(feed: DataFrame, model_folder: str, model_name: str, folder: str) -> DataFrame:
     """Score each payment of a feed once with the latest saved model, into ``<folder>/scores``."""
     spark, path = feed.sparkSession, f"{folder}/scores"
@@ -146,3 +215,9 @@ def read_processed(
 ) -> DataFrame:
     """The payments that :func:`prepare` wrote."""
     return read_payments(spark, f"{folder}/processed_data", columns)
+
+
+def _require_time_and_label(payments: DataFrame, columns: PaymentColumns) -> None:
+    missing = [name for name in (columns.time, columns.label) if name not in payments.columns]
+    if missing:
+        raise SchemaError(f"payments: missing {' and '.join(missing)}")

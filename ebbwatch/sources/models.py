@@ -1,48 +1,83 @@
-"""A folder of fitted models, kept by name and version."""
+"""A folder of fitted models, kept by name and version, with what each training run measured."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.pipeline import PipelineSharedReadWrite
-from pyspark.ml.util import DefaultParamsWriter
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.runtime import in_parallel
 from ebbwatch.sources.folders import finished_numbers, mark_finished, started_numbers
+from ebbwatch.sources.metrics import METRIC_FIELDS
+from ebbwatch.sources.versioned import AppendTable
 
 
-def save_model(spark: SparkSession, model: PipelineModel, folder: str, name: str) -> int:
-    """Store the model as the next version of ``name`` and return that version.
+def save_version(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> int:
+    """Let ``write`` fill the folder of the next version of ``name``, and return that version.
 
     Earlier versions stay, and readers see the new one only once it is whole.
     """
     version = max(started_numbers(spark, f"{folder}/{name}", "version"), default=0) + 1
     path = f"{folder}/{name}/version={version}"
-    # The layout of PipelineModel.save, which would write the stages one after another.
-    uids = [stage.uid for stage in model.stages]
-    contents = {"stageUids": uids, "language": "Python"}
-    DefaultParamsWriter.saveMetadata(model, path, spark, paramMap=contents)
-    places = [
-        PipelineSharedReadWrite.getStagePath(uid, number, len(uids), f"{path}/stages")
-        for number, uid in enumerate(uids)
-    ]
-    in_parallel(spark, [partial(stage.save, places[at]) for at, stage in enumerate(model.stages)])
+    write(path)
     mark_finished(spark, path)
     return version
 
 
+def saved_versions(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The versions of the named model that have been saved whole, oldest first."""
+    return finished_numbers(spark, f"{folder}/{name}", "version")
+
+
 def saved_version(spark: SparkSession, folder: str, name: str, version: int | None = None) -> int:
     """The given version of the named model, by default the latest, if it has been saved whole."""
-    versions = finished_numbers(spark, f"{folder}/{name}", "version")
+    versions = saved_versions(spark, folder, name)
     wanted = max(versions, default=1) if version is None else version
     if wanted not in versions:
         raise FileNotFoundError(f"{folder} holds no version {wanted} of the model {name!r}")
     return wanted
 
 
+def version_path(spark: SparkSession, folder: str, name: str, version: int | None = None) -> str:
+    """The folder of a :func:`saved_version`."""
+    return f"{folder}/{name}/version={saved_version(spark, folder, name, version)}"
+
+
+def save_model(spark: SparkSession, model: PipelineModel, folder: str, name: str) -> int:
+    """Store an MLlib model as the next version of ``name`` and return that version.
+
+    MLlib would write the stages one after another, so each is saved as a pipeline of its own.
+    """
+
+    def write(path: str) -> None:
+        parts = enumerate(PipelineModel([stage]) for stage in model.stages)
+        in_parallel(spark, [partial(part.save, f"{path}/part={number}") for number, part in parts])
+
+    return save_version(spark, folder, name, write)
+
+
 def load_model(
     spark: SparkSession, folder: str, name: str, version: int | None = None
 ) -> PipelineModel:
-    """Load a version of the named model, by default the latest."""
-    version = saved_version(spark, folder, name, version)
-    return PipelineModel.load(f"{folder}/{name}/version={version}")
+    """Load a version of the named model, by default the latest, whether saved in parts or whole."""
+    path = version_path(spark, folder, name, version)
+    places = [f"{path}/part={number}" for number in started_numbers(spark, path, "part")] or [path]
+    parts = in_parallel(spark, [partial(PipelineModel.load, place) for place in places])
+    return PipelineModel([stage for part in parts for stage in part.stages])
+
+
+def record_version(metrics: DataFrame, folder: str, name: str, version: int) -> None:
+    """Keep the metric rows of the run that trained a version, apart from those of all others."""
+    _history(metrics.sparkSession, folder, name).write(version, metrics)
+
+
+def version_history(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The recorded parameters and metrics of every ``version`` of the named model."""
+    table = _history(spark, folder, name)
+    rows = table.read_loads(table.loads())
+    return rows.select(F.col("load").cast("int").alias("version"), *rows.drop("load").columns)
+
+
+def _history(spark: SparkSession, folder: str, name: str) -> AppendTable:
+    return AppendTable(spark, f"{folder}/{name}/metrics", METRIC_FIELDS)
