@@ -72,6 +72,12 @@ def engaged_only(contacts: DataFrame) -> DataFrame:
     return contacts.where(is_engaged())
 
 
+def latest_batch(history: DataFrame) -> DataFrame:
+    """The rows of the latest scoring date. It is looked up first, so that it reaches the scan."""
+    [latest] = history.agg(F.max("execution_date")).first()
+    return history.where(F.col("execution_date") == F.lit(latest))
+
+
 def batch_metadata(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A batch's earliest date, the smallest model version on it, and the period it covers."""
     first = F.min(F.struct("execution_date", "model_version"))

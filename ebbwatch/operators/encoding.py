@@ -21,6 +21,8 @@ logger = logging.getLogger(__name__)
 SIGN_THRESHOLD = 0.001
 MAX_CATEGORIES = 1000
 
+_MEANING = "indicates"
+
 
 def observed_indicators(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, str]]:
     """``name: (column, category)`` for each value in the text ``columns``, in sorted order.
@@ -54,6 +56,31 @@ def one_hot(df: DataFrame, indicators: Mapping[str, tuple[str, str]] | Sequence[
     )
 
 
+def encode_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the text ``columns`` by their :func:`observed_indicators`, at the end of the table.
+
+    Each indicator carries its ``column=category`` as metadata, which Parquet keeps.
+    """
+    indicators = observed_indicators(df, columns)
+    described = (
+        F.col(name).alias(name, metadata={_MEANING: "=".join(meaning)})
+        for name, meaning in indicators.items()
+    )
+    return one_hot(df, indicators).select(*df.drop(*columns).columns, *described)
+
+
+def describe_encoding(encoded: DataFrame) -> DataFrame:
+    """Replace the indicators of :func:`encode_categories` by two texts, whatever their number.
+
+    ``indicators`` has one digit for each, and ``categories`` names those that are 1.
+    """
+    meanings = {field.name: field.metadata.get(_MEANING) for field in encoded.schema}
+    names = [name for name, meaning in meanings.items() if meaning]
+    held = (F.when(F.col(name) == 1, meanings[name]) for name in names)
+    texts = {"indicators": F.concat_ws("", *names), "categories": F.concat_ws(",", *held)}
+    return encoded.withColumns(texts).drop(*names)
+
+
 def align_features(
     df: DataFrame, expected: Sequence[str], keep: Sequence[str] = (), missing: str = "zero"
 ) -> DataFrame:

@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.jobs import monitoring as job
+from ebbwatch.jobs import segmentation
 from ebbwatch.operators import contacts, segments, silhouette
+from ebbwatch.operators.encoding import describe_encoding
 from ebbwatch.operators.indicators import IndicatorSpace
 from ebbwatch.operators.panel_silhouette import approx_silhouette
 from ebbwatch.plans.inputs import RUN_TIME
@@ -45,6 +47,18 @@ def monitoring_metrics_log(
     return log.read(spark)
 
 
+def segment_retrain_job(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Retrain the segment model on the last earlier batch, and show how it relabels contacts."""
+    folder, name = scratch_folder(spark, "segmentation"), segmentation.MODEL_NAME
+    training = contacts.latest_batch(read_table(spark, data_dir, "engagement_history"))
+    current = read_table(spark, data_dir, "engagement_current")
+    log = RunLog.of_job(f"{folder}/metrics", "segment-retrain", run_time)
+    segmentation.retrain(training, current, name, run_time, folder, log)
+    return segmentation.relabelling_summary(segmentation.read_labelled(spark, folder, name))
+
+
 def engagement_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the gaps of each tenant's monitoring inputs, to be checked before a run."""
     return contacts.engagement_source_profile(*_both_sides(spark, data_dir))
@@ -61,6 +75,12 @@ def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir).select(*columns)
 
 
+def engagement_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The engaged contacts' buckets as one indicator per category that occurs in the batch."""
+    current = read_table(spark, data_dir, "engagement_current")
+    return describe_encoding(segmentation.encode(current, scratch_folder(spark, "encoding")))
+
+
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments of the latest batch by size."""
     return segments.segment_counts(_features(spark, data_dir))

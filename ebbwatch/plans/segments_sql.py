@@ -8,7 +8,7 @@ SEGMENT = """CASE coalesce(label, 9999) WHEN 0 THEN 'DIGITAL' WHEN 1 THEN 'NON_D
 
 _NAMED = ["DIGITAL", "NON_DIGITAL", "SELECTIVELY_ENGAGED", "PRO_KNOWLEDGE", "NOT_ENGAGED"]
 
-_INDICATORS = {
+INDICATOR_RULES = {
     "learning_none": "learning_engagement = 0",
     "learning_some": "learning_engagement > 0",
     "email_full": "email_engagement = 1",
@@ -22,7 +22,7 @@ _INDICATORS = {
 }
 _SCALED = ", ".join(
     f"(if({rule}, 1, 0) - min(if({rule}, 1, 0)) OVER (PARTITION BY grp))::DOUBLE AS {name}"
-    for name, rule in _INDICATORS.items()
+    for name, rule in INDICATOR_RULES.items()
 )
 
 _PERCENTAGES = ", ".join(
@@ -78,7 +78,7 @@ WITH contacts AS (
            AS model_performance
   FROM statuses
 ), matrix AS (
-  SELECT *, [{", ".join(_INDICATORS)}] AS vector
+  SELECT *, [{", ".join(INDICATOR_RULES)}] AS vector
   FROM (SELECT grp, contact_id, segment,
                (dense_rank() OVER (PARTITION BY grp ORDER BY segment) - 1)::INT AS segment_code,
                {_SCALED}
@@ -139,6 +139,21 @@ SELECT contact_id, tenant, {SEGMENT} AS segment, COLUMNS('_engagement$'),
        {_BINARY_BUCKETS}
 FROM {with_ratios("engagement_current")}"""
 
+ENGAGEMENT_ONE_HOT = f"""
+WITH engaged AS (
+  SELECT contact_id, segment,
+         ['email_bucket=' || email_bucket, 'learning_bucket=' || learning_bucket,
+          'event_bucket=' || event_bucket, 'meeting_bucket=' || meeting_bucket] AS held
+  FROM ({ENGAGEMENT_FEATURES}) WHERE segment <> 'NOT_ENGAGED'
+), seen AS (
+  SELECT DISTINCT unnest(held) AS name, generate_subscripts(held, 1) AS place FROM engaged
+)
+SELECT contact_id, segment,
+       coalesce(array_to_string([list_contains(held, n)::INT FOR n IN names], ''), '')
+         AS indicators,
+       coalesce(array_to_string(held, ','), '') AS categories
+FROM engaged, (SELECT list(name ORDER BY place, name) AS names FROM seen WHERE name IS NOT NULL)"""
+
 SEGMENT_COUNTS = f"""
 SELECT {SEGMENT} AS segment, count(*) AS segment_size FROM engagement_current GROUP BY 1"""
 
@@ -162,8 +177,8 @@ SEGMENT_INDICATOR_MATRIX = f"{_CURRENT} SELECT * EXCLUDE (grp, vector) FROM matr
 
 INDICATOR_COVERAGE = f"""
 {_CURRENT}
-SELECT unnest({list(_INDICATORS)}) AS indicator,
-       unnest([{", ".join(f"count(*) FILTER ({rule})" for rule in _INDICATORS.values())}])
+SELECT unnest({list(INDICATOR_RULES)}) AS indicator,
+       unnest([{", ".join(f"count(*) FILTER ({rule})" for rule in INDICATOR_RULES.values())}])
          AS contacts
 FROM contacts WHERE segment <> 'NOT_ENGAGED'"""
 

@@ -54,9 +54,11 @@ SQL_FORMS = {
     churn.top_customers_at_risk: churn_sql.TOP_CUSTOMERS_AT_RISK,
     churn.customer_priority_buckets: churn_sql.CUSTOMER_PRIORITY_BUCKETS,
     churn.churn_scores_upsert: churn_sql.CURRENT_CHURN_SCORES,
+    churn.sales_at_risk_bridge: churn_sql.SALES_AT_RISK_BRIDGE,
     billing.billing_files_load: billing_sql.ACCEPTED_RECORDS,
     billing.billing_files_audit: billing_sql.BILLING_FILES_AUDIT,
     billing.billing_rejection_reasons: billing_sql.BILLING_REJECTION_REASONS,
+    billing.ledger_invoice_changes: billing_sql.LEDGER_INVOICE_CHANGES,
     drift.drift_histograms: drift_sql.DRIFT_HISTOGRAMS,
     drift.density_curves: drift_sql.DENSITY_CURVES,
     drift.drift_by_country: drift_sql.DRIFT_BY_COUNTRY,
@@ -65,6 +67,7 @@ SQL_FORMS = {
     segments.engagement_source_profile: segments_sql.ENGAGEMENT_SOURCE_PROFILE,
     segments.batch_metadata: segments_sql.BATCH_METADATA,
     segments.engagement_features: segments_sql.ENGAGEMENT_FEATURES,
+    segments.engagement_one_hot: segments_sql.ENGAGEMENT_ONE_HOT,
     segments.segment_counts: segments_sql.SEGMENT_COUNTS,
     segments.segment_profile: segments_sql.SEGMENT_PROFILE,
     segments.segment_status: segments_sql.SEGMENT_STATUS,
