@@ -12,9 +12,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.functions.bgnbd import BgNbdParams
-from ebbwatch.jobs import billing, churn, fraud, monitoring
+from ebbwatch.jobs import billing, churn, fraud, monitoring, month_close, segmentation, valuation
+from ebbwatch.jobs.ledger import Ledger
 from ebbwatch.operators.columns import conform
 from ebbwatch.operators.forest import DEFAULT_SETTINGS, ForestSettings
+from ebbwatch.operators.lifetime_value import ONE_YEAR, Horizon
+from ebbwatch.operators.movement import risk_bridge
 from ebbwatch.operators.payments import DEFAULT_COLUMNS, PaymentColumns
 from ebbwatch.operators.splitting import TEST_SHARE
 from ebbwatch.operators.tenants import TenantInputs, Tenants
@@ -30,6 +33,8 @@ from ebbwatch.streaming.cards import FraudScoring
 
 Options = argparse.Namespace
 
+SHOWN_ROWS = 1000
+
 STREAMS = {
     "billing-files": streams.stream_billing_file_totals,
     "invoice-totals": streams.stream_invoice_totals,
@@ -57,10 +62,21 @@ OPTIONS = {
     "lines": _repeated("TENANT=PATH", "a tenant's invoice lines"),
     "baseline": _repeated("TENANT=PATH", "a tenant's training contacts"),
     "current": _repeated("TENANT=PATH", "a tenant's latest scored contacts"),
+    "training": _repeated("TENANT=PATH", "a tenant's scored contacts to learn from"),
+    "tenants": {"nargs": "+", "help": "who should have sent contacts (default: as in training)"},
     "countries": _repeated("TENANT='NL BE'", "a tenant's countries, in routing order"),
     "rename": _repeated("OLD=NEW", "rename an input column", required=False),
     "curves": {"action": "store_true", "help": "also write each feature's density curves"},
     "files": {"required": True, "help": "the table of landed CSV exports"},
+    "horizon-weeks": {"type": int, "default": ONE_YEAR.weeks},
+    "discount-rate": {
+        "type": float,
+        "default": ONE_YEAR.discount_rate,
+        "help": f"per {ONE_YEAR.period_weeks} weeks",
+    },
+    "until": {"type": float, "required": True, "help": "learn from payments before this time"},
+    "versions": {"type": int, "nargs": "+", "default": [], "help": "default: the last two"},
+    "segment-model": {"default": segmentation.MODEL_NAME},
     "payments": {"required": True, "help": "labelled payments"},
     "feed": {"required": True, "help": "new payments"},
     "prepared": {"required": True, "help": "the output folder of the prepare step"},
@@ -137,15 +153,21 @@ def _sinks(options: Options) -> dict[str, ReportSink]:
 
 
 def _log(options: Options, job: str) -> RunLog:
-    return RunLog(f"{options.output}/metrics", f"{job}-{options.run_time:%Y%m%dT%H%M%S}")
+    return RunLog.of_job(f"{options.output}/metrics", job, options.run_time)
+
+
+def _ledger(spark: SparkSession, options: Options) -> Ledger:
+    return Ledger(spark, f"{options.output}/ledger")
 
 
 def _params(options: Options) -> BgNbdParams | None:
     return BgNbdParams(*options.params) if options.params else None
 
 
-def _payments(spark: SparkSession, options: Options) -> DataFrame | str:
-    return options.payments if _is_csv(options.payments) else spark.read.parquet(options.payments)
+def _payments(spark: SparkSession, options: Options) -> DataFrame:
+    if _is_csv(options.payments):
+        return fraud.read_payments(spark, options.payments, _columns(options))
+    return spark.read.parquet(options.payments)
 
 
 def _columns(options: Options) -> PaymentColumns:
@@ -186,20 +208,60 @@ def _churn_predict(spark: SparkSession, options: Options) -> None:
 @_command("churn-overlay", "prepared scores countries databases")
 def _churn_overlay(spark: SparkSession, options: Options) -> None:
     """Churn step 3: build the report from the first two steps and deliver it."""
-    tenants, sinks = _tenants(options), _sinks(options)
-    churn.overlay(spark, options.prepared, options.scores, tenants, options.run_time, sinks)
+    tenants, sinks, log = _tenants(options), _sinks(options), _log(options, "churn")
+    churn.overlay(spark, options.prepared, options.scores, tenants, options.run_time, sinks, log)
+
+
+@_command("ledger-open", "lines rename")
+def _ledger_open(spark: SparkSession, options: Options) -> None:
+    """Start the ledger for month closes with the invoice lines so far."""
+    _ledger(spark, options).open(_inputs(spark, options, "lines", "invoice_lines"))
+
+
+@_command("month-close", "files countries params databases")
+def _month_close(spark: SparkSession, options: Options) -> None:
+    """Book the landed exports, deliver the churn report, and print why the sales at risk moved."""
+    inputs = _ledger(spark, options), spark.read.parquet(options.files), _tenants(options)
+    outputs = _sinks(options), options.output, _log(options, "churn")
+    month_close.run(*inputs, options.run_time, *outputs, _params(options))
+    bridge = risk_bridge(month_close.read_movement(spark, options.output, options.run_time))
+    bridge.orderBy("tenant", "country").show(SHOWN_ROWS)
+
 
+@_command("lifetime-value", "lines countries rename horizon-weeks discount-rate")
+def _lifetime_value(spark: SparkSession, options: Options) -> None:
+    """Value each eligible customer's future sales."""
+    lines, log = _inputs(spark, options, "lines", "invoice_lines"), _log(options, "valuation")
+    horizon = Horizon(options.horizon_weeks, options.discount_rate)
+    valuation.run(lines, _tenants(options), options.run_time, options.output, log, horizon)
 
-@_command("monitor", "baseline current rename curves")
+
+@_command("monitor", "baseline current tenants rename curves")
 def _monitor(spark: SparkSession, options: Options) -> None:
     """Check the latest scored contacts for drift and for misclassified segments."""
     baseline = _inputs(spark, options, "baseline", "engagement_baseline")
     current = _inputs(spark, options, "current", "engagement_current")
-    log = _log(options, "monitor")
-    monitoring.run(baseline, current, options.run_time, options.output, log, options.curves)
+    outputs = options.output, _log(options, "monitor")
+    monitoring.run(baseline, current, options.run_time, *outputs, options.curves, options.tenants)
     monitoring.read_report(spark, options.output).show(truncate=False, vertical=True)
 
 
+@_command("segment-retrain", "training current rename segment-model")
+def _segment_retrain(spark: SparkSession, options: Options) -> None:
+    """Retrain and save the segment model, relabel both batches and monitor the later one."""
+    training = _inputs(spark, options, "training", "engagement_history")
+    current = _inputs(spark, options, "current", "engagement_current")
+    outputs = options.output, _log(options, "segment-retrain")
+    if segmentation.retrain(training, current, options.segment_model, options.run_time, *outputs):
+        monitoring.read_report(spark, options.output).show(truncate=False, vertical=True)
+
+
+@_command("segment-encode", "current rename")
+def _segment_encode(spark: SparkSession, options: Options) -> None:
+    """Write the engaged contacts with one 0/1 column per bucket that occurs."""
+    segmentation.encode(_inputs(spark, options, "current", "engagement_current"), options.output)
+
+
 @_command("fraud", f"payments {_TRAINING}")
 def _fraud(spark: SparkSession, options: Options) -> None:
     """Prepare labelled payments, then train and save the fraud model."""
@@ -219,6 +281,21 @@ def _fraud_train(spark: SparkSession, options: Options) -> None:
     fraud.train(spark, options.prepared, **_training(options)).show()
 
 
+@_command("fraud-retrain", f"payments until {_TRAINING}")
+def _fraud_retrain(spark: SparkSession, options: Options) -> None:
+    """Save the next version of the model, and compare it with the last on the later payments."""
+    payments, models = _payments(spark, options), f"{options.output}/models"
+    fraud.retrain(payments, options.until, **_training(options))
+    fraud.compare(payments, models, options.model_name, columns=_columns(options)).show()
+
+
+@_command("fraud-compare", f"payments models model-name versions {_PAYMENT_COLUMNS}")
+def _fraud_compare(spark: SparkSession, options: Options) -> None:
+    """Compare saved versions of the model on payments that none of them has seen."""
+    payments, models = _payments(spark, options), options.models or f"{options.output}/models"
+    fraud.compare(payments, models, options.model_name, options.versions, _columns(options)).show()
+
+
 @_command("fraud-score", "feed rename models model-name")
 def _fraud_score(spark: SparkSession, options: Options) -> None:
     """Score new payments with the latest saved model."""
@@ -283,5 +360,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     handler, _ = COMMANDS[options.command]
     try:
         handler(build_session(f"ebbwatch {options.command}"), options)
-    except (ValueError, FileNotFoundError, AnalysisException) as problem:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as problem:
         raise SystemExit(f"ebbwatch {options.command}: {problem}") from problem

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from ebbwatch.cli import main
-from ebbwatch.jobs import billing, monitoring
+from ebbwatch.jobs import billing, monitoring, valuation
 from ebbwatch.operators.forest import ForestSettings
 from ebbwatch.plans import billing_sql, churn_sql, drift_sql, segments_sql, streams, streams_sql
 from ebbwatch.plans.inputs import read_tenants, train_and_save
@@ -55,6 +55,40 @@ def test_fraud_steps_then_scoring(spark, tiny_dir, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/scores").count() == payments
 
 
+def test_fraud_retraining_from_csv_and_a_comparison(spark, tiny_dir, tmp_path, capsys):
+    write_csv(read_table(spark, tiny_dir, "card_transactions"), f"{tmp_path}/payments.csv")
+    payments = f"--payments={tmp_path}/payments.csv"
+    run("fraud-retrain", tmp_path, payments, "--until=3e6", "--trees=2")
+    printed = capsys.readouterr().out
+    run("fraud-compare", tmp_path, payments, "--versions", "1")
+    assert "sole_alerts" in printed == capsys.readouterr().out
+
+
+def test_a_month_close_and_a_valuation(spark, tiny_dir, tmp_path, capsys):
+    lines, lists = f"--lines=*={tiny_dir}/invoice_lines.parquet", read_tenants(spark, tiny_dir)
+    countries = [f"--countries={name}={' '.join(own)}" for name, own in lists.countries.items()]
+    run("ledger-open", tmp_path, lines)
+    with pytest.raises(SystemExit, match="opened already"):
+        run("ledger-open", tmp_path, lines)
+    run("month-close", tmp_path, f"--files={tiny_dir}/billing_files.parquet", *countries)
+    assert "from_entries" in capsys.readouterr().out
+    booked = f"FROM main.invoice_lines UNION ALL BY NAME ({billing_sql.BOOKED_LINES})"
+    report = f"WITH invoice_lines AS ({booked}) FROM ({churn_sql.STORED_MODEL_REPORT})"
+    assert spark.read.parquet(f"{tmp_path}/movement").count() == len(sql_rows(tiny_dir, report))
+
+    run("lifetime-value", tmp_path, lines, *countries, "--horizon-weeks=8")
+    eligible = sql_rows(tiny_dir, churn_sql.CHURN_SCORES_STORED_MODEL)
+    assert valuation.read_values(spark, str(tmp_path)).count() == len(eligible)
+
+
+def test_segment_retraining_and_encoding(spark, tiny_dir, tmp_path, capsys):
+    current = f"--current=*={tiny_dir}/engagement_current.parquet"
+    run("segment-retrain", tmp_path, f"--training=*={tiny_dir}/engagement_history.parquet", current)
+    assert "model_performance" in capsys.readouterr().out
+    run("segment-encode", tmp_path, current)
+    assert "email_bucket_low" in spark.read.parquet(f"{tmp_path}/encoded").columns
+
+
 def test_billing_load_quarantines_with_origin_and_reason(spark, awkward_dir, tmp_path):
     run("billing-load", tmp_path, f"--files={awkward_dir}/billing_files.parquet")
     sql = f"""WITH {billing_sql.RECORDS}
