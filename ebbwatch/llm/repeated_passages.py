@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from ebbwatch.llm.anchors import WORD, cut_passages, words_at
 from ebbwatch.llm.collection_bwt import RoundFiles, build_transform, round_files, suffix_rows
 from ebbwatch.llm.pieces import copy_stretches, cut_bytes, offsets_of, raw_bytes, spread_out
-from ebbwatch.llm.tasks import batch_slices, map_batches, map_tiles
-from ebbwatch.runtime import broadcast_if_small, materialize_table, scratch_folder, spread
+from ebbwatch.llm.tasks import batch_slices, map_batches, map_tiles, store_and_release
+from ebbwatch.runtime import broadcast_if_small, scratch_folder, spread
 from ebbwatch.sources.folders import full_path
 
 MIN_BYTES = 200
@@ -64,7 +64,7 @@ def remove_repeats(
     texts = spread(texts.where(F.octet_length("content") >= min_bytes))
 
     passages = _grouped_passages(texts, min_bytes, max_group)
-    found = materialize_table(_merged(_repeated_spans(passages, min_bytes)))
+    found = store_and_release(_merged(_repeated_spans(passages, min_bytes)))
 
     same_row = [key == found[name] for key, name in zip(keys, _ROW_KEY, strict=True)]
     spans = F.coalesce(found["spans"], F.array().cast(SPANS_TYPE))
@@ -79,15 +79,15 @@ def _grouped_passages(texts: DataFrame, window: int, max_group: int) -> DataFram
     With a single choice left the anchor is the whole window, so the cutting always ends.
     """
     choices = window - window // 3 + 1
-    suspects = texts.join(materialize_table(_shared_anchors(texts, window, choices)), "row_key")
+    suspects = texts.join(store_and_release(_shared_anchors(texts, window, choices)), "row_key")
     pending, settled = suspects.withColumns(dict.fromkeys(["start", "further"], F.lit(0))), []
     while True:
         cut = map_batches(pending, partial(_cut, window, choices), _PASSAGES)
         digest = F.substring(F.unhex(F.sha2("content", 256)), 1, 16)
         lane = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(LANES))
-        cut = materialize_table(cut.withColumns({"digest": digest, "lane": lane}))
+        cut = store_and_release(cut.withColumns({"digest": digest, "lane": lane}))
         sizes = cut.groupBy("anchor").agg(F.count_distinct(F.hash("digest")).alias("size"))
-        crowded = materialize_table(sizes.where(F.col("size") > max_group).select("anchor"))
+        crowded = store_and_release(sizes.where(F.col("size") > max_group).select("anchor"))
         if choices == 1 or not (count := crowded.count()):
             return reduce(DataFrame.unionByName, settled, cut)
         crowded = broadcast_if_small(crowded, count)

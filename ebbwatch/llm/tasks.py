@@ -14,9 +14,10 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.runtime import scratch_folder
+from ebbwatch.runtime import materialize_table, scratch_folder
 
 SLICE_BYTES = 4 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # By default Parquet looks at its buffers every 100 rows, too rarely for rows of megabytes.
 LARGE_ROW_OPTIONS = {
@@ -54,6 +55,20 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def store_and_release(df: DataFrame) -> DataFrame:
+    """Write a table in the shared folder, and have Spark drop the shuffles behind it at once.
+
+    Otherwise their files stay until a garbage collection, beside those of all later steps.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP)
+    conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return materialize_table(df)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _runs(sizes: np.ndarray, max_bytes: int) -> Iterator[tuple[int, int]]:
     """Cut items into runs of at most ``max_bytes`` plus one item."""
     run = (np.cumsum(sizes) - sizes) // max_bytes
