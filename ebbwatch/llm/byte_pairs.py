@@ -26,10 +26,12 @@ from ebbwatch.llm.pieces import (
     offsets_of,
     raw_bytes,
 )
-from ebbwatch.llm.pre_tokens import split_pre_tokens
+from ebbwatch.llm.pre_tokens import character_classes, split_pre_tokens
 from ebbwatch.llm.tables import read_vocabulary
 from ebbwatch.llm.tasks import column_function
 
+MERGE_BYTES = 1 << 12
+
 _POSITION_BITS = 32
 
 
@@ -73,7 +75,7 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-        self._ranks = dict(ranks)
+        self._ranks, self._classes = dict(ranks), character_classes()
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         hashes = hash_pieces(self._tokens.drop_null())
@@ -87,11 +89,33 @@ class Vocabulary:
 
     def _merge_each(self, pieces: pa.Array) -> pa.ListArray:
         values = pieces.to_numpy(zero_copy_only=False)
-        return pa.array([merge_bytes(piece, self._ranks) for piece in values], TOKEN_IDS)
+        return pa.array(map(self._merge, values), TOKEN_IDS, size=len(values))
+
+    def _merge(self, piece: bytes) -> list[int]:
+        """Merge a piece of any length, ``MERGE_BYTES`` at a time.
+
+        Ids are those of the whole piece exactly if every two neighbours are those of their own
+        bytes. So where that fails at a seam, more and more of the last ids are merged again.
+        """
+        ids = merge_bytes(piece[:MERGE_BYTES], self._ranks)
+        for start in range(MERGE_BYTES, len(piece), MERGE_BYTES):
+            rest, reopened = piece[start : start + MERGE_BYTES], 2
+            while True:
+                rest = self._spelled(ids[-reopened:]) + rest
+                del ids[-reopened:]
+                added, reopened = merge_bytes(rest, self._ranks), 2 * reopened
+                seam = ids[-1:] + added[:1]
+                if not ids or merge_bytes(self._spelled(seam), self._ranks) == seam:
+                    break
+            ids += added
+        return ids
+
+    def _spelled(self, ids: list[int]) -> bytes:
+        return b"".join(self._tokens.take(ids).to_pylist())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        pre_tokens, offsets = split_pre_tokens(texts)
+        pre_tokens, offsets = split_pre_tokens(texts, self._classes)
         numbered = pre_tokens.dictionary_encode()
         distinct = numbered.dictionary
 

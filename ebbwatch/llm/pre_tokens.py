@@ -9,7 +9,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 
 from ebbwatch.llm.pieces import cut_bytes, raw_bytes
 
@@ -20,19 +20,25 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
 @cache
-def _classes_by_code_point() -> np.ndarray:
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    characters = points.tobytes().decode("utf-32-le", "surrogatepass")
+def character_classes() -> np.ndarray:
+    """The class of every code point, as tiktoken's own pattern engine sees it.
+
+    Libraries follow different versions of Unicode, and disagree on some thousand rare characters.
+    An encoding without merges gives back just the characters that its pattern matches.
+    """
+    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
+    characters = points.tobytes().decode("utf-32-le")
+    unmerged = {"mergeable_ranks": {bytes([n]): n for n in range(256)}, "special_tokens": {}}
     classes = np.full(1 << 21, _OTHER, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for run in regex.finditer(pattern, characters):
-            classes[run.start() : run.end()] = kind
+        sieve = tiktoken.Encoding("sieve", pat_str=pattern, **unmerged)
+        matched = sieve.decode(sieve.encode_ordinary(characters))
+        classes[np.frombuffer(matched.encode("utf-32-le"), "<u4")] = kind
     return classes
 
 
-def _classes_by_byte(data: np.ndarray) -> np.ndarray:
+def _classes_by_byte(data: np.ndarray, table: np.ndarray) -> np.ndarray:
     """For each byte of UTF-8 text, the class of the character that it is part of."""
-    table = _classes_by_code_point()
     classes = table[data]
     leads = np.flatnonzero(data >= 0xC0)
     lengths = 2 + (data[leads] >= 0xE0).astype(np.uint8) + (data[leads] >= 0xF0)
@@ -45,10 +51,13 @@ def _classes_by_byte(data: np.ndarray) -> np.ndarray:
     return classes
 
 
-def split_pre_tokens(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
-    """The pre-tokens of all texts, and the offsets between the texts. Null counts as empty."""
+def split_pre_tokens(texts: pa.Array, table: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The pre-tokens of all texts, and the offsets between the texts. Null counts as empty.
+
+    ``table`` holds the :func:`character_classes`.
+    """
     data, offsets = raw_bytes(texts)
-    classes = _classes_by_byte(data)
+    classes = _classes_by_byte(data, table)
     new_text = np.zeros(len(data) + 1, bool)
     new_text[offsets] = True
     cuts = new_text.copy()

@@ -1,25 +1,34 @@
 """Byte-level BPE against the tiktoken library."""
 
+import sys
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ebbwatch.llm import queries
+from ebbwatch.llm import byte_pairs, queries
 from ebbwatch.llm.byte_pairs import BytePairCodec, Vocabulary, read_ranks
 from ebbwatch.llm.perfect_hash import PerfectHash
-from ebbwatch.llm.pre_tokens import SPLIT_PATTERN, split_pre_tokens
+from ebbwatch.llm.pieces import raw_bytes
+from ebbwatch.llm.pre_tokens import SPLIT_PATTERN, character_classes, split_pre_tokens
 from ebbwatch.llm.tables import read_corpus_table, tokenizer_path
 from tests.helpers import evaluate, in_order
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 
 TRICKY = "'' \n\tstrevmldS1.\x1c\u00e9\u00a0\u2003\u0663\u65e5\U0001f600"
-TEXTS = st.lists(st.none() | st.text(TRICKY, max_size=14) | st.text(max_size=8), max_size=6)
+# Characters on which all versions of Unicode agree; the others are tested against tiktoken itself.
+SETTLED = st.text(st.characters(exclude_categories=["Cn", "Cs"]), max_size=8)
+TEXTS = st.lists(st.none() | st.text(TRICKY, max_size=14) | SETTLED, max_size=6)
+
+
+def library_of(ranks):
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +38,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return library_of(ranks)
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +60,7 @@ def test_the_hash_is_minimal_and_perfect(size):
 @given(TEXTS)
 @settings(max_examples=1000, deadline=None)
 def test_pre_tokens_are_the_matches_of_the_pattern(texts):
-    pieces, offsets = split_pre_tokens(pa.array(texts, pa.string()))
+    pieces, offsets = split_pre_tokens(pa.array(texts, pa.string()), character_classes())
     found = pa.ListArray.from_arrays(offsets, pieces.cast(pa.string())).to_pylist()
     assert found == [regex.findall(SPLIT_PATTERN, text or "") for text in texts]
 
@@ -63,6 +72,36 @@ def test_merges_follow_the_ranks_also_where_they_tie(vocabulary, library, texts)
     assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
+def test_every_code_point_is_cut_as_the_library_cuts_it():
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    ranks |= {bytes([first, byte]): first << 8 | byte for first in b"a1!" for byte in range(256)}
+    telling = library_of(ranks)
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    for first in "a1!":
+        text = "".join(f"\n{first}{character}" for character in characters)
+        pieces, _ = split_pre_tokens(pa.array([text]), character_classes())
+        # The first character merges with the next byte exactly if they are in one pre-token.
+        joined = pc.and_(pc.starts_with(pieces, first), pc.greater(pc.binary_length(pieces), 1))
+        starts = raw_bytes(pieces)[1][:-1][joined.to_numpy(zero_copy_only=False)]
+        merged = np.flatnonzero(np.array(telling.encode_ordinary(text)) > 255)
+        np.testing.assert_array_equal(starts, merged + np.arange(len(merged)))
+
+
+def test_rare_letters_get_the_ids_of_the_library(vocabulary, library):
+    texts = [f"a{chr(point)}'s" for point in range(0x500, 0x1000)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [*map(library.encode_ordinary, texts)]
+
+
+@pytest.mark.parametrize("at_once", [1, 5, 4096])
+def test_long_runs_without_spaces_are_merged_in_bounded_steps(ranks, library, monkeypatch, at_once):
+    sizes, merge = [], byte_pairs.merge_bytes
+    monkeypatch.setattr(byte_pairs, "MERGE_BYTES", at_once)
+    monkeypatch.setattr(byte_pairs, "merge_bytes", lambda *a: sizes.append(len(a[0])) or merge(*a))
+    runs = ["".join(words(3000, 1)), "a" * 9001, "-" * 9001, "\u65e5\u672c" * 2000, "nation" * 2000]
+    found = Vocabulary(ranks).encode(pa.array(runs)).to_pylist()
+    assert found == [*map(library.encode_ordinary, runs)] and max(sizes) < at_once + 500
+
+
 def test_a_whole_pre_token_is_found_even_if_no_merges_lead_to_it():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 300}
     assert Vocabulary(ranks).encode(pa.array(["abc", "abcd"])).to_pylist() == [[300], [*b"abcd"]]
