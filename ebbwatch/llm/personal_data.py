@@ -23,7 +23,7 @@ from ebbwatch.llm.personal_data_rules import (
     digits_of,
     is_certain,
 )
-from ebbwatch.llm.spans import bare, find_spans, replace_spans, with_reach
+from ebbwatch.llm.spans import bare, find_spans, let, replace_spans, with_reach
 from ebbwatch.runtime import collect_bounded
 
 _TRAITS = (
@@ -38,14 +38,27 @@ class SpanClassifier:
     """Logistic weights for a span's votes, traits and kind, and the reliabilities behind them."""
 
     reliabilities: Mapping[str, float]
-    feature_weights: Sequence[float]
+    vote_weights: Sequence[float]
+    trait_weights: Sequence[float]
     kind_weights: Sequence[float]
 
     def log_odds(self, span: Column) -> Column:
-        """The log odds that a span of :func:`.spans.find_spans` is personal data."""
-        terms = F.zip_with(_features(span), F.lit(list(self.feature_weights)), lambda x, w: x * w)
-        bias = F.lit(list(self.kind_weights))[kind_number(span)]
-        return F.aggregate(terms, bias, lambda total, term: total + term)
+        """The log odds that a span of :func:`.spans.find_spans` is personal data.
+
+        Its kind and traits have a say only if the labelers are silent or disagree.
+        """
+
+        def weighted(values: Column, weights: Sequence[float], start: Column) -> Column:
+            terms = F.zip_with(values, F.lit(list(weights)), lambda value, weight: value * weight)
+            return F.aggregate(terms, start, lambda total, term: total + term)
+
+        def judged(votes: Column) -> Column:
+            bias = F.lit(list(self.kind_weights))[kind_number(span)]
+            undecided = F.array_contains(votes, 1) == F.array_contains(votes, -1)
+            looks = F.when(undecided, weighted(_traits(span), self.trait_weights, bias))
+            return weighted(votes, self.vote_weights, looks.otherwise(0.0))
+
+        return let(_votes(span), judged)
 
 
 def kind_number(span: Column) -> Column:
@@ -53,9 +66,12 @@ def kind_number(span: Column) -> Column:
     return (F.array_position(F.lit(list(KINDS)), span.kind) - 1).cast("int")
 
 
-def _features(span: Column) -> Column:
-    votes = [labeler(span) for labeler in LABELERS]
-    return F.array(*votes, *(trait(span).cast("int") for trait in _TRAITS))
+def _votes(span: Column) -> Column:
+    return F.array(*(labeler(span) for labeler in LABELERS))
+
+
+def _traits(span: Column) -> Column:
+    return F.array(*(trait(span).cast("int") for trait in _TRAITS))
 
 
 def _text() -> Column:
@@ -70,7 +86,7 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from the spans in every ``text``. Without any, the labelers count equally."""
     spans = F.concat(_certain_spans(), find_spans(_text(), DOUBTFUL_SHAPES))
     described = F.transform(
-        spans, lambda span: F.concat(F.array(kind_number(span)), _features(span))
+        spans, lambda span: F.concat(F.array(kind_number(span)), _votes(span), _traits(span))
     )
     # A plain explode would make Spark search each text twice, the first time to filter.
     combinations = docs.select(F.explode_outer(described).alias("span")).groupBy("span").count()
@@ -82,9 +98,10 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     counts, kinds, features = table[:, 0], table[:, 1].astype(int), table[:, 2:]
     votes, traits = np.hsplit(np.hstack([features, np.eye(len(KINDS))[kinds]]), [len(LABELERS)])
     reliabilities = weak_labels.estimate_reliabilities(votes, counts)
-    weights = weak_labels.train_classifier(votes, traits, counts, reliabilities).tolist()
+    weights = weak_labels.train_classifier(votes, traits, counts, reliabilities)
     named = {labeler.__name__: float(r) for labeler, r in zip(LABELERS, reliabilities, strict=True)}
-    return SpanClassifier(named, weights[: -len(KINDS)], weights[-len(KINDS) :])
+    groups = np.split(weights, [len(LABELERS), -len(KINDS)])
+    return SpanClassifier(named, *(group.tolist() for group in groups))
 
 
 def _personal_spans(classifier: SpanClassifier, min_probability: float) -> Column:

@@ -51,10 +51,13 @@ def train_classifier(
 
     Each example is shown once with its votes and once without. Otherwise the classifier would just
     repeat the label model, and learn nothing for the cases on which every labeler is silent.
+    The traits count only where the votes are silent or in conflict, so however many harmless
+    look-alikes there are, they cannot overrule an unopposed vote.
     """
     vote_weights = log_odds(reliabilities)
+    undecided = (votes > 0).any(axis=1, keepdims=True) == (votes < 0).any(axis=1, keepdims=True)
     return _fit_logistic(
-        np.block([[votes, traits], [np.zeros_like(votes), traits]]),
+        np.block([[votes, traits * undecided], [np.zeros_like(votes), traits]]),
         np.tile(logistic(votes @ vote_weights), 2),
         np.tile(counts / 2, 2),
         prior=np.pad(vote_weights, (0, traits.shape[1])),

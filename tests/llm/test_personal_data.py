@@ -128,6 +128,35 @@ def test_doubtful_spans_are_decided_by_their_votes(spark):
     assert card.spans == [(5, 21, "card")]
 
 
+def test_rare_secrets_are_found_beside_very_many_commit_hashes(spark):
+    hashes = [sha256(b"%d" % number).hexdigest()[:40] for number in range(2005)]
+    texts = [*(f'token = "{value}"' for value in hashes[:5]), *map("commit {}".format, hashes[5:])]
+    docs = documents(spark, enumerate(texts))
+    found = find_personal_data(docs, fit_span_classifier(docs))
+    with_secret = found.where(F.array_contains("spans.kind", "secret"))
+    assert rows_of(with_secret, "doc_id") == [(at,) for at in range(5)]
+
+
+def test_the_corpus_decides_the_spans_on_which_no_labeler_votes(spark, untrained):
+    def learnt_from(phrase):
+        texts = [f"{phrase} {day % 28 + 1}.04.19{day % 90 + 10} there" for day in range(300)]
+        return fit_span_classifier(documents(spark, enumerate(texts)))
+
+    unexplained = documents(spark, [(1, "Quill, 03.04.1980")])
+    classifiers = untrained, learnt_from("born"), learnt_from("invoice of")
+    redacted = [redact_personal_data(unexplained, one).first().text for one in classifiers]
+    assert redacted == ["Quill, 03.04.1980", "Quill, <BIRTH_DATE>", "Quill, 03.04.1980"]
+
+
+def test_a_labeler_that_the_others_outvote_in_the_corpus_loses_its_say(spark, untrained):
+    texts = [f"order by mail to quill{number}@example.org" for number in range(400)]
+    learnt = fit_span_classifier(documents(spark, enumerate(texts)))
+    assert learnt.reliabilities["other_purpose"] < 0.6 < 0.95 < learnt.reliabilities["strict_form"]
+    disputed = documents(spark, [(1, "order at (555) 010-4477")])
+    spans = [len(find_personal_data(disputed, one).first().spans) for one in (untrained, learnt)]
+    assert spans == [0, 1]
+
+
 def test_an_empty_corpus_keeps_the_prior(spark, untrained):
     assert set(untrained.reliabilities.values()) == {weak_labels.PRIOR_RELIABILITY}
     assert redact_personal_data(documents(spark, []), untrained).collect() == []
