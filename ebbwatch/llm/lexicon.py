@@ -1,100 +1,107 @@
 """Learning a lexicon of abusive words and word stems from a bounded sample of labelled texts.
 
-No word list is built in, so the lexicon fits the languages and the slang of the labels.
+No word list is built in, so the lexicon fits the languages and the slang of the labels. A term that
+occurs n times in a text has 1 + log2(n) *hits* in it, so that no single rant decides. Thresholds
+alone choose the terms, and only the chosen ones leave Spark.
 """
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.tasks import map_batches, slices
-from ebbwatch.llm.toxicity_features import Words, terms_of
-from ebbwatch.runtime import materialize_table
+from ebbwatch.llm.tasks import batch_slices, map_batches, map_tiles
+from ebbwatch.llm.toxicity_features import SHORTEST_TERM, Words, terms_of
+from ebbwatch.runtime import collect_bounded, materialize_table
 
-MAX_HITS_PER_TEXT = 4
 DOUBT_HITS = 2
+MIN_TEXTS = 2
 MIN_PRECISION = 0.6
 MIN_CREDIT = 0.05
 
 _CLEAN = -1
+# Hits are summed as whole numbers of such parts, so the order of the rows cannot tip a tie.
+_HIT = 1024
 
 
-@dataclass(frozen=True)
-class TermEvidence:
-    """Hits of promising terms: in each toxic text, and summed over the clean texts of each fold."""
-
-    terms: np.ndarray
-    term: np.ndarray
-    fold: np.ndarray
-    text: np.ndarray
-    hits: np.ndarray
-
-    def lexicon(self, without_fold: int | None = None) -> dict[str, float]:
-        """Terms that mark toxic texts, each with the share of its hits that lie in them."""
-        used = self.fold != without_fold
-        toxic, clean = used & (self.text != _CLEAN), used & (self.text == _CLEAN)
-
-        def total(rows: np.ndarray, values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(self.term[rows], values, len(self.terms))
-
-        in_toxic, in_clean = total(toxic, self.hits[toxic]), total(clean, self.hits[clean])
-        texts, precision = total(toxic, None), in_toxic / (in_toxic + in_clean + DOUBT_HITS)
-        merit = np.where((texts > 1) & (precision >= MIN_PRECISION), in_toxic - in_clean, 0)
-        merit = merit * self._best_of_their_stem(merit)
-
-        # The terms of a text share the credit for its label. Harmless words of a much-copied toxic
-        # text look precise, but get little of it beside the words that really offend.
-        claims = self.hits[toxic] * merit[self.term[toxic]]
-        shares = claims / np.bincount(self.text[toxic], claims).clip(1)[self.text[toxic]]
-        chosen = (merit > 0) & (total(toxic, shares) >= MIN_CREDIT * texts)
-        return dict(zip(self.terms[chosen].tolist(), precision[chosen].tolist(), strict=True))
-
-    def _best_of_their_stem(self, merit: np.ndarray) -> np.ndarray:
-        """Of terms that begin with one another, mark the one of most merit, or else the longest."""
-        best, chosen, inner = np.zeros(len(merit), bool), set(), set()
-        for at in sorted(np.flatnonzero(merit), key=lambda at: (-merit[at], -len(self.terms[at]))):
-            term = self.terms[at]
-            beginnings = {term[:length] for length in range(len(term))}
-            if term not in inner and chosen.isdisjoint(beginnings):
-                best[at] = True
-                chosen.add(term)
-                inner |= beginnings
-        return best
-
-
-def gather_evidence(sample: DataFrame, max_terms: int) -> TermEvidence:
-    """Count terms in a table of ``number``, ``text``, ``toxic`` and ``fold``.
+def learn_lexicons(sample: DataFrame, folds: int, max_texts: int) -> list[dict[str, float]]:
+    """Terms that mark toxic texts, each with the share of its hits that lie in them.
 
-    Only the ``max_terms`` whose toxic hits exceed their clean ones most are collected.
+    ``sample`` has at most ``max_texts`` rows of ``number``, ``text``, ``toxic`` and ``fold``. There
+    is one lexicon that was learnt without each fold, and a last one from all texts.
     """
     layout = "term string, fold bigint, text bigint, hits bigint"
     counts = materialize_table(map_batches(sample, _count_terms, layout))
-    lead = F.sum(F.when(F.col("text") == _CLEAN, -F.col("hits")).otherwise(F.col("hits")))
-    by_term = counts.groupBy("term").agg(
-        lead.alias("lead"), F.count_if(F.col("text") != _CLEAN).alias("texts")
+    candidates = _precise_terms(counts, folds)
+    stem = F.xxhash64("left_out", F.left("term", F.lit(SHORTEST_TERM))).alias("tile")
+    best = map_tiles(candidates.select("*", stem), _best_of_their_stem, candidates.schema.toDDL())
+
+    # The terms of a text share the credit for its label. Harmless words of a much-copied toxic
+    # text look precise, but get little of it beside the words that really offend.
+    uses = counts.where(F.col("text") != _CLEAN).join(best, "term").where("fold <> left_out")
+    claim = F.col("hits") * F.col("merit")
+    credit = claim / F.sum(claim).over(Window.partitionBy("left_out", "text"))
+    credited = uses.withColumn("credit", credit).groupBy("left_out", "term", "precision")
+    chosen = credited.agg(F.avg("credit").alias("credit")).where(F.col("credit") >= MIN_CREDIT)
+
+    # A text has one unit of credit to give, which bounds how many terms can earn enough.
+    possible = (folds + 1) * math.ceil(max_texts / (MIN_TEXTS * MIN_CREDIT))
+    lexicons = [{} for _ in range(folds + 1)]
+    for left_out, term, precision, _ in sorted(collect_bounded(chosen, possible, "lexicon terms")):
+        lexicons[left_out][term] = precision
+    return lexicons
+
+
+def _precise_terms(counts: DataFrame, folds: int) -> DataFrame:
+    """The ``precision`` and ``merit`` of the terms that pass, with each fold ``left_out``."""
+    is_toxic, hits = F.col("text") != _CLEAN, F.col("hits")
+    measures = {
+        "in_toxic": F.when(is_toxic, hits).otherwise(0),
+        "in_clean": F.when(~is_toxic, hits).otherwise(0),
+        "texts": is_toxic.cast("int"),
+    }
+    recurring = counts.where(is_toxic).groupBy("term").count().where(F.col("count") >= MIN_TEXTS)
+    sums = [F.sum(name).alias(name) for name in measures]
+    by_fold = counts.join(recurring, "term", "left_semi").withColumns(measures)
+    by_fold = by_fold.groupBy("term", "fold").agg(*sums)
+    views = by_fold.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(folds))))
+    totals = views.where("fold <> left_out").groupBy("term", "left_out").agg(*sums)
+
+    in_toxic, in_clean = F.col("in_toxic") / _HIT, F.col("in_clean") / _HIT
+    precision = in_toxic / (in_toxic + in_clean + DOUBT_HITS)
+    return totals.where((F.col("texts") >= MIN_TEXTS) & (precision >= MIN_PRECISION)).select(
+        "term", "left_out", precision.alias("precision"), (in_toxic - in_clean).alias("merit")
     )
-    promising = by_term.where("lead > 0 AND texts > 1").orderBy(F.desc("lead"), "term")
-    rows = counts.join(F.broadcast(promising.limit(max_terms)), "term", "left_semi").toArrow()
-    rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
-    term, fold, text, hits = (column.to_numpy() for column in rows.columns)
-    return TermEvidence(*np.unique(term, return_inverse=True), fold, text, hits)
+
+
+def _best_of_their_stem(rows: pa.Table, stems: list[slice]) -> pa.RecordBatch:
+    """Of terms that begin with one another, keep the one of most merit, or else the longest."""
+    terms, merits, best = rows["term"].to_pylist(), rows["merit"].to_pylist(), []
+    for stem in stems:
+        chosen, inner, members = set(), set(), range(stem.start, stem.stop)
+        for at in sorted(members, key=lambda at: (-merits[at], -len(terms[at]))):
+            beginnings = {terms[at][:length] for length in range(len(terms[at]))}
+            if terms[at] not in inner and chosen.isdisjoint(beginnings):
+                best.append(at)
+                chosen.add(terms[at])
+                inner |= beginnings
+    return rows.drop_columns("tile").take(best).combine_chunks().to_batches()[0]
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+    for rows in batch_slices(batches, "text"):
         words, folds = Words(rows["text"]), rows["fold"].to_numpy().astype(np.int64)
         names = np.where(rows["toxic"], rows["number"], _CLEAN).astype(np.int64)
         for having, terms in terms_of(words.forms):
             terms, term_of_form = terms.dictionary_encode(), np.full(len(words.forms), -1)
             term_of_form[having] = terms.indices
             term = term_of_form[words.numbers]
-            pairs, hits = np.unique((term << 32 | words.text_of)[term >= 0], return_counts=True)
+            pairs, uses = np.unique((term << 32 | words.text_of)[term >= 0], return_counts=True)
             term, text = np.divmod(pairs, 1 << 32)
-            hits = np.minimum(hits, MAX_HITS_PER_TEXT)
+            hits = np.rint(_HIT * (1 + np.log2(uses))).astype(np.int64)
             each = pa.table({"term": term, "fold": folds[text], "text": names[text], "hits": hits})
             keys = ["term", "fold", "text"]
             sums = each.group_by(keys, use_threads=False).aggregate([("hits", "sum")])

@@ -17,7 +17,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.lexicon import gather_evidence
+from ebbwatch.llm.lexicon import learn_lexicons
 from ebbwatch.llm.tasks import column_function
 from ebbwatch.llm.toxicity_features import FEATURES, dense_features
 from ebbwatch.runtime import broadcast_if_small, collect_bounded, materialize_table, small_table
@@ -32,10 +32,9 @@ _MAX_SAMPLE_FILES = 32
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The bounds on what a model learns from, and the size of its trees."""
+    """The bound on what a model learns from, and the size of its trees."""
 
     max_labelled_rows: int = 12_000
-    max_terms: int = 20_000
     trees: int = 16
     depth: int = 3
     learning_rate: float = 0.3
@@ -53,7 +52,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add, or replace, ``score`` from 0 to 1 and ``predicted``, 1 from the threshold on.
 
-        Every row is scored on its whole ``text``, without a shuffle. Null counts as empty.
+        Every row is scored on its whole ``text``, without a shuffle. Null counts as empty, and an
+        empty table gives an empty table.
         """
         kept = [name for name in docs.columns if name.lower() not in ("score", "predicted")]
         predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
@@ -88,10 +88,10 @@ def fit_toxicity(
     if sample.select("toxic").distinct().count() < 2:
         return ToxicityModel({})
 
-    evidence = gather_evidence(sample, settings.max_terms)
+    *without_fold, lexicon = learn_lexicons(sample, FOLDS, settings.max_labelled_rows)
     folds = [
         sample.where(F.col("fold") == fold).select(
-            "number", "fold", "toxic", _features(spark, evidence.lexicon(without_fold=fold))
+            "number", "fold", "toxic", _features(spark, without_fold[fold])
         )
         for fold in range(FOLDS)
     ]
@@ -114,7 +114,7 @@ def fit_toxicity(
     ends = small_table(spark, [(0.0, 0), (1.0, 1)], "raw double, toxic int")
     points = _with_raw_score(trees, described.where(for_calibration)).select("raw", "toxic")
     isotonic = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="calibrated")
-    return ToxicityModel(evidence.lexicon(), trees, isotonic.fit(points.union(ends).coalesce(1)))
+    return ToxicityModel(lexicon, trees, isotonic.fit(points.union(ends).coalesce(1)))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:

@@ -4,7 +4,10 @@ The insults ("zorp...", "blugg") and the texts around them are made up for the t
 """
 
 import random
+import re
+import string
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +15,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.llm import queries
+from ebbwatch.llm.lexicon import learn_lexicons
 from ebbwatch.llm.tables import read_corpus_table
 from ebbwatch.llm.toxicity import ToxicitySettings, fit_toxicity
-from ebbwatch.llm.toxicity_features import FEATURES, dense_features
+from ebbwatch.llm.toxicity_features import (
+    FEATURES,
+    LOOKALIKES,
+    NEAR_WORDS,
+    SECOND_PERSON,
+    dense_features,
+)
 from ebbwatch.runtime import small_table
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words, write_table
@@ -57,6 +67,66 @@ def test_dense_features():
     assert not rows[3].any()
 
 
+def plain_features(text, lexicon):
+    """The features of an ASCII text, word by word."""
+    forms = [word.lower().strip(string.punctuation) for word in text.split()]
+    disguise = r"[013457]?[a-z]+([013457@$!*]{1,2}[a-z]+)+|[013457][a-z]{3,}|([a-z][.*_-]){3,}[a-z]"
+    disguised = [bool(re.fullmatch(disguise, form)) for form in forms]
+    undo = str.maketrans(LOOKALIKES | dict.fromkeys(".*_-"))
+    forms = [form.translate(undo) if odd else form for form, odd in zip(forms, disguised)]
+
+    def weight(form):
+        fitting = [t for t in lexicon if t == f"{form} " or (form.startswith(t) and form != t)]
+        return max(map(lexicon.get, fitting), default=0)
+
+    def share(characters):
+        return sum(character in characters for character in text) / max(len(text), 1)
+
+    weights, n = [weight(form) for form in forms], max(len(forms), 1)
+    hits = [at for at, value in enumerate(weights) if value]
+    pronouns = [at for at, form in enumerate(forms) if form in SECOND_PERSON]
+    return [
+        sum(weights),
+        sum(weights) / n,
+        len(hits) / n,
+        len({text.split()[at] for at in hits}),
+        max(weights, default=0),
+        sum(any(abs(at - other) <= NEAR_WORDS for other in pronouns) for at in hits),
+        len(pronouns) / n,
+        *map(share, (string.ascii_uppercase, "!?", string.punctuation)),
+        sum(disguised) / n,
+        np.log1p(len(forms)),
+    ]
+
+
+def test_the_features_of_random_texts_equal_a_count_by_hand():
+    rng, lexicon = random.Random(1), {"zorp": 0.9, "zorpest": 1.0, "blugg ": 0.5, "ugh ": 0.7}
+    parts = ["zorp", "Z0RP", "est", "blugg", "bl*ugg", "u.g.h.s", "ugh", "You", "du", "x", "7"]
+    parts += [*" " * 12, *"\n!?,@"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(2000)]
+    expected = [plain_features(text, lexicon) for text in texts]
+    np.testing.assert_allclose(dense_features(pa.array(texts), lexicon), expected)
+
+
+def test_every_term_that_passes_the_thresholds_is_kept(spark):
+    insults = ["".join(letters) for letters in product("abcdefghijklm", repeat=4)][:21_000]
+    toxic = [" ".join(insults[at : at + 10]) for at in range(0, len(insults), 10)]
+    harmless = [f"{word}s " * 8 for word in insults]
+    rows = [(at, text, int(at < 4 * len(toxic))) for at, text in enumerate(4 * toxic + harmless)]
+    sample = small_table(spark, rows, "number int, text string, toxic int")
+    [lexicon] = learn_lexicons(sample.withColumn("fold", F.lit(1)), 0, len(rows))
+    assert lexicon == pytest.approx({f"{word} ": 4 / 6 for word in insults})
+
+
+def test_scores_are_calibrated_where_the_trees_are_too_timid(spark):
+    docs = [(at, f"{prose(20, at)} {'blugg' if at % 2 else 'plain'}") for at in range(2000)]
+    labels = labels_table(spark, [(at, int(at % 2 == 1 and at % 20 != 1)) for at, _ in docs])
+    one_stump = ToxicitySettings(trees=1, depth=1)
+    model = fit_toxicity(documents(spark, docs), labels, one_stump)
+    scores = dict(rows_of(model.score(documents(spark, docs[:2])), "doc_id", "score"))
+    assert scores[0] < 0.01 and scores[1] == pytest.approx(0.9, abs=0.04)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     much_copied = [(1000 + at, f"{insulting(5)} copy{at}") for at in range(25)]
