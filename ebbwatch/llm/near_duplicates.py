@@ -12,7 +12,8 @@ Pairs never become rows, and no bucket has to fit in a task:
    few of each block also meet those of other blocks. This takes linear time and leaves even a huge
    group of near copies as one *family*.
 3. Buckets that still span families and blocks are joined in bounded tiles, without comparing their
-   largest family with itself. A tile reports only which documents of which two blocks are close.
+   largest family with itself. A bucket that a shared passage has crowded is first split into
+   :mod:`.circles`. A tile reports only which documents of which two blocks are close.
 4. Those are linked like the blocks, which completes the components.
 """
 
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from ebbwatch.llm.circles import find_circles
 from ebbwatch.llm.components import connected_components, with_root
 from ebbwatch.llm.pieces import cut_bytes, raw_bytes
 from ebbwatch.llm.shingles import (
@@ -63,6 +65,7 @@ class MinHashSettings:
     chunk_errors: int = 1
     block_rows: int = 512
     bucket_rows: int = 2048
+    crowd_rows: int = 128
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -100,7 +103,8 @@ def find_near_duplicates(docs: DataFrame, settings: MinHashSettings | None = Non
     ``component_id`` is the smallest id that links reach, and a row is kept if that is its own.
     Whole texts are compared, whatever their length. A text that is null or has no words links with
     nothing. Neither does a row with a null id: it is kept, and its component is null. Rows that
-    share an id are one document, linked through any of their texts. Other columns are ignored.
+    share an id are one document, linked through any of their texts. Other columns are ignored,
+    and an empty table gives no rows.
     """
     settings = settings or MinHashSettings()
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
@@ -118,7 +122,8 @@ def find_near_duplicates(docs: DataFrame, settings: MinHashSettings | None = Non
 
     members = with_root(texts.select("text_id", "doc_id", "block"), families, "doc_id", "family")
     members = materialize_table(members.join(distinct, "text_id"))
-    wanted = _close_across_blocks(seats, members, settings)
+    seats, buckets = _open_buckets(seats, members, texts, settings)
+    wanted = _close_across_blocks(seats, buckets, members, settings)
     wanted = materialize_table(wanted.join(members.select("text_id", "family"), "text_id"))
     tiles = texts.join(broadcast_if_small(wanted), "text_id")
     merges = connected_components(_confirmed_links(tiles, settings))
@@ -251,12 +256,32 @@ def _delegates(texts: DataFrame, seats: DataFrame, settings: MinHashSettings) ->
     return texts.join(broadcast_if_small(meetings), "text_id").select(*texts.columns, tile)
 
 
+def _open_buckets(
+    seats: DataFrame, members: DataFrame, texts: DataFrame, settings: MinHashSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The seats, with crowded buckets split by circle, and the buckets that may hide a link."""
+
+    def unsettled(seated: DataFrame) -> DataFrame:
+        return materialize_table(_unsettled_buckets(seated.join(members, "text_id"), settings))
+
+    seats = seats.select("bucket", "text_id")
+    buckets, is_crowded = unsettled(seats), F.col("strangers") > settings.crowd_rows
+    crowded = buckets.where(is_crowded).select("bucket")
+    if not (count := crowded.count()):
+        return seats, buckets
+    crowd = seats.join(broadcast_if_small(crowded, count), "bucket")
+    in_crowd = broadcast_if_small(materialize_table(crowd.select("text_id").distinct()))
+    their_texts = materialize_table(texts.select("text_id", "text").join(in_crowd, "text_id"))
+    circles = find_circles(their_texts, settings.shingle_words, settings.threshold_percent)
+    split = crowd.join(circles, "text_id").withColumn("bucket", F.xxhash64("bucket", "circle"))
+    split = materialize_table(split.select(seats.columns))
+    return seats.union(split), buckets.where(~is_crowded).union(unsettled(split))
+
+
 def _close_across_blocks(
-    seats: DataFrame, members: DataFrame, settings: MinHashSettings
+    seats: DataFrame, buckets: DataFrame, members: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
     """``tile``, which names two blocks, and each ``text_id`` that has a close partner in it."""
-    seats = seats.select("bucket", "text_id")
-    buckets = materialize_table(_unsettled_buckets(seats.join(members, "text_id"), settings))
     rows = seats.join(broadcast_if_small(buckets), "bucket").join(members, "text_id")
 
     # Parts of the main family meet the other parts only; the other parts meet all.
@@ -291,6 +316,7 @@ def _unsettled_buckets(seated: DataFrame, settings: MinHashSettings) -> DataFram
     return buckets.where("spans_blocks AND main_size < size").select(
         "bucket",
         "main_family",
+        (F.col("size") - F.col("main_size")).alias("strangers"),
         F.ceil(set_apart / settings.bucket_rows).alias("main_parts"),
         F.ceil((F.col("size") - set_apart) / settings.bucket_rows).alias("other_parts"),
     )

@@ -87,7 +87,9 @@ def test_settings_that_would_lose_links_are_refused():
         MinHashSettings(threshold_percent=50)
 
 
-@pytest.mark.parametrize("limits", [{}, {"block_rows": 6, "bucket_rows": 25}])
+@pytest.mark.parametrize(
+    "limits", [{}, {"block_rows": 6, "bucket_rows": 25}, {"block_rows": 1, "crowd_rows": 0}]
+)
 def test_groups_match_all_pairs_however_they_are_tiled(spark, settings, limits):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     rng = random.Random(2)
@@ -121,6 +123,25 @@ def test_a_huge_group_of_near_copies_costs_linear_work_in_bounded_tiles(spark, m
     assert sum(of_texts) < 4 * 6000
 
 
+def test_a_passage_in_all_documents_costs_few_comparisons_for_each(spark, monkeypatch):
+    comparisons, run_tiles, rng = [], near_duplicates.map_tiles, random.Random(6)
+
+    def counted(tiles, *arguments):
+        comparisons[-1] += sum(rows**2 for _, rows in tiles.groupBy("tile").count().collect())
+        return run_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_tiles", counted)
+    for size in (2000, 8000):
+        comparisons.append(0)
+        texts = [words(120, 0) + words(80, seed) for seed in range(1, size + 1)]
+        copies = [(size + at, edited(texts[at], 4, rng)) for at in range(0, size, 100)]
+        docs = documents(spark, [*enumerate(map(" ".join, texts)), *copies])
+        dropped = find_near_duplicates(docs, MinHashSettings(block_rows=128)).where("NOT kept")
+        expected = [(doc_id, doc_id - size) for doc_id, _ in copies]
+        assert rows_of(dropped, "doc_id", "component_id") == in_order(expected)
+    assert comparisons[1] < 5 * comparisons[0] and comparisons[1] < 8000 * 500
+
+
 def test_odd_documents(spark):
     long = words(60_000, 4)
     rows = [*enumerate(ODD_TEXTS * 2), (30, "ONE"), (31, "one one"), (32, "\u00c9"), (33, "\u00e9")]
