@@ -1,45 +1,67 @@
 """Nearest neighbours by cosine, from one vantage-point tree per shard.
 
-Rows are dealt into shards of bounded size by a hash of their id, so no dense region can overfill
-one. Queries travel in blocks to every shard, and the shards' best rows are merged.
+Rows are sorted into :mod:`regions <.regions>`, and a region is cut by a hash of the id into shards
+of bounded size, so no dense spot can overfill one. A query first searches one shard of its own
+region. With the k-th distance found there, the triangle inequality rules out regions just as it
+does subtrees. The query is sent only to the others, and once for a whole *group* of shards.
 
 A row takes no part, as query or as candidate, if its id is null or its vector is null, zero or has
 a null or non-finite component. Rows that share an id count once, with the least of their vectors.
-Vectors are compared only with those of the same length. Other columns are ignored.
+Vectors are compared only with those of the same length. Other columns are ignored, and an empty
+table or query set gives no rows.
 """
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.tasks import LARGE_ROW_OPTIONS, map_batches, map_groups
+from ebbwatch.llm.pieces import spread_out
+from ebbwatch.llm.regions import Regions, fit_centres, nearest_centres
+from ebbwatch.llm.tasks import LARGE_ROW_OPTIONS, map_batches, map_groups, shuffle_partitions
 from ebbwatch.llm.vantage_tree import Nearest, VantageTree
-from ebbwatch.llm.vectors import Vectors, as_matrix, hash_sample, usable_rows
-from ebbwatch.runtime import collect_bounded, materialize_table, scratch_folder
+from ebbwatch.llm.vectors import Vectors, as_matrix, by_width, chord, hash_sample, usable_rows
+from ebbwatch.runtime import (
+    broadcast_if_small,
+    collect_bounded,
+    materialize_table,
+    scratch_folder,
+    small_table,
+)
 
 log = logging.getLogger(__name__)
 
 QUERIES_PER_BLOCK = 2048
 FACTORS = (4.0, 2.0, 1.5)
+# The regions are fitted on at most the product of these two numbers of rows.
+MAX_REGIONS = 1024
+SAMPLE_ROWS_PER_REGION = 16
+# The vector components in the shards that one task holds at a time.
+GROUP_VALUES = 1 << 23
 
+_MAX_WIDTHS = 10_000
 _BRUTE_FORCE = 0.0
 _TREES = "width int, shard bigint, ids binary, vectors binary, vantages binary, radii binary"
 _FOUND = "factor double, query_id bigint, vec_id bigint, score double"
+_Trees = dict[int, VantageTree]
 
 
 @dataclass(frozen=True)
 class VantageIndex:
-    """A stored table with one tree in each row, and the number of shards."""
+    """A stored table with one tree in each row, and the :class:`Regions` of each vector length."""
 
     trees: DataFrame
-    shards: int
+    regions: Broadcast
+    group_shards: int
 
     def search(self, queries: DataFrame, k: int, factor: float = 1.0) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and cosine ``score`` of each query's ``k`` nearest.
@@ -50,16 +72,14 @@ class VantageIndex:
         """
         if factor < 1 or k < 1:
             raise ValueError("the pruning factor and the number of neighbours must be at least 1")
-        asking = materialize_table(_rows_with_width(queries))
-        return self._ranked(asking, k, [factor]).drop("factor")
+        return self._ranked(usable_rows(queries), k, [factor]).drop("factor")
 
     def measure_recall(
         self, queries: DataFrame, k: int, factors: Sequence[float] = FACTORS, sample_rows: int = 256
     ) -> dict[float, float]:
         """For each factor, the share of brute force's neighbours found for sampled queries."""
-        sample = materialize_table(hash_sample(_rows_with_width(queries), sample_rows, seed=0))
         found = {factor: set() for factor in (_BRUTE_FORCE, *factors)}
-        ranked = self._ranked(sample, k, list(found))
+        ranked = self._ranked(hash_sample(usable_rows(queries), sample_rows, 0), k, list(found))
         for row in collect_bounded(ranked, len(found) * sample_rows * k, "sampled neighbours"):
             found[row.factor].add((row.query_id, row.vec_id))
         truth = found.pop(_BRUTE_FORCE)
@@ -72,25 +92,57 @@ class VantageIndex:
         return max((factor for factor in recalls if recalls[factor] >= min_recall), default=1.0)
 
     def _ranked(self, queries: DataFrame, k: int, factors: Sequence[float]) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id"), max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK)))
-        members = F.collect_list(F.struct("vec_id", "vector")).alias("queries")
-        blocks = queries.groupBy("width", block.alias("block")).agg(members)
-        every_shard = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(self.shards - 1)))
-        visits = blocks.withColumn("shard", every_shard)
-        meetings = visits.join(self.trees.hint("merge"), ["width", "shard"])
-        found = map_batches(meetings, partial(_search_trees, k=k, factors=factors), _FOUND)
+        factor = F.explode(F.lit([float(factor) for factor in factors])).alias("factor")
+        query_id, draw = F.col("vec_id").alias("query_id"), F.xxhash64("vec_id").alias("draw")
+        asking = materialize_table(queries).select(query_id, "vector", factor, draw)
+        at_home = materialize_table(self._visit(asking, k))
+        full = F.when(F.count("*") == k, F.min("score")).alias("floor")
+        floors = at_home.groupBy("factor", "query_id").agg(full)
+        bounded = asking.join(floors, ["factor", "query_id"], "left").fillna(-math.inf, ["floor"])
+        found = at_home.union(self._visit(bounded, k))
 
         nearest_first = Window.partitionBy("factor", "query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")
         return found.select("factor", "query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
+    def _visit(self, asking: DataFrame, k: int) -> DataFrame:
+        """Search the home shards or, given a ``floor``, all others in reach.
+
+        A task receives a group's trees first, and then streams its queries past them.
+        """
+        route = partial(_route, self.regions, self.group_shards)
+        visits = map_batches(asking, route, f"{asking.schema.toDDL()}, group bigint")
+        trees = self.trees.withColumn("group", F.expr(f"shard div {self.group_shards}"))
+        both = visits.unionByName(trees, allowMissingColumns=True)
+        both = both.repartition(shuffle_partitions(both), "group")
+        both = both.sortWithinPartitions("group", F.asc_nulls_last("shard"), "factor")
+        return map_batches(both, partial(_search_groups, self.regions, k), _FOUND)
+
 
 def build_index(
     embeddings: DataFrame, shard_rows: int = 8192, leaf_rows: int = 128, seed: int = 0
 ) -> VantageIndex:
     """Index every usable row of a table with ``vec_id`` and ``embedding``."""
-    spark, rows = embeddings.sparkSession, _rows_with_width(embeddings)
-    shards = max(1, math.ceil(embeddings.count() / shard_rows))
+    spark, rows = embeddings.sparkSession, usable_rows(embeddings)
+    wanted = min(math.ceil(2 * embeddings.count() / shard_rows), MAX_REGIONS)
+    sample = hash_sample(rows, wanted * SAMPLE_ROWS_PER_REGION, seed).toArrow()["vector"]
+    centres = {
+        width: fit_centres(vectors.units(), math.ceil(len(at) / SAMPLE_ROWS_PER_REGION))
+        for width, at, vectors in by_width(sample)
+    }
+    place = partial(_place_rows, spark.sparkContext.broadcast(centres))
+    layout = f"{rows.schema.toDDL()}, width int, region int, distance double"
+    placed = materialize_table(map_batches(rows, place, layout))
+
+    sizes = placed.groupBy("width", "region").agg(F.count("*"), F.max("distance"))
+    measured = collect_bounded(sizes, _MAX_WIDTHS + wanted, "regions and vector lengths")
+    cuts, filled, shards = [], defaultdict(list), 0
+    for width, region, size, radius in sorted(measured):
+        parts = math.ceil(size / shard_rows)
+        cuts.append((width, region, shards, parts))
+        filled[width].append((_centres_of(centres, width)[region], radius, shards, parts))
+        shards += parts
+    regions = {width: Regions(*map(np.array, zip(*own))) for width, own in filled.items()}
 
     def build_tree(shard: pa.Table) -> pa.Table:
         ids, matrix = shard["vec_id"].to_numpy(), as_matrix(shard["vector"])
@@ -99,15 +151,64 @@ def build_index(
         packed = {name: [array.tobytes()] for name, array in arrays.items()}
         return pa.table({"width": shard["width"][:1], "shard": shard["shard"][:1], **packed})
 
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "vec_id"), shards))
+    table = small_table(spark, cuts, "width int, region int, first bigint, parts bigint")
+    dealt = placed.join(broadcast_if_small(table, len(cuts)), ["width", "region"])
+    shard = F.col("first") + F.pmod(F.xxhash64(F.lit(seed + 1), "vec_id"), "parts")
+    dealt = dealt.select("width", shard.alias("shard"), "vec_id", "vector")
     path = scratch_folder(spark, "vantage-trees")
     trees = map_groups(dealt, ["width", "shard"], build_tree, _TREES)
     trees.write.options(**LARGE_ROW_OPTIONS).parquet(path)
-    return VantageIndex(spark.read.schema(_TREES).parquet(path), shards)
 
+    fitting = GROUP_VALUES // (shard_rows * max(regions, default=1))
+    group_shards = max(1, min(fitting, shards // spark.sparkContext.defaultParallelism))
+    stored = spark.read.schema(_TREES).parquet(path)
+    return VantageIndex(stored, spark.sparkContext.broadcast(regions), group_shards)
+
+
+def _centres_of(centres: dict[int, np.ndarray], width: int) -> np.ndarray:
+    """Vectors of a length that the sample lacks form a single region."""
+    return centres.get(width, np.zeros((1, width)))
+
+
+def _blocks(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, Vectors]]:
+    """Bounded runs of rows whose ``vector`` has the same length."""
+    for first in range(0, len(rows), QUERIES_PER_BLOCK):
+        block = rows[first : first + QUERIES_PER_BLOCK]
+        for width, at, vectors in by_width(block["vector"]):
+            yield width, block.take(at), vectors
 
-def _rows_with_width(embeddings: DataFrame) -> DataFrame:
-    return usable_rows(embeddings).withColumn("width", F.size("vector"))
+
+def _place_rows(centres: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for width, rows, vectors in (block for batch in batches for block in _blocks(batch)):
+        region, distance = nearest_centres(vectors.units(), _centres_of(centres.value, width))
+        added = np.full(len(rows), width, np.int32), region.astype(np.int32), distance
+        names = [*rows.schema.names, "width", "region", "distance"]
+        yield pa.record_batch([*rows.columns, *added], names)
+
+
+def _in_reach(regions: Regions, queries: pa.RecordBatch, units: np.ndarray) -> np.ndarray:
+    """For each query and region, whether the relaxed bound leaves room for a nearer row."""
+    factor, floor = (queries[name].to_numpy()[:, None] for name in ("factor", "floor"))
+    return factor * regions.least_distances(units) <= chord(floor)
+
+
+def _route(
+    regions: Broadcast, group_shards: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query once for every ``group`` that has a shard for it to search."""
+    for width, queries, vectors in (block for batch in batches for block in _blocks(batch)):
+        if (own := regions.value.get(width)) is None:
+            continue
+        if "floor" not in queries.schema.names:
+            homes = own.home_shards(vectors.units(), queries["draw"].to_numpy())
+            yield queries.append_column("group", pa.array(homes // group_shards))
+            continue
+        in_reach = _in_reach(own, queries, vectors.units())
+        region, number = spread_out(own.shard_counts)
+        groups = (own.first_shards[region] + number) // group_shards
+        for start, end in pairwise([*np.flatnonzero(np.diff(groups, prepend=-1)), len(groups)]):
+            sent = queries.filter(in_reach[:, region[start] : region[end - 1] + 1].any(axis=1))
+            yield sent.append_column("group", pa.array(np.full(len(sent), groups[start])))
 
 
 def _unpack_tree(stored: pa.StructScalar) -> VantageTree:
@@ -119,24 +220,46 @@ def _unpack_tree(stored: pa.StructScalar) -> VantageTree:
     return VantageTree(ids, Vectors(matrix), vantages.reshape(-1, width), radii)
 
 
-def _search_trees(
-    batches: Iterable[pa.RecordBatch], k: int, factors: Sequence[float]
+def _search_groups(
+    regions: Broadcast, k: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for meeting in (row for batch in batches for row in batch.to_struct_array()):
-        tree = _unpack_tree(meeting)
-        query_ids, queries = meeting["queries"].values.flatten()
-        for factor in factors:
-            nearest = Nearest(query_ids.to_numpy(), Vectors(as_matrix(queries)), k)
-            if factor == _BRUTE_FORCE:
-                tree.scan(nearest)
-            else:
-                tree.search(nearest, factor)
-            query, place = np.nonzero(np.isfinite(nearest.scores))
-            yield pa.record_batch(
-                {
-                    "factor": np.full(len(query), float(factor)),
-                    "query_id": nearest.query_ids[query],
-                    "vec_id": nearest.ids[query, place],
-                    "score": nearest.scores[query, place],
-                }
-            )
+    held_group, trees = None, {}
+    for batch in batches:
+        groups, factors = batch["group"].to_numpy(), batch["factor"].fill_null(-1).to_numpy()
+        changes = np.flatnonzero(np.diff(groups, prepend=-1) | (np.diff(factors, prepend=0) != 0))
+        for start, end in pairwise([*changes, len(batch)]):
+            if groups[start] != held_group:
+                held_group, trees = groups[start], defaultdict(dict)
+            if factors[start] < 0:
+                for row in batch[start:end].to_struct_array():
+                    trees[row["width"].as_py()][row["shard"].as_py()] = _unpack_tree(row)
+                continue
+            for width, queries, vectors in _blocks(batch[start:end]):
+                yield _search_block(regions.value[width], trees[width], queries, vectors, k)
+
+
+def _search_block(
+    regions: Regions, trees: _Trees, queries: pa.RecordBatch, vectors: Vectors, k: int
+) -> pa.RecordBatch:
+    """The best rows in a group's trees for queries of one length and one factor."""
+    units, factor, floor = vectors.units(), queries["factor"][0].as_py(), -np.inf
+    wanted = regions.home_shards(units, queries["draw"].to_numpy())[:, None] == list(trees)
+    if "floor" in queries.schema.names:
+        of_trees = np.searchsorted(regions.first_shards, list(trees), side="right") - 1
+        wanted = ~wanted & _in_reach(regions, queries, units)[:, of_trees]
+        floor = queries["floor"].to_numpy()
+    nearest = Nearest(queries["query_id"].to_numpy(), vectors, k, floor)
+    for tree, asking in zip(trees.values(), map(np.flatnonzero, wanted.T), strict=True):
+        if factor == _BRUTE_FORCE:
+            tree.scan(nearest, asking)
+        else:
+            tree.search(nearest, factor, asking)
+    query, place = nearest.found()
+    return pa.record_batch(
+        {
+            "factor": np.full(len(query), factor),
+            "query_id": nearest.query_ids[query],
+            "vec_id": nearest.ids[query, place],
+            "score": nearest.scores[query, place],
+        }
+    )

@@ -12,14 +12,24 @@ _ROUNDING = 1e-7
 
 
 class Nearest:
-    """The best ``k`` rows seen so far for each query, by falling cosine and then rising id."""
+    """The best ``k`` rows seen so far for each query, by falling cosine and then rising id.
 
-    def __init__(self, query_ids: np.ndarray, queries: Vectors, k: int):
+    A query may start with a ``floor``: a cosine that it has found ``k`` times elsewhere.
+    """
+
+    def __init__(
+        self, query_ids: np.ndarray, queries: Vectors, k: int, floor: np.ndarray | float = -np.inf
+    ):
         self.query_ids, self.queries, self.units = query_ids, queries, queries.units()
-        self.scores = np.full((len(queries), k), -np.inf)
+        self._unfilled = np.reshape(floor, (-1, 1)) - _ROUNDING
+        self.scores = np.full((len(queries), k), self._unfilled)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.comparisons = 0
 
+    def found(self) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and places of ``ids`` and ``scores`` that hold a row."""
+        return np.nonzero(self.scores > self._unfilled)
+
     def compare(self, asking: np.ndarray, ids: np.ndarray, vectors: Vectors, rows: slice) -> None:
         """Offer some rows to some queries. A query never accepts its own id."""
         self.comparisons += len(asking) * len(ids[rows])
@@ -65,12 +75,14 @@ class VantageTree(NamedTuple):
             runs += [(start, middle), (middle, end)]
         return cls(ids[order], Vectors(matrix[order]), vantages, radii)
 
-    def search(self, nearest: Nearest, factor: float) -> None:
+    def search(self, nearest: Nearest, factor: float, queries: np.ndarray) -> None:
         """Skip a subtree if ``factor`` times its least possible distance exceeds the k-th best.
 
-        With a factor of 1 nothing is lost. Each query first visits the leaf that it falls into,
-        so that it has a bound to prune with.
+        With a factor of 1 nothing is lost. Each of the ``queries`` first visits the leaf that it
+        falls into, so that it has a bound to prune with.
         """
+        # Remembered, as a query on a radius can be rounded to either side of it.
+        home_leaves = np.full(len(nearest.queries), -1)
 
         def visit(node: int, rows: slice, asking: np.ndarray, gap: np.ndarray, home: bool) -> None:
             if home:
@@ -81,19 +93,19 @@ class VantageTree(NamedTuple):
                 return
             asking, gap = asking[near], gap[near]
             if node >= len(self.radii):
-                nearest.compare(asking[(gap < 0) == home], self.ids, self.vectors, rows)
+                nearest.compare(asking[home_leaves[asking] != node], self.ids, self.vectors, rows)
+                if home:
+                    home_leaves[asking] = node
                 return
             outside = chord(nearest.units[asking] @ self.vantages[node]) - self.radii[node]
             middle = (rows.start + rows.stop) // 2
             visit(2 * node + 1, slice(rows.start, middle), asking, np.maximum(gap, outside), home)
             visit(2 * node + 2, slice(middle, rows.stop), asking, np.maximum(gap, -outside), home)
 
-        everyone = np.arange(len(nearest.queries))
         for home in (True, False):
-            visit(0, slice(0, len(self.ids)), everyone, np.full(len(everyone), -np.inf), home)
+            visit(0, slice(0, len(self.ids)), queries, np.full(len(queries), -np.inf), home)
 
-    def scan(self, nearest: Nearest) -> None:
-        """Compare every query with every row, as the truth against which recall is measured."""
-        everyone = np.arange(len(nearest.queries))
+    def scan(self, nearest: Nearest, queries: np.ndarray) -> None:
+        """Compare the queries with every row, as the truth against which recall is measured."""
         for start in range(0, len(self.ids), 256):
-            nearest.compare(everyone, self.ids, self.vectors, slice(start, start + 256))
+            nearest.compare(queries, self.ids, self.vectors, slice(start, start + 256))

@@ -1,7 +1,10 @@
 """Embeddings as Spark columns and as matrices, and the cosine between them."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +53,11 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(len(whole), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The reverse of :func:`as_matrix`."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
 class Vectors:
     """Rows in double precision, with their lengths.
 
@@ -82,6 +90,14 @@ class Vectors:
         return products / (self.lengths[rows] * other.lengths[other_rows])
 
 
+def by_width(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, Vectors]]:
+    """Each length that occurs, with the positions and the values of the vectors that have it."""
+    widths = pc.list_value_length(vectors).to_numpy()
+    for width in np.unique(widths).tolist():
+        rows = np.flatnonzero(widths == width)
+        yield width, rows, Vectors(as_matrix(vectors.take(rows)))
+
+
 def chord(cosine: np.ndarray | float) -> np.ndarray:
     """The distance between unit vectors of this cosine, which obeys the triangle inequality."""
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))

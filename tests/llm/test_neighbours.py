@@ -1,6 +1,7 @@
 """Vantage-point search against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -31,9 +32,9 @@ def test_a_larger_factor_compares_less_and_keeps_its_error_bound():
     ids, matrix = np.arange(5000), np.random.default_rng(0).normal(size=(5000, 5))
     tree = VantageTree.build(ids, matrix, leaf_rows=16, seed=0)
     truth, exact, relaxed = (Nearest(ids[:200], Vectors(matrix[:200]), 5) for _ in range(3))
-    tree.scan(truth)
-    tree.search(exact, 1.0)
-    tree.search(relaxed, 3.0)
+    tree.scan(truth, ids[:200])
+    tree.search(exact, 1.0, ids[:200])
+    tree.search(relaxed, 3.0, ids[:200])
     assert (exact.ids == truth.ids).all()
     assert 2 * relaxed.comparisons < exact.comparisons < truth.comparisons / 5
     assert (relaxed.ids != truth.ids).any()
@@ -54,6 +55,28 @@ def test_factor_one_is_exact_over_shards_blocks_and_a_third_of_copies(spark, mon
     assert recalls[1.0] == 1 > recalls[1000.0]
 
 
+def test_clustered_queries_skip_most_shards_and_stay_exact(spark, monkeypatch):
+    rng, routed, map_batches = np.random.default_rng(3), [], neighbours.map_batches
+
+    def watched(*arguments):
+        rows = map_batches(*arguments)
+        if "group" in rows.columns:
+            routed.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(neighbours, "map_batches", watched)
+    matrix = rng.choice(rng.normal(size=(20, 32)), 4000) + rng.normal(size=(4000, 32)) / 4
+    rows = list(enumerate(matrix.tolist()))
+    table, expected = embeddings(spark, rows), by_brute_force(rows, range(0, 4000, 20), 5)
+    index = neighbours.build_index(table, shard_rows=200, leaf_rows=16)
+    asking, shards = table.where("vec_id % 20 = 0"), index.trees.count()
+    for group_shards in (1, shards):
+        found = replace(index, group_shards=group_shards).search(asking, 5)
+        assert_same_rows(found.collect(), expected, 1e-14)
+    to_home, to_single_shards, _, to_one_group = routed
+    assert to_home == to_one_group == 200 and to_single_shards < 200 * shards / 5
+
+
 def test_odd_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (20, [1.0, 2.0, 3.0])]
