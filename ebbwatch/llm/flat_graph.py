@@ -12,6 +12,8 @@ NO_NODE = -1
 
 _VALUES_AT_ONCE = 1 << 21
 _TARGETS_AT_ONCE = 512
+# A cosine that is taken by itself costs about as much as so many in a matrix product.
+_PAIR_COST = 32
 
 
 def batches(count: int, values_each: int) -> Iterator[slice]:
@@ -114,6 +116,21 @@ def build_graph(
     return edges
 
 
+def _in_range(
+    units: np.ndarray, targets: np.ndarray, reached: np.ndarray, min_cosine: float
+) -> np.ndarray:
+    """Those of the ``reached`` pairs of a node and a target that are near enough."""
+    near, nodes = np.zeros_like(reached), np.flatnonzero(reached.any(axis=1))
+    if _PAIR_COST * np.count_nonzero(reached) > len(nodes) * len(targets):
+        near[nodes, : len(targets)] = units[nodes] @ targets.T >= min_cosine
+        return near & reached
+    node, column = np.nonzero(reached)
+    for part in batches(len(node), units.shape[1]):
+        cosines = np.einsum("nd,nd->n", units[node[part]], targets[column[part]])
+        near[node[part], column[part]] = cosines >= min_cosine
+    return near
+
+
 def range_search(
     units: np.ndarray,
     edges: np.ndarray,
@@ -125,7 +142,8 @@ def range_search(
 
     A greedy walk from the medoid leads into the range, which then grows along edges in both
     directions for as long as they reach further nodes inside it. Without ``targets`` the nodes
-    themselves are searched for, and each range also grows from its own node.
+    themselves are searched for. A walk that misses its own node has shown that the graph does not
+    lead there, as to an outlier of a dense cloud; that node alone is then compared with all.
     """
     own = targets is None
     targets, nodes, start = units if own else targets, np.arange(len(units)), medoid(units)
@@ -142,14 +160,10 @@ def range_search(
         fresh = np.zeros((len(units) + 1, _TARGETS_AT_ONCE), bool)
         fresh[greedy_search(units, edges, start, some, beam_width), columns[:, None]] = True
         if own:
-            fresh[first + columns, columns] = True
+            fresh[:, columns[~fresh[first + columns, columns]]] = True
         seen = fresh = fresh[:NO_NODE]
         while fresh.any():
-            node, column = np.nonzero(fresh)
-            frontier = np.zeros_like(fresh)
-            for part in batches(len(node), units.shape[1]):
-                cosines = np.einsum("nd,nd->n", units[node[part]], some[column[part]])
-                frontier[node[part], column[part]] = cosines >= min_cosine
+            frontier = _in_range(units, some, fresh, min_cosine)
             inside[:, first : first + len(some)] |= frontier[:, : len(some)]
             # One bit per target lets all ranges take a step in a single pass over the edges.
             bits = np.packbits(frontier, axis=1).view(np.uint64)

@@ -1,16 +1,18 @@
 """Near-duplicate embeddings by range search in a robust-pruned graph (see :mod:`.flat_graph`).
 
 1. Equal vectors of a label become one node.
-2. Each node joins the shards of its few nearest clusters (see :mod:`.clusters`). A shard that is
-   too large for one task is cut into parts by hash.
+2. Each node joins the shards of its few nearest clusters (see :mod:`.clusters`), as many as a
+   sample shows to be needed. A shard that is too large for one task is cut into parts by hash.
 3. A graph is built on every part, and each node's adjacency lists are united.
-4. The members of a shard search all its parts. What they find is verified in double precision and
-   reduced at once to a spanning forest, so pairs never become rows.
-5. A pair is counted in the shard with the fewest parts that holds both nodes. That shard compares
-   them directly, so a link counts whichever shard found it. A whole shard does so for the nodes
-   that have a link anywhere, and a cut one for all, because walks into another part can go astray.
-6. Sampled nodes are compared with all others, until enough of them have links. If the search found
-   too few of those, it is repeated with more overlap and a wider beam.
+4. Every node searches its parts. What it finds is verified in double precision and reduced at once
+   to a spanning forest, so pairs never become rows. In a cut shard, the nodes that found little
+   search again, in graphs that join them with each other and with the rest.
+5. The links among the nodes that the search has linked are counted exactly, each pair in the first
+   shard that holds both. The *core* of a cloud, whose nodes are all within half a link's angle of
+   one point, needs no comparison for that.
+6. A fixed sample of nodes is compared with all others. So are a few planted ones, which went
+   through all steps as barely linked partners of real nodes. If the search found too few of these
+   links, it is repeated with more overlap and a wider beam.
 """
 
 import logging
@@ -22,36 +24,47 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm import flat_graph
 from ebbwatch.llm.clusters import Clusters, codebook_sizes
 from ebbwatch.llm.components import connected_components, with_root
 from ebbwatch.llm.tasks import column_function, map_batches, map_groups
-from ebbwatch.llm.vectors import Vectors, as_matrix, chord, hash_sample, usable_rows
+from ebbwatch.llm.vector_links import (
+    LINKS,
+    ROUNDING_MARGIN,
+    Tile,
+    barely_linked,
+    links_by_brute_force,
+)
+from ebbwatch.llm.vectors import as_lists, as_matrix, by_width, chord, hash_sample, usable_rows
 from ebbwatch.runtime import broadcast_if_small, materialize_table
 
 log = logging.getLogger(__name__)
 
 ATTEMPTS = 3
+MAX_OVERLAP_GROWTH = 4
+_OVERLAP_TRIALS = 2048
 _RANGE_MARGIN = 1.5
-_ROUNDING_MARGIN = 1e-9
 _FEW_PARTNERS = 8
-_PROBES_AT_ONCE = 16_384
+_SHARD = ["realm", "cluster"]
+_MEETING = [*_SHARD, "low", "high"]
 
 
 @dataclass(frozen=True)
 class GraphSettings:
     """What counts as a link, and the shape of shards and graphs.
 
-    The clusters are fitted on at most ``max_centres * sample_rows_per_centre`` vectors. The audit
-    begins with about ``audit_sample_rows`` and draws more until ``audit_linked_rows`` of them have
-    one to eight partners, or none are left. Every vector is indexed and searched for.
+    The clusters are fitted on at most ``max_centres * sample_rows_per_centre`` vectors. A vector
+    joins ``overlap`` shards, or more until ``min_shared`` of barely linked pairs share one. The
+    audit has ``audit_sample_rows`` real probes and ``audit_planted_rows`` planted ones, whatever
+    the size of the table. Every vector is indexed and searched for.
     """
 
     min_cosine: float = 0.98
     overlap: int = 3
+    min_shared: float = 0.98
     shard_rows: int = 1024
     degree: int = 16
     beam_width: int = 12
@@ -59,9 +72,9 @@ class GraphSettings:
     max_centres: int = 256
     sample_rows_per_centre: int = 64
     audit_sample_rows: int = 1024
+    audit_planted_rows: int = 256
     min_recall: float = 0.95
     seed: int = 0
-    audit_linked_rows: int = 100
 
     def __post_init__(self) -> None:
         if not 0 < self.min_cosine < 1:
@@ -77,13 +90,14 @@ def find_vector_duplicates(
     ``min_cosine``. ``component_id`` is the smallest id that links reach, and a row is kept if that
     is its own.
 
-    ``audited_recall`` is the same in all rows: the mean share of a sampled vector's links that were
-    found, over all linked ones or over those with few partners, whichever is lower. It is null if
-    no two distinct vectors are linked.
+    ``audited_recall`` is the same in all rows: the mean share of a probe's links that were found,
+    over real probes, those of them with few partners, or planted ones, whichever is lowest. It is
+    null only if no vector is usable.
 
     A row links with nothing if its id or label is null, or its vector is null, zero or has a null
     or non-finite component. Vectors of different lengths are not linked. Rows that share an id
-    count once, with the least of their labels and vectors. Other columns are ignored.
+    count once, with the least of their labels and vectors. Other columns are ignored, and an empty
+    table gives no rows.
     """
     settings = settings or GraphSettings()
     vec_id = F.col("vec_id").cast("bigint").alias("vec_id")
@@ -115,263 +129,260 @@ def find_vector_duplicates(
 def _audited_search(
     nodes: DataFrame, settings: GraphSettings
 ) -> tuple[DataFrame, DataFrame, float | None]:
+    nodes = nodes.drop("label")
+    planted = _planted_partners(nodes, settings)
+    everyone = nodes.unionByName(planted)
     for _ in range(ATTEMPTS):
-        found = _search_shards(nodes, _seat_in_shards(nodes, settings), settings)
-        degrees = materialize_table(found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")))
-        recall = _audit_recall(nodes, degrees, settings)
+        seats, any_cut = _seat_in_shards(everyone, _nearest_clusters(nodes, settings), settings)
+        found = _search_shards(everyone, seats, any_cut, settings)
+        counted = _count_links(everyone, seats, any_cut, found, settings)
+        degrees = counted.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+        degrees = materialize_table(degrees)
+        recall = _audit_recall(nodes, planted, degrees, settings)
         log.info("recall %s with %s", recall, settings)
         if recall is None or recall >= settings.min_recall:
-            return found, degrees, recall
+            return found.union(counted), degrees.join(planted, "vec_id", "left_anti"), recall
         wider = {name: 2 * getattr(settings, name) for name in ("overlap", "degree", "beam_width")}
         settings = replace(settings, **wider)
     raise RuntimeError(f"the graph search found only {recall:.1%} of the sampled links")
 
 
-def _by_width(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, Vectors]]:
-    widths = pc.list_value_length(vectors).to_numpy()
-    for width in np.unique(widths).tolist():
-        rows = np.flatnonzero(widths == width)
-        yield width, rows, Vectors(as_matrix(vectors.take(rows)))
+def _planted_partners(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
+    """For sampled nodes a barely linked one, with an id that no node has and without copies."""
 
+    def moved(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, rows, vectors in by_width(batch["vector"]):
+                near = barely_linked(vectors.units(), settings.min_cosine, settings.seed + 2)
+                vector = as_lists(near).cast(batch["vector"].type)
+                yield batch.take(rows).drop_columns("vector").append_column("vector", vector)
+
+    sample = hash_sample(nodes, settings.audit_planted_rows, settings.seed + 2).select(
+        F.xxhash64("vec_id").alias("vec_id"), F.expr("0L AS copies"), "realm", "vector"
+    )
+    planted = materialize_table(map_batches(sample, moved, sample.schema.toDDL()))
+    few = partial(broadcast_if_small, known_rows=settings.audit_planted_rows)
+    taken = nodes.select("vec_id").join(few(planted.select("vec_id")), "vec_id")
+    return materialize_table(planted.join(few(taken), "vec_id", "left_anti"))
 
-def _seat_in_shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
-    """A row per node and shard: ``cluster``, its ``part`` and ``parts``.
 
-    ``clusters`` lists all of the node's shards, ordered by their parts and then by number.
+def needed_overlap(clusters: Clusters, sample: np.ndarray, settings: GraphSettings) -> int:
+    """In how many clusters a vector has to be for enough barely linked pairs to share one.
+
+    It is tried on the last rows of the sample, which the clusters should not have been fitted on.
     """
+    units = sample[-_OVERLAP_TRIALS:]
+    partners = barely_linked(units, settings.min_cosine, settings.seed).astype(units.dtype)
+    most = MAX_OVERLAP_GROWTH * settings.overlap
+    for overlap in range(settings.overlap, most):
+        own, theirs = clusters.nearest(units, overlap), clusters.nearest(partners, overlap)
+        if (own[:, :, None] == theirs[:, None]).any(axis=(1, 2)).mean() >= settings.min_shared:
+            return overlap
+    return most
+
+
+def _nearest_clusters(nodes: DataFrame, settings: GraphSettings) -> Column:
+    """Fit the clusters, and give the array of those that a row's ``vector`` belongs to."""
     largest = nodes.groupBy("realm").count().agg(F.max("count")).first()[0] or 0
     wanted = math.ceil(settings.overlap * largest / settings.shard_rows)
     sizes = codebook_sizes(wanted if wanted > settings.overlap else 1, settings.max_centres)
-    sample = hash_sample(nodes, sizes[0] * settings.sample_rows_per_centre, settings.seed)
-    fitted = {
-        width: Clusters.fit(vectors.units(np.float32), sizes, chord(settings.min_cosine))
-        for width, _, vectors in _by_width(sample.select("vector").toArrow()["vector"])
-    }
+    fitting_rows, fitted = sizes[0] * settings.sample_rows_per_centre, {}
+    sample = hash_sample(nodes, fitting_rows + _OVERLAP_TRIALS, settings.seed)
+    for width, _, vectors in by_width(sample.select("vector").toArrow()["vector"]):
+        units = vectors.units(np.float32)
+        clusters = Clusters.fit(units[:fitting_rows], sizes, chord(settings.min_cosine))
+        fitted[width] = partial(clusters.nearest, count=needed_overlap(clusters, units, settings))
     shared = nodes.sparkSession.sparkContext.broadcast(fitted)
 
     def nearest_clusters(lists: pa.Array) -> pa.Array:
         clusters = [[0]] * len(lists)
-        for width, rows, vectors in _by_width(lists):
+        for width, rows, vectors in by_width(lists):
             if width in shared.value:
-                nearest = shared.value[width].nearest(vectors.units(np.float32), settings.overlap)
+                nearest = shared.value[width](vectors.units(np.float32))
                 for row, own in zip(rows.tolist(), nearest.tolist(), strict=True):
                     clusters[row] = own
         return pa.array(clusters, pa.list_(pa.int64()))
 
-    clusters = column_function(nodes.sparkSession, nearest_clusters, "array<bigint>")("vector")
+    return column_function(nodes.sparkSession, nearest_clusters, "array<bigint>")("vector")
+
+
+def _parts_for(rows: Column, settings: GraphSettings) -> Column:
+    return F.ceil(rows / (2 * settings.shard_rows))
+
+
+def _seat_in_shards(
+    nodes: DataFrame, clusters: Column, settings: GraphSettings
+) -> tuple[DataFrame, bool]:
+    """A row per node and shard: ``cluster``, its ``part`` and ``parts``; and whether any is cut.
+
+    ``clusters`` lists all of the node's shards, ordered by their parts and then by number.
+    """
     seats = nodes.select("vec_id", "realm", clusters.alias("clusters"))
     seats = seats.select("vec_id", "realm", F.explode_outer("clusters").alias("cluster"))
     seats = materialize_table(seats)
-    parts = F.ceil(F.count("*") / (2 * settings.shard_rows)).alias("parts")
-    crowded = materialize_table(seats.groupBy("realm", "cluster").agg(parts).where("parts > 1"))
-    seats = seats.join(broadcast_if_small(crowded), ["realm", "cluster"], "left").fillna(1, "parts")
+    parts = _parts_for(F.count("*"), settings).alias("parts")
+    crowded = materialize_table(seats.groupBy(_SHARD).agg(parts).where("parts > 1"))
+    cut_shards = crowded.count()
+    seats = seats.join(broadcast_if_small(crowded, cut_shards), _SHARD, "left").fillna(1, "parts")
     shards = F.collect_list(F.struct("parts", "cluster")).over(Window.partitionBy("vec_id"))
     seats = seats.withColumns(
         {"clusters": F.sort_array(shards)["cluster"], "part": F.pmod(F.xxhash64("vec_id"), "parts")}
     )
-    return materialize_table(seats.drop("realm"))
+    return materialize_table(seats.drop("realm")), cut_shards > 0
 
 
-def _search_shards(nodes: DataFrame, seats: DataFrame, settings: GraphSettings) -> DataFrame:
-    """Per pair of parts and linked node: ``vec_id``, the ``n_links`` counted and a ``root``."""
-    members = nodes.drop("label").join(seats, "vec_id")
-    build = partial(_build_part, settings=settings)
+def _search_shards(
+    nodes: DataFrame, seats: DataFrame, any_cut: bool, settings: GraphSettings
+) -> DataFrame:
+    """``LINKS`` of each node, for every graph in which it found any."""
+    members, part = nodes.join(seats, "vec_id"), [*_SHARD, "part"]
     layout = "vec_id bigint, neighbours array<bigint>"
-    lists = map_groups(members, ["realm", "cluster", "part"], build, layout)
+    lists = map_groups(members, part, partial(_adjacency_lists, settings=settings), layout)
     united = F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
     graph = materialize_table(lists.groupBy("vec_id").agg(united.alias("neighbours")))
+    search = partial(_search_graph, settings=settings)
+    found = materialize_table(map_groups(members.join(graph, "vec_id"), part, search, LINKS))
+    if not any_cut:
+        return found
 
-    partner = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    visits = members.join(graph, "vec_id").withColumn("partner", partner)
-    visits = visits.withColumns(
-        {"low": F.least("part", "partner"), "high": F.greatest("part", "partner")}
-    )
-    search = partial(_search_parts, settings=settings)
-    layout = "vec_id bigint, n_links bigint, root bigint"
-    found = map_groups(visits, ["realm", "cluster", "low", "high"], search, layout)
-    found = materialize_table(found)
+    well_linked = found.where(F.col("n_links") > _FEW_PARTNERS).select("vec_id").distinct()
+    cut = members.where("parts > 1").join(well_linked.withColumn("kin", F.lit(0)), "vec_id", "left")
+    # Two half parts make one graph.
+    meetings = _meetings(cut, replace(settings, shard_rows=math.ceil(settings.shard_rows / 2)))
+    return found.union(materialize_table(map_groups(meetings, _MEETING, search, LINKS)))
 
-    linked = members.where("parts = 1").join(found.select("vec_id"), "vec_id", "left_semi")
-    count = partial(_count_whole_shard, min_cosine=settings.min_cosine)
-    return found.union(materialize_table(map_groups(linked, ["realm", "cluster"], count, layout)))
 
+def _meetings(members: DataFrame, settings: GraphSettings) -> DataFrame:
+    """Bring a shard's members together in bounded groups of the parts ``low`` and ``high``.
 
-class _Part:
-    """The members of one part of a shard, in id order."""
+    Every two of them meet once, unless both are of the ``kin`` that is largest in the shard.
+    """
+    members = materialize_table(members)
+    kin_size = F.when(F.col("kin").isNotNull(), F.col("count")).otherwise(0)
+    shards = members.groupBy(*_SHARD, "kin").count().groupBy(_SHARD)
+    shards = shards.agg(
+        F.max(F.struct(kin_size, "kin"))["kin"].alias("main_kin"),
+        _parts_for(F.max(kin_size), settings).alias("main_parts"),
+        _parts_for(F.sum("count") - F.max(kin_size), settings).alias("other_parts"),
+    )
+    shards = broadcast_if_small(materialize_table(shards.where("other_parts > 0")))
+
+    main_parts, other_parts, draw = F.col("main_parts"), F.col("other_parts"), F.hash("vec_id")
+    in_main = F.col("kin") == F.col("main_kin")
+    part = F.when(in_main, other_parts + F.pmod(draw, main_parts))
+    partners = F.sequence(F.lit(0), other_parts + F.when(in_main, 0).otherwise(main_parts) - 1)
+    return (
+        members.join(shards, _SHARD)
+        .withColumn("part", part.otherwise(F.pmod(draw, other_parts)))
+        .withColumn("partner", F.explode(partners))
+        .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
+    )
 
-    def __init__(self, rows: pa.Table):
-        self.rows = rows.sort_by("vec_id")
-        self.ids = self.rows["vec_id"].to_numpy()
-        self.vectors = Vectors(as_matrix(self.rows["vector"]))
-        self.units = self.vectors.units(np.float32)
 
-    def edges(self) -> np.ndarray:
-        """The united graph, as far as it lies within this part."""
-        lists = self.rows["neighbours"].combine_chunks()
-        owners, neighbours = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-        local = np.searchsorted(self.ids, neighbours).clip(max=len(self.ids) - 1)
-        here = self.ids[local] == neighbours
-        return flat_graph.padded_rows(owners[here], local[here], len(self.ids), len(self.ids))
+def _new_graph(tile: Tile, settings: GraphSettings) -> np.ndarray:
+    shape = settings.degree, settings.beam_width, settings.alpha, settings.seed
+    return flat_graph.build_graph(tile.units, *shape)
 
 
-def _build_part(rows: pa.Table, settings: GraphSettings) -> pa.Table:
-    part = _Part(rows)
-    shape = settings.degree, settings.beam_width, settings.alpha, settings.seed
-    edges = flat_graph.build_graph(part.units, *shape)
+def _adjacency_lists(rows: pa.Table, settings: GraphSettings) -> pa.Table:
+    tile = Tile(rows)
+    edges = _new_graph(tile, settings)
     present = edges != flat_graph.NO_NODE
     offsets = np.r_[0, np.cumsum(present.sum(axis=1))]
-    neighbours = pa.ListArray.from_arrays(offsets, part.ids[edges[present]])
-    return pa.table({"vec_id": part.ids, "neighbours": neighbours})
+    neighbours = pa.ListArray.from_arrays(offsets, tile.ids[edges[present]])
+    return pa.table({"vec_id": tile.ids, "neighbours": neighbours})
 
 
-def _search_parts(rows: pa.Table, settings: GraphSettings) -> pa.Table:
-    """Search one part for its own members, or each of two parts for the other's."""
-    in_low = rows["part"].to_numpy() == rows["low"][0].as_py()
-    parts = [_Part(rows.filter(side)) for side in (in_low, ~in_low) if side.any()]
-    left, right = parts[0], parts[-1]
+def _search_graph(rows: pa.Table, settings: GraphSettings) -> pa.Table:
+    """Let every row search the graph of their ``neighbours``, or a new one if they have none."""
+    tile = Tile(rows)
+    edges = tile.stored_edges() if "neighbours" in rows.column_names else _new_graph(tile, settings)
     # Ranges reach a little further than links, as the path to a link may lead just outside.
-    reach = settings.beam_width, 1 - _RANGE_MARGIN**2 * (1 - settings.min_cosine) - 1e-5
-    if rows["low"][0] == rows["high"][0]:
-        found = flat_graph.range_search(left.units, left.edges(), None, *reach)
-        found = found | found.T
-    elif left is not right:
-        found = flat_graph.range_search(right.units, right.edges(), left.units, *reach)
-        found |= flat_graph.range_search(left.units, left.edges(), right.units, *reach).T
-    else:
-        return pa.table(dict.fromkeys(["vec_id", "n_links", "root"], left.ids[:0]))
-
-    is_cut = rows["parts"][0].as_py() > 1
-    counted = _counts_here(left, right) if is_cut else np.zeros_like(found)
-    return _reduce_links(left, right, found, counted, settings.min_cosine)
-
-
-def _count_whole_shard(linked_rows: pa.Table, min_cosine: float) -> pa.Table:
-    part = _Part(linked_rows)
-    counted = _counts_here(part, part)
-    return _reduce_links(part, part, np.zeros_like(counted), counted, min_cosine)
-
-
-def _counts_here(left: _Part, right: _Part) -> np.ndarray:
-    """A matrix that marks the pairs of which this is the first shared shard."""
-    own, theirs = as_matrix(left.rows["clusters"]), as_matrix(right.rows["clusters"])
-    is_earlier = np.cumsum(own == left.rows["cluster"][0].as_py(), axis=1) == 0
-    counts_here = np.ones((len(own), len(theirs)), bool)
-    for earlier in np.where(is_earlier, own, -1).T[:-1]:
-        for column in theirs.T:
-            counts_here &= earlier[:, None] != column
-    return counts_here
-
-
-def _reduce_links(
-    left: _Part, right: _Part, found: np.ndarray, counted: np.ndarray, min_cosine: float
-) -> pa.Table:
-    """Span the links among the ``found`` and the ``counted`` pairs, and add up the latter."""
-    parts, pairs = [left, right], found | counted
-    if left is right:
-        parts, pairs = [left], np.triu(pairs, 1)
-    one, other = _verified(left.vectors, right.vectors, pairs, min_cosine)
-    counts = counted[one, other]
-
-    ids = np.concatenate([part.ids for part in parts])
-    copies = np.concatenate([part.rows["copies"].to_numpy() for part in parts])
-    other += len(ids) - len(right.ids)
-    n_links, linked = np.zeros(len(ids)), np.zeros(len(ids), bool)
-    for node, partner in ((one, other), (other, one)):
-        n_links += np.bincount(node, copies[partner] * counts, len(ids))
-        linked[node] = True
-    columns = {"vec_id": ids, "n_links": n_links.astype(np.int64)}
-    return pa.table(columns | {"root": _least_linked(ids, one, other)}).filter(linked)
-
-
-def _verified(
-    left: Vectors, right: Vectors, pairs: np.ndarray, min_cosine: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the marked pairs that are links."""
-    rows, columns = np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
-    cosines = left.units()[rows] @ right.units()[columns].T
-    near = pairs[rows][:, columns] & (cosines >= min_cosine - _ROUNDING_MARGIN)
-    linked = (cosines >= min_cosine + _ROUNDING_MARGIN)[near]
-    one, other = np.nonzero(near)
-    one, other = rows[one], columns[other]
-
-    # A matrix product rounds differently by position, so close calls are judged pair by pair.
-    close = np.flatnonzero(~linked)
-    for some in flat_graph.batches(len(close), left.values.shape[1]):
-        at = close[some]
-        linked[at] = left.paired_cosines(one[at], right, other[at]) >= min_cosine
-    return one[linked], other[linked]
-
-
-def _least_linked(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each id, the least one that links between these positions reach."""
-    ordered, rank = np.unique(ids, return_inverse=True)
-    root, one, other = np.arange(len(ids)), rank[one], rank[other]
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while (root[root] != root).any():
-            root = root[root]
-        apart = root[one] != root[other]
-        one, other = root[one[apart]], root[other[apart]]
-    return ordered[root[rank]]
-
-
-def _audit_recall(nodes: DataFrame, degrees: DataFrame, settings: GraphSettings) -> float | None:
-    """The mean share of a sampled node's true links that were found; None if no node has any.
+    reach = 1 - _RANGE_MARGIN**2 * (1 - settings.min_cosine) - 1e-5
+    found = flat_graph.range_search(tile.units, edges, None, settings.beam_width, reach)
+    return tile.links_among(np.triu(found | found.T, 1), settings.min_cosine)
+
+
+def _count_links(
+    nodes: DataFrame, seats: DataFrame, any_cut: bool, found: DataFrame, settings: GraphSettings
+) -> DataFrame:
+    """``LINKS`` in which every link between nodes of ``found`` that share a shard counts once."""
+    linked = nodes.join(found, "vec_id", "left_semi").join(seats, "vec_id")
+    count = partial(_count_meeting, min_cosine=settings.min_cosine)
+    as_whole = dict.fromkeys(["low", "high"], F.col("part"))
+    if not any_cut:
+        return materialize_table(map_groups(linked.withColumns(as_whole), _MEETING, count, LINKS))
+
+    cores = _cores(materialize_table(linked.where("parts > 1 AND copies > 0")), settings.min_cosine)
+    linked = linked.join(cores.select("vec_id", F.col("root").alias("kin")), "vec_id", "left")
+    whole = linked.where("parts = 1").withColumns(as_whole)
+    meetings = whole.union(_meetings(linked.where("parts > 1"), settings).select(whole.columns))
+    return cores.union(materialize_table(map_groups(meetings, _MEETING, count, LINKS)))
+
+
+def _cores(cut: DataFrame, min_cosine: float) -> DataFrame:
+    """``LINKS`` within the core of each cut shard. A node can be in that of its last shard only."""
+
+    def densest_spot(rows: pa.Table) -> pa.Table:
+        units = Tile(rows).vectors.units()
+        near = units @ units.T >= min_cosine
+        centre = near[near.sum(axis=1).argmax()] @ units
+        centre = as_lists(centre[None] / np.linalg.norm(centre))
+        return rows.select(_SHARD)[:1].append_column("centre", centre)
+
+    def in_core(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        half_angle = math.sqrt((1 + min_cosine) / 2) + ROUNDING_MARGIN
+        for batch in batches:
+            for _, rows, vectors in by_width(batch["vector"]):
+                cosines = (vectors.units() * as_matrix(batch["centre"].take(rows))).sum(axis=1)
+                yield batch.select([*_SHARD, "vec_id", "copies"]).take(rows[cosines >= half_angle])
+
+    layout = "realm string, cluster bigint, centre array<double>"
+    centres = materialize_table(map_groups(cut.where("part = 0"), _SHARD, densest_spot, layout))
+    candidates = cut.where(F.col("cluster") == F.element_at("clusters", -1)).join(centres, _SHARD)
+    layout = "realm string, cluster bigint, vec_id bigint, copies bigint"
+    inside = materialize_table(map_batches(candidates, in_core, layout))
+    totals = inside.groupBy(_SHARD).agg(F.sum("copies").alias("n"), F.min("vec_id").alias("root"))
+    joined = inside.join(broadcast_if_small(totals), _SHARD)
+    return materialize_table(joined.selectExpr("vec_id", "n - copies AS n_links", "root"))
+
+
+def _count_meeting(rows: pa.Table, min_cosine: float) -> pa.Table:
+    """Verify the pairs of a meeting that are not in one core, and have no earlier shard."""
+    tile = Tile(rows)
+    part, clusters = tile.rows["part"].to_numpy(), as_matrix(tile.rows["clusters"])
+    within_one_part = rows["low"][0] == rows["high"][0]
+    pairs = ~np.tri(len(part), dtype=bool) if within_one_part else part[:, None] < part
+    if "kin" in rows.column_names:
+        kin = pc.coalesce(tile.rows["kin"], tile.rows["vec_id"]).to_numpy()
+        pairs &= kin[:, None] != kin
+    is_earlier = np.cumsum(clusters == rows["cluster"][0].as_py(), axis=1) == 0
+    for earlier in np.where(is_earlier, clusters, -1).T[:-1]:
+        for column in clusters.T:
+            pairs &= earlier[:, None] != column
+    return tile.links_among(pairs, min_cosine)
+
+
+def _audit_recall(
+    nodes: DataFrame, planted: DataFrame, degrees: DataFrame, settings: GraphSettings
+) -> float | None:
+    """The mean share of a probe's true links that were found, from one pass over the nodes.
 
     Nodes with few partners are also averaged apart, so that a large cloud cannot hide their losses.
     """
-    total = nodes.count()
-    place = F.pmod(F.xxhash64(F.lit(settings.seed + 1), "vec_id"), F.lit(total))
-    probes, recalls = np.zeros(2), np.zeros(2)
-    first, end = 0, max(settings.audit_sample_rows, 1)
-    while first < total:
-        drawn = nodes.where((place >= first) & (place < end)).join(degrees, "vec_id", "left")
-        for has_few, count, summed in _sum_recalls(drawn, nodes, settings.min_cosine):
-            probes += count, count * has_few
-            recalls += summed, summed * has_few
-        if probes.min() >= settings.audit_linked_rows:
-            break
-        first, end = end, min(4 * end, end + _PROBES_AT_ONCE)
-    return min((recalls[probes > 0] / probes[probes > 0]).tolist(), default=None)
-
-
-def _sum_recalls(drawn: DataFrame, nodes: DataFrame, min_cosine: float) -> list[Row]:
-    """The number and summed recall of the linked probes, by whether they have few partners."""
-    sample = drawn.fillna(0, "n_links").drop("label").toArrow()
+    drawn = hash_sample(nodes, settings.audit_sample_rows, settings.seed + 1).unionByName(planted)
+    sample = drawn.join(degrees, "vec_id", "left").fillna(0, "n_links").toArrow()
     shared = nodes.sparkSession.sparkContext.broadcast(sample)
 
     def count_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _links_by_brute_force(shared.value, batch, min_cosine)
-
-    layout = "vec_id bigint, found bigint, links bigint, partners bigint"
-    probes = map_batches(nodes, count_links, layout).groupBy("vec_id")
-    probes = probes.agg(
-        (F.sum("partners") <= _FEW_PARTNERS).alias("has_few"),
-        (F.max("found") / F.sum("links")).alias("recall"),
-    )
-    sums = probes.groupBy("has_few").agg(F.count("*"), F.sum("recall")).collect()
+            yield from links_by_brute_force(shared.value, batch, settings.min_cosine)
+
+    layout = "vec_id bigint, copies bigint, n_links bigint, links bigint, partners bigint"
+    probes = map_batches(nodes, count_links, layout).groupBy("vec_id", "copies", "n_links")
+    probes = probes.agg(F.sum("partners").alias("partners"), F.sum("links").alias("links"))
+    is_real, recall = F.col("copies") > 0, F.col("n_links") / F.col("links")
+    kinds = is_real, is_real & (F.col("partners") <= _FEW_PARTNERS), ~is_real
+    [lowest] = probes.agg(F.least(*(F.avg(F.when(kind, recall)) for kind in kinds))).first()
     shared.destroy()
-    return sums
-
-
-def _links_by_brute_force(
-    sample: pa.Table, batch: pa.RecordBatch, min_cosine: float
-) -> Iterator[pa.RecordBatch]:
-    """The probes that have ``partners`` in the batch; ``links`` counts their copies too."""
-    realms = sample["realm"].unique()
-    sampled_in, member_of = (
-        pc.index_in(rows["realm"], realms).fill_null(-1).to_numpy() for rows in (sample, batch)
-    )
-    for realm in np.unique(member_of[member_of >= 0]):
-        probes, members = sample.filter(sampled_in == realm), batch.filter(member_of == realm)
-        ids, asking = probes["vec_id"].to_numpy(), Vectors(as_matrix(probes["vector"]))
-        links, partners = np.zeros((2, len(ids)), np.int64)
-        for rows in flat_graph.batches(len(members), len(ids)):
-            others = members[rows]
-            pairs = ids[:, None] != others["vec_id"].to_numpy()
-            one, other = _verified(asking, Vectors(as_matrix(others["vector"])), pairs, min_cosine)
-            np.add.at(links, one, others["copies"].to_numpy()[other])
-            np.add.at(partners, one, 1)
-        columns = {"vec_id": ids, "found": probes["n_links"].to_numpy(), "links": links}
-        yield pa.record_batch(columns | {"partners": partners}).filter(partners > 0)
+    return lowest

@@ -2,19 +2,21 @@
 
 import math
 from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.llm import flat_graph, queries, vector_duplicates
 from ebbwatch.llm.clusters import Clusters, codebook_sizes
 from ebbwatch.llm.tables import read_corpus_table
-from ebbwatch.llm.vector_duplicates import GraphSettings, find_vector_duplicates
+from ebbwatch.llm.vector_duplicates import GraphSettings, find_vector_duplicates, needed_overlap
 from ebbwatch.llm.vectors import Vectors
 from ebbwatch.runtime import small_table
 from tests.helpers import in_order, rows_of
-from tests.llm.corpus import smallest_reachable
+from tests.llm.corpus import smallest_reachable, write_table
 
 RESULT = ("vec_id", "n_links", "component_id", "kept")
 
@@ -43,12 +45,12 @@ def under_one_label(*matrices):
     return [(at, vector, 0) for at, vector in enumerate(np.vstack(matrices).tolist())]
 
 
-def audited(spark, rows, links_found, **shape):
+def audited(spark, rows, links_found):
     """The recall that the audit gives a search that found so many links for each id."""
     nodes = small_table(spark, rows, "vec_id bigint, vector array<double>, label int")
-    nodes = nodes.withColumns({"copies": F.lit(1), "realm": F.lit("all")})
+    nodes = nodes.withColumns({"copies": F.expr("1L"), "realm": F.lit("all")})
     degrees = small_table(spark, links_found.items(), "vec_id bigint, n_links bigint")
-    return vector_duplicates._audit_recall(nodes, degrees, GraphSettings(**shape))
+    return vector_duplicates._audit_recall(nodes, nodes.limit(0), degrees, GraphSettings())
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +86,16 @@ def test_walks_from_the_medoid_find_the_originals_of_outside_copies():
     assert found.sum() == found.trace() >= 950
 
 
+def test_nearly_all_nodes_find_themselves_and_so_need_no_scan(monkeypatch):
+    compared, in_range, rng = [], flat_graph._in_range, np.random.default_rng(1)
+    monkeypatch.setattr(flat_graph, "_in_range", lambda *a: compared.append(a[2]) or in_range(*a))
+    units = with_partners(rng, rng.normal(size=(500, 32))).astype(np.float32)
+    edges = flat_graph.build_graph(units, degree=16, beam_width=12, alpha=1.2, seed=0)
+    found = flat_graph.range_search(units, edges, None, beam_width=12, min_cosine=0.98)
+    assert (found | found.T).trace(500) >= 495
+    assert sum(map(np.count_nonzero, compared)) < found.size / 10
+
+
 def test_near_copies_share_one_of_thousands_of_clusters():
     rng = np.random.default_rng(2)
     matrix = rng.normal(size=(8000, 64))
@@ -121,7 +133,7 @@ def test_a_link_that_only_some_shards_find_is_grouped_and_counted_once(spark):
 
 def test_the_audit_refuses_a_search_that_loses_links(spark, planted, monkeypatch):
     monkeypatch.setattr(vector_duplicates, "ATTEMPTS", 1)
-    without_overlap = GraphSettings(overlap=1, shard_rows=30, min_recall=1.0)
+    without_overlap = GraphSettings(overlap=1, min_shared=0, shard_rows=30, min_recall=1.0)
     with pytest.raises(RuntimeError, match="sampled links"):
         find_vector_duplicates(embeddings(spark, planted), without_overlap)
 
@@ -133,16 +145,59 @@ def test_a_cloud_does_not_hide_lost_pairs_from_the_audit(spark):
     assert audited(spark, rows, dict.fromkeys(range(500), 499) | {500: 1, 504: 1}) == 0.25
 
 
-def test_the_audit_draws_more_probes_until_it_meets_rare_links(spark):
-    rng = np.random.default_rng(7)
-    rows = under_one_label(rng.normal(size=(300, 32)), with_partners(rng, rng.normal(size=(1, 32))))
-    assert audited(spark, rows, {}, audit_sample_rows=20) == 0.0
-
-
-def test_recall_is_null_where_nothing_is_linked(spark):
-    found = find_vector_duplicates(embeddings(spark, under_one_label(np.eye(3))))
-    assert rows_of(found, "audited_recall") == [(None,)] * 3
-    assert dict(found.dtypes)["audited_recall"] == "double"
+@pytest.mark.parametrize("size", [300, 1500])
+def test_a_fixed_number_of_probes_measures_recall_where_nothing_is_linked(spark, monkeypatch, size):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda v: sent.append(v) or broadcast(v))
+    rows = under_one_label(np.random.default_rng(7).normal(size=(size, 32)))
+    few = GraphSettings(audit_sample_rows=40, audit_planted_rows=60)
+    found = find_vector_duplicates(embeddings(spark, rows), few).collect()
+    assert in_order(row[:4] for row in found) == by_all_pairs(rows)
+    assert 0.95 <= found[0].audited_recall <= 1
+    assert [len(value) for value in sent if isinstance(value, pa.Table)] == [100]
+
+
+def test_without_the_graph_search_a_cut_shard_has_no_links_and_no_recall(spark, monkeypatch):
+    def blind_search(rows, settings):
+        nothing = np.zeros((len(rows), len(rows)), bool)
+        with mock.patch.object(flat_graph, "range_search", return_value=nothing):
+            return search(rows, settings)
+
+    rng, search = np.random.default_rng(8), vector_duplicates._search_graph
+    rows = under_one_label(with_partners(rng, rng.normal(size=(200, 32))))
+    one_cut_shard = GraphSettings(shard_rows=100, audit_planted_rows=20, min_recall=0)
+    monkeypatch.setattr(vector_duplicates, "_nearest_clusters", lambda *_: F.expr("array(0L)"))
+    table = embeddings(spark, rows)
+    assert rows_of(find_vector_duplicates(table, one_cut_shard), *RESULT) == by_all_pairs(rows)
+    monkeypatch.setattr(vector_duplicates, "_search_graph", blind_search)
+    found = find_vector_duplicates(table, one_cut_shard)
+    assert set(rows_of(found, "n_links", "kept", "audited_recall")) == {(0, True, 0.0)}
+
+
+def test_a_tight_cloud_is_counted_without_bringing_its_parts_together(spark, monkeypatch):
+    met, meetings, rng = [], vector_duplicates._meetings, np.random.default_rng(9)
+
+    def counted(*arguments):
+        met.append(meetings(*arguments))
+        return met[-1]
+
+    monkeypatch.setattr(vector_duplicates, "_meetings", counted)
+    cloud = rng.normal(size=32) + 0.02 * rng.normal(size=(3000, 32))
+    rows = under_one_label(cloud, cloud[:5], with_partners(rng, cloud[:9])[9:])
+    small_parts = GraphSettings(shard_rows=50, audit_planted_rows=20)
+    found = find_vector_duplicates(embeddings(spark, rows), small_parts)
+    units = Vectors(np.array([vector for _, vector, _ in rows])).units()
+    expected = [(at, n - 1, 0) for at, n in enumerate((units @ units.T >= 0.98).sum(axis=1))]
+    assert sorted(found.select(*RESULT[:3]).collect()) == expected
+    # Thirty parts that all met would move every vector thirty times.
+    assert sum(rows.count() for rows in met) < 3 * len(rows)
+
+
+def test_the_overlap_grows_with_the_number_of_clusters():
+    units = Vectors(np.random.default_rng(10).normal(size=(4096, 64))).units(np.float32)
+    few, many = (Clusters.fit(units[:2048], [64] * levels, min_distance=0.2) for levels in (1, 4))
+    assert needed_overlap(few, units, GraphSettings()) == 3
+    assert needed_overlap(many, units, GraphSettings()) > 5
 
 
 def test_odd_vectors_link_with_nothing(spark):
@@ -174,7 +229,12 @@ def test_an_empty_table_has_no_groups(spark):
     assert find_vector_duplicates(embeddings(spark, [])).collect() == []
 
 
-def test_the_sample_matches_all_pairs(spark, sample_dir):
+def test_the_sample_with_added_near_copies_matches_all_pairs(spark, sample_dir, tmp_path):
     rows = read_corpus_table(spark, sample_dir, "embeddings").collect()
-    found = queries.near_duplicate_embeddings(spark, sample_dir)
-    assert rows_of(found, *RESULT) == by_all_pairs(rows)
+    rng = np.random.default_rng(0)
+    for vec_id, vector, label in rows[::5]:
+        copy = vector + rng.uniform(0, 0.3) * np.std(vector) * rng.normal(size=len(vector))
+        rows.append((-1 - vec_id, copy.astype(np.float32).tolist(), label))
+    found = queries.near_duplicate_embeddings(spark, write_table(tmp_path, "embeddings", rows))
+    expected = by_all_pairs(rows)
+    assert rows_of(found, *RESULT) == expected and sum(row[1] for row in expected) > 20
