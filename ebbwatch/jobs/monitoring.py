@@ -101,8 +101,9 @@ def run(
             lambda: write_csv(monitoring_report(findings, run_time), f"{folder}/monitoring_report"),
         ],
     )
-    coverage = of_inputs.unionByName(of_model, allowMissingColumns=True)
-    for row in run_checks.shortfalls(_run_table(spark, log).record(run_time, coverage)):
+    table = _run_table(spark, log)
+    table.record(run_time, of_inputs.unionByName(of_model, allowMissingColumns=True))
+    for row in run_checks.shortfalls(table.read_recent(run_time)):
         logger.warning(WARNINGS[row.kind], row.subject)
 
 

@@ -86,12 +86,16 @@ class RunTable:
     def __init__(self, spark: SparkSession, path: str, figures: str):
         self._runs = AppendTable(spark, path, f"execution_date timestamp_ntz, {figures}")
 
-    def record(self, run_time: datetime, figures: DataFrame) -> DataFrame:
-        """Store and return a run's rows. A repeated run replaces its own rows and no others."""
-        run = run_number(run_time)
-        self._runs.write(run, figures.withColumn("execution_date", timestamp_literal(run_time)))
-        return self._runs.read_loads([run]).drop("load")
+    def record(self, run_time: datetime, figures: DataFrame) -> None:
+        """Store a run's rows. A repeated run replaces its own rows and no others."""
+        dated = figures.withColumn("execution_date", timestamp_literal(run_time))
+        self._runs.write(run_number(run_time), dated.hint("rebalance"))
 
     def read(self) -> DataFrame:
         """The rows of all runs."""
         return self._runs.read()
+
+    def read_recent(self, run_time: datetime, runs: int = 1) -> DataFrame:
+        """The rows of the last ``runs`` up to the one at ``run_time``."""
+        recent = self._runs.loads(before=run_number(run_time) + 1)[-runs:]
+        return self._runs.read_loads(recent).drop("load")

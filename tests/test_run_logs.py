@@ -6,6 +6,7 @@ import pytest
 
 from ebbwatch.jobs import churn, monitoring
 from ebbwatch.operators.indicators import NAMES
+from ebbwatch.operators.run_checks import against_previous_run
 from ebbwatch.operators.tenants import Tenants
 from ebbwatch.plans.churn import STORED_PARAMS
 from ebbwatch.plans.inputs import RUN_TIME, parquet_sinks
@@ -58,6 +59,18 @@ def test_an_empty_extract_shows_and_earlier_runs_stay(spark, lines, tmp_path, ca
     assert "invoice lines of APAC: no rows" in caplog.text
 
 
+def test_a_partial_extract_shows_against_the_run_before(spark, lines, tmp_path, caplog):
+    sinks, log = parquet_sinks(TENANTS, str(tmp_path)), RunLog(f"{tmp_path}/metrics", "weekly")
+    partly = lines.where("country <> 'JP'").union(lines_table(spark, line(1, 7, DECEMBER, 5)))
+    for run_time, extract in ((RUN_TIME, lines), (NEXT_WEEK, partly)):
+        churn.run(extract, TENANTS, run_time, sinks, log, STORED_PARAMS)
+    compared = against_previous_run(churn.read_run_log(spark, log)).where("lost_lines > 0")
+    columns = "execution_date", "tenant", "status", "lost_lines", "lost_countries"
+    assert rows_of(compared, *columns) == [(NEXT_WEEK, "APAC", "ok", 4, "JP")]
+    assert "APAC: 4 fewer than before; countries lost: JP" in caplog.text
+    assert "of EU" not in caplog.text
+
+
 def test_a_run_in_steps_is_logged_once_and_only_when_delivered(spark, lines, tmp_path):
     folder, log = str(tmp_path / "steps"), RunLog(f"{tmp_path}/metrics", "steps")
     sinks = parquet_sinks(TENANTS, str(tmp_path))
