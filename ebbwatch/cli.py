@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.functions.bgnbd import BgNbdParams
 from ebbwatch.jobs import billing, churn, fraud, monitoring, month_close, segmentation, valuation
@@ -19,6 +20,7 @@ from ebbwatch.operators.forest import DEFAULT_SETTINGS, ForestSettings
 from ebbwatch.operators.lifetime_value import ONE_YEAR, Horizon
 from ebbwatch.operators.movement import risk_bridge
 from ebbwatch.operators.payments import DEFAULT_COLUMNS, PaymentColumns
+from ebbwatch.operators.run_checks import OK, against_previous_run
 from ebbwatch.operators.splitting import TEST_SHARE
 from ebbwatch.operators.tenants import TenantInputs, Tenants
 from ebbwatch.plans import streams
@@ -28,6 +30,7 @@ from ebbwatch.session import build_session
 from ebbwatch.sources.csv_files import read_csv_by_name
 from ebbwatch.sources.jdbc import JdbcSink
 from ebbwatch.sources.metrics import RunLog
+from ebbwatch.sources.models import saved_versions, version_history
 from ebbwatch.sources.sinks import ParquetSink, ReportSink
 from ebbwatch.streaming.cards import FraudScoring
 
@@ -75,6 +78,7 @@ OPTIONS = {
         "help": f"per {ONE_YEAR.period_weeks} weeks",
     },
     "until": {"type": float, "required": True, "help": "learn from payments before this time"},
+    "version": {"type": int, "help": "default: the latest"},
     "versions": {"type": int, "nargs": "+", "default": [], "help": "default: the last two"},
     "segment-model": {"default": segmentation.MODEL_NAME},
     "payments": {"required": True, "help": "labelled payments"},
@@ -256,6 +260,15 @@ def _segment_retrain(spark: SparkSession, options: Options) -> None:
         monitoring.read_report(spark, options.output).show(truncate=False, vertical=True)
 
 
+@_command("segment-apply", "current rename segment-model version")
+def _segment_apply(spark: SparkSession, options: Options) -> None:
+    """Relabel a later batch with the retrained model, and monitor it against its baseline."""
+    current = _inputs(spark, options, "current", "engagement_current")
+    outputs = options.output, _log(options, "monitor")
+    segmentation.apply(current, options.segment_model, options.run_time, *outputs, options.version)
+    monitoring.read_report(spark, options.output).show(truncate=False, vertical=True)
+
+
 @_command("segment-encode", "current rename")
 def _segment_encode(spark: SparkSession, options: Options) -> None:
     """Write the engaged contacts with one 0/1 column per bucket that occurs."""
@@ -296,12 +309,12 @@ def _fraud_compare(spark: SparkSession, options: Options) -> None:
     fraud.compare(payments, models, options.model_name, options.versions, _columns(options)).show()
 
 
-@_command("fraud-score", "feed rename models model-name")
+@_command("fraud-score", "feed rename models model-name version")
 def _fraud_score(spark: SparkSession, options: Options) -> None:
-    """Score new payments with the latest saved model."""
+    """Score new payments with a saved model."""
     feed = _read(spark, options, options.feed, "card_feed")
     models = options.models or f"{options.output}/models"
-    fraud.score(feed, models, options.model_name, options.output)
+    fraud.score(feed, models, options.model_name, options.output, options.version)
 
 
 @_command("billing-load", "files")
@@ -310,6 +323,26 @@ def _billing_load(spark: SparkSession, options: Options) -> None:
     billing.load(spark.read.parquet(options.files), options.output)
 
 
+@_command("runs", "")
+def _runs(spark: SparkSession, options: Options) -> None:
+    """Print the churn run log, and what the monitoring runs have missed; the latest first."""
+    log, latest_first = _log(options, "runs"), F.desc("execution_date")
+    churn_runs = against_previous_run(churn.read_run_log(spark, log))
+    churn_runs.orderBy(latest_first, "tenant").show(SHOWN_ROWS, truncate=False)
+    missed = monitoring.read_run_log(spark, log).where(F.col("status") != OK)
+    missed.orderBy(latest_first, "kind", "subject").show(SHOWN_ROWS, truncate=False)
+
+
+@_command("versions", "models model-name")
+def _versions(spark: SparkSession, options: Options) -> None:
+    """Print the parameters and metrics of a saved model, with a column for each version."""
+    models = options.models or f"{options.output}/models"
+    history = version_history(spark, models, options.model_name).groupBy("subject", "metric")
+    columns = history.pivot("version", saved_versions(spark, models, options.model_name))
+    value = F.coalesce("value_text", F.col("value_number").cast("string"))
+    columns.agg(F.max(value)).orderBy("subject", "metric").show(SHOWN_ROWS, truncate=False)
+
+
 @_command("stream", "name data models")
 def _stream(spark: SparkSession, options: Options) -> None:
     """Let a streaming job take in the files that have landed since it last ran."""

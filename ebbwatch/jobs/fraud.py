@@ -190,10 +190,15 @@ def compare(
     )
 
 
-def score(feed: DataFrame, model_folder: str, model_name: str, folder: str) -> DataFrame:
-    """Score each payment of a feed once with the latest saved model, into ``<folder>/scores``."""
+def score(
+    feed: DataFrame, model_folder: str, model_name: str, folder: str, version: int | None = None
+) -> DataFrame:
+    """Score each payment of a feed once with a saved model, into ``<folder>/scores``.
+
+    That is the latest version, unless :func:`compare` has spoken for staying with another.
+    """
     spark, path = feed.sparkSession, f"{folder}/scores"
-    model = load_model(spark, model_folder, model_name)
+    model = load_model(spark, model_folder, model_name, version)
     require_features(model, feed)
     status = F.when(F.col("fraud_probability").isNull(), "incomplete").otherwise("scored")
     scores = forest_predict(model, distinct_payments(feed, model_features(model))).select(

@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ebbwatch.jobs import monitoring
 from ebbwatch.operators import contacts, segments
@@ -17,7 +16,7 @@ from ebbwatch.operators.tenants import TenantInputs
 from ebbwatch.runtime import in_parallel, materialize
 from ebbwatch.schemas import BASELINE_CONTACTS, SCORED_CONTACTS, SCORED_FIELDS
 from ebbwatch.sources import models
-from ebbwatch.sources.folders import read_note, write_note
+from ebbwatch.sources.folders import read_note, run_number, write_note
 from ebbwatch.sources.metrics import RunLog, known_metrics
 from ebbwatch.sources.versioned import AppendTable
 
@@ -61,23 +60,49 @@ def retrain(
 
     first, second = (rows.withColumn("batch", F.lit(name)) for name, rows in batches.items())
     labelled = model.relabel(first.union(second)).select("*", pattern_text())
-    baseline = batches["training"].to(StructType.fromDDL(BASELINE_CONTACTS))
     figures = known_metrics(spark, "segment_model", _figures(model, model_name, version))
     in_parallel(
         spark,
         [
             lambda: _labelled(spark, folder, model_name).write(version, labelled),
-            lambda: _baselines(spark, folder, model_name).write(version, baseline),
+            lambda: _baselines(spark, folder, model_name).write(version, batches["training"]),
             lambda: models.record_version(figures, model_folder, model_name, version),
             lambda: log.record("segment_model", figures),
         ],
     )
 
     relabelled = read_labelled(spark, folder, model_name).where(F.col("batch") == "current")
-    monitoring.run(read_baseline(spark, folder, model_name), relabelled, run_time, folder, log)
+    baseline = read_baseline(spark, folder, model_name, version)
+    monitoring.run(baseline, relabelled, run_time, folder, log)
     return version
 
 
+def apply(
+    current: TenantInputs,
+    model_name: str,
+    run_time: datetime,
+    folder: str,
+    log: RunLog,
+    version: int | None = None,
+) -> DataFrame:
+    """Relabel a later batch with a model of :func:`retrain`, by default the latest, and return it.
+
+    The batch is stored under its run in ``<folder>/batches``, and monitored against the baseline
+    of that same version.
+    """
+    features = _features(current, "scored contacts").withColumn("batch", F.lit("current"))
+    spark = features.sparkSession
+    version = models.saved_version(spark, f"{folder}/models", model_name, version)
+    baseline = read_baseline(spark, folder, model_name, version)
+    model = load_segment_model(spark, f"{folder}/models", model_name, version)
+
+    batches = AppendTable(spark, f"{folder}/batches/{model_name}", LABELLED_CONTACTS)
+    batches.write(run_number(run_time), model.relabel(features).select("*", pattern_text()))
+    labelled = batches.read_loads([run_number(run_time)]).drop("load")
+    monitoring.run(baseline, labelled, run_time, folder, log)
+    return labelled
+
+
 def save_segment_model(spark: SparkSession, model: SegmentModel, folder: str, name: str) -> int:
     """Store the model as the next version of ``name`` and return that version."""
 
@@ -100,9 +125,12 @@ def read_labelled(spark: SparkSession, folder: str, model_name: str) -> DataFram
     return _labelled(spark, folder, model_name).read_latest()
 
 
-def read_baseline(spark: SparkSession, folder: str, model_name: str) -> DataFrame:
-    """The training data of the latest retraining, against which later batches are monitored."""
-    return _baselines(spark, folder, model_name).read_latest()
+def read_baseline(spark: SparkSession, folder: str, model_name: str, version: int) -> DataFrame:
+    """A version's training data, against which the batches that it labels are monitored."""
+    baselines = _baselines(spark, folder, model_name)
+    if version not in baselines.loads():
+        raise FileNotFoundError(f"{folder} holds no baseline for version {version}; retrain")
+    return baselines.read_loads([version]).drop("load")
 
 
 def relabelling_summary(labelled: DataFrame) -> DataFrame:

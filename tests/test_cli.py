@@ -1,6 +1,7 @@
 """The command line, from arguments to stored results."""
 
 import json
+import re
 
 import pytest
 
@@ -62,6 +63,8 @@ def test_fraud_retraining_from_csv_and_a_comparison(spark, tiny_dir, tmp_path, c
     printed = capsys.readouterr().out
     run("fraud-compare", tmp_path, payments, "--versions", "1")
     assert "sole_alerts" in printed == capsys.readouterr().out
+    run("versions", tmp_path)
+    assert re.search(r"trained_until *\|3000000", capsys.readouterr().out)
 
 
 def test_a_month_close_and_a_valuation(spark, tiny_dir, tmp_path, capsys):
@@ -72,6 +75,8 @@ def test_a_month_close_and_a_valuation(spark, tiny_dir, tmp_path, capsys):
         run("ledger-open", tmp_path, lines)
     run("month-close", tmp_path, f"--files={tiny_dir}/billing_files.parquet", *countries)
     assert "from_entries" in capsys.readouterr().out
+    run("runs", tmp_path)
+    assert re.search(r"2025-01-15 06:00:00\|APAC .*\|ok ", capsys.readouterr().out)
     booked = f"FROM main.invoice_lines UNION ALL BY NAME ({billing_sql.BOOKED_LINES})"
     report = f"WITH invoice_lines AS ({booked}) FROM ({churn_sql.STORED_MODEL_REPORT})"
     assert spark.read.parquet(f"{tmp_path}/movement").count() == len(sql_rows(tiny_dir, report))
@@ -84,7 +89,9 @@ def test_a_month_close_and_a_valuation(spark, tiny_dir, tmp_path, capsys):
 def test_segment_retraining_and_encoding(spark, tiny_dir, tmp_path, capsys):
     current = f"--current=*={tiny_dir}/engagement_current.parquet"
     run("segment-retrain", tmp_path, f"--training=*={tiny_dir}/engagement_history.parquet", current)
-    assert "model_performance" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    run("segment-apply", tmp_path, current, "--version=1")
+    assert "model_performance" in printed == capsys.readouterr().out
     run("segment-encode", tmp_path, current)
     assert "email_bucket_low" in spark.read.parquet(f"{tmp_path}/encoded").columns
 

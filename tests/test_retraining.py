@@ -49,7 +49,9 @@ def test_two_fraud_versions_keep_their_records_and_are_judged_alike(spark, sampl
     assert retrain(10, trees=3) == 1
     labels, first = scores(1)
     assert retrain(20, trees=5) == 2
-    np.testing.assert_array_equal(scores(1)[1], first)
+    feed = later.selectExpr("row_id AS txn_id", "DATE '2025-01-01' AS occurred_at", "*")
+    still_first = fraud.score(feed, models, "m", str(tmp_path), version=1)
+    assert [score for _, score in rows_of(still_first, "txn_id", "fraud_probability")] == [*first]
 
     history = {row[:3]: row.value_number for row in version_history(spark, models, "m").collect()}
     probabilities, expected = {1: first, 2: scores(2)[1]}, []
@@ -92,7 +94,7 @@ def test_the_renewed_segmentation_from_end_to_end(spark, request, data, tmp_path
     assert segmentation.retrain(training, current, "m", RUN_TIME, folder, log) == 1
 
     labelled = segmentation.read_labelled(spark, folder, "m")
-    baseline = segmentation.read_baseline(spark, folder, "m")
+    baseline = segmentation.read_baseline(spark, folder, "m", 1)
     tables = {"engagement_baseline": baseline.collect()}
     for batch, given, table in (("training", training, "history"), ("current", current, "current")):
         stored = labelled.where(F.col("batch") == batch)
@@ -154,6 +156,18 @@ def test_labels_are_dealt_for_the_best_total_and_not_to_the_largest_group_first(
     assert dict(rows_of(relabelled, "old_label", "label")) == {0: 3, 77: 2, None: None, 9999: 9999}
 
 
+def test_a_later_batch_is_labelled_and_monitored_by_the_version_asked_for(spark, tmp_path):
+    folder, log = str(tmp_path), RunLog(f"{tmp_path}/metrics", "run")
+    for label, opened in ((0, 4), (3, 1)):
+        training = scored(spark, {(label, opened): 2})
+        segmentation.retrain(training, training, "m", RUN_TIME, folder, log)
+    for version, label, drifted in ((1, 0, False), (None, 3, True)):
+        batch = scored(spark, {(1, 4): 2, (None, 4): 1})
+        labelled = segmentation.apply(batch, "m", RUN_TIME, folder, log, version)
+        assert rows_of(labelled, "old_label", "label") == [(None, None), (1, label), (1, label)]
+        assert (monitoring.read_report(spark, folder).first().kl_email_engagement > 0) == drifted
+
+
 def test_nothing_is_retrained_without_engaged_contacts(spark, empty_dir, tmp_path):
     idle, log = scored(spark, {(None, 4): 3}), RunLog(f"{tmp_path}/metrics", "run")
     current = scored(spark, {(0, 4): 1})
