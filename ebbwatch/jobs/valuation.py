@@ -8,13 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.jobs.churn import checked_lines
-from ebbwatch.operators.bgnbd import bgnbd_fit
 from ebbwatch.operators.invoices import purchases_before
-from ebbwatch.operators.lifetime_value import ONE_YEAR, VALUE_SCHEMA, Horizon, lifetime_values
-from ebbwatch.operators.rfm import eligible_customers, repeat_customers, rfm_summary
-from ebbwatch.operators.spend import spend_fit
+from ebbwatch.operators.lifetime_value import ONE_YEAR, VALUE_SCHEMA, Horizon, fit_and_value
+from ebbwatch.operators.rfm import rfm_summary
 from ebbwatch.operators.tenants import TenantInputs, Tenants, tenant_filter
-from ebbwatch.runtime import in_parallel, small_table, spread
 from ebbwatch.sources.metrics import RunLog, known_metrics
 from ebbwatch.sources.versioned import AppendTable
 
@@ -29,30 +26,23 @@ def run(
     log: RunLog,
     horizon: Horizon = ONE_YEAR,
 ) -> DataFrame:
-    """Refit both models on the closed months; store and return every eligible customer's value.
+    """Refit the purchase and spend models; store and return every eligible customer's value.
 
-    The spend model learns from all repeat buyers, and the purchase model from the eligible ones.
-    Dormant customers are valued too, and a customer's countries are pooled. ``log`` receives both
-    models and the horizon. The values of other days stay in ``<folder>/customer_values``.
+    Only closed months count. Dormant customers are valued too, and a customer's countries are
+    pooled. ``log`` receives both models and the horizon. The values of other days stay in
+    ``<folder>/customer_values``.
     """
     lines = tenant_filter(checked_lines(inputs, tenants), tenants)
     spark, summary = lines.sparkSession, rfm_summary(purchases_before(lines, as_of))
-    eligible = eligible_customers(summary)
-    purchases, spend = in_parallel(
-        spark, [lambda: bgnbd_fit(eligible), lambda: spend_fit(repeat_customers(summary))]
-    )
+    values, purchases, spend = fit_and_value(summary, horizon)
 
     figures = {"horizon": asdict(horizon)}
     for subject, fit in (("purchase_model", purchases), ("spend_model", spend)):
         figures[subject] = fit.summary() if fit else {"customers": 0}
     logger.info("valuation: %s", figures)
-    metrics = (known_metrics(spark, subject, values) for subject, values in figures.items())
+    metrics = (known_metrics(spark, subject, own) for subject, own in figures.items())
     log.record("valuation", reduce(DataFrame.union, metrics))
 
-    if purchases and spend:
-        values = lifetime_values(spread(eligible), purchases.params, spend.params, horizon)
-    else:
-        values = small_table(spark, [], VALUE_SCHEMA)
     _values(spark, folder).write(_day_number(as_of), values)
     return read_values(spark, folder, as_of)
 

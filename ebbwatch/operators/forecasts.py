@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.bgnbd import BgNbdParams, churn_probability, expected_purchases
 from ebbwatch.functions.dates import first_of_month, week_start
 from ebbwatch.operators.bgnbd import HORIZON_WEEKS, bgnbd_fit_by, fit_and_score
+from ebbwatch.operators.churn import attach_features
 from ebbwatch.operators.invoices import closed_months, invoice_rollup, is_closed, positive_invoices
+from ebbwatch.operators.lifetime_value import ONE_YEAR, Horizon, discounted_sales, fit_and_value
 from ebbwatch.operators.rfm import MODEL_INPUTS, eligible_customers, rfm_history, rfm_summary
 from ebbwatch.runtime import materialize_table
 
@@ -92,6 +94,36 @@ def holdout_backtest(
     )
 
 
+def value_backtest(
+    lines: DataFrame, fitted_at: date, as_of: date, horizon: Horizon = ONE_YEAR
+) -> DataFrame:
+    """Value customers at the start of the month of ``fitted_at``, and compare with their sales.
+
+    The actual sales are those of the invoices as they stand at ``as_of``, discounted in the same
+    way. ``past_value`` is what the model has to beat: the customer's sales over the same number of
+    weeks before, as if they came again. One row per frequency, over the customers who have a value.
+    """
+    first_day = first_of_month(fitted_at)
+    known, final = _purchases_then_and_now(lines, first_day, as_of)
+    values, *_ = fit_and_value(rfm_summary(known), horizon)
+    actual = discounted_sales(final, first_day, horizon).toDF("customer_id", "actual")
+    past = discounted_sales(known, first_day - timedelta(weeks=horizon.weeks), horizon)
+    compared = attach_features(values.dropna(), actual, past.toDF("customer_id", "past"))
+    group = F.least("frequency", F.lit(TOP_FREQUENCY_GROUP)).cast("int")
+    return (
+        compared.fillna(0.0, ["actual", "past"])
+        .groupBy(group.alias("frequency_group"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("lifetime_value").alias("expected_value"),
+            F.sum("actual").alias("actual_value"),
+            F.sum("past").alias("past_value"),
+            F.avg(F.abs(F.col("lifetime_value") - F.col("actual"))).alias("mean_abs_error"),
+            F.avg(F.abs(F.col("past") - F.col("actual"))).alias("past_mean_abs_error"),
+        )
+    )
+
+
 def score_backfill(
     lines: DataFrame, params: BgNbdParams, as_of: date, months: int = 12
 ) -> DataFrame:

@@ -1,13 +1,19 @@
 """What each customer's future purchases are worth today."""
 
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.bgnbd import BgNbdParams, expected_purchases
-from ebbwatch.operators.spend import SpendParams, expected_spend
+from ebbwatch.functions.dates import weeks_between
+from ebbwatch.operators.bgnbd import BgNbdFit, bgnbd_fit
+from ebbwatch.operators.rfm import eligible_customers
+from ebbwatch.operators.spend import SpendFit, SpendParams, expected_spend, spend_fit
+from ebbwatch.runtime import in_parallel, small_table, spread
 
 VALUE_SCHEMA = (
     "customer_id bigint, frequency bigint, monetary_value double, expected_spend double, "
@@ -30,6 +36,11 @@ class Horizon:
         if min(self.weeks, self.period_weeks) < 1 or not self.discount_rate >= 0:
             raise ValueError(f"weeks must be positive and the rate not negative: {self}")
 
+    @property
+    def periods(self) -> float:
+        """The length of the horizon in periods."""
+        return self.weeks / self.period_weeks
+
     def weights(self) -> dict[int, float]:
         """Each period's end, with the weight of all purchases up to it in the discounted sum."""
         ends = [*range(self.period_weeks, self.weeks, self.period_weeks), self.weeks]
@@ -63,3 +74,28 @@ def lifetime_values(
         expected_spend(spend).alias("expected_spend"),
         value.alias("lifetime_value"),
     )
+
+
+def fit_and_value(
+    rfm: DataFrame, horizon: Horizon = ONE_YEAR
+) -> tuple[DataFrame, BgNbdFit | None, SpendFit | None]:
+    """The eligible customers' values, and the two models that were fitted for them.
+
+    The spend model learns from all repeat buyers, and the purchase model from the eligible ones.
+    Without those there are no values.
+    """
+    spark, eligible = rfm.sparkSession, eligible_customers(rfm)
+    purchases, spend = in_parallel(spark, [partial(bgnbd_fit, eligible), partial(spend_fit, rfm)])
+    if purchases is None or spend is None:
+        return small_table(spark, [], VALUE_SCHEMA), purchases, spend
+    values = lifetime_values(spread(eligible), purchases.params, spend.params, horizon)
+    return values, purchases, spend
+
+
+def discounted_sales(purchases: DataFrame, first_day: date, horizon: Horizon) -> DataFrame:
+    """Each customer's real ``sales`` in the horizon from ``first_day``, at their worth then."""
+    week = F.floor(weeks_between(F.lit(first_day), F.col("bill_date")))
+    periods = F.least(F.floor(week / horizon.period_weeks) + 1, F.lit(horizon.periods))
+    worth = F.col("amount").cast("double") / F.pow(F.lit(1 + horizon.discount_rate), periods)
+    within = purchases.where(week.between(0, horizon.weeks - 1))
+    return within.groupBy("customer_id").agg(F.sum(worth).alias("sales"))

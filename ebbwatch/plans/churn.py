@@ -93,6 +93,14 @@ def customer_lifetime_value_job(
     return valuation.run(lines, tenants, as_of, folder, log, horizon)
 
 
+def lifetime_value_backtest(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_TIME
+) -> DataFrame:
+    """The values that customers would have been given a year ago, against their sales since."""
+    lines = owned_lines(spark, data_dir)
+    return forecasts.value_backtest(lines, first_of_month(as_of, -12), as_of)
+
+
 def spend_model_fit(spark: SparkSession, data_dir: str, as_of: date = RUN_TIME) -> DataFrame:
     """The spend model fitted to all repeat buyers, as one row; no row if there are none."""
     fit = spend_fit(rfm.rfm_summary(read_purchases(spark, data_dir, as_of)))

@@ -69,10 +69,10 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
             assert same, f"{left!r} instead of {right!r} in\n{got}\n{wanted}"
 
 
-def run_sql(data_dir, sql):
+def run_sql(data_dir, sql, tables=TABLES):
     """The (name, Spark type) pairs and the rows of a DuckDB query over a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in tables:
             path = os.path.join(data_dir, f"{name}.parquet")
             files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
@@ -86,7 +86,7 @@ def sql_rows(data_dir, sql):
     return run_sql(data_dir, sql)[1]
 
 
-def assert_matches_sql(df, data_dir, sql):
-    columns, rows = run_sql(data_dir, sql)
+def assert_matches_sql(df, data_dir, sql, tables=TABLES):
+    columns, rows = run_sql(data_dir, sql, tables)
     assert df.dtypes == columns, f"{df.dtypes} instead of {columns}"
     assert_same_rows(df.collect(), rows)

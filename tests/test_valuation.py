@@ -1,7 +1,7 @@
 """The spend model against its written-out likelihood and its limits, and the valuation job."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise, product
 
 import numpy as np
@@ -12,14 +12,22 @@ from ebbwatch.jobs import valuation
 from ebbwatch.jobs.churn import SUMMARY_SCHEMA
 from ebbwatch.operators import spend
 from ebbwatch.operators.bgnbd import ConvergenceError
-from ebbwatch.operators.lifetime_value import Horizon, lifetime_values
+from ebbwatch.operators.lifetime_value import Horizon, discounted_sales, lifetime_values
 from ebbwatch.operators.spend import SpendParams, expected_spend, spend_fit
-from ebbwatch.plans import churn, churn_sql
+from ebbwatch.plans import churn, churn_sql, sales_sql
 from ebbwatch.plans.inputs import RUN_TIME, read_tenants
 from ebbwatch.runtime import small_table
 from ebbwatch.sources.metrics import RunLog
 from ebbwatch.sources.tables import read_table
-from tests.helpers import assert_same_rows, evaluate, rows_of, sql_rows
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    evaluate,
+    line,
+    lines_table,
+    rows_of,
+    sql_rows,
+)
 
 BUYERS = "frequency bigint, monetary_value double"
 
@@ -137,3 +145,27 @@ def test_each_run_records_its_models_and_keeps_its_values(spark, awkward_dir, tm
     next_day = RUN_TIME + timedelta(days=1)
     assert valuation.run(lines.limit(0), tenants, next_day, folder, log).isEmpty()
     assert rows_of(valuation.read_values(spark, folder, RUN_TIME)) == values
+
+
+def test_real_sales_are_discounted_from_the_end_of_their_period(spark):
+    days = ["2023-12-31", "2024-01-01", "2024-01-28", "2024-01-29", "2024-02-11", "2024-02-12"]
+    purchases = lines_table(spark, *(line(number, 1, day, 8) for number, day in enumerate(days)))
+    sales = discounted_sales(purchases, date(2024, 1, 1), Horizon(weeks=6, discount_rate=3.0))
+    assert rows_of(sales) == [(1, 2.0), (2, 2.0), (3, 1.0), (4, 1.0)]
+
+
+def test_the_values_of_a_year_ago_come_near_the_sales_since(spark, sample_dir, empty_dir):
+    groups = churn.lifetime_value_backtest(spark, sample_dir)
+    sql = f"""
+        SELECT least(frequency, 20)::INT AS frequency_group, count(*) AS customers,
+               coalesce(sum(sales), 0) AS actual_value
+        FROM ({sales_sql.purchase_history("2024-01-01")} FROM rfm)
+        LEFT JOIN ({sales_sql.HISTORY}
+                   SELECT customer_id, sum(amount / pow(1.01, days // 28 + 1)) AS sales
+                   FROM (SELECT *, bill_date - DATE '2024-01-01' AS days FROM daily)
+                   WHERE days BETWEEN 0 AND 363 GROUP BY 1) USING (customer_id)
+        WHERE frequency > 2 AND recency >= 12 GROUP BY 1"""
+    assert_matches_sql(groups.select(*groups.columns[:2], "actual_value"), sample_dir, sql)
+    expected, actual = groups.groupBy().sum("expected_value", "actual_value").first()
+    assert expected == pytest.approx(actual, rel=0.25)
+    assert churn.lifetime_value_backtest(spark, empty_dir).isEmpty()
