@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.runtime import broadcast_if_small, fits_broadcast, materialize, small_table
+from ebbwatch.runtime import (
+    broadcast_if_small,
+    fits_broadcast,
+    materialize,
+    materialize_table,
+    small_table,
+)
 from ebbwatch.sources.folders import finished_numbers, read_note, write_note, write_numbered
 from ebbwatch.sources.key_ranges import RANGE_COLUMNS, RANGE_FIELDS, touched_ranges, with_key_range
 
@@ -145,7 +151,7 @@ class KeyedTable:
 
     def _write(self, layer: AppendTable, load: int, rows: DataFrame) -> None:
         if self._range_by:
-            rows = with_key_range(materialize(rows), self._range_by)
+            rows = with_key_range(materialize_table(rows), self._range_by)
         layer.write(load, rows)
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
