@@ -155,7 +155,8 @@ def mix(
     The choice depends only on the seed, the sizes and the ``identity`` columns, which may be null.
     Rows that are equal in those are neighbours on the ring, and each counts; very many of them are
     shared among tasks, at the cost of a third reading. Null is a source like any other. Rows of
-    null, zero or negative size, or of a source outside the plan, give nothing.
+    null, zero or negative size, or of a source outside the plan, give nothing. A row may be of any
+    size, and an empty table gives an empty table.
     """
     rows = docs.select(
         F.struct("*").alias("row"),

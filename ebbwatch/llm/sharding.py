@@ -52,7 +52,8 @@ def assign_shards(
     of a shard. A shard differs from the mean size by at most that much or by the largest row.
 
     Null keys and ties come first. A size that is null or below 1 counts as 1. Rows that are equal
-    in key and tie get consecutive slots in no set order. With few rows, some shards stay empty.
+    in key and tie get consecutive slots in no set order. With few rows, some shards stay empty,
+    and an empty table gives an empty table.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

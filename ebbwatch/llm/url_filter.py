@@ -85,7 +85,8 @@ def judge_urls(
     The longest site rule that fits decides and is named in ``rule``; of equally long ones, a block
     wins. If none fits, the first wildcard rule that does is named in ``wildcard``. Failing that,
     the verdict is ``otherwise``, as it is for a null or malformed URL, whose host and path are
-    empty. Rows are judged one by one without a shuffle, and URLs of any length are read whole.
+    empty. Rows are judged one by one without a shuffle, and URLs of any length are read whole. An
+    empty table gives an empty table.
     """
     if {otherwise, *(rule.verdict for rule in (*sites, *wildcards))} - {ALLOW, BLOCK}:
         raise ValueError(f"a verdict is either {ALLOW} or {BLOCK}")

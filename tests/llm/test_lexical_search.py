@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ebbwatch.llm import queries
 from ebbwatch.llm.interval_search import DOCUMENT_BITS, IntervalSearch, PostingLists
 from ebbwatch.llm.lexical_search import TERM, Bm25, LexicalIndex, build_index
+from ebbwatch.llm.queries_sql import BENCHMARK_MATCHES
 from ebbwatch.runtime import small_table
-from tests.helpers import in_order, rows_of
+from tests.helpers import assert_matches_sql, in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -146,6 +147,6 @@ def test_the_benchmark_matches_of_the_sample_equal_scoring_all(spark, sample_dir
         return list(zip(columns[key], columns["text"], strict=True))
 
     found = queries.benchmark_matches(spark, sample_dir)
-    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
+    assert_matches_sql(found, sample_dir, BENCHMARK_MATCHES, ["documents", "benchmark"])
     expected = by_scoring_all(pairs("documents", "doc_id"), pairs("benchmark", "item_id"))
     assert rows_of(found) == expected

@@ -103,6 +103,24 @@ def test_the_sample_mix_follows_the_repeating_weights(spark, sample_dir):
         assert abs(sum(row.taken for row in rows) - rows[0].target) <= 64
 
 
+def test_the_standard_mix_with_capped_sources_and_a_very_long_text_by_hand(spark, tmp_path):
+    lengths = {"A": [300_000, 7, 0], "b": [40, 40, 9], "c": [900] * 60, None: [35_000] * 3}
+    sizes = [(source, size) for source, own in lengths.items() for size in own]
+    rows = [(at, "word\t" * size, "en", source) for at, (source, size) in enumerate(sizes)]
+    mixed = sorted(queries.source_mix(spark, write_table(tmp_path, "documents", rows)).collect())
+    assert [(row.source, row.size) for row in mixed] == sizes
+
+    # With weights of 1, 2, 3 and 1, "b" and "c" reach their caps, and the others share the rest.
+    supply = {source: sum(own) for source, own in lengths.items()}
+    rest = sum(supply.values()) - 3 * (supply["b"] + supply["c"])
+    targets = {"A": rest / 2, "b": 3 * supply["b"], "c": 3 * supply["c"], None: rest / 2}
+    for source, target in targets.items():
+        own = [row for row in mixed if row.source == source]
+        assert {(row.source_size, row.target) for row in own} == {(supply[source], target)}
+        assert abs(sum(row.taken for row in own) - target) <= 64
+        assert all(row.taken <= 3 * row.size for row in own)
+
+
 def test_an_id_with_a_third_of_the_rows_is_split_without_changing_the_mix(spark, monkeypatch):
     docs = spark.range(0, 1200, numPartitions=6).selectExpr(
         "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 4 > 0 THEN id END AS doc_id",

@@ -79,6 +79,15 @@ def test_the_tokens_spell_the_mixed_texts(outputs):
         assert row.n_tokens == len(row.token_ids)
 
 
+def test_the_whole_run_carries_a_very_long_text_to_its_last_word(spark, tmp_path):
+    long = prose(200_000, 700)
+    texts = [*CORPUS, (700, f"{long} quill@example.org"), (701, long), (702, None), CORPUS[0]]
+    write_table(tmp_path, "labels", [(at, 1, int(at % 5 == 0)) for at, _ in CORPUS])
+    tokens = corpus_pipeline.run(spark, write_table(tmp_path, "documents", texts))
+    clean = [(at, text) for at, text in CORPUS if at % 5]
+    assert sorted(tokens.select("doc_id", "text").collect()) == [*clean, (700, f"{long} <EMAIL>")]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_table(tmp_path, "labels", [])
     assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", [])).collect() == []

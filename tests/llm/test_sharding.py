@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,19 @@ def test_equal_texts_stay_together_and_the_layout_does_not_matter(spark, setting
     assert rows_of(shard_documents(docs.repartition(5), 4)) == placed
 
 
+def test_the_shards_are_those_of_a_full_sort_but_for_rows_near_a_boundary(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [(at, prose(rng.randint(1, 60), at)) for at in range(6000)]
+    folder = write_table(tmp_path, "documents", rows)
+    found = sorted(queries.document_shards(spark, folder).collect(), key=lambda row: row[4:6])
+    keys = rows_of(documents(spark, rows), F.xxhash64(F.lit(0), "text"), "doc_id")
+    assert [row.doc_id for row in found] == [doc_id for _, doc_id in sorted(keys)]
+
+    ends = list(accumulate(len(rows[row.doc_id][1]) + 1 for row in found))
+    for row, end in zip(found, ends, strict=True):
+        assert row.shard - 1 / 16 < 16 * end / ends[-1] <= row.shard + 1 + 1 / 16
+
+
 def test_other_columns_pass_through(spark):
     names = ("row", "key", "range", "task", "size")
     docs = documents(spark, [(1, "a")]).withColumns({n: F.lit(n) for n in (*names, "Shard")})

@@ -14,6 +14,7 @@ from ebbwatch.llm import queries, simple8b
 from ebbwatch.llm.pieces import TOKEN_IDS, PieceCache
 from ebbwatch.llm.tables import read_corpus_table, tokenizer_path
 from ebbwatch.llm.token_files import read_token_files, write_token_files
+from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 RUNS = st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), max_size=8)
@@ -83,6 +84,18 @@ def test_odd_documents_are_stored_in_id_order(spark, tmp_path, settings, name, b
     assert list(map(tuple, stored)) == stream_of(rows, name)
 
 
+def test_a_file_of_several_segments_with_one_id_for_different_texts(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    docs = documents(spark, [(at // 4, prose(at, seed=at)) for at in range(14)])
+    path = f"{tmp_path}/tokens"
+    write_token_files(docs, path, tokenizer_path(queries.WORD_TOKENIZER), 2)
+    assert rows_of(spark.read.parquet(f"{path}/segments"), "part") == [(0,)] * 5
+    in_stream_order = docs.orderBy("doc_id", F.xxhash64("text")).collect()
+    expected = stream_of(in_stream_order, queries.WORD_TOKENIZER)
+    assert read_token_files(spark, path).orderBy("start").collect() == expected
+
+
 def test_an_empty_table_gives_no_documents(spark, tmp_path):
     path = f"{tmp_path}/tokens"
     write_token_files(documents(spark, []), path, tokenizer_path(queries.WORD_TOKENIZER), 2)
