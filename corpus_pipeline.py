@@ -23,7 +23,8 @@ from ebbwatch.runtime import materialize_table
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's ``labels`` rejects.
 
-    Only the text is judged, and null counts as empty. Without labels of both classes, all stay.
+    Only the text is judged, so repeated rows stay or go together, and null counts as empty. A score
+    exactly at the threshold rejects. Without labels of both classes, all stay.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")).drop_toxic(docs)
@@ -52,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat whole documents, up to three times, until the sources have their weights.
 
     Null is a source like any other. Documents without words add nothing to a mix and are dropped.
+    Each repeated row counts as a document. Tied quotients go to the source that sorts first.
     """
     sized = docs.select(*DOCUMENT_COLUMNS, mixing.word_count("text").alias("size"))
     mixed = mixing.mix(sized, standard_mix_plan(sized), identity=("doc_id", "text"))
@@ -61,7 +63,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its BPE ``token_ids`` and ``n_tokens``, and the ``text`` that they decode to.
 
-    A null text has no tokens and comes back empty.
+    A null text has no tokens and comes back empty. Repeated rows all stay, with equal ids. Of
+    merges that tie in rank, the leftmost comes first.
     """
     codec = BytePairCodec(spark, tokenizer_path(BYTE_PAIR_RANKS))
     trips = docs.select("doc_id", "lang", "source", codec.round_trip("text").alias("trip"))
