@@ -7,7 +7,6 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numeric import nan_to_null
 from ebbwatch.operators.columns import SchemaError
 from ebbwatch.operators.evaluation import classification_report
 from ebbwatch.operators.forest import (
@@ -183,7 +182,8 @@ def compare(
 
     unseen = payments.where(is_usable(payments, columns))
     if (until := recorded(TRAINED_UNTIL).agg(F.max(TRAINED_UNTIL)).first()[0]) is not None:
-        unseen = unseen.where(nan_to_null(F.col(columns.time)) >= until)
+        time, start = F.col(columns.time), int(until) if until.is_integer() else until
+        unseen = unseen.where((time >= start) & ~F.isnan(time))
     quality = compare_models(loaded, unseen, columns.label)
     return quality.join(recorded("input_rows"), "version", "left").select(
         "version", F.col("input_rows").cast("bigint"), *quality.drop("version").columns
