@@ -12,8 +12,8 @@ Pairs never become rows, and no bucket has to fit in a task:
    few of each block also meet those of other blocks. This takes linear time and leaves even a huge
    group of near copies as one *family*.
 3. Buckets that still span families and blocks are joined in bounded tiles, without comparing their
-   largest family with itself. A bucket that a shared passage has crowded is first split into
-   :mod:`.circles`. A tile reports only which documents of which two blocks are close.
+   largest family with itself. A bucket that a shared passage has crowded is first split by
+   :mod:`.rare_shingles`. A tile reports only which documents of which two blocks are close.
 4. Those are linked like the blocks, which completes the components.
 """
 
@@ -28,9 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from ebbwatch.llm.circles import find_circles
 from ebbwatch.llm.components import connected_components, with_root
 from ebbwatch.llm.pieces import cut_bytes, raw_bytes
+from ebbwatch.llm.rare_shingles import prefix_buckets
 from ebbwatch.llm.shingles import (
     SYMBOL,
     hamming_distances,
@@ -259,7 +259,7 @@ def _delegates(texts: DataFrame, seats: DataFrame, settings: MinHashSettings) ->
 def _open_buckets(
     seats: DataFrame, members: DataFrame, texts: DataFrame, settings: MinHashSettings
 ) -> tuple[DataFrame, DataFrame]:
-    """The seats, with crowded buckets split by circle, and the buckets that may hide a link."""
+    """The seats, with new ones for crowded buckets, and the buckets that may hide a link."""
 
     def unsettled(seated: DataFrame) -> DataFrame:
         return materialize_table(_unsettled_buckets(seated.join(members, "text_id"), settings))
@@ -271,10 +271,9 @@ def _open_buckets(
         return seats, buckets
     crowd = seats.join(broadcast_if_small(crowded, count), "bucket")
     in_crowd = broadcast_if_small(materialize_table(crowd.select("text_id").distinct()))
-    their_texts = materialize_table(texts.select("text_id", "text").join(in_crowd, "text_id"))
-    circles = find_circles(their_texts, settings.shingle_words, settings.threshold_percent)
-    split = crowd.join(circles, "text_id").withColumn("bucket", F.xxhash64("bucket", "circle"))
-    split = materialize_table(split.select(seats.columns))
+    their_texts = texts.join(in_crowd, "text_id")
+    split = prefix_buckets(their_texts, settings.shingle_words, settings.threshold_percent)
+    split = materialize_table(split)
     return seats.union(split), buckets.where(~is_crowded).union(unsettled(split))
 
 

@@ -2,8 +2,8 @@
 
 Order all shingles from the rarest on. Two sets with a Jaccard similarity of t share a shingle among
 the first n - ceil(t n) + 1 of each (Chaudhuri, Ganti and Kaushik, 2006). A passage that many
-documents have comes last in that order. So the documents that such *prefixes* connect form a
-*circle*, which no link leaves, and one with enough text of its own is alone in it.
+documents have comes last in that order. So buckets of these *prefixes* lose no link, and a document
+with enough text of its own is in none of them.
 """
 
 import numpy as np
@@ -11,15 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.components import connected_components, with_root
 from ebbwatch.llm.pieces import offsets_of
 from ebbwatch.llm.shingles import shingle_sets
 from ebbwatch.llm.tasks import column_function
-from ebbwatch.runtime import broadcast_if_small, materialize_table, spread
+from ebbwatch.runtime import broadcast_if_small, materialize_table
 
 
-def find_circles(texts: DataFrame, shingle_words: int, threshold_percent: int) -> DataFrame:
-    """The ``circle`` of each ``text_id`` of a stored table that has a ``text`` for each."""
+def prefix_buckets(texts: DataFrame, shingle_words: int, threshold_percent: int) -> DataFrame:
+    """Rows of ``bucket`` and ``text_id``, such that any two similar ``text``s share a bucket.
+
+    Shingles that the very same texts have, such as those of one sentence, are one bucket.
+    """
 
     def shingles(values: pa.Array) -> pa.Array:
         sets = shingle_sets(values, shingle_words)
@@ -27,15 +29,16 @@ def find_circles(texts: DataFrame, shingle_words: int, threshold_percent: int) -
         return pa.ListArray.from_arrays(offsets_of([*map(len, sets)]), hashes)
 
     own = column_function(texts.sparkSession, shingles, "array<bigint>")("text").alias("own")
-    sets = materialize_table(spread(texts).select("text_id", own))
-    uses = sets.select("text_id", F.size("own").alias("size"), F.explode("own").alias("shingle"))
-    shared = materialize_table(uses.groupBy("shingle").count().where("count > 1"))
+    sets = materialize_table(texts.select("text_id", own))
+    uses = sets.select("text_id", F.size("own").alias("size"), "own")
+    uses = uses.select("text_id", "size", F.explode("own").alias("shingle"))
+    holders = F.count("*").alias("holders"), F.bit_xor("text_id").alias("bucket")
+    shared = materialize_table(uses.groupBy("shingle").agg(*holders).where("holders > 1"))
 
     # Unique shingles come first and connect nothing, so the prefix is measured from the far end.
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "bucket")))["bucket"]
     ordered = uses.join(broadcast_if_small(shared), "shingle").groupBy("text_id", "size")
     ordered = ordered.agg(rarest_first.alias("shared"))
     needed = F.expr(f"(size * {threshold_percent}L + 99) div 100")
     prefix = F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int"))
-    reached = connected_components(ordered.select("text_id", F.explode(prefix)))
-    return with_root(sets.select("text_id"), reached, "text_id", "circle")
+    return ordered.select(F.explode(F.array_distinct(prefix)).alias("bucket"), "text_id")
