@@ -269,7 +269,7 @@ def _open_buckets(
     crowded = buckets.where(is_crowded).select("bucket")
     if not (count := crowded.count()):
         return seats, buckets
-    crowd = seats.join(broadcast_if_small(crowded, count), "bucket")
+    crowd = seats.join(broadcast_if_small(crowded, count), "bucket", "left_semi")
     in_crowd = broadcast_if_small(materialize_table(crowd.select("text_id").distinct()))
     their_texts = texts.join(in_crowd, "text_id")
     split = prefix_buckets(their_texts, settings.shingle_words, settings.threshold_percent)
