@@ -122,8 +122,12 @@ def test_threshold_pairs_beside_a_cloud_larger_than_a_part_match_all_pairs(spark
     assert rows_of(find_vector_duplicates(embeddings(spark, rows)), *RESULT) == by_all_pairs(rows)
 
 
-def test_a_link_that_only_some_shards_find_is_grouped_and_counted_once(spark):
-    rng = np.random.default_rng(5)
+def test_a_link_that_only_some_shards_find_is_grouped_and_counted_once(spark, monkeypatch):
+    def in_even_shards_only(rows, settings):
+        return search(rows, settings)[: 0 if rows["cluster"][0].as_py() % 2 else None]
+
+    rng, search = np.random.default_rng(5), vector_duplicates._search_graph
+    monkeypatch.setattr(vector_duplicates, "_search_graph", in_even_shards_only)
     rows = under_one_label(with_partners(rng, rng.normal(size=(600, 32))))
     weak = GraphSettings(shard_rows=300, degree=3, beam_width=1, min_recall=0.0)
     found = find_vector_duplicates(embeddings(spark, rows), weak).collect()
