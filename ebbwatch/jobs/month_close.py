@@ -10,6 +10,7 @@ from ebbwatch.functions.dates import first_of_month
 from ebbwatch.jobs import churn
 from ebbwatch.jobs.ledger import Ledger
 from ebbwatch.operators.movement import invoice_changes, report_movement
+from ebbwatch.operators.reconciliation import trace_lines
 from ebbwatch.operators.tenants import Tenants, tenant_filter
 from ebbwatch.runtime import in_parallel
 from ebbwatch.sources.folders import run_number, write_numbered
@@ -55,6 +56,25 @@ def booked_changes(ledger: Ledger, tenants: Tenants, run_time: datetime) -> Data
     return invoice_changes(tenant_filter(earlier, tenants), tenant_filter(added, tenants))
 
 
+def reconcile(
+    ledger: Ledger,
+    tenants: Tenants,
+    run_time: datetime,
+    sinks: Mapping[str, ReportSink],
+    folder: str,
+) -> DataFrame:
+    """Trace the ledger, as a run saw it, to what the tenants hold of that run's report today.
+
+    The result is also stored in ``<folder>/reconciliation``. It can be repeated for any past run.
+    """
+    require_sinks(tenants, sinks)
+    spark, table, number = ledger.spark, f"{folder}/reconciliation", run_number(run_time)
+    report = read_delivered(spark, sinks, run_time)
+    traced = trace_lines(ledger.lines(run_time), tenants, run_time, report)
+    write_numbered(traced, table, "run", number)
+    return spark.read.schema(traced.schema).parquet(f"{table}/run={number}")
+
+
 def read_movement(spark: SparkSession, folder: str, run_time: datetime) -> DataFrame:
     """The comparison of reports that :func:`run` wrote."""
     return spark.read.parquet(f"{folder}/movement/run={run_number(run_time)}")

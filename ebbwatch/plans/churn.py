@@ -13,6 +13,7 @@ from ebbwatch.jobs.incremental import ScoreTable
 from ebbwatch.operators import bgnbd, churn, customers, forecasts, invoices, profiling, rfm, risk
 from ebbwatch.operators.lifetime_value import ONE_YEAR, Horizon
 from ebbwatch.operators.movement import risk_bridge
+from ebbwatch.operators.reconciliation import control_totals
 from ebbwatch.operators.spend import SPEND_FIT_SCHEMA, spend_fit
 from ebbwatch.operators.tenants import Tenants
 from ebbwatch.plans.inputs import (
@@ -83,6 +84,20 @@ def sales_at_risk_bridge(
     return risk_bridge(churn_month_close_job(spark, data_dir, params=params))
 
 
+def month_close_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    close: datetime = CLOSE_TIME,
+    params: BgNbdParams = STORED_PARAMS,
+) -> DataFrame:
+    """Close a month, and trace all of the ledger to the delivered report or to a reason why not."""
+    tenants, folder = read_tenants(spark, data_dir), scratch_folder(spark, "month-close")
+    ledger, sinks = opened_ledger(spark, data_dir), parquet_sinks(tenants, folder)
+    ledger.add_files(read_table(spark, data_dir, "billing_files"), close)
+    job.run(ledger.lines(close), tenants, close, sinks, params=params)
+    return control_totals(month_close.reconcile(ledger, tenants, close, sinks, folder))
+
+
 def customer_lifetime_value_job(
     spark: SparkSession, data_dir: str, as_of: date = RUN_TIME, horizon: Horizon = ONE_YEAR
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The stored-model churn queries in DuckDB SQL. Those that fit a model have no SQL form."""
 
 from ebbwatch.plans.billing_sql import BOOKED_LINES
-from ebbwatch.plans.sales_sql import CUSTOMER_SOURCE_IDS, HISTORY, purchase_history
+from ebbwatch.plans.sales_sql import CUSTOMER_SOURCE_IDS, HISTORY, OWNED, purchase_history
 
 # Scores by the published formulas, with the hypergeometric series summed term by term.
 _SCORES = """
@@ -175,3 +175,32 @@ SELECT tenant, country, count(*) FILTER (movement = 'entered') AS entered_rows,
        sum(if(movement = 'stayed', halfway - before, 0)) AS from_sales,
        sum(if(movement = 'stayed', after - halfway, 0)) AS from_probability, sum(after) AS at_risk
 FROM priced GROUP BY 1, 2"""
+
+# What a faultless delivery gives: the fates follow from the ledger alone.
+LEDGER_CONTROL_TOTALS = f"""
+WITH {OWNED}, ledger AS (
+  SELECT *, CASE WHEN route_order IS NULL THEN 'not_owned'
+                 WHEN customer_id IS NULL OR bill_number IS NULL OR bill_date IS NULL
+                   THEN 'incomplete'
+                 WHEN bill_date >= DATE '2025-02-01' THEN 'open_month' END AS early_fate
+  FROM (FROM invoice_lines UNION ALL BY NAME ({BOOKED_LINES}))
+  LEFT JOIN listed USING (tenant, country)
+), billed AS (
+  SELECT *, CASE WHEN early_fate IS NULL AND sum(amount) OVER bill > 0
+                 THEN max(bill_date) OVER bill END AS bought,
+         date_trunc('week', bought)::DATE AS week
+  FROM ledger WINDOW bill AS (PARTITION BY early_fate, country, customer_id, bill_number)
+), buyers AS (
+  SELECT customer_id, count(DISTINCT week) > 3 AND max(week) - min(week) >= 84 AS eligible,
+         max(bought) AS last_bought, max(max(bought)) OVER () AS last_day
+  FROM billed WHERE bought IS NOT NULL GROUP BY 1
+)
+SELECT country,
+       CASE WHEN early_fate IS NOT NULL THEN early_fate
+            WHEN bought IS NULL THEN 'no_purchase'
+            WHEN date_diff('month', bought, last_day) >= 12 THEN 'before_window'
+            WHEN NOT eligible THEN 'ineligible'
+            WHEN last_day - last_bought > 364 THEN 'dormant' ELSE 'reported' END AS fate,
+       count(DISTINCT customer_id) AS customers, count(*) AS lines,
+       coalesce(sum(amount), 0) AS amount
+FROM billed LEFT JOIN buyers USING (customer_id) GROUP BY 1, 2"""

@@ -55,6 +55,7 @@ SQL_FORMS = {
     churn.customer_priority_buckets: churn_sql.CUSTOMER_PRIORITY_BUCKETS,
     churn.churn_scores_upsert: churn_sql.CURRENT_CHURN_SCORES,
     churn.sales_at_risk_bridge: churn_sql.SALES_AT_RISK_BRIDGE,
+    churn.month_close_reconciliation: churn_sql.LEDGER_CONTROL_TOTALS,
     billing.billing_files_load: billing_sql.ACCEPTED_RECORDS,
     billing.billing_files_audit: billing_sql.BILLING_FILES_AUDIT,
     billing.billing_rejection_reasons: billing_sql.BILLING_REJECTION_REASONS,
