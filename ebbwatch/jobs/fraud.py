@@ -36,6 +36,7 @@ from ebbwatch.sources.models import (
     saved_version,
     saved_versions,
     version_history,
+    version_in_service,
 )
 
 logger = logging.getLogger(__name__)
@@ -163,41 +164,52 @@ def compare(
     versions: Sequence[int] = (),
     columns: PaymentColumns = DEFAULT_COLUMNS,
 ) -> DataFrame:
-    """Load the versions, by default the last two, and judge them on payments that none has seen.
+    """Load the versions, by default the last two, and judge them on the :func:`unseen_payments`.
 
-    Those are the usable ``payments`` from the latest ``trained_until`` on. For versions that were
-    not made by :func:`retrain`, the caller has to leave out what they learnt from. ``input_rows``
-    are the payments that a version's training run received.
+    ``input_rows`` are the payments that a version's training run received.
     """
     spark = payments.sparkSession
-    _require_time_and_label(payments, columns)
     versions = list(versions) or saved_versions(spark, model_folder, model_name)[-2:] or [1]
+    unseen = unseen_payments(payments, model_folder, model_name, versions, columns)
     loaded = {version: load_model(spark, model_folder, model_name, version) for version in versions}
-
-    history = version_history(spark, model_folder, model_name)
-
-    def recorded(metric: str) -> DataFrame:
-        rows = history.where(F.col("version").isin(versions) & (F.col("metric") == metric))
-        return rows.select("version", F.col("value_number").alias(metric))
-
-    unseen = payments.where(is_usable(payments, columns))
-    if (until := recorded(TRAINED_UNTIL).agg(F.max(TRAINED_UNTIL)).first()[0]) is not None:
-        time, start = F.col(columns.time), int(until) if until.is_integer() else until
-        unseen = unseen.where((time >= start) & ~F.isnan(time))
     quality = compare_models(loaded, unseen, columns.label)
-    return quality.join(recorded("input_rows"), "version", "left").select(
+    received = _recorded(spark, model_folder, model_name, "input_rows")
+    return quality.join(received, "version", "left").select(
         "version", F.col("input_rows").cast("bigint"), *quality.drop("version").columns
     )
 
 
+def unseen_payments(
+    payments: DataFrame,
+    model_folder: str,
+    model_name: str,
+    versions: Sequence[int],
+    columns: PaymentColumns = DEFAULT_COLUMNS,
+) -> DataFrame:
+    """The usable payments from the latest ``trained_until`` of the ``versions`` on.
+
+    For versions that :func:`retrain` did not make, the caller has to leave out what they saw.
+    """
+    _require_time_and_label(payments, columns)
+    usable = payments.where(is_usable(payments, columns))
+    limits = _recorded(payments.sparkSession, model_folder, model_name, TRAINED_UNTIL)
+    [until] = limits.where(F.col("version").isin(*versions)).agg(F.max(TRAINED_UNTIL)).first()
+    if until is None:
+        return usable
+    time, start = F.col(columns.time), int(until) if until.is_integer() else until
+    return usable.where((time >= start) & ~F.isnan(time))
+
+
 def score(
     feed: DataFrame, model_folder: str, model_name: str, folder: str, version: int | None = None
 ) -> DataFrame:
     """Score each payment of a feed once with a saved model, into ``<folder>/scores``.
 
-    That is the latest version, unless :func:`compare` has spoken for staying with another.
+    By default that is the version in service: the one released last, or else the latest.
     """
     spark, path = feed.sparkSession, f"{folder}/scores"
+    if version is None:
+        version = version_in_service(spark, model_folder, model_name)
     model = load_model(spark, model_folder, model_name, version)
     require_features(model, feed)
     status = F.when(F.col("fraud_probability").isNull(), "incomplete").otherwise("scored")
@@ -222,6 +234,11 @@ def read_processed(
     return read_payments(spark, f"{folder}/processed_data", columns)
 
 
+def _recorded(spark: SparkSession, model_folder: str, model_name: str, metric: str) -> DataFrame:
+    rows = version_history(spark, model_folder, model_name).where(F.col("metric") == metric)
+    return rows.select("version", F.col("value_number").alias(metric))
+
+
 def _require_time_and_label(payments: DataFrame, columns: PaymentColumns) -> None:
     missing = [name for name in (columns.time, columns.label) if name not in payments.columns]
     if missing:

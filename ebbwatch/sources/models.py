@@ -1,17 +1,20 @@
-"""A folder of fitted models, kept by name and version, with what each training run measured."""
+"""A folder of fitted models by name and version, with their metrics and their releases."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.runtime import in_parallel
-from ebbwatch.sources.folders import finished_numbers, mark_finished, started_numbers
+from ebbwatch.runtime import in_parallel, small_table
+from ebbwatch.sources.folders import finished_numbers, mark_finished, run_number, started_numbers
 from ebbwatch.sources.metrics import METRIC_FIELDS
 from ebbwatch.sources.versioned import AppendTable
 
+RELEASE_SCHEMA = "released_at timestamp_ntz, version int, reason string"
+
 
 def save_version(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> int:
     """Let ``write`` fill the folder of the next version of ``name``, and return that version.
@@ -79,5 +82,46 @@ def version_history(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.select(F.col("load").cast("int").alias("version"), *rows.drop("load").columns)
 
 
+def release_version(
+    spark: SparkSession, folder: str, name: str, version: int, run_time: datetime, reason: str
+) -> None:
+    """Put a saved version in service. Repeating a release changes nothing, even after later ones."""
+    releases, number = _releases(spark, folder, name), run_number(run_time)
+    if number not in releases.loads():
+        require_no_later_release(spark, folder, name, run_time)
+        row = run_time, saved_version(spark, folder, name, version), reason
+        releases.write(number, small_table(spark, [row], RELEASE_SCHEMA))
+    elif releases.read_loads([number]).first().version != version:
+        raise ValueError(f"another version of {name!r} was released at {run_time}")
+
+
+def require_no_later_release(
+    spark: SparkSession, folder: str, name: str, run_time: datetime
+) -> None:
+    """Fail unless a release at ``run_time`` would come after all others."""
+    if any(number >= run_number(run_time) for number in _releases(spark, folder, name).loads()):
+        raise ValueError(f"a version of {name!r} was released at or after {run_time}")
+
+
+def released_version(spark: SparkSession, folder: str, name: str) -> int | None:
+    """The version that was released last, if any has been."""
+    last = _releases(spark, folder, name).read_latest().first()
+    return last.version if last else None
+
+
+def version_in_service(spark: SparkSession, folder: str, name: str) -> int:
+    """The version to score with: the one released last or, before any release, the latest."""
+    return saved_version(spark, folder, name, released_version(spark, folder, name))
+
+
+def release_history(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """When each version of the named model was put in service, and why."""
+    return _releases(spark, folder, name).read()
+
+
+def _releases(spark: SparkSession, folder: str, name: str) -> AppendTable:
+    return AppendTable(spark, f"{folder}/{name}/releases", RELEASE_SCHEMA)
+
+
 def _history(spark: SparkSession, folder: str, name: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/{name}/metrics", METRIC_FIELDS)

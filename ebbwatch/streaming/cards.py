@@ -12,7 +12,7 @@ from ebbwatch.operators.payments import distinct_payments
 from ebbwatch.operators.quick_drift import HISTOGRAM_SCHEMA, FixedBins, baseline_histogram
 from ebbwatch.runtime import collect_bounded, in_parallel, materialize
 from ebbwatch.sources.folders import full_path, matching_paths, read_note, write_note
-from ebbwatch.sources.models import load_model, saved_version
+from ebbwatch.sources.models import load_model, saved_version, version_in_service
 from ebbwatch.sources.versioned import AppendTable, KeyedTable
 from ebbwatch.streaming.job import StreamJob
 
@@ -90,8 +90,9 @@ class CardDrift(StreamJob):
 class FraudScoring(StreamJob):
     """One alert per suspicious payment, the incomplete payments set aside, and hourly counts.
 
-    The first start notes the model's folder, name and version, by default the latest. Restarts load
-    that same version whatever has been saved since; to change it, start in another output folder.
+    The first start notes the model's folder, name and version, by default the one in service.
+    Restarts load that same version whatever has been saved or released since; to change it, start
+    in another output folder.
     """
 
     name = "fraud-scoring"
@@ -147,7 +148,8 @@ class FraudScoring(StreamJob):
     def _pin_model(self, folder: str, name: str, version: int | None) -> int:
         pinned = read_note(self.spark, f"{self.folder}/model.json")
         if pinned is None:
-            version = saved_version(self.spark, folder, name, version)
+            wanted = version_in_service(self.spark, folder, name) if version is None else version
+            version = saved_version(self.spark, folder, name, wanted)
             pinned = {"folder": folder, "name": name, "version": version}
             write_note(self.spark, f"{self.folder}/model.json", pinned)
         if pinned != {"folder": folder, "name": name, "version": version or pinned["version"]}:
