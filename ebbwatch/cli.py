@@ -13,13 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.bgnbd import BgNbdParams
-from ebbwatch.jobs import billing, churn, fraud, monitoring, month_close, segmentation, valuation
+from ebbwatch.jobs import (
+    billing,
+    churn,
+    fraud,
+    monitoring,
+    month_close,
+    release,
+    segmentation,
+    valuation,
+)
 from ebbwatch.jobs.ledger import Ledger
 from ebbwatch.operators.columns import conform
 from ebbwatch.operators.forest import DEFAULT_SETTINGS, ForestSettings
 from ebbwatch.operators.lifetime_value import ONE_YEAR, Horizon
 from ebbwatch.operators.movement import risk_bridge
+from ebbwatch.operators.paired_auc import DEFAULT_RULE, ReleaseRule
 from ebbwatch.operators.payments import DEFAULT_COLUMNS, PaymentColumns
+from ebbwatch.operators.reconciliation import control_totals, is_fault
 from ebbwatch.operators.run_checks import OK, against_previous_run
 from ebbwatch.operators.splitting import TEST_SHARE
 from ebbwatch.operators.tenants import TenantInputs, Tenants
@@ -30,7 +41,7 @@ from ebbwatch.session import build_session
 from ebbwatch.sources.csv_files import read_csv_by_name
 from ebbwatch.sources.jdbc import JdbcSink
 from ebbwatch.sources.metrics import RunLog
-from ebbwatch.sources.models import saved_versions, version_history
+from ebbwatch.sources.models import release_history, release_version, saved_versions, version_history
 from ebbwatch.sources.sinks import ParquetSink, ReportSink
 from ebbwatch.streaming.cards import FraudScoring
 
@@ -78,7 +89,11 @@ OPTIONS = {
         "help": f"per {ONE_YEAR.period_weeks} weeks",
     },
     "until": {"type": float, "required": True, "help": "learn from payments before this time"},
-    "version": {"type": int, "help": "default: the latest"},
+    "version": {"type": int, "help": "default: the one released last, or else the latest"},
+    "to-version": {"type": int, "required": True, "help": "the version to put in service"},
+    "reason": {"required": True, "help": "why, for the history of releases"},
+    "margin": {"type": float, "default": DEFAULT_RULE.margin, "help": "tolerated loss of ROC area"},
+    "confidence": {"type": float, "default": DEFAULT_RULE.confidence},
     "versions": {"type": int, "nargs": "+", "default": [], "help": "default: the last two"},
     "segment-model": {"default": segmentation.MODEL_NAME},
     "payments": {"required": True, "help": "labelled payments"},
@@ -232,6 +247,16 @@ def _month_close(spark: SparkSession, options: Options) -> None:
     bridge.orderBy("tenant", "country").show(SHOWN_ROWS)
 
 
+@_command("reconcile", "countries databases")
+def _reconcile(spark: SparkSession, options: Options) -> None:
+    """Trace the ledger to the report of the close at --run-time; fail if the two disagree."""
+    close = _tenants(options), options.run_time, _sinks(options), options.output
+    traced = month_close.reconcile(_ledger(spark, options), *close)
+    control_totals(traced).orderBy("country", "fate").show(SHOWN_ROWS)
+    if faults := traced.where(is_fault()).count():
+        raise ValueError(f"{faults} report rows disagree with the ledger")
+
+
 @_command("lifetime-value", "lines countries rename horizon-weeks discount-rate")
 def _lifetime_value(spark: SparkSession, options: Options) -> None:
     """Value each eligible customer's future sales."""
@@ -309,6 +334,22 @@ def _fraud_compare(spark: SparkSession, options: Options) -> None:
     fraud.compare(payments, models, options.model_name, options.versions, _columns(options)).show()
 
 
+@_command("fraud-review", f"payments models model-name margin confidence {_PAYMENT_COLUMNS}")
+def _fraud_review(spark: SparkSession, options: Options) -> None:
+    """Put the latest version in service if it ranks later frauds no worse than the current one."""
+    model = options.models or f"{options.output}/models", options.model_name
+    rule, payments = ReleaseRule(options.margin, options.confidence), _payments(spark, options)
+    release.review(payments, *model, options.run_time, rule, _columns(options)).show(vertical=True)
+
+
+@_command("fraud-release", "models model-name to-version reason")
+def _fraud_release(spark: SparkSession, options: Options) -> None:
+    """Put any saved version in service without a test, as for a rollback, and list all releases."""
+    model = options.models or f"{options.output}/models", options.model_name
+    release_version(spark, *model, options.to_version, options.run_time, options.reason)
+    release_history(spark, *model).orderBy("released_at").show(SHOWN_ROWS, truncate=False)
+
+
 @_command("fraud-score", "feed rename models model-name version")
 def _fraud_score(spark: SparkSession, options: Options) -> None:
     """Score new payments with a saved model."""

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch.cli import main
 from ebbwatch.jobs import churn as churn_job
 from ebbwatch.jobs import month_close
 from ebbwatch.jobs.ledger import Ledger
@@ -15,12 +16,13 @@ from ebbwatch.operators import billing
 from ebbwatch.operators.bgnbd import bgnbd_fit, score_customers
 from ebbwatch.operators.columns import SchemaError
 from ebbwatch.operators.movement import invoice_changes, risk_bridge
+from ebbwatch.operators.reconciliation import FAULTS, is_fault, trace_lines
 from ebbwatch.operators.tenants import Tenants
 from ebbwatch.plans import billing_sql, churn, churn_sql, sales_sql
 from ebbwatch.plans.inputs import CLOSE_TIME, RUN_TIME, parquet_sinks
 from ebbwatch.runtime import small_table
 from ebbwatch.sources.metrics import RunLog
-from ebbwatch.sources.sinks import read_delivered
+from ebbwatch.sources.sinks import ParquetSink, read_delivered
 from tests.helpers import assert_matches_sql, assert_same_rows, line, lines_table, rows_of, sql_rows
 from tests.test_sources import BrokenSink, embedded_database
 
@@ -170,6 +172,78 @@ def test_a_close_compares_with_the_last_report_of_an_earlier_month(ledger, janua
     assert rows_of(march, "movement", "previous_sales_12m", "sales_12m") == [("stayed", 410, 1410)]
 
 
+def held(spark, *rows):
+    report = small_table(spark, rows, "tenant string, country string, customer_id long, sales int")
+    return report.withColumn("sales_12m", F.col("sales").cast("decimal(38,2)"))
+
+
+def test_each_line_is_traced_to_the_first_rule_that_applies(spark):
+    quarterly = ("2023-04-03", "2023-07-03", "2023-10-02", "2024-01-01")
+    lines = lines_table(
+        spark,
+        *monthly_bills(1, 4),
+        line(1, 0, "2025-01-01", 1),
+        line(1, 5, "2024-12-31", 2, tenant="APAC", country="JP"),
+        line(1, 6, "2024-06-01", 4, country="JP"),
+        line(1, 6, None, 8, country=None),
+        line(None, 7, "2025-03-01", 16),
+        line(1, 8, "2024-06-01", 32),
+        line(1, 8, "2024-06-02", -32),
+        line(1, 9, "2024-06-02", None),
+        *(line(2, bill, day, 64) for bill, day in enumerate(quarterly)),
+        *monthly_bills(3, 3),
+    )
+    report = held(spark, ("EU", "NL", 1, 402), ("APAC", "JP", 1, 402))
+    assert set(trace_lines(lines, TENANTS, RUN_TIME, report).collect()) == {
+        ("JP", 1, "not_owned", 1, 4),
+        (None, 1, "not_owned", 1, 8),
+        ("NL", None, "incomplete", 1, 16),
+        ("NL", 1, "open_month", 1, 1),
+        ("NL", 1, "no_purchase", 3, 0),
+        ("NL", 2, "before_window", 3, 192),
+        ("NL", 3, "ineligible", 3, 300),
+        ("NL", 2, "dormant", 1, 64),
+        ("NL", 1, "reported", 4, 400),
+        ("JP", 1, "reported", 1, 2),
+    }
+
+
+def test_every_kind_of_faulty_delivery_is_found(spark):
+    bills = [bill for customer in range(1, 6) for bill in monthly_bills(customer, 4)]
+    unbilled = line(5, None, None, 7, tenant="APAC", country="JP")
+    lines = lines_table(spark, *bills, *monthly_bills(6, 3), unbilled)
+    rows = [("EU", "NL", customer, 400) for customer in (2, 2, 5, 6, 7)]
+    report = held(spark, *rows, ("APAC", "NL", 3, 400), ("EU", "NL", 4, None))
+    traced = trace_lines(lines, TENANTS, RUN_TIME, report)
+    faults = rows_of(traced.where(is_fault()))
+    assert faults == [
+        ("JP", 5, "undelivered", 0, 0),
+        ("NL", 1, "undelivered", 4, 400),
+        ("NL", 2, "doubled", 4, 400),
+        ("NL", 3, "misrouted", 4, 400),
+        ("NL", 4, "misstated", 4, 400),
+        ("NL", 6, "unexpected", 3, 300),
+        ("NL", 7, "unexpected", 0, 0),
+    ]
+    assert {fault[2] for fault in faults} == set(FAULTS)
+    assert traced.groupBy().sum("lines", "amount").first() == (24, 2307)
+
+
+def test_a_past_close_reconciles_until_a_tenant_lacks_its_rows(spark, ledger, january, tmp_path):
+    sinks = {name: ParquetSink(f"{tmp_path}/report/{name}") for name in TENANTS.names}
+    close(ledger, january, sinks, tmp_path)
+    ledger.add_files(landed(spark, export(11, "NL,1,0,2024-12-02,-100")), NEXT_CLOSE)
+    command = ["reconcile", "--output", str(tmp_path), "--run-time", CLOSE_TIME.isoformat()]
+    main([*command, "--countries", "EU=NL", "--countries", "APAC=JP"])
+
+    emptied = sinks | {"APAC": ParquetSink(f"{tmp_path}/elsewhere")}
+    emptied["APAC"].append_run(sinks["APAC"].read(spark, CLOSE_TIME).limit(0), CLOSE_TIME)
+    traced = month_close.reconcile(ledger, TENANTS, CLOSE_TIME, emptied, str(tmp_path))
+    assert rows_of(traced.where(is_fault())) == [("JP", 4, "undelivered", 4, 400)]
+    with pytest.raises(SystemExit, match="1 report rows disagree"):
+        main([*command, "--countries", "EU=NL JP", "--countries", "APAC=JP"])
+
+
 def test_both_reports_of_the_sample_close_come_from_their_own_fit(spark, sample_dir):
     movement = churn.churn_month_close_job(spark, sample_dir)
     fitted = [*SCORES, *(f"previous_{name}" for name in SCORES)]
