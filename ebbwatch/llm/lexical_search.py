@@ -13,7 +13,7 @@ import re
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -115,10 +115,19 @@ def _posting_lists(number: int, shard: pa.RecordBatch) -> pa.RecordBatch:
 
 
 class LexicalIndex:
-    """The index that :func:`build_index` wrote to ``path``."""
+    """The index that :func:`build_index` wrote to ``path``, with those of any later ``additions``.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._lists = spark.read.schema(_LISTS).parquet(path)
+    Weights and lengths are taken over all of them when searching. A corpus that grows is therefore
+    never indexed again, and ranks exactly as if it had been indexed at once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *additions: str):
+        def lists_of(number: int, folder: str) -> DataFrame:
+            shard = F.col("shard") * (1 + len(additions)) + number
+            return spark.read.schema(_LISTS).parquet(folder).withColumn("shard", shard)
+
+        parts = [lists_of(*part) for part in enumerate([path, *additions])]
+        self._lists = reduce(DataFrame.union, parts)
         overviews = self._lists.where(F.col("term") == _ALL_DOCUMENTS)
         sizes = overviews.agg(total("documents"), total("occurrences"))
         self.documents, self.occurrences = sizes.first()

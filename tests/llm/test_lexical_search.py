@@ -150,3 +150,13 @@ def test_the_benchmark_matches_of_the_sample_equal_scoring_all(spark, sample_dir
     assert_matches_sql(found, sample_dir, BENCHMARK_MATCHES, ["documents", "benchmark"])
     expected = by_scoring_all(pairs("documents", "doc_id"), pairs("benchmark", "item_id"))
     assert rows_of(found) == expected
+
+
+def test_a_corpus_indexed_in_parts_ranks_as_one(spark, tmp_path):
+    docs = list(enumerate([*(prose(5 + n % 40, n % 90) for n in range(150)), *ODD_TEXTS]))
+    parts = {"first": docs[::3], "empty": [], "later": docs[1::3] + docs[2::3]}
+    for name, rows in parts.items():
+        build_index(documents(spark, rows), f"{tmp_path}/{name}")
+    index = LexicalIndex(spark, *(f"{tmp_path}/{name}" for name in parts))
+    items = [(n, prose(12, n)) for n in range(10)]
+    assert rows_of(index.search(benchmark(spark, items))) == by_scoring_all(docs, items)
