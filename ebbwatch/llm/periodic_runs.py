@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.pieces import offsets_of, split_words, spread_out
+from ebbwatch.llm.pieces import cut_bytes, offsets_of, raw_bytes, split_words, spread_out
 from ebbwatch.llm.suffix_index import SuffixIndex
 from ebbwatch.llm.tasks import column_function, slices
 
@@ -31,14 +31,19 @@ _RESULT = "runs array<struct<start:bigint,length:bigint,period:bigint>>, collaps
 
 
 def collapse_runs(
-    docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    min_repeats: int = MIN_REPEATS,
+    keep_spacing: bool = False,
 ) -> DataFrame:
     """Add the ``runs`` of ``text``, and the text ``collapsed`` to the first period of each.
 
     Words lie between ASCII white space and compare exactly. A run has a ``start``, a ``length`` and
     its smallest ``period``, in words. It counts from ``min_words`` and from ``min_repeats`` periods
     on. Runs may overlap or nest, and are listed by start and then period. A word is dropped if any
-    run holds it after its first period, and the others are joined by single spaces.
+    run holds it after its first period, and the others are joined by single spaces. With
+    ``keep_spacing`` only the white space before a dropped word goes, so that lines and indents
+    survive and a text without runs stays as it is.
 
     Every row stays, repeated ones too, and an empty table gives an empty table. A null text counts
     as empty. A text of any length is searched whole, which takes about 200 bytes of memory a word.
@@ -48,8 +53,9 @@ def collapse_runs(
         raise ValueError(f"a run needs at least {MIN_REPEATS} repeats, and as many words")
 
     def periodic_runs(texts: pa.Array) -> pa.Array:
-        parts = slices(texts, INDEX_BYTES)
-        return pa.concat_arrays([_collapse(texts[rows], min_words, min_repeats) for rows in parts])
+        parts = (texts[rows] for rows in slices(texts, INDEX_BYTES))
+        results = [_collapse(part, min_words, min_repeats, keep_spacing) for part in parts]
+        return pa.concat_arrays(results)
 
     found = column_function(docs.sparkSession, periodic_runs, _RESULT)("text")
     return docs.withColumns({name: found[name] for name in ("runs", "collapsed")})
@@ -65,7 +71,9 @@ def most_repeated(runs: Column) -> Column:
     return F.aggregate(runs, F.get(runs, 0), better)
 
 
-def _collapse(texts: pa.Array, min_words: int, min_repeats: int) -> pa.StructArray:
+def _collapse(
+    texts: pa.Array, min_words: int, min_repeats: int, keep_spacing: bool = False
+) -> pa.StructArray:
     words, edges = split_words(texts)
     # A symbol of its own before and after each text keeps every match inside one text.
     fences = edges + np.arange(len(edges))
@@ -81,15 +89,33 @@ def _collapse(texts: pa.Array, min_words: int, min_repeats: int) -> pa.StructArr
     np.add.at(changes, start + period - owner - 1, 1)
     np.add.at(changes, end - owner - 1, -1)
     is_kept = np.cumsum(changes)[:-1] == 0
-    kept = words.filter(is_kept).dictionary_decode()
-    per_text = pa.ListArray.from_arrays(offsets_of(is_kept)[edges], kept)
     columns = {
         "runs": pa.ListArray.from_arrays(np.searchsorted(start, fences), runs),
-        "collapsed": pc.binary_join(per_text, pa.scalar(" ", kept.type)),
+        "collapsed": _cut_out(texts, is_kept) if keep_spacing else _joined(words, edges, is_kept),
     }
     return pa.StructArray.from_arrays(columns.values(), columns)
 
 
+def _joined(words: pa.DictionaryArray, edges: np.ndarray, is_kept: np.ndarray) -> pa.Array:
+    kept = words.filter(is_kept).dictionary_decode()
+    per_text = pa.ListArray.from_arrays(offsets_of(is_kept)[edges], kept)
+    return pc.binary_join(per_text, pa.scalar(" ", kept.type))
+
+
+def _cut_out(texts: pa.Array, is_kept: np.ndarray) -> pa.Array:
+    """The texts without the dropped words and the white space before those.
+
+    White space at the end of a text goes with the first word of a later one, which always stays.
+    """
+    data, edges = raw_bytes(texts)
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    is_break = np.r_[is_space, True]
+    is_break[edges] = True
+    word_ends = np.flatnonzero(~is_space & is_break[1:]) + 1
+    stays = np.repeat(np.r_[is_kept, True], np.diff(np.r_[0, word_ends, len(data)]))
+    return cut_bytes(data[stays], offsets_of(stays)[edges]).view(pa.string())
+
+
 def find_runs(symbols: np.ndarray, min_length: int, min_repeats: int) -> np.ndarray:
     """Rows of the start, end and smallest period of each run, ordered by start and period.
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from fractions import Fraction
 from itertools import product
 
@@ -147,3 +148,25 @@ def test_each_text_is_searched_once_where_it_is_read(spark, tiny_dir):
     report = periodic_run_report(spark.read.parquet(f"{tiny_dir}/documents.parquet"))
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert plan.count("periodic_runs(") == 1 and "Exchange" not in plan
+
+
+def with_own_spacing(text, *limits):
+    runs, _ = by_every_period(text, *limits)
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    pieces = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+    return "".join(piece for at, piece in enumerate(pieces) if at not in dropped)
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("a\u00e9  \n\t", max_size=40), min_size=1, max_size=6))
+def test_kept_spacing_equals_cutting_out_words_by_hand(texts):
+    found = periodic_runs._collapse(pa.array(texts, pa.string()), 3, 3, keep_spacing=True)
+    assert found.field("collapsed").to_pylist() == [with_own_spacing(text, 3, 3) for text in texts]
+
+
+def test_with_kept_spacing_only_the_loops_change(spark):
+    looping = "Title\n\n" + "  again and\tagain\n" * 20 + "\nThe end\n"
+    docs = documents(spark, enumerate([looping, *ODD_TEXTS]))
+    wanted = ["Title\n\n  again and\tagain\n\nThe end\n", *(text or "" for text in ODD_TEXTS)]
+    collapsed = collapse_runs(docs, keep_spacing=True)
+    assert rows_of(collapsed, "doc_id", "collapsed") == in_order(enumerate(wanted))
