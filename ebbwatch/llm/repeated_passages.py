@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ebbwatch.llm.anchors import WORD, cut_passages, words_at
 from ebbwatch.llm.collection_bwt import RoundFiles, build_transform, round_files, suffix_rows
 from ebbwatch.llm.pieces import copy_stretches, cut_bytes, offsets_of, raw_bytes, spread_out
+from ebbwatch.llm.spans import let, record
 from ebbwatch.llm.tasks import batch_slices, map_batches, map_tiles, store_and_release
 from ebbwatch.runtime import broadcast_if_small, scratch_folder, spread
 from ebbwatch.sources.folders import full_path
@@ -49,7 +50,8 @@ def remove_repeats(
 
     A byte is repeated if it lies in a string of ``min_bytes`` that also starts anywhere else, in
     the same text or another, overlapping or not. Every occurrence goes, so ``kept`` can end in the
-    middle of a character. ``max_group`` bounds a task's memory and has no effect on the result.
+    middle of a character; :func:`kept_text` gives valid text instead. ``max_group`` bounds a task's
+    memory and has no effect on the result.
 
     Every row stays. A null text counts as empty, and texts of any length are searched whole.
     Repeated rows are copies of each other. ``doc_id`` only spreads copies over tasks, and may be
@@ -73,6 +75,26 @@ def remove_repeats(
     return joined.withColumn("kept", _outside_spans(content, F.col("spans")))
 
 
+def kept_text(text: Column, spans: Column) -> Column:
+    """The characters of ``text`` of which no byte lies in the ``spans``; null for a null text."""
+
+    def outside(content: Column) -> Column:
+        def character_edge(at: Column, step: int) -> Column:
+            def continues(place: Column) -> Column:
+                return F.substring(content, place + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+
+            # A character has at most three continuation bytes.
+            places = [at + step * distance for distance in range(4)]
+            return F.coalesce(*(F.when(~continues(place), place) for place in places), at)
+
+        def widened(span: Column) -> Column:
+            return record(start=character_edge(span.start, -1), end=character_edge(span.end, 1))
+
+        return _outside_spans(content, F.transform(spans, widened)).cast("string")
+
+    return F.when(text.isNotNull(), let(text.cast("binary"), outside))
+
+
 def _grouped_passages(texts: DataFrame, window: int, max_group: int) -> DataFrame:
     """The passages that may hold a repeat, with at most ``max_group`` different ones per anchor.
 
