@@ -24,7 +24,7 @@ from ebbwatch.llm.personal_data_rules import (
     is_certain,
 )
 from ebbwatch.llm.spans import bare, find_spans, let, replace_spans, with_reach
-from ebbwatch.runtime import collect_bounded
+from ebbwatch.runtime import collect_bounded, materialize_table
 
 _TRAITS = (
     lambda span: F.length(span.value) >= 16,
@@ -78,13 +78,17 @@ def _text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def _certain_spans() -> Column:
-    return F.filter(find_spans(_text(), CERTAIN_SHAPES), is_certain)
+def _candidates() -> Column:
+    certain = F.filter(find_spans(_text(), CERTAIN_SHAPES), is_certain)
+    return F.concat(certain, find_spans(_text(), DOUBTFUL_SHAPES))
 
 
 def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from the spans in every ``text``. Without any, the labelers count equally."""
-    spans = F.concat(_certain_spans(), find_spans(_text(), DOUBTFUL_SHAPES))
+    return _fit(docs, _candidates())
+
+
+def _fit(docs: DataFrame, spans: Column) -> SpanClassifier:
     described = F.transform(
         spans, lambda span: F.concat(F.array(kind_number(span)), _votes(span), _traits(span))
     )
@@ -104,17 +108,18 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     return SpanClassifier(named, *(group.tolist() for group in groups))
 
 
-def _personal_spans(classifier: SpanClassifier, min_probability: float) -> Column:
+def _personal_spans(spans: Column, classifier: SpanClassifier, min_probability: float) -> Column:
     if not 0 < min_probability < 1:
         raise ValueError("the least probability must lie between 0 and 1")
     needed = float(weak_labels.log_odds(min_probability))
-    doubtful = find_spans(_text(), DOUBTFUL_SHAPES)
-    accepted = F.filter(doubtful, lambda span: classifier.log_odds(span) >= needed)
+
+    def is_accepted(span: Column) -> Column:
+        return span.kind.isin(*CERTAIN_SHAPES) | (classifier.log_odds(span) >= needed)
 
     def adds_something(step: Column) -> Column:
         return step.span.kind.isin(*CERTAIN_SHAPES) | (step.span.end > step.reach)
 
-    return F.filter(with_reach(bare(F.concat(_certain_spans(), accepted))), adds_something)["span"]
+    return F.filter(with_reach(bare(F.filter(spans, is_accepted))), adds_something)["span"]
 
 
 def find_personal_data(
@@ -126,12 +131,26 @@ def find_personal_data(
     overlap across kinds; a doubtful one that lies within another span is left out. A null or empty
     text has no spans. Texts of any length are searched whole, and each row on its own.
     """
-    return docs.withColumn("spans", _personal_spans(classifier, min_probability))
+    return docs.withColumn("spans", _personal_spans(_candidates(), classifier, min_probability))
 
 
 def redact_personal_data(
     docs: DataFrame, classifier: SpanClassifier, min_probability: float = 0.7
 ) -> DataFrame:
     """Replace each find in ``text`` by a mark such as ``<EMAIL>``. All else, and null, stays."""
-    spans = _personal_spans(classifier, min_probability)
+    spans = _personal_spans(_candidates(), classifier, min_probability)
     return docs.withColumn("text", replace_spans(F.col("text"), spans))
+
+
+def fit_and_redact(docs: DataFrame, min_probability: float = 0.7) -> DataFrame:
+    """:func:`redact_personal_data` with a classifier that is fitted on the same ``docs``.
+
+    Each text is searched only once: it is stored with its candidate spans, and the fit reads those.
+    """
+    searched = docs.select(F.struct("*").alias("row"), _candidates().alias("candidates"))
+    stored, row, candidates = materialize_table(searched), F.col("row"), F.col("candidates")
+    spans = _personal_spans(candidates, _fit(stored, candidates), min_probability)
+    redacted = replace_spans(row["text"], spans)
+    return stored.select(
+        [(redacted if name.lower() == "text" else row[name]).alias(name) for name in docs.columns]
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ebbwatch.llm import queries, weak_labels
 from ebbwatch.llm.personal_data import (
     find_personal_data,
+    fit_and_redact,
     fit_span_classifier,
     redact_personal_data,
 )
@@ -124,6 +125,8 @@ def test_doubtful_spans_are_decided_by_their_votes(spark):
     classifier = fit_span_classifier(docs)
     expected = [(at, REDACTIONS.get(text, text), 1, 2) for at, text in enumerate(texts)]
     assert rows_of(redact_personal_data(docs, classifier)) == in_order(expected)
+    clashing = docs.withColumns({"row": F.lit(1), "candidates": F.lit("x")})
+    assert rows_of(fit_and_redact(clashing)) == in_order((*row, 1, "x") for row in expected)
     card = find_personal_data(docs.where("text LIKE 'card%'"), classifier).first()
     assert card.spans == [(5, 21, "card")]
 
