@@ -44,7 +44,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row stays. One without finds, as with a null text, is left exactly as it is.
     """
     measured = docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("length_before"))
-    redacted = personal_data.redact_personal_data(measured, personal_data.fit_span_classifier(docs))
+    redacted = personal_data.fit_and_redact(measured)
     change = F.coalesce(F.length("text") - F.col("length_before"), F.lit(0))
     return redacted.withColumn("n_chars", F.col("n_chars") + change).select(*DOCUMENT_COLUMNS)
 
