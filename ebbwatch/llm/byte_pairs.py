@@ -31,6 +31,8 @@ from ebbwatch.llm.tables import read_vocabulary
 from ebbwatch.llm.tasks import column_function
 
 MERGE_BYTES = 1 << 12
+# The text that is encoded at once. Its working arrays take twenty to thirty times as much.
+ENCODE_BYTES = 1 << 20
 
 _POSITION_BITS = 32
 
@@ -158,7 +160,7 @@ class BytePairCodec:
         def encode(texts: pa.Array) -> pa.Array:
             return vocabulary.value.encode(texts)
 
-        return column_function(self._spark, encode, "array<int>")(text)
+        return column_function(self._spark, encode, "array<int>", ENCODE_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of an array of ids; null if the array is null or has a null or unknown id."""
@@ -184,4 +186,4 @@ class BytePairCodec:
             return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
         layout = f"ids {'binary' if packed else 'array<int>'}, decoded binary"
-        return column_function(self._spark, round_trip, layout)(text)
+        return column_function(self._spark, round_trip, layout, ENCODE_BYTES)(text)

@@ -91,14 +91,17 @@ def batch_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.
 
 
 def column_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
+    spark: SparkSession,
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    max_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """Turn a function of Arrow texts or lists into one of a Spark column."""
     ship_library(spark)
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for rows in slices(values):
+            for rows in slices(values, max_bytes):
                 yield compute(values[rows])
                 pa.default_memory_pool().release_unused()
 
