@@ -41,7 +41,12 @@ from ebbwatch.session import build_session
 from ebbwatch.sources.csv_files import read_csv_by_name
 from ebbwatch.sources.jdbc import JdbcSink
 from ebbwatch.sources.metrics import RunLog
-from ebbwatch.sources.models import release_history, release_version, saved_versions, version_history
+from ebbwatch.sources.models import (
+    release_history,
+    release_version,
+    saved_versions,
+    version_history,
+)
 from ebbwatch.sources.sinks import ParquetSink, ReportSink
 from ebbwatch.streaming.cards import FraudScoring
 

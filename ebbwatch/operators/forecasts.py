@@ -11,7 +11,13 @@ from ebbwatch.functions.dates import first_of_month, week_start
 from ebbwatch.operators.bgnbd import HORIZON_WEEKS, bgnbd_fit_by, fit_and_score
 from ebbwatch.operators.churn import attach_features
 from ebbwatch.operators.invoices import closed_months, invoice_rollup, is_closed, positive_invoices
-from ebbwatch.operators.lifetime_value import ONE_YEAR, Horizon, discounted_sales, fit_and_value
+from ebbwatch.operators.lifetime_value import (
+    ONE_YEAR,
+    Horizon,
+    discounted_purchase_weeks,
+    discounted_sales,
+    fit_and_value,
+)
 from ebbwatch.operators.rfm import MODEL_INPUTS, eligible_customers, rfm_history, rfm_summary
 from ebbwatch.runtime import materialize_table
 
@@ -102,16 +108,21 @@ def value_backtest(
     The actual sales are those of the invoices as they stand at ``as_of``, discounted in the same
     way. ``past_value`` is what the model has to beat: the customer's sales over the same number of
     weeks before, as if they came again. One row per frequency, over the customers who have a value.
+
+    Two parts add up to the expected less the actual value. ``error_from_spend`` would remain if the
+    purchase weeks had been known, and ``error_from_purchases`` is the rest.
     """
     first_day = first_of_month(fitted_at)
     known, final = _purchases_then_and_now(lines, first_day, as_of)
     values, *_ = fit_and_value(rfm_summary(known), horizon)
     actual = discounted_sales(final, first_day, horizon).toDF("customer_id", "actual")
     past = discounted_sales(known, first_day - timedelta(weeks=horizon.weeks), horizon)
-    compared = attach_features(values.dropna(), actual, past.toDF("customer_id", "past"))
+    weeks = discounted_purchase_weeks(final, first_day, horizon)
+    compared = attach_features(values.dropna(), actual, weeks, past.toDF("customer_id", "past"))
+    with_known_weeks = F.col("expected_spend") * F.col("purchase_weeks")
     group = F.least("frequency", F.lit(TOP_FREQUENCY_GROUP)).cast("int")
     return (
-        compared.fillna(0.0, ["actual", "past"])
+        compared.fillna(0.0, ["actual", "past", "purchase_weeks"])
         .groupBy(group.alias("frequency_group"))
         .agg(
             F.count("*").alias("customers"),
@@ -120,6 +131,8 @@ def value_backtest(
             F.sum("past").alias("past_value"),
             F.avg(F.abs(F.col("lifetime_value") - F.col("actual"))).alias("mean_abs_error"),
             F.avg(F.abs(F.col("past") - F.col("actual"))).alias("past_mean_abs_error"),
+            F.sum(F.col("lifetime_value") - with_known_weeks).alias("error_from_purchases"),
+            F.sum(with_known_weeks - F.col("actual")).alias("error_from_spend"),
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.bgnbd import BgNbdParams, expected_purchases
-from ebbwatch.functions.dates import weeks_between
+from ebbwatch.functions.dates import week_start, weeks_between
 from ebbwatch.operators.bgnbd import BgNbdFit, bgnbd_fit
 from ebbwatch.operators.rfm import eligible_customers
 from ebbwatch.operators.spend import SpendFit, SpendParams, expected_spend, spend_fit
@@ -99,3 +99,11 @@ def discounted_sales(purchases: DataFrame, first_day: date, horizon: Horizon) ->
     worth = F.col("amount").cast("double") / F.pow(F.lit(1 + horizon.discount_rate), periods)
     within = purchases.where(week.between(0, horizon.weeks - 1))
     return within.groupBy("customer_id").agg(F.sum(worth).alias("sales"))
+
+
+def discounted_purchase_weeks(purchases: DataFrame, first_day: date, horizon: Horizon) -> DataFrame:
+    """What :func:`discounted_purchases` forecasts: each customer's real ``purchase_weeks``."""
+    day = F.col("bill_date")
+    weeks = purchases.where(day >= F.lit(first_day)).groupBy("customer_id", week_start(day))
+    ones = weeks.agg(F.min(day).alias("bill_date"), F.lit(1).alias("amount"))
+    return discounted_sales(ones, first_day, horizon).withColumnRenamed("sales", "purchase_weeks")

@@ -85,7 +85,7 @@ def version_history(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def release_version(
     spark: SparkSession, folder: str, name: str, version: int, run_time: datetime, reason: str
 ) -> None:
-    """Put a saved version in service. Repeating a release changes nothing, even after later ones."""
+    """Put a saved version in service. Repeating any earlier release changes nothing."""
     releases, number = _releases(spark, folder, name), run_number(run_time)
     if number not in releases.loads():
         require_no_later_release(spark, folder, name, run_time)

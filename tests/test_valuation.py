@@ -12,7 +12,12 @@ from ebbwatch.jobs import valuation
 from ebbwatch.jobs.churn import SUMMARY_SCHEMA
 from ebbwatch.operators import spend
 from ebbwatch.operators.bgnbd import ConvergenceError
-from ebbwatch.operators.lifetime_value import Horizon, discounted_sales, lifetime_values
+from ebbwatch.operators.lifetime_value import (
+    Horizon,
+    discounted_purchase_weeks,
+    discounted_sales,
+    lifetime_values,
+)
 from ebbwatch.operators.spend import SpendParams, expected_spend, spend_fit
 from ebbwatch.plans import churn, churn_sql, sales_sql
 from ebbwatch.plans.inputs import RUN_TIME, read_tenants
@@ -168,4 +173,14 @@ def test_the_values_of_a_year_ago_come_near_the_sales_since(spark, sample_dir, e
     assert_matches_sql(groups.select(*groups.columns[:2], "actual_value"), sample_dir, sql)
     expected, actual = groups.groupBy().sum("expected_value", "actual_value").first()
     assert expected == pytest.approx(actual, rel=0.25)
+    errors = groups.groupBy().sum("error_from_purchases", "error_from_spend").first()
+    assert sum(errors) == pytest.approx(expected - actual)
     assert churn.lifetime_value_backtest(spark, empty_dir).isEmpty()
+
+
+def test_real_purchase_weeks_count_once_and_are_discounted(spark):
+    days = [(1, 31), (2, 1), (2, 4), (2, 5), (2, 29), (3, 28)]
+    rows = [(1, date(2024, *day)) for day in days]
+    bought = small_table(spark, rows, "customer_id int, bill_date date")
+    weeks = discounted_purchase_weeks(bought, date(2024, 2, 1), Horizon(weeks=8, discount_rate=1.0))
+    assert weeks.collect() == [(1, 0.5 + 0.5 + 0.25)]
