@@ -12,7 +12,7 @@ import heapq
 import math
 import random
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -34,7 +34,7 @@ _SOURCE_PLANS = (
     "name string, source_size bigint, target double, ring_start bigint, "
     "shard_edges array<bigint>, cells bigint, first_cell bigint"
 )
-_CELL_STARTS = "cell bigint, cell_start bigint, crowded boolean"
+_CELL_STARTS = "cell bigint, cell_start bigint, cell_tokens bigint, crowded boolean"
 
 
 class Supply(NamedTuple):
@@ -158,20 +158,14 @@ def mix(
     null, zero or negative size, or of a source outside the plan, give nothing. A row may be of any
     size, and an empty table gives an empty table.
     """
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col("source").alias("source"),
-        _tokens(size).alias("tokens"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity, size), 1).alias("draw"),
-    )
     sources, cells = _source_plans(docs, plan, seed)
-    rows = rows.join(sources, F.col("source").eqNullSafe(F.col("name")), "left")
-    placed = _place_on_rings(rows, cells).withColumn("pieces", _pieces(plan.max_repeats))
+    rows = _in_cells(_drawn(docs, size, identity, seed), sources)
+    offsets, any_crowded = _measure_cells(rows, cells)
+    placed = _place_on_rings(rows.join(offsets, "cell", "left"), any_crowded)
+    placed = placed.withColumn("pieces", _pieces(plan.max_repeats))
 
-    taken = F.aggregate("pieces.n_tokens", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    copies = F.coalesce(F.round(F.try_divide(taken, "tokens")).cast("int"), F.lit(0))
     added = {name: F.col(name) for name in ("source_size", "target", "pieces")}
-    added |= {"taken": taken, "copies": copies}
+    added |= {"taken": _taken(), "copies": _copies()}
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return placed.select(*kept, *(value.alias(name) for name, value in added.items()))
 
@@ -181,6 +175,45 @@ def repeat_documents(mixed: DataFrame) -> DataFrame:
     return mixed.select(F.inline(F.array_repeat(F.struct("*"), F.col("copies"))))
 
 
+def mix_documents(
+    docs: DataFrame,
+    make_plan: Callable[[DataFrame], MixPlan],
+    size: str = "size",
+    identity: Sequence[str] = ("doc_id",),
+    seed: int = 0,
+) -> DataFrame:
+    """Each row of ``docs`` as often as :func:`mix` would copy it, with few rows shuffled.
+
+    ``make_plan`` is given the ``source`` and the ``size`` of all rows. A source's rows are taken
+    equally often, except where its stretch of the ring begins or ends. Only the two cells with
+    those points are put in order; all other rows are dropped or repeated where they are read.
+    Odd rows fare as in :func:`mix`, and no column is added or replaced.
+    """
+    drawn = _drawn(docs, size, identity, seed)
+    keys = materialize_table(drawn.drop("row"))
+    plan = make_plan(keys.select("source", F.col("tokens").alias(size)))
+    sources, cells = _source_plans(docs, plan, seed)
+    offsets, any_crowded = _measure_cells(_in_cells(keys, sources), cells)
+
+    rows = _in_cells(drawn, sources).join(offsets, "cell", "left")
+    of_cell = _copies_of_cell()
+    uncut = rows.withColumn("copies", F.when(F.col("tokens") > 0, of_cell))
+    cut = _place_on_rings(rows.where(of_cell.isNull()), any_crowded)
+    cut = cut.withColumn("pieces", _pieces(plan.max_repeats)).withColumn("copies", _copies())
+    repeated = F.inline(F.array_repeat("row", F.col("copies")))
+    return uncut.select(repeated).union(cut.select(repeated))
+
+
+def _drawn(docs: DataFrame, size: str, identity: Sequence[str], seed: int) -> DataFrame:
+    """Each ``row`` with its ``source``, its ``tokens`` and the ``draw`` that orders the ring."""
+    return docs.select(
+        F.struct("*").alias("row"),
+        F.col("source").alias("source"),
+        _tokens(size).alias("tokens"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity, size), 1).alias("draw"),
+    )
+
+
 def _source_plans(docs: DataFrame, plan: MixPlan, seed: int) -> tuple[DataFrame, int]:
     """One row per source, and the number of cells of similar rows into which the rings are cut."""
     all_rows = sum(supply.rows for supply in plan.supplies.values())
@@ -202,25 +235,35 @@ def _source_plans(docs: DataFrame, plan: MixPlan, seed: int) -> tuple[DataFrame,
     return broadcast_if_small(plans, sum(map(len, plan.quotas.values()))), first_cell
 
 
-def _place_on_rings(rows: DataFrame, cells: int) -> DataFrame:
-    """Add ``position``: the tokens of the source's rows that come earlier in the seeded order."""
+def _cells_outside_plan(rows: DataFrame) -> int:
+    return 16 * shuffle_partitions(rows)
+
+
+def _in_cells(drawn: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the plan of each row's source, and its ``cell``."""
+    rows = drawn.join(sources, F.col("source").eqNullSafe(F.col("name")), "left")
     # Cells are intervals of the draw, so their number does not affect the order.
     cell = F.col("first_cell") + F.shiftright(F.shiftright("draw", 32) * F.col("cells"), 31)
-    outside_plan = 16 * shuffle_partitions(rows)
-    rows = rows.withColumn("cell", F.coalesce(cell, -1 - F.col("draw") % outside_plan))
+    return rows.withColumn("cell", F.coalesce(cell, -1 - F.col("draw") % _cells_outside_plan(rows)))
+
 
+def _measure_cells(rows: DataFrame, cells: int) -> tuple[DataFrame, bool]:
+    """Where each cell lies on its ring, and whether any cell is crowded."""
     totals = rows.groupBy("cell", "first_cell").agg(F.sum("tokens"), F.count("*").alias("n_rows"))
-    sizes = sorted(collect_bounded(totals, cells + outside_plan, "ring cells"))
+    sizes = sorted(collect_bounded(totals, cells + _cells_outside_plan(rows), "ring cells"))
     room = CROWDING * max(ROWS_PER_CELL, sum(size.n_rows for size in sizes) // MAX_CELLS)
     starts, filled = [], Counter()
     for number, ring, tokens, n_rows in sizes:
-        starts.append((number, None if ring is None else filled[ring], n_rows > room))
+        starts.append((number, None if ring is None else filled[ring], tokens, n_rows > room))
         filled[ring] += tokens
     offsets = small_table(rows.sparkSession, starts, _CELL_STARTS)
-    rows = rows.join(broadcast_if_small(offsets, len(starts)), "cell", "left")
+    return broadcast_if_small(offsets, len(starts)), any(size.n_rows > room for size in sizes)
 
+
+def _place_on_rings(rows: DataFrame, any_crowded: bool) -> DataFrame:
+    """Add ``position``: the tokens of the source's rows that come earlier in the seeded order."""
     position = F.col("cell_start") + _tokens_before(["cell"], ["draw"])
-    if all(size.n_rows <= room for size in sizes):
+    if not any_crowded:
         return rows.withColumn("position", position)
     placed = rows.where("NOT crowded").withColumn("position", position)
     return placed.unionByName(_place_in_crowded_cells(rows.where("crowded")))
@@ -261,3 +304,25 @@ def _pieces(max_repeats: int) -> Column:
         return F.filter(overlaps, lambda piece: piece["n_tokens"] > 0)
 
     return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_repeats)), on_lap))
+
+
+def _taken() -> Column:
+    return F.aggregate("pieces.n_tokens", F.lit(0).cast("bigint"), lambda total, n: total + n)
+
+
+def _copies() -> Column:
+    return F.coalesce(F.round(F.try_divide(_taken(), "tokens")).cast("int"), F.lit(0))
+
+
+def _copies_of_cell() -> Column:
+    """How often every token of the row's cell is taken; null if that is not the same for all."""
+    ring, stretch = F.col("source_size"), F.array_max("shard_edges")
+    laps, last_lap = F.call_function("div", stretch, ring), stretch % ring
+    start = F.pmod(F.col("cell_start") - F.col("ring_start"), ring)
+    end = start + F.col("cell_tokens")
+    return (
+        F.when(F.coalesce(ring, F.lit(0)) == 0, 0)
+        .when(end <= last_lap, laps + 1)
+        .when((last_lap == 0) | (start >= last_lap) & (end <= ring), laps)
+        .cast("int")
+    )

@@ -1,5 +1,6 @@
 """Apportionment against its definition, and the laws of a mix."""
 
+import json
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -144,3 +145,50 @@ def test_an_id_with_a_third_of_the_rows_is_split_without_changing_the_mix(spark,
     [crowded] = stored
     runs = crowded.where("row.doc_id = 7 AND tokens = 10").groupBy("part").count().collect()
     assert len(runs) == 6 and max(run["count"] for run in runs) <= 67
+
+
+def weighted(weights, **options):
+    return lambda sizes: mixing.plan_mix(mixing.measure_sources(sizes), weights, **options)
+
+
+def assert_mixed_in_place(docs, make_plan, seed=0):
+    """Compare with the mix for which every row is put in order."""
+    ordered = mixing.repeat_documents(mixing.mix(docs, make_plan(docs), seed=seed))
+    in_place = mixing.mix_documents(docs, make_plan, seed=seed)
+    assert in_place.dtypes == docs.dtypes
+    assert rows_of(in_place) == rows_of(ordered, *docs.columns)
+
+
+@pytest.mark.parametrize("seed, total", [(0, None), (1, 100), (2, 20_000), (3, 10**6), (4, 0)])
+def test_whole_documents_are_mixed_in_place_as_on_the_ordered_ring(sized, seed, total):
+    assert_mixed_in_place(sized, weighted(WEIGHTS, total_tokens=total), seed)
+
+
+def test_an_in_place_mix_cuts_through_a_crowd_of_equal_rows(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_PER_CELL", 20)
+    docs = spark.range(0, 900, numPartitions=6).selectExpr(
+        "IF(id % 3 = 0, 7, id) AS doc_id",
+        "CASE id % 6 WHEN 1 THEN 'wordless' WHEN 2 THEN 'unplanned' ELSE 'web' END AS source",
+        "CASE WHEN id % 3 = 0 THEN 500 WHEN id % 6 = 1 THEN 0 ELSE id % 7 END AS size",
+    )
+    plan = weighted({"web": 1, "wordless": 1}, total_tokens=200_000)
+    assert_mixed_in_place(docs, lambda sizes: plan(sizes.where("source <> 'unplanned'")))
+
+
+def test_an_in_place_mix_keeps_clashing_columns_and_takes_an_empty_table(sized):
+    names = ("row", "cell", "draw", "tokens", "name", "a.b", "copies", "pieces")
+    docs = sized.withColumns({name: F.lit("mine") for name in names})
+    mixed = mixing.mix_documents(docs, weighted(WEIGHTS))
+    assert mixed.columns == docs.columns
+    assert {row[3:] for row in mixed.collect()} == {("mine",) * len(names)}
+    assert mixing.mix_documents(docs.limit(0), weighted(WEIGHTS)).isEmpty()
+
+
+def test_an_in_place_mix_shuffles_few_of_its_rows(spark, new_events):
+    rows = 60_000
+    docs = spark.range(rows).selectExpr("id AS doc_id", "string(id % 2) AS source", "9L AS size")
+    mixed = mixing.mix_documents(docs, weighted({"0": 1, "1": 2}))
+    assert mixed.count() == pytest.approx(rows, abs=16)
+    tasks = [json.loads(event) for event in new_events() if "SparkListenerTaskEnd" in event[:40]]
+    written = [task["Task Metrics"]["Shuffle Write Metrics"] for task in tasks]
+    assert 0 < sum(metrics["Shuffle Records Written"] for metrics in written) < rows / 10
