@@ -56,8 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each repeated row counts as a document. Tied quotients go to the source that sorts first.
     """
     sized = docs.select(*DOCUMENT_COLUMNS, mixing.word_count("text").alias("size"))
-    mixed = mixing.mix(sized, standard_mix_plan(sized), identity=("doc_id", "text"))
-    return mixing.repeat_documents(mixed.select(*DOCUMENT_COLUMNS, "copies")).drop("copies")
+    return mixing.mix_documents(sized, standard_mix_plan, identity=("doc_id", "text")).drop("size")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
