@@ -1,10 +1,13 @@
 """Stored tables that are brought up to date load by load instead of being rebuilt."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.operators import running_rfm
+from ebbwatch.operators.customers import observation_end
 from ebbwatch.operators.invoices import (
     DAY_KEY,
     INVOICE_KEY,
@@ -13,12 +16,14 @@ from ebbwatch.operators.invoices import (
     is_positive,
     positive_invoices,
 )
+from ebbwatch.operators.rfm import MODEL_INPUTS, measured_at
 from ebbwatch.runtime import materialize
 from ebbwatch.schemas import CUSTOMER_DAYS, INVOICES
-from ebbwatch.sources.versioned import KeyedTable
+from ebbwatch.sources.versioned import AppendTable, KeyedTable
 
 # Bills are usually numbered in order, so a load touches few blocks of 2^16 numbers.
 BILL_BLOCK_BITS = 16
+CUSTOMER_BLOCK_BITS = 10
 
 
 class PurchaseHistory:
@@ -26,17 +31,18 @@ class PurchaseHistory:
 
     A late line can change an invoice's amount, move its date or cancel it. Each touched invoice is
     therefore withdrawn from its old day and added to its new one. Earlier lines are never read.
-    Invoices are partitioned by ranges of bill numbers and days by ranges of customers, so a load
-    scans only the partitions that hold its own bills and customers.
+    Invoices are partitioned by ranges of bill numbers and days by ranges of dates and customers, so
+    a load scans only the partitions that hold its own bills and days. For each load after the
+    first, ``corrections`` keeps what it added to or took from each day.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.invoices = KeyedTable(
             spark, f"{folder}/invoices", INVOICES, INVOICE_KEY, range_by="bill_number"
         )
-        self.daily = KeyedTable(
-            spark, f"{folder}/daily_sales", CUSTOMER_DAYS, DAY_KEY, range_by="customer_id"
-        )
+        ranges = {"range_by": "customer_id", "dated_by": "bill_date"}
+        self.daily = KeyedTable(spark, f"{folder}/daily_sales", CUSTOMER_DAYS, DAY_KEY, **ranges)
+        self.corrections = AppendTable(spark, f"{folder}/corrections", CUSTOMER_DAYS)
 
     def merge(self, load: int, lines: DataFrame) -> None:
         """Apply newly loaded lines. Load numbers rise, and one that was merged is skipped."""
@@ -60,12 +66,53 @@ class PurchaseHistory:
         withdrawn = positive_invoices(old).withColumns(
             {"amount": -F.col("amount"), "units": -F.col("units")}
         )
-        corrections = materialize(daily_sales(positive_invoices(new).unionByName(withdrawn)))
+        self.corrections.write(load, daily_sales(positive_invoices(new).unionByName(withdrawn)))
+        corrections = self.corrections.read_loads([load]).drop("load")
         stored = self.daily.lookup(corrections.select(*DAY_KEY), load, F.col("bill_date"))
         corrected = daily_sales(stored.unionByName(corrections))
         self.daily.upsert(load, corrected, delete_when=~is_positive())
 
 
+class SummaryTable:
+    """The churn model's input as a stored table, kept current together with a purchase history.
+
+    A load reads the summary rows of the customers whose days it changes. Of their history it reads
+    only the weeks that a credit leaves open, however many years are stored.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.history = PurchaseHistory(spark, folder)
+        schema, key = running_rfm.RUNNING_SUMMARY, "customer_id"
+        self._rows = KeyedTable(spark, f"{folder}/summary", schema, [key], range_by=key)
+
+    def merge(self, load: int, lines: DataFrame) -> None:
+        """Apply newly loaded lines. Load numbers rise, and one that was merged is skipped."""
+        merged = self._rows.loads()
+        if load in merged:
+            return
+        if self.history.daily.loads(before=load) != self._rows.loads(before=load):
+            raise ValueError(f"an earlier load was stopped halfway; repeat it before load {load}")
+        self.history.merge(load, lines)
+        if not merged:
+            self._rows.upsert(load, running_rfm.start_summary(self.history.daily.read()))
+            return
+        corrections = self.history.corrections.read_loads([load])
+        touched = materialize(corrections.select("customer_id").distinct())
+        earlier = self._rows.lookup(touched, load, F.shiftright("customer_id", CUSTOMER_BLOCK_BITS))
+        read_days = partial(self.history.daily.lookup, block=F.col("bill_date"))
+        corrected = running_rfm.correct_summary(earlier, corrections, read_days)
+        self._rows.upsert(load, corrected, delete_when=F.size("weeks") == 0)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The summary as it is, or as it was before load ``before``.
+
+        Tenure depends on everybody's purchases, so it is derived here and not stored.
+        """
+        spans = running_rfm.summary_spans(self._rows.read(before))
+        summary = measured_at(spans, observation_end(spans, "last_purchase_date"))
+        return summary.select("customer_id", "last_purchase_date", *MODEL_INPUTS, "monetary_value")
+
+
 class ScoreTable:
     """One current churn score per customer, whatever the order in which runs arrive."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.dates import date_parts, first_of_month
-from ebbwatch.jobs.incremental import PurchaseHistory
+from ebbwatch.jobs.incremental import PurchaseHistory, SummaryTable
 from ebbwatch.operators import cohorts, customers, invoices, profiling, rfm
 from ebbwatch.operators.tenants import ownership_audit
 from ebbwatch.plans.inputs import RUN_TIME, owned_lines, read_purchases, read_tenants
@@ -129,9 +129,26 @@ def daily_sales_incremental_merge(
     spark: SparkSession, data_dir: str, as_of: date = RUN_TIME
 ) -> DataFrame:
     """Store the history as it was when last month began, merge the rest in, and show the change."""
-    lines = invoices.closed_months(owned_lines(spark, data_dir), as_of)
-    loaded_earlier = F.col("loaded_at").cast("date") < F.lit(first_of_month(as_of, -1))
     history = PurchaseHistory(spark, scratch_folder(spark, "purchase-history"))
-    history.merge(0, lines.where(loaded_earlier))
-    history.merge(1, lines.where(~loaded_earlier))
+    for load, lines in enumerate(_two_loads(spark, data_dir, as_of)):
+        history.merge(load, lines)
     return invoices.sales_changes(history.daily.read(before=1), history.daily.read())
+
+
+def rfm_summary_incremental_merge(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_TIME
+) -> DataFrame:
+    """Store the summary as it was when last month began, correct it by the rest, and show both."""
+    table = SummaryTable(spark, scratch_folder(spark, "customer-summary"))
+    for load, lines in enumerate(_two_loads(spark, data_dir, as_of)):
+        table.merge(load, lines)
+    old, new = (table.read(before).select(*rfm.RFM_COLUMNS) for before in (1, None))
+    renamed = old.withColumnsRenamed({name: f"old_{name}" for name in rfm.RFM_COLUMNS[1:]})
+    return renamed.join(new, "customer_id", "full")
+
+
+def _two_loads(spark: SparkSession, data_dir: str, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """The lines of the closed months that were loaded before last month began, and the others."""
+    lines = invoices.closed_months(owned_lines(spark, data_dir), as_of)
+    loaded_earlier = F.col("loaded_at").cast("date") < F.lit(first_of_month(as_of, -1))
+    return lines.where(loaded_earlier), lines.where(~loaded_earlier)

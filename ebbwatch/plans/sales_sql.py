@@ -201,3 +201,11 @@ SELECT country, customer_id, bill_date,
 FROM ({purchase_history("2025-01-01", where="loaded_at < DATE '2024-12-01'")}
       SELECT * FROM daily_at) AS earlier
 FULL JOIN ({DAILY_SALES}) AS merged USING (country, customer_id, bill_date)"""
+
+RFM_SUMMARY_INCREMENTAL_MERGE = f"""
+SELECT customer_id, earlier.frequency AS old_frequency, earlier.recency AS old_recency,
+       earlier.tenure AS old_tenure, earlier.monetary_value AS old_monetary_value,
+       merged.frequency, merged.recency, merged.tenure, merged.monetary_value
+FROM ({purchase_history("2025-01-01", where="loaded_at < DATE '2024-12-01'")}
+      SELECT * FROM rfm) AS earlier
+FULL JOIN ({RFM_SUMMARY}) AS merged USING (customer_id)"""

@@ -1,9 +1,10 @@
 """Partition columns that put neighbouring keys into one folder, so that Spark can skip the others.
 
 A row's ``key_range`` is its integer key without the last ``range_bits`` bits, modulo
-``range_count``. Both numbers are chosen for the rows that are written, and are partition columns
-too, so the folders say all that a reader needs. The modulus keeps far-flung keys from each getting
-a folder of their own.
+``range_count``. If rows are dated, ``day_range`` is likewise the day's number without its last
+``day_bits`` bits. These numbers are chosen for the rows that are written, and are partition columns
+too, so the folders say all that a reader needs. A modulus keeps far-flung keys and dates from each
+getting a folder of their own.
 """
 
 import math
@@ -11,65 +12,110 @@ import re
 from collections.abc import Iterable
 from itertools import pairwise
 from statistics import median
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.runtime import collect_bounded
 from ebbwatch.sources.folders import matching_paths
 
 ROWS_PER_RANGE = 2_000_000
-RANGE_COLUMNS = ("range_bits", "range_count", "key_range")
+RANGE_COLUMNS = ("day_bits", "range_bits", "range_count", "day_range", "key_range")
 RANGE_FIELDS = ", ".join(f"{name} int" for name in RANGE_COLUMNS)
 
 _QUANTILES = 16
-_LAYOUT = re.compile(r"range_bits=(\d+)/range_count=(\d+)$")
+# A range has at least 32 days, so two that share a folder are over 22 years apart.
+_MIN_DAY_BITS, _DAY_RANGES = 5, 256
+_LAYOUT = re.compile(r"day_bits=(\d+)/range_bits=(\d+)/range_count=(\d+)$")
 
 
-def _range_of(key: str, bits: int, count: int) -> Column:
-    return F.pmod(F.shiftright(F.col(key).cast("bigint"), bits), F.lit(count)).cast("int")
+class _Layout(NamedTuple):
+    """How one load is cut. With no ``day_bits``, it is not cut by day."""
 
+    day_bits: int = 0
+    range_bits: int = 0
+    range_count: int = 1
 
-def with_key_range(stored: DataFrame, key: str) -> DataFrame:
+    def key_range(self, key: str) -> Column:
+        shifted = F.shiftright(F.col(key).cast("bigint"), self.range_bits)
+        return F.pmod(shifted, F.lit(self.range_count)).cast("int")
+
+    def day_range(self, day: str | None) -> Column:
+        if not (day and self.day_bits):
+            return F.lit(0)
+        return F.pmod(F.shiftright(F.unix_date(day), self.day_bits), F.lit(_DAY_RANGES))
+
+
+def _typical_span(quantiles: list[int]) -> float:
+    return _QUANTILES * median(high - low for low, high in pairwise(quantiles))
+
+
+def _choose_layout(stored: DataFrame, key: str, day: str | None) -> _Layout:
+    levels = [step / _QUANTILES for step in range(_QUANTILES + 1)]
+    axes = F.col(key), F.unix_date(day) if day else F.lit(0)
+    quantiles = [F.percentile_approx(axis, levels, 1000) for axis in axes]
+    rows, keys, days = stored.agg(F.count(key), *quantiles).first()
+    if rows <= ROWS_PER_RANGE:
+        return _Layout()
+    ranges, day_span = rows / ROWS_PER_RANGE, _typical_span(days)
+    day_bits = math.ceil(math.log2(max(day_span / ranges, 1 << _MIN_DAY_BITS)))
+    day_ranges = max(day_span / (1 << day_bits), 1)
+    key_ranges = ranges / day_ranges
+    bits = min(int(math.log2(max(_typical_span(keys) / key_ranges, 1))), 63)
+    # Series of keys often start at round numbers, which should not all share their folders.
+    least = 2 * math.ceil(key_ranges)
+    count = next(number for number in range(least, least + 4) if math.gcd(number, 10) == 1)
+    return _Layout(day_bits if day_ranges > 1 else 0, bits, count)
+
+
+def with_key_range(stored: DataFrame, key: str, day: str | None = None) -> DataFrame:
     """Add ``RANGE_COLUMNS`` and bring each range's rows together, ready to be written.
 
     Where keys lie as densely as they typically do, a range has up to ``ROWS_PER_RANGE`` rows. A
-    fuller one, such as that of a dominant customer, is written by several tasks.
+    fuller one, such as that of a dominant customer, is written by several tasks. With ``day``, the
+    rows are cut by that date first, since a load tends to bring all kinds of keys but few dates.
     """
-    levels = [step / _QUANTILES for step in range(_QUANTILES + 1)]
-    rows, quantiles = stored.agg(F.count(key), F.percentile_approx(key, levels, 1000)).first()
-    bits, count = 0, 1
-    if rows > ROWS_PER_RANGE:
-        typical_span = _QUANTILES * median(high - low for low, high in pairwise(quantiles))
-        bits = min(int(math.log2(max(typical_span * ROWS_PER_RANGE / rows, 1))), 63)
-        # Series of keys often start at round numbers, which should not all share their folders.
-        least = 2 * math.ceil(rows / ROWS_PER_RANGE)
-        count = next(number for number in range(least, least + 4) if math.gcd(number, 10) == 1)
-    layout = F.lit(bits), F.lit(count), _range_of(key, bits, count)
-    ranged = stored.withColumns(dict(zip(RANGE_COLUMNS, layout, strict=True)))
-    return ranged.hint("rebalance", "key_range").sortWithinPartitions(*RANGE_COLUMNS, key)
-
-
-def touched_ranges(keys: DataFrame, key: str, folders: Iterable[str]) -> Column:
+    layout = _choose_layout(stored, key, day)
+    values = *map(F.lit, layout), layout.day_range(day), layout.key_range(key)
+    ranged = stored.withColumns(dict(zip(RANGE_COLUMNS, values, strict=True)))
+    together = ranged.hint("rebalance", "day_range", "key_range")
+    return together.sortWithinPartitions(*RANGE_COLUMNS, key)
+
+
+def _layouts_in(spark: SparkSession, folder: str) -> set[_Layout]:
+    paths = matching_paths(spark, folder, "day_bits=*/range_bits=*/range_count=*")
+    if not paths and matching_paths(spark, folder, "[a-z]*"):
+        raise ValueError(f"{folder} is not partitioned by {RANGE_COLUMNS}; rebuild its table")
+    return {_Layout(*map(int, _LAYOUT.search(path).groups())) for path in paths}
+
+
+def touched_ranges(
+    keys: DataFrame, key: str, folders: Iterable[str], day: str | None = None
+) -> Column:
     """A filter on the partition columns of ``folders`` that keeps every row with one of ``keys``.
 
-    At most one row per range is collected, however many keys there are.
+    If the keys have no column ``day``, all their dates are kept. At most one row per range is
+    collected, however many keys there are.
     """
-    layouts = {
-        tuple(map(int, _LAYOUT.search(path).groups()))
-        for folder in folders
-        for path in matching_paths(keys.sparkSession, folder, "range_bits=*/range_count=*")
-    }
-    touched = {(bits, count): [] for bits, count in sorted(layouts) if count > 1}
+    day = day if day in keys.columns else None
+    layouts = {layout for folder in folders for layout in _layouts_in(keys.sparkSession, folder)}
+    touched = {layout: [] for layout in sorted(layouts) if layout.range_count > 1}
+
+    def place(layout: _Layout) -> Column:
+        number = layout.day_range(day) * layout.range_count + layout.key_range(key)
+        return F.array(*map(F.lit, layout), number)
+
     if touched:
-        places = [F.array(*map(F.lit, layout), _range_of(key, *layout)) for layout in touched]
-        distinct = keys.select(F.explode(F.array(*places))).distinct()
-        possible = sum(count for _, count in touched)
-        for ((bits, count, number),) in collect_bounded(distinct, possible, "key ranges"):
-            touched[bits, count].append(str(number))
+        distinct = keys.select(F.explode(F.array(*map(place, touched)))).distinct()
+        possible = sum(layout.range_count for layout in touched) * (_DAY_RANGES if day else 1)
+        for ((*layout, number),) in collect_bounded(distinct, possible, "key ranges"):
+            touched[_Layout(*layout)].append(str(number))
+    stored_number = "day_range * range_count + key_range" if day else "key_range"
     wanted = [
-        f"range_bits = {bits} AND range_count = {count} AND key_range IN ({', '.join(numbers)})"
-        for (bits, count), numbers in touched.items()
+        f"day_bits = {day_bits} AND range_bits = {bits} AND range_count = {count} "
+        f"AND {stored_number} IN ({', '.join(numbers)})"
+        for (day_bits, bits, count), numbers in touched.items()
         if numbers
     ]
     return F.expr(" OR ".join(["range_count = 1", *wanted]))

@@ -81,7 +81,8 @@ class KeyedTable:
     A load writes only the rows it changes. Readers lay those over the last snapshot, and every
     ``snapshot_every`` loads a new snapshot keeps that work bounded. Keys must not be null.
     If ``range_by`` names an integer key column, the rows are partitioned by ranges of it, and a
-    lookup scans only the partitions that it touches.
+    lookup scans only the partitions that it touches. ``dated_by`` may name a date of the key by
+    which those partitions are cut as well.
     """
 
     def __init__(
@@ -92,6 +93,7 @@ class KeyedTable:
         key: Sequence[str],
         snapshot_every: int = 32,
         range_by: str | None = None,
+        dated_by: str | None = None,
     ):
         def layer(name: str, columns: str) -> AppendTable:
             if range_by is None:
@@ -99,7 +101,7 @@ class KeyedTable:
             return AppendTable(spark, f"{path}/{name}", f"{columns}, {RANGE_FIELDS}", RANGE_COLUMNS)
 
         self.key = list(key)
-        self._snapshot_every, self._range_by = snapshot_every, range_by
+        self._snapshot_every, self._range_by, self._dated_by = snapshot_every, range_by, dated_by
         self._snapshots = layer("snapshots", schema)
         self._changes = layer("changes", f"{schema}, deleted boolean")
 
@@ -142,7 +144,8 @@ class KeyedTable:
         def matching(layer: AppendTable, loads: list[int]) -> DataFrame:
             rows = layer.read_loads(loads)
             if self._range_by in keys.columns:
-                rows = rows.where(touched_ranges(keys, self._range_by, layer.folders(loads)))
+                folders = layer.folders(loads)
+                rows = rows.where(touched_ranges(keys, self._range_by, folders, self._dated_by))
             if blocks is not None:
                 rows = rows.join(blocks, block == F.col("block"), "left_semi")
             return rows.join(broadcast_if_small(keys, key_count), keys.columns, "left_semi")
@@ -151,7 +154,7 @@ class KeyedTable:
 
     def _write(self, layer: AppendTable, load: int, rows: DataFrame) -> None:
         if self._range_by:
-            rows = with_key_range(materialize_table(rows), self._range_by)
+            rows = with_key_range(materialize_table(rows), self._range_by, self._dated_by)
         layer.write(load, rows)
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.dates import first_of_month
-from ebbwatch.jobs.incremental import PurchaseHistory
-from ebbwatch.operators.customers import observation_end
+from ebbwatch.jobs.incremental import SummaryTable
 from ebbwatch.operators.invoices import (
     INVOICE_KEY,
     closed_months,
@@ -15,15 +14,12 @@ from ebbwatch.operators.invoices import (
     is_closed,
     is_keyed,
 )
-from ebbwatch.operators.rfm import MODEL_INPUTS, measured_at, purchase_spans
 from ebbwatch.operators.tenants import Tenants, tenant_filter
-from ebbwatch.runtime import in_parallel, materialize, small_table
+from ebbwatch.runtime import in_parallel, small_table
 from ebbwatch.schemas import INVOICES
 from ebbwatch.sources.versioned import AppendTable, KeyedTable
 from ebbwatch.streaming.job import StreamJob
 
-CUSTOMER_BLOCK_BITS = 10
-
 
 class InvoiceTotals(StreamJob):
     """Net totals of every bill, open months included. A batch upserts only the bills it touches."""
@@ -52,23 +48,18 @@ class InvoiceTotals(StreamJob):
 class CustomerSummary(StreamJob):
     """The churn model's input for the months before ``as_of``, corrected as late lines arrive.
 
-    A batch corrects the stored customer-days and summarises only its own customers again. Tenure
-    depends on everybody's purchases, so it is derived when the summary is read. Lines of open
+    A batch corrects the stored customer-days and the summaries of its own customers. Lines of open
     months are held back; they join the first batch after a restart with a later ``as_of``.
     """
 
     name = "customer-summary"
-    SCHEMA = (
-        "customer_id bigint, first_week date, last_purchase_date date, frequency bigint, "
-        "monetary_value double"
-    )
 
     def __init__(self, spark: SparkSession, output: str, tenants: Tenants, as_of: date):
         super().__init__(spark, output)
         self.tenants = tenants
         self.cutoff = first_of_month(as_of)
-        self.history = PurchaseHistory(spark, self.folder)
-        self.summary = KeyedTable(spark, f"{self.folder}/summary", self.SCHEMA, ["customer_id"])
+        self.summary = SummaryTable(spark, self.folder)
+        self.history = self.summary.history
         self._open_lines = AppendTable(spark, f"{self.folder}/open_lines", INVOICES)
         self._cutoffs = AppendTable(spark, f"{self.folder}/cutoffs", "cutoff date")
 
@@ -82,23 +73,16 @@ class CustomerSummary(StreamJob):
         if before and before < cutoff:
             held_back = self._open_lines.read(number).where(~is_closed(before))
             lines = lines.unionByName(closed_months(held_back, cutoff))
-        touched, *_ = in_parallel(
+        in_parallel(
             self.spark,
             [
-                lambda: materialize(lines.select("customer_id").distinct()),
-                lambda: self.history.merge(number, lines),
+                lambda: self.summary.merge(number, lines),
                 lambda: self._open_lines.write(number, batch.where(~is_closed(cutoff))),
             ],
         )
-        block = F.shiftright("customer_id", CUSTOMER_BLOCK_BITS)
-        days = self.history.daily.lookup(touched, block=block)
-        spans = touched.join(purchase_spans(days), "customer_id", "left")
-        self.summary.upsert(number, spans, delete_when=F.col("frequency").isNull())
 
     def result(self) -> DataFrame:
-        spans = self.summary.read()
-        summary = measured_at(spans, observation_end(spans, "last_purchase_date"))
-        return summary.select("customer_id", "last_purchase_date", *MODEL_INPUTS, "monetary_value")
+        return self.summary.read()
 
     def _settle_cutoff(self, number: int) -> tuple[date | None, date]:
         """The cutoffs of the previous batch and of this one, which a repeat must not change."""

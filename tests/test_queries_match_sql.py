@@ -43,6 +43,7 @@ SQL_FORMS = {
     sales.cohort_retention: sales_sql.COHORT_RETENTION,
     sales.customer_base_movement: sales_sql.CUSTOMER_BASE_MOVEMENT,
     sales.daily_sales_incremental_merge: sales_sql.DAILY_SALES_INCREMENTAL_MERGE,
+    sales.rfm_summary_incremental_merge: sales_sql.RFM_SUMMARY_INCREMENTAL_MERGE,
     churn.churn_prepare_job: churn_sql.REPEAT_BUYER_SUMMARY,
     churn.churn_overlay_job: churn_sql.STORED_MODEL_REPORT,
     churn.churn_filter_funnel: churn_sql.CHURN_FILTER_FUNNEL,
