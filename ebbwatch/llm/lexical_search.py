@@ -8,6 +8,7 @@ a few shards are a floor for all others, which lets those discard most intervals
 A *term* is a run of ASCII letters and digits and of non-ASCII characters, with A-Z in lower case.
 """
 
+import copy
 import math
 import re
 import string
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.numeric import total
 from ebbwatch.llm.interval_search import MAX_DOCUMENTS, IntervalSearch, PostingLists
-from ebbwatch.llm.pieces import cut_bytes, raw_bytes, split_words, spread_out
-from ebbwatch.llm.tasks import map_batches, map_groups, shuffle_partitions, slices
+from ebbwatch.llm.pieces import cut_bytes, offsets_of, raw_bytes, split_words, spread_out
+from ebbwatch.llm.tasks import batch_slices, map_batches, map_groups, shuffle_partitions, slices
 from ebbwatch.runtime import broadcast_if_small, materialize_table, scratch_folder, spread
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -94,22 +95,34 @@ def _posting_lists(number: int, shard: pa.RecordBatch) -> pa.RecordBatch:
     pairs = terms.indices.to_numpy() * np.int64(MAX_DOCUMENTS) + spread_out(lengths)[0]
     pairs, counts = np.unique(pairs, return_counts=True)
     lists = np.searchsorted(pairs, np.arange(len(terms.dictionary) + 1) * MAX_DOCUMENTS)
-    members, counts = (pairs % MAX_DOCUMENTS).astype("<u2"), counts.astype("<u4")
-    ids = shard["doc_id"].to_numpy().astype("<i8")
+    postings = terms.dictionary, lists, pairs % MAX_DOCUMENTS, counts
+    return _shard_rows(number, shard["doc_id"].to_numpy(), lengths, *postings)
+
+
+def _shard_rows(
+    number: int,
+    ids: np.ndarray,
+    lengths: np.ndarray,
+    terms: pa.Array,
+    edges: np.ndarray,
+    members: np.ndarray,
+    counts: np.ndarray,
+) -> pa.RecordBatch:
+    """A row for each term, whose postings lie between ``edges``, and one for all documents."""
 
     def with_overview(values: np.ndarray, overview: np.ndarray) -> pa.Array:
         return pa.concat_arrays(
-            [cut_bytes(values, lists * values.itemsize), pa.array([overview.tobytes()])]
+            [cut_bytes(values, edges * values.itemsize), pa.array([overview.tobytes()])]
         )
 
     return pa.record_batch(
         {
-            "shard": np.full(len(lists), number),
-            "term": pa.concat_arrays([terms.dictionary, pa.array([_ALL_DOCUMENTS])]),
-            "documents": np.r_[np.diff(lists), np.count_nonzero(lengths)],
-            "occurrences": np.r_[np.bincount(terms.indices), len(terms)],
-            "members": with_overview(members, ids),
-            "counts": with_overview(counts, lengths.astype("<u4")),
+            "shard": np.full(len(edges), number),
+            "term": pa.concat_arrays([terms, pa.array([_ALL_DOCUMENTS])]),
+            "documents": np.r_[np.diff(edges), np.count_nonzero(lengths)],
+            "occurrences": np.r_[np.diff(offsets_of(counts)[edges]), lengths.sum()],
+            "members": with_overview(members.astype("<u2"), ids.astype("<i8")),
+            "counts": with_overview(counts.astype("<u4"), lengths.astype("<u4")),
         }
     )
 
@@ -127,11 +140,35 @@ class LexicalIndex:
             return spark.read.schema(_LISTS).parquet(folder).withColumn("shard", shard)
 
         parts = [lists_of(*part) for part in enumerate([path, *additions])]
-        self._lists = reduce(DataFrame.union, parts)
+        self._open(reduce(DataFrame.union, parts))
+
+    def _open(self, lists: DataFrame) -> None:
+        self._lists = lists
         overviews = self._lists.where(F.col("term") == _ALL_DOCUMENTS)
         sizes = overviews.agg(total("documents"), total("occurrences"))
         self.documents, self.occurrences = sizes.first()
 
+    def without(self, withdrawn: DataFrame) -> "LexicalIndex":
+        """An index that ranks as if no ``doc_id`` of ``withdrawn`` had ever been indexed.
+
+        Only the shards that hold such documents are written anew, to the shared folder; no text is
+        read, and this index stays as it is. All documents with a withdrawn id go. Null, repeated
+        and unknown ids, other columns and an empty table change nothing more.
+        """
+        overviews = self._lists.where(F.col("term") == _ALL_DOCUMENTS).select("shard", "members")
+        places = map_batches(overviews, _places, "shard bigint, place bigint, doc_id bigint")
+        ids = materialize_table(withdrawn.select(F.col("doc_id").cast("bigint")).distinct())
+        places = places.join(broadcast_if_small(ids), "doc_id", "left_semi")
+        gone = materialize_table(places.groupBy("shard").agg(F.collect_list("place").alias("gone")))
+        shards = broadcast_if_small(gone.select("shard"))
+
+        changed = self._lists.join(shards, "shard", "left_semi")
+        changed = changed.unionByName(gone, allowMissingColumns=True)
+        rewritten = materialize_table(map_groups(changed, ["shard"], _without_places, _LISTS))
+        smaller = copy.copy(self)
+        smaller._open(self._lists.join(shards, "shard", "left_anti").unionByName(rewritten))
+        return smaller
+
     def search(
         self,
         queries: DataFrame,
@@ -180,6 +217,35 @@ class LexicalIndex:
         return materialize_table(asked.join(weights, "term")), pairs
 
 
+def _numbers(rows: pa.Table, column: str, kind: str) -> np.ndarray:
+    return raw_bytes(rows[column].combine_chunks())[0].view(kind).astype(np.int64)
+
+
+def _places(overviews: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The id of each document beside its shard and its place there."""
+    for batch in batch_slices(overviews, "members"):
+        ids, edges = raw_bytes(batch["members"])
+        shard, place = spread_out(np.diff(edges) // 8)
+        columns = [batch["shard"].take(shard), place, ids.view("<i8").copy()]
+        yield pa.record_batch(columns, ["shard", "place", "doc_id"])
+
+
+def _without_places(shard: pa.Table) -> pa.Table:
+    """A shard's lists, in which the documents that its extra row calls ``gone`` have no terms."""
+    is_overview = pc.field("term") == _ALL_DOCUMENTS
+    overview, lists = shard.filter(is_overview), shard.filter(~is_overview)
+    lengths = _numbers(overview, "counts", "<u4")
+    lengths[pc.list_flatten(shard["gone"]).to_numpy()] = 0
+
+    members, counts = _numbers(lists, "members", "<u2"), _numbers(lists, "counts", "<u4")
+    stays = lengths[members] > 0
+    edges = offsets_of(stays)[offsets_of(lists["documents"].to_numpy())]
+    terms = lists["term"].combine_chunks().filter(np.diff(edges) > 0)
+    postings = terms, np.unique(edges), members[stays], counts[stays]
+    ids = _numbers(overview, "members", "<i8")
+    return pa.table(_shard_rows(shard["shard"][0].as_py(), ids, lengths, *postings))
+
+
 def _top(hits: DataFrame, k: int) -> DataFrame:
     """Spark cuts each task's hits to ``k`` per query before it shuffles them."""
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
@@ -190,19 +256,15 @@ def _search_shard(
     k: int, scoring: Bm25, documents: int, occurrences: int, lists: pa.Table
 ) -> pa.Table:
     """The best documents of one shard for the queries that ask for its lists."""
-
-    def numbers(rows: pa.Table, column: str, kind: str) -> np.ndarray:
-        return raw_bytes(rows[column].combine_chunks())[0].view(kind).astype(np.int64)
-
     is_overview = pc.field("term") == _ALL_DOCUMENTS
     overview = lists.filter(is_overview)
     lists = lists.filter(~is_overview).sort_by([("documents", "descending")])
     # This product can pass 64 bits in a large corpus, so it is taken in Python's integers.
-    lengths = numbers(overview, "counts", "<u4").astype(object)
+    lengths = _numbers(overview, "counts", "<u4").astype(object)
     factors = 100 - scoring.b + scoring.b * documents * lengths // max(occurrences, 1)
 
     sizes = lists["documents"].to_numpy()
-    members, counts = numbers(lists, "members", "<u2"), numbers(lists, "counts", "<u4")
+    members, counts = _numbers(lists, "members", "<u2"), _numbers(lists, "counts", "<u4")
     saturated = 10**9 * counts // (1000 * counts + scoring.k1 * factors.astype(np.int64)[members])
     weights = np.repeat(lists["weight"].to_numpy(), sizes)
     postings = PostingLists(sizes, members, weights * saturated)
@@ -212,5 +274,5 @@ def _search_shard(
     items, firsts, term_counts = np.unique(item, return_index=True, return_counts=True)
     terms = pc.list_parent_indices(asking).to_numpy()[np.argsort(item, kind="stable")]
     best = IntervalSearch(postings, term_counts, terms).best(len(lengths), k, floor[firsts])
-    ids = numbers(overview, "members", "<i8")
+    ids = _numbers(overview, "members", "<i8")
     return pa.table({"item_id": items[best.query], "doc_id": ids[best.low], "score": best.bound})

@@ -160,3 +160,19 @@ def test_a_corpus_indexed_in_parts_ranks_as_one(spark, tmp_path):
     index = LexicalIndex(spark, *(f"{tmp_path}/{name}" for name in parts))
     items = [(n, prose(12, n)) for n in range(10)]
     assert rows_of(index.search(benchmark(spark, items))) == by_scoring_all(docs, items)
+
+
+def test_withdrawn_documents_leave_no_trace_in_the_scores(spark):
+    docs = list(enumerate([*(prose(5 + n % 40, n % 90) for n in range(150)), *ODD_TEXTS]))
+    docs += [(3, "only here"), (3, prose(30, 4))]
+    items = [*((n, prose(12, n)) for n in range(10)), (10, "only here")]
+    whole = build_index(documents(spark, docs), shard_bytes=900)
+    gone = [3, 3, 5, 95, 150, None, 10**9]
+    smaller = whole.without(documents(spark, [(doc_id, "ignored") for doc_id in gone]))
+    left = [(doc_id, text) for doc_id, text in docs if doc_id not in gone]
+    assert rows_of(smaller.search(benchmark(spark, items))) == by_scoring_all(left, items)
+    assert whole.without(documents(spark, [])).documents == whole.documents == smaller.documents + 5
+
+    emptied = smaller.without(documents(spark, docs))
+    assert (emptied.documents, emptied.occurrences) == (0, 0)
+    assert emptied.search(benchmark(spark, items)).collect() == []
